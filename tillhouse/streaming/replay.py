@@ -1,0 +1,26 @@
+"""Feed a stored table to a streaming job the way its rows once arrived."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillhouse.sources.tables import batches
+
+
+def replay_as_stream(rows: DataFrame, root: str, writer_for: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Drop each batch into an inbox below ``root`` and let the job work it off.
+
+    The job stops after every increment and is started again from its checkpoint, as a scheduled one is.
+    """
+    inbox = f"{root}/inbox"
+    for _, increment in batches(rows):
+        increment.write.parquet(inbox, mode="append")
+        writer = writer_for(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{root}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
