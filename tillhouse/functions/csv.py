@@ -22,26 +22,17 @@ def records(content: Column | str) -> Column:
     return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
-def first_record(content: Column | str) -> Column:
-    """The header record of a file; null if the file is empty."""
-    return F.regexp_substr(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
-
-
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes. Records without any take the cheaper plain split."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def header_fields(content: Column | str) -> Column:
+    """The fields of a file's first record; null if the file is empty."""
+    first = F.regexp_extract(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), _RECORD, 0)
+    # Passing the record through a lambda has the file searched once, however often the record is used.
+    return F.transform(F.array(first), lambda record: F.when(record != "", fields(record)))[0]
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record as plain text."""
-    return F.transform(raw_fields(record), unquote)
+    """The fields of a record as plain text. Records without any quote take the much cheaper plain split."""
+    still_quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(record.contains('"'), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def has_open_quote(line: Column) -> Column:
@@ -55,10 +46,15 @@ def column_name(header_field: Column) -> Column:
 
 
 def column_names(header: Column) -> Column:
-    """The column names of a header record, in the file's order."""
-    return F.transform(fields(header), column_name)
+    """The column names for the fields of a header."""
+    return F.transform(header, column_name)
 
 
 def names_collide(names: Column | str) -> Column:
     """True if two fields of a header got the same column name; false for a file without a header."""
     return F.coalesce(F.array_size(F.array_distinct(names)) < F.array_size(names), F.lit(False))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

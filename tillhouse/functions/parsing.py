@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "dd/MM/yyyy"
 DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
-_DATE_PIECES = {"yyyy": r"(?!0000)[0-9]{4}", "MM": r"[0-9]{2}", "dd": r"[0-9]{2}"}
+_DATE_PIECES = {"yyyy": r"(?!0000)\d{4}", "MM": r"(?:0[1-9]|1[0-2])", "dd": r"(?!00)\d\d"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,8 +28,11 @@ def parse_date(text: Column, date_format: str = DATE_FORMAT) -> Column:
     if sorted(re.findall(r"[A-Za-z']+", date_format)) != sorted(_DATE_PIECES):
         return F.try_to_date(text, date_format)
     shape = re.sub("|".join(_DATE_PIECES), lambda piece: _DATE_PIECES[piece[0]], re.escape(date_format))
-    pieces = [F.substring(text, date_format.index(piece) + 1, len(piece)) for piece in _DATE_PIECES]
-    return F.when(text.rlike(rf"^{shape}\z"), F.concat_ws("-", *pieces).try_cast("date"))
+    year, month, day = (F.substring(text, date_format.index(piece) + 1, len(piece)) for piece in _DATE_PIECES)
+    # A failing cast costs an exception, so only the month is cast and the day is checked against it.
+    first_day, day_number = F.concat_ws("-", year, month).cast("date"), day.cast("int")
+    date = F.date_add(first_day, day_number - 1)
+    return F.when(text.rlike(rf"^{shape}\z"), F.when((day_number <= 28) | (F.day(date) == day_number), date))
 
 
 def parse_amount(text: Column, data_type: str = "double") -> Column:

@@ -42,14 +42,14 @@ def features_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file before it is loaded: its status, malformed records and missing required columns."""
     files = _headed_files(spark, data_dir)
-    header = csv.fields(csv.first_record("content"))
+    header = csv.header_fields("content")
     parsed = files.select(*FILE, "names", header.alias("header"), csv.records("content").alias("lines"))
 
     def shape_of(line: Column) -> Column:
         # A line can only repeat the header if it has the header's text once all quotes are gone.
         resembles = F.replace(line, F.lit('"')) == F.replace(F.col("lines")[0], F.lit('"'))
         repeats = F.when(resembles, csv.fields(line) == F.col("header")).otherwise(False)
-        return F.struct((F.size(csv.raw_fields(line)) - F.size("header")).alias("surplus"), repeats.alias("repeats"))
+        return F.struct((F.size(csv.fields(line)) - F.size("header")).alias("surplus"), repeats.alias("repeats"))
 
     shaped = parsed.select(*FILE, "names", F.transform("lines", shape_of).alias("shapes"))
     records = F.slice("shapes", 2, F.size("shapes"))
@@ -78,7 +78,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header spelling with its column name, and in how many files it collides with another field."""
-    header = csv.fields(csv.first_record("content"))
+    header = csv.header_fields("content")
     layouts = landing_files(spark, data_dir).groupBy(header.alias("header")).agg(
         F.count("*").alias("files"), F.min("batch_no").alias("first_batch")
     )
@@ -97,14 +97,14 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits all values of each file's columns; ``string`` for an empty column."""
     files = csv_text.accepted(_headed_files(spark, data_dir))
     lines = files.select(*FILE, "names", F.posexplode(csv.records("content")).alias("line", "record"))
-    fields = F.slice(csv.raw_fields(F.col("record")), 1, F.size("names"))
+    fields = F.slice(csv.fields(F.col("record")), 1, F.size("names"))
     cells = lines.select(*FILE, "names", "line", F.posexplode(fields).alias("index", "field"))
     # The header line stays in as a row without values, so that columns without any are reported too.
     values = cells.select(
         *FILE,
         F.get("names", "index").alias("column_name"),
         (F.col("index") + 1).alias("position"),
-        F.when(F.col("line") > 0, F.trim(csv.unquote(F.col("field")))).alias("value"),
+        F.when(F.col("line") > 0, F.trim("field")).alias("value"),
     )
     widths = values.withColumn("width", _narrowest_type(F.col("value")))
     widest = F.coalesce(F.max("width"), F.lit(INFERRED_TYPES.index("string")))

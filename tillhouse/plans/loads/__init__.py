@@ -1,4 +1 @@
-"""Rebuild warehouse tables from the archived inputs, each time in a fresh workspace of the shared folder.
-
-Tables that a query only passes through on its way to the one it returns are partitioned by month.
-"""
+"""Rebuild warehouse tables from the archived inputs, each time in a fresh workspace of the shared folder."""

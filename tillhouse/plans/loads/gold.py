@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, ORDER_FACTS, ROW_KEY
 from tillhouse.operators.order_counts import ORDER_COUNTS
-from tillhouse.plans.loads.replay import feed_records
+from tillhouse.plans.loads.replay import feed_records, replay_warehouse
 from tillhouse.sources.tables import batches
 from tillhouse.storage.scratch import new_workspace
-from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.bronze import keyed_records
 
 
 def gold_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both gold tables from a silver table of the whole feed, and return them one below the other."""
-    warehouse = Warehouse(spark, new_workspace(spark, "gold-full"), monthly=("silver",))
+    warehouse = replay_warehouse(spark, new_workspace(spark, "gold-full"), staging="silver")
     warehouse.silver.store(keyed_records(feed_records(spark, data_dir)), batch_no=1)
     warehouse.run_gold()
     sales = warehouse.gold.sales.read().withColumn("dataset", F.lit("sales"))
@@ -37,7 +36,7 @@ def gold_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_after_each_batch(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    warehouse = Warehouse(spark, new_workspace(spark, f"gold-{dataset}"), monthly=("silver",))
+    warehouse = replay_warehouse(spark, new_workspace(spark, f"gold-{dataset}"), staging="silver")
     for batch_no, records in batches(keyed_records(feed_records(spark, data_dir))):
         warehouse.silver.store(records, batch_no)
         warehouse.run_gold([dataset])

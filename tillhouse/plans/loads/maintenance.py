@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, BY_MONTH, SALE_FIELDS
-from tillhouse.plans.loads.replay import feed_records
+from tillhouse.columns import BY_DAY, SALE_FIELDS
+from tillhouse.plans.loads.replay import feed_records, replay_warehouse
 from tillhouse.sources.tables import batches, order_feed
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
@@ -37,8 +37,8 @@ def resent_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed's failing lines and retry them; returns the released and the remaining ones."""
     root = new_workspace(spark, "repair")
-    silver = Warehouse(spark, root).silver
-    released = Table(spark, f"{root}/released", BY_MONTH)
+    silver = replay_warehouse(spark, root).silver
+    released = Table(spark, f"{root}/released")
     silver.refresh_quarantine(keyed_records(feed_records(spark, data_dir)), batch_no=1)
     replay_quarantine(silver.quarantine, released)
     both = released.read().unionByName(with_repairs(silver.quarantine.read()))

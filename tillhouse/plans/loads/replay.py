@@ -7,6 +7,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.columns import BY_MONTH
 from tillhouse.sources.archive import latest_versions, restore_files
 from tillhouse.sources.tables import batches, landing_files, order_feed
 from tillhouse.warehouse import Warehouse
@@ -16,6 +17,18 @@ class RunStopped(Exception):
     """A drill stopped the run on purpose."""
 
 
+def replay_warehouse(
+    spark: SparkSession, root: str, staging: str | None = None, on_written: Callable[[str], None] | None = None
+) -> Warehouse:
+    """A warehouse that spares a replay needless small files.
+
+    The quarantine, a small share of the rows, is left unpartitioned, and the ``staging`` table, which only
+    feeds the next layer, is partitioned by month.
+    """
+    layouts = {"quarantine": (), staging: BY_MONTH} if staging else {"quarantine": ()}
+    return Warehouse(spark, root, layouts, on_written=on_written)
+
+
 def file_deliveries(spark: SparkSession, data_dir: str, landing: str) -> Iterator[tuple[int, DataFrame]]:
     """Put each batch's files into ``landing`` in turn; yield its number and the folder's inventory by then.
 
@@ -45,5 +58,5 @@ def stop_after_writing(table: str) -> Callable[[str], None]:
 def stop_and_restart(spark: SparkSession, root: str, table: str, run: Callable[[Warehouse], None]) -> None:
     """Stop ``run`` after it wrote the data of ``table``, then repeat it with nothing but the stored state."""
     with suppress(RunStopped):
-        run(Warehouse(spark, root, on_written=stop_after_writing(table)))
-    run(Warehouse(spark, root))
+        run(replay_warehouse(spark, root, on_written=stop_after_writing(table)))
+    run(replay_warehouse(spark, root))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, LINEAGE, ROW_KEY, SALE_FIELDS, SILVER_FIELDS, quoted
+from tillhouse.columns import BY_DAY, BY_MONTH, LINEAGE, ROW_KEY, SALE_FIELDS, SILVER_FIELDS, quoted
 from tillhouse.operators.features import FEATURES
 from tillhouse.operators.lines import dates_as_instants
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES
-from tillhouse.plans.loads.replay import feed_records, file_deliveries
+from tillhouse.plans.loads.replay import feed_records, file_deliveries, replay_warehouse
 from tillhouse.sources.tables import batches, order_feed
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
@@ -18,7 +18,7 @@ from tillhouse.warehouse import Warehouse
 
 def silver_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole feed as bronze, derive silver from it and return silver with all its features."""
-    warehouse = Warehouse(spark, new_workspace(spark, "silver-initial"), monthly=("bronze", "quarantine"))
+    warehouse = replay_warehouse(spark, new_workspace(spark, "silver-initial"), staging="bronze")
     warehouse.bronze.store(feed_records(spark, data_dir), batch_no=1)
     warehouse.run_silver()
     return warehouse.silver.table.read().select(*SILVER_FIELDS, *FEATURES, ROW_KEY)
@@ -26,7 +26,7 @@ def silver_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver after every batch of the feed, and return the table with the run that stored each line."""
-    warehouse = Warehouse(spark, new_workspace(spark, "silver-incremental"), monthly=("bronze", "quarantine"))
+    warehouse = replay_warehouse(spark, new_workspace(spark, "silver-incremental"), staging="bronze")
     for batch_no, records in batches(feed_records(spark, data_dir)):
         warehouse.bronze.store(records, batch_no)
         warehouse.run_silver()
@@ -35,7 +35,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the quarantine after every batch, and return its lines with the columns that failed."""
-    warehouse = Warehouse(spark, new_workspace(spark, "quarantine"), monthly=("bronze",))
+    warehouse = Warehouse(spark, new_workspace(spark, "quarantine"), layouts={"bronze": BY_MONTH})
     for batch_no, records in batches(feed_records(spark, data_dir)):
         warehouse.bronze.store(records, batch_no)
         warehouse.run_silver(["quarantine"])
@@ -49,7 +49,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_workspace(spark, "schema-evolution")
     landing = f"{root}/landing"
-    warehouse = Warehouse(spark, root)
+    warehouse = replay_warehouse(spark, root)
     for batch_no, listing in file_deliveries(spark, data_dir, landing):
         warehouse.run_bronze(landing, batch_no, listing)
         warehouse.run_silver()

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.columns import quoted
 from tillhouse.functions import csv
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def spread(files: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``names``, the column names of each file's header; null for an empty file."""
-    return files.withColumn("names", csv.column_names(csv.first_record("content")))
+    return files.withColumn("names", csv.column_names(csv.header_fields("content")))
 
 
 def accepted(headers: DataFrame) -> DataFrame:
@@ -59,13 +60,9 @@ def with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def split_records(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Cut each ``record`` into ``columns`` by its file's ``positions``. Empty and missing fields are null."""
-    split = records.select(*keep, "positions", csv.raw_fields(F.col("record")).alias("fields"))
-    picked = split.selectExpr(*keep, *(f"get(fields, positions[{n}]) AS field_{n}" for n in range(len(columns))))
-    values = []
-    for n, name in enumerate(columns):
-        field = F.col(f"field_{n}")
-        values.append(F.when(~field.isin("", '""'), csv.unquote(field)).alias(name))
-    return picked.select(*keep, *values)
+    split = records.select(*keep, "positions", csv.fields(F.col("record")).alias("fields"))
+    values = [f"nullif(get(fields, positions[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns)]
+    return split.selectExpr(*keep, *values)
 
 
 def body_records(headed_files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

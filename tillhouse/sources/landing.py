@@ -113,5 +113,5 @@ def _first_lines(folder: LandingFolder, paths: Sequence[str]) -> DataFrame:
         )
     )
     return files.withColumns(
-        {"path": folder.relative(F.col("uri")), "names": csv.column_names(F.col("header"))}
+        {"path": folder.relative(F.col("uri")), "names": csv.column_names(csv.fields(F.col("header")))}
     )

@@ -47,6 +47,14 @@ _WRITE_SETTINGS = {
     # A small load can still touch hundreds of folders, so its tasks are not merged for being small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
+# In a mounted folder Hadoop would put a checksum file beside every data file, doubling the files to create,
+# move and open. Parquet pages carry checksums of their own, and reads verify those.
+_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_READ_OPTIONS = {
+    "parquet.page.verify-checksum.enabled": "true",
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+}
 
 
 class Table:
@@ -204,8 +212,7 @@ class Table:
             format=file_format,
             schema=T.StructType([*schema, T.StructField(GENERATION, T.IntegerType())]),
             basePath=self._data.uri,
-            ignoreCorruptFiles=False,
-            ignoreMissingFiles=False,
+            **_READ_OPTIONS,
         )
         if manifest.kept_partitions:
             kept = [f"{n}:{label}" for n, labels in manifest.kept_partitions.items() for label in labels]
@@ -242,7 +249,7 @@ class Table:
         """Write the run's files and return their rows, counted in the write's own final stage."""
         self._attempts.add(run)
         tally = Observation()
-        writer = rows.observe(tally, F.count("*").alias("rows")).write
+        writer = rows.observe(tally, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
         writer.option("mapreduce.output.basename", _file_prefix(run.data_version))
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS if run.partition_by else {}):
             writer.parquet(run.data_path, mode="append", partitionBy=run.partition_by)

@@ -56,7 +56,7 @@ def silver_writer(feed: DataFrame, silver: Silver) -> DataStreamWriter:
 
 def stream_silver_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into silver; returns its lines with the number of quarantined lines behind each."""
-    warehouse = Warehouse(spark, new_workspace(spark, "stream-silver"))
+    warehouse = Warehouse(spark, new_workspace(spark, "stream-silver"), layouts={"quarantine": ()})
     silver = warehouse.silver
     replay_as_stream(order_feed(spark, data_dir), warehouse.root, partial(silver_writer, silver=silver))
     quarantined = keyed_lines(silver.quarantine.read()).groupBy(ROW_KEY).count()

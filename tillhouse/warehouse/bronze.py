@@ -108,10 +108,10 @@ def as_source_rows(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def update_ledger(ledger: Table, entries: DataFrame, batch_no: int) -> Manifest:
     """Add the entries of new paths and overwrite those of known ones; other paths stay as they are."""
-    entries = entries.select(*LEDGER_COLUMNS).distinct()
+    versions = entries.select(*LEDGER_COLUMNS, F.lit(0).alias("age"))
     if ledger.exists():
-        entries = ledger.read().join(entries.select("path"), "path", "left_anti").unionByName(entries)
-    return ledger.replace(entries, batch_no)
+        versions = versions.union(ledger.read().select(*LEDGER_COLUMNS, F.lit(1)))
+    return ledger.replace(first_per_key(versions, ["path"], ["age"]).drop("age"), batch_no)
 
 
 def _in_loads(pending: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, dict[str, int]]]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.columns import BY_DAY, BY_MONTH
+from tillhouse.columns import BY_DAY
 from tillhouse.operators.quality import SALE_RULES, CastRules
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.table import Table
@@ -16,7 +16,8 @@ from tillhouse.warehouse.bronze import Bronze
 from tillhouse.warehouse.gold import GOLD_DATASETS, Gold
 from tillhouse.warehouse.silver import SILVER_DATASETS, Silver
 
-DATED_TABLES = ("bronze", "silver", "quarantine", "sales")
+# The tables and their partition columns.
+LAYOUTS = {"bronze": BY_DAY, "ledger": (), "silver": BY_DAY, "quarantine": BY_DAY, "sales": BY_DAY, "customer": ()}
 
 
 class Warehouse:
@@ -26,8 +27,7 @@ class Warehouse:
     layer that fails stops the run, and the next run picks up from what was stored.
 
     Args:
-        monthly: The dated tables to partition by order month because a day's rows would make tiny files.
-            The others are partitioned by order day.
+        layouts: Coarser partition columns for tables in which a day's rows would make tiny files.
         rules: How dates and amounts are written in the source files.
         as_of: The day on which the customers' order windows end; by default the latest order date.
         on_written: Called with a table's name after its data is written and before its manifest is.
@@ -37,17 +37,16 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        monthly: Collection[str] = ("quarantine",),
+        layouts: Mapping[str, Sequence[str]] | None = None,
         rules: CastRules = SALE_RULES,
         as_of: date | None = None,
         on_written: Callable[[str], None] | None = None,
     ) -> None:
-        layouts = {name: BY_MONTH if name in monthly else BY_DAY for name in DATED_TABLES}
         self.spark = spark
         self.root = root
         self.tables = {
-            name: Table(spark, f"{root}/{name}", layouts.get(name, ()), on_written)
-            for name in (*DATED_TABLES, "customer", "ledger")
+            name: Table(spark, f"{root}/{name}", partition_by, on_written)
+            for name, partition_by in {**LAYOUTS, **(layouts or {})}.items()
         }
         self.bronze = Bronze(self.tables["bronze"], self.tables["ledger"], rules)
         self.silver = Silver(self.tables["silver"], self.tables["quarantine"], rules)

@@ -22,8 +22,8 @@ def unseen_rows(table: Table, rows: DataFrame, located: DataFrame) -> DataFrame:
     """
     if not table.exists():
         return rows
-    table.recover()
-    return missing_from(rows, table.read(table.partitions_of(located)))
+    partitions = table.partitions_of(located) if table.recover().partition_by else None
+    return missing_from(rows, table.read(partitions))
 
 
 def catch_up(
