@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from tillhouse.columns import BY_DAY, BY_MONTH
 from tillhouse.functions.parsing import DATE_FORMAT
 from tillhouse.operators.quality import CastRules
 from tillhouse.session import build_session
@@ -14,7 +15,11 @@ from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.compaction import compact
 from tillhouse.warehouse.gold import GOLD_DATASETS
+from tillhouse.warehouse.layers import DATED_TABLES
 from tillhouse.warehouse.repair import replay_quarantine
+from tillhouse.warehouse.verification import verify
+
+_PARTITION_COLUMNS = {"day": BY_DAY, "month": BY_MONTH}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,9 +27,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(options.log_level)
-    spark = build_session(options.master)
-    rules = CastRules(date_format=options.date_format)
-    warehouse = Warehouse(spark, options.warehouse, rules=rules, as_of=getattr(options, "as_of", None))
+    warehouse = Warehouse(
+        build_session(options.master),
+        options.warehouse,
+        layouts=dict.fromkeys(DATED_TABLES, _PARTITION_COLUMNS[options.partition_by]),
+        rules=CastRules(date_format=options.date_format),
+        as_of=getattr(options, "as_of", None),
+    )
 
     match options.command:
         case "run":
@@ -38,9 +47,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "compact":
             compact(warehouse.tables[options.table])
         case "repair":
-            replay_quarantine(warehouse.silver.quarantine, Table(spark, f"{warehouse.root}/released"), rules)
+            released = Table(warehouse.spark, f"{warehouse.root}/released")
+            replay_quarantine(warehouse.silver.quarantine, released, warehouse.silver.rules)
         case "status":
             _print_status(warehouse)
+        case "verify":
+            _verify(warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     common.add_argument("--master", help="the Spark master; by default the one that spark-submit names")
     common.add_argument("--date-format", default=DATE_FORMAT, help="how the files write dates (%(default)s)")
+    common.add_argument(
+        "--partition-by", default="day", choices=_PARTITION_COLUMNS, help="the layout of new tables (%(default)s)"
+    )
     common.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="the folder in which CSV files arrive")
@@ -64,9 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     gold = commands.add_parser("gold", parents=[common, windows], help="bring the gold tables up to date")
     gold.add_argument("--dataset", action="append", choices=GOLD_DATASETS, help="only this table")
     compaction = commands.add_parser("compact", parents=[common], help="merge a table's small files")
-    compaction.add_argument("table", choices=("bronze", "silver", "quarantine", "sales"))
+    compaction.add_argument("table", choices=DATED_TABLES)
     commands.add_parser("repair", parents=[common], help="retry quarantined rows with further formats")
     commands.add_parser("status", parents=[common], help="show each table's last run and its unused folders")
+    commands.add_parser("verify", parents=[common], help="check the tables against their manifests and sources")
     return parser
 
 
@@ -83,3 +99,10 @@ def _print_status(warehouse: Warehouse) -> None:
         print(f"  data: {run.data_path}")
         for folder in table.superseded_folders():
             print(f"  no longer read: {folder}")
+
+
+def _verify(warehouse: Warehouse) -> None:
+    failed = verify(warehouse).where("faults > 0").collect()
+    if failed:
+        raise SystemExit("\n".join(f"{row.dataset}: {row.faults} {row.check}" for row in failed))
+    print("All tables agree with their manifests and sources.")

@@ -62,8 +62,27 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Quote any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def with_normalised_names(rows: DataFrame) -> DataFrame:
+    """Name columns as a CSV header's are named: in lower case, with underscores for spaces and hyphens."""
+    names = [name.lower().replace(" ", "_").replace("-", "_") for name in rows.columns]
+    if colliding := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"Several columns would be named {', '.join(colliding)}")
+    return rows.toDF(*names)
+
+
 def with_absent_as_null(rows: DataFrame, names: Iterable[str], data_type: str = "string") -> DataFrame:
     """Add each of ``names`` that ``rows`` lacks as a column of nulls."""
     present = set(rows.columns)
     absent = [name for name in names if name not in present]
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast(data_type))) if absent else rows
+
+
+def documented_fields(bronze_rows: DataFrame, *others: str) -> DataFrame:
+    """The sale and extra fields of bronze rows, whether or not a file had them yet, and ``others``."""
+    fields = (*SALE_FIELDS, *EXTRA_FIELDS)
+    return with_absent_as_null(bronze_rows, fields).select(*fields, *others)

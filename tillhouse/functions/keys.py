@@ -1,4 +1,4 @@
-"""SHA-256 row keys."""
+"""Row keys: SHA-256 for what is stored, and a shorter fingerprint for comparisons within one job."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.columns import quoted
+from tillhouse.columns import quoted, sql_text
 
 
 def row_key(schema: T.StructType, names: Iterable[str]) -> Column:
@@ -18,21 +18,22 @@ def row_key(schema: T.StructType, names: Iterable[str]) -> Column:
     null cannot change places. Names are sorted and nulls left out: a row keeps its key when columns are
     reordered or when the table gains a column that the row does not have.
     """
-    entries = []
+    entries = ["''"]
     for name in sorted(names):
-        text = _as_text(schema[name])
-        entries.append(F.concat(F.lit(f"{len(name)}:{name}"), F.expr(f"octet_length({text}) || ':' || {text}")))
-    return F.sha2(F.concat_ws("", *entries), 256)
+        label, text = sql_text(f"{len(name)}:{name}"), _as_text(schema[name])
+        entries.append(f"concat({label}, octet_length({text}), ':', {text})")
+    return F.expr(f"sha2(concat_ws({', '.join(entries)}), 256)")
 
 
 def fingerprint(names: Iterable[str]) -> Column:
-    """Thirty-two bytes that stand in for wide text columns which a shuffle only has to compare.
+    """Sixteen bytes that stand in for wide text columns which a shuffle only has to compare.
 
-    The bytes FE and FF never occur in UTF-8, so they mark nulls and field borders without any escaping.
-    Fingerprints depend on column order and are not meant to be stored.
+    They are two differently seeded 64-bit hashes: among a trillion different lines, the chance that any two
+    share both is below one in a trillion. The byte FE never occurs in UTF-8, so it can stand for null.
+    Fingerprints depend on column order and are never stored.
     """
     values = ", ".join(f"coalesce({quoted(name)}, CAST(X'FE' AS STRING))" for name in names)
-    return F.unhex(F.sha2(F.expr(f"concat_ws(CAST(X'FF' AS STRING), {values})"), 256))
+    return F.expr(f"unhex(hex(xxhash64(1, {values})) || hex(xxhash64(2, {values})))")
 
 
 def joined_text_key(names: Iterable[str]) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY
+from tillhouse.columns import BY_DAY, quoted
 from tillhouse.functions.calendar import CALENDAR_FEATURES, calendar_features
 from tillhouse.functions.measures import speed_bucket
 from tillhouse.functions.text import first_name, folded, last_name
@@ -25,6 +28,28 @@ FEATURES = (
 )
 
 
+@dataclass(frozen=True)
+class FeatureInputs:
+    """The columns from which the features are derived, for frames that name them differently."""
+
+    order_date: str = "order_date"
+    ship_date: str = "ship_date"
+    ship_mode: str = "ship_mode"
+    customer_name: str = "customer_name"
+    city: str = "city"
+    country: str = "country"
+
+
+SALE_INPUTS = FeatureInputs()
+
+
+def with_features(lines: DataFrame, inputs: FeatureInputs = SALE_INPUTS) -> DataFrame:
+    """Add those of the :data:`FEATURES` whose input columns ``lines`` has. Dates must be typed already."""
+    present = set(lines.columns)
+    possible = (features for needed, features in _features_by_inputs(inputs) if present.issuperset(needed))
+    return lines.withColumns({name: column for features in possible for name, column in features.items()})
+
+
 def day_parts(day: Column) -> dict[str, Column]:
     """The partition columns of an order day, as numbers."""
     return dict(zip(BY_DAY, (F.year(day), F.month(day), F.day(day))))
@@ -36,34 +61,29 @@ def padded_day_parts(day: Column) -> dict[str, Column]:
     return dict(zip(BY_DAY, (iso.substr(1, 4), iso.substr(6, 2), iso.substr(9, 2))))
 
 
-def with_date_features(lines: DataFrame) -> DataFrame:
-    """Add the calendar features of the typed ``order_date`` and ``ship_date``, and the lead time."""
-    ordered, shipped = F.col("order_date"), F.col("ship_date")
+def name_parts(name: Column | str = "customer_name") -> dict[str, Column]:
+    """The first and last piece of a customer's name."""
+    return {"customer_first_name": first_name(name), "customer_last_name": last_name(name)}
+
+
+@cache
+def _features_by_inputs(inputs: FeatureInputs) -> list[tuple[list[str], dict[str, Column]]]:
+    """Groups of features with the columns that each needs. Every load reuses the same expressions."""
+    ordered, shipped = F.col(quoted(inputs.order_date)), F.col(quoted(inputs.ship_date))
     lead_days = F.date_diff(shipped, ordered)
-    return lines.withColumns(
-        {
-            **calendar_features(ordered, "order"),
-            **calendar_features(shipped, "ship"),
-            "days_to_ship": lead_days,
-            "same_day_shipping": shipped == ordered,
-            "is_negative_leadtime": shipped < ordered,
-            "ship_speed_bucket": speed_bucket(lead_days),
-        }
-    )
-
-
-def name_parts() -> dict[str, Column]:
-    """The first and last piece of ``customer_name``."""
-    return {"customer_first_name": first_name("customer_name"), "customer_last_name": last_name("customer_name")}
-
-
-def with_text_features(lines: DataFrame) -> DataFrame:
-    """Add the ship mode, name and place features whose input columns ``lines`` has."""
-    by_inputs = {
-        ("ship_mode",): {"ship_mode_norm": folded("ship_mode")},
-        ("customer_name",): {**name_parts(), "customer_name_len": F.char_length("customer_name")},
-        ("city", "country"): {"city_country": F.concat_ws(", ", "city", "country")},
+    lead_time = {
+        "days_to_ship": lead_days,
+        "same_day_shipping": shipped == ordered,
+        "is_negative_leadtime": shipped < ordered,
+        "ship_speed_bucket": speed_bucket(lead_days),
     }
-    present = set(lines.columns)
-    possible = (features for inputs, features in by_inputs.items() if present.issuperset(inputs))
-    return lines.withColumns({name: column for features in possible for name, column in features.items()})
+    name = quoted(inputs.customer_name)
+    place = [inputs.city, inputs.country]
+    return [
+        ([inputs.order_date], calendar_features(ordered, "order")),
+        ([inputs.ship_date], calendar_features(shipped, "ship")),
+        ([inputs.order_date, inputs.ship_date], lead_time),
+        ([inputs.ship_mode], {"ship_mode_norm": folded(quoted(inputs.ship_mode))}),
+        ([inputs.customer_name], {**name_parts(name), "customer_name_len": F.char_length(name)}),
+        (place, {"city_country": F.concat_ws(", ", *map(quoted, place))}),
+    ]

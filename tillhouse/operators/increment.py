@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.columns import ROW_KEY
 from tillhouse.functions.keys import row_key
 
+# Up to this many short keys are sent to every executor, which takes about 100 MB there.
+BROADCAST_KEYS = 2_000_000
+
 
 def with_row_key(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Add ``nk``, the row key over ``names`` or else over all columns."""
@@ -31,3 +34,14 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str] = (ROW_
     Incoming rows missing from the stored ones are new; stored rows missing from a delivery have vanished.
     """
     return rows.join(others.select(*keys), list(keys), "left_anti")
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """At least those ``rows`` whose key is among the ``wanted``, a stored frame that is cheap to count.
+
+    Few keys are broadcast, which drops the other rows at the scan. With more, all rows are handed on, and the
+    caller's own join leaves out the rest.
+    """
+    if wanted.count() > broadcast_keys:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")

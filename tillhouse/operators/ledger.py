@@ -11,9 +11,9 @@ from tillhouse.operators.increment import first_per_key
 LEDGER_COLUMNS = ("path", "batch_no", "modified", "size_bytes", "data_written")
 
 
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """Each path's entry of the highest batch, whole."""
-    return first_per_key(entries, ["path"], [F.desc("batch_no")])
+def latest_per_path(versions: DataFrame) -> DataFrame:
+    """Each path's row of the highest batch, whole."""
+    return first_per_key(versions, ["path"], [F.desc("batch_no")])
 
 
 def noted() -> Column:

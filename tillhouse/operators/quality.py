@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ class CastRules:
         return self.dates + self.amounts
 
     def parsed(self, name: str) -> Column:
-        text = F.col(quoted(name))
-        return parse_date(text, self.date_format) if name in self.dates else parse_amount(text, self.amount_type)
+        """The typed value of one of the :attr:`columns`, or null."""
+        return self._parsers[name]
 
     def fails(self, name: str) -> Column:
+        """Whether the column is filled but does not parse; never null."""
         return self.parsed(name).isNull() & is_filled(F.col(quoted(name)))
 
     def cast(self, rows: DataFrame) -> DataFrame:
@@ -55,6 +57,11 @@ class CastRules:
         """The rows without any failure, still in their original text."""
         return self.tag(rows).where(F.col(BAD_COLUMNS) == "").drop(BAD_COLUMNS)
 
+    @cached_property
+    def _parsers(self) -> dict[str, Column]:
+        dates = {name: parse_date(F.col(quoted(name)), self.date_format) for name in self.dates}
+        return dates | {name: parse_amount(F.col(quoted(name)), self.amount_type) for name in self.amounts}
+
     def _raw_columns(self, rows: DataFrame) -> list[str]:
         types = dict(rows.dtypes)
         return [name for name in self.columns if types.get(name) == "string"]

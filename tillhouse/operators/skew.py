@@ -12,6 +12,8 @@ from tillhouse.columns import quoted
 ROWS_PER_TASK = 500_000
 # Only this many of the largest keys are salted; any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# Salts reach tasks by hash, so many small shares spread more evenly than one per task.
+_SALTS_PER_TASK = 8
 
 
 def salted_join(
@@ -25,7 +27,8 @@ def salted_join(
     """Join ``facts`` to a ``lookup`` with few rows per key, splitting each hot key over several tasks.
 
     Facts of a hot key get a salt from their own values, which a retried task reproduces, and the key's
-    lookup rows are repeated once per salt. Without hot keys this is a plain join.
+    lookup rows are repeated once per salt. Equal facts get equal salts, so drop repeats first. Without hot
+    keys this is a plain join.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -41,7 +44,7 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    cases = " ".join(f"WHEN {value}L THEN {rows // rows_per_task + 1}" for value, rows in hot.items())
+    cases = " ".join(f"WHEN {value}L THEN {_SALTS_PER_TASK * rows // rows_per_task}" for value, rows in hot.items())
     salts = F.expr(f"CASE xxhash64({', '.join(map(quoted, keys))}) {cases} ELSE 1 END")
     salted_facts = facts.withColumn("salt", F.pmod(F.hash(*map(quoted, facts.columns)), salts))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -9,7 +9,7 @@ from tillhouse.columns import ROW_KEY, SALE_FIELDS
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.keys import fingerprint, joined_text_key
 from tillhouse.operators.components import linked_groups
-from tillhouse.operators.increment import missing_from
+from tillhouse.operators.increment import first_per_key, missing_from, prefiltered
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.operators.skew import salted_join
 from tillhouse.sources.tables import order_feed, split_off_last_batch
@@ -42,7 +42,7 @@ def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that came more than once: how often, in how many files and batches, and when first and last.
 
-    Repeated lines are found on fingerprints. Text is then fetched for those alone, from their first file.
+    The counting is done on fingerprints, so that a line's text crosses a shuffle only once.
     """
     feed = order_feed(spark, data_dir).select("*", _line())
     deliveries = feed.groupBy("line", "file_path", "batch_no").agg(
@@ -56,7 +56,7 @@ def duplicate_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_at").alias("last_landed_at"),
         F.min(F.struct("first_at", "file_path")).file_path.alias("first_file_path"),
     ).where("copies > 1")
-    texts = feed.select("line", *SALE_FIELDS).distinct()
+    texts = first_per_key(feed.select("line", *SALE_FIELDS), ["line"], ["line"])
     return texts.join(repeated, "line").drop("line")
 
 
@@ -68,25 +68,24 @@ def new_rows_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vanished_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that a file held and then lacked in its next delivery, and whether another file has them."""
-    feed = order_feed(spark, data_dir)
+    """The lines that a file held and then lacked in its next delivery, and whether another file has them.
+
+    Deliveries are compared on fingerprints; text and holders are looked up for the vanished lines afterwards.
+    """
+    feed = order_feed(spark, data_dir).select("*", _line())
     delivery = ["file_path", "batch_no"]
-    in_turn = Window.partitionBy("file_path").orderBy("batch_no")
-    neighbours = {"next_batch": F.lead("batch_no").over(in_turn), "is_resent": F.row_number().over(in_turn) > 1}
-    deliveries = feed.groupBy(delivery).count().withColumns(neighbours)
-    compared = materialize(deliveries.where("next_batch IS NOT NULL OR is_resent"))
-
-    rows = salted_join(feed.select(*delivery, *SALE_FIELDS), compared.drop("count"), delivery, key_rows=compared)
-    held = materialize(rows.distinct().select("*", _line()))
-    expected = held.dropna(subset="next_batch").withColumnsRenamed(
+    next_batch = F.lead("batch_no").over(Window.partitionBy("file_path").orderBy("batch_no"))
+    replaced = materialize(feed.groupBy(delivery).count().withColumn("next_batch", next_batch).dropna())
+
+    held = feed.select(*delivery, "line").distinct()
+    expected = salted_join(held, replaced.drop("count"), delivery, key_rows=replaced).withColumnsRenamed(
         {"batch_no": "previous_batch", "next_batch": "batch_no"}
     )
-    vanished = materialize(missing_from(expected, held.where("is_resent"), [*delivery, "line"]))
+    vanished = materialize(missing_from(expected, held, [*delivery, "line"]))
 
-    holders = feed.groupBy(_line()).agg((F.min("file_path") != F.max("file_path")).alias("held_elsewhere"))
-    return salted_join(vanished, holders, ["line"]).select(
-        *delivery, "previous_batch", *SALE_FIELDS, "held_elsewhere"
-    )
+    texts = prefiltered(feed, vanished, "line").groupBy("line", *SALE_FIELDS)
+    holders = texts.agg((F.min("file_path") != F.max("file_path")).alias("held_elsewhere"))
+    return salted_join(vanished, holders, ["line"]).select(*delivery, "previous_batch", *SALE_FIELDS, "held_elsewhere")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import SALE_FIELDS
@@ -21,16 +21,22 @@ _ORDER_DETAILS = ("order_date", "customer_id", "ship_date", "ship_mode", "city")
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and sale field: how many values are null, blank, filled or padded, and the longest one."""
-    cells = order_feed(spark, data_dir).unpivot("batch_no", list(SALE_FIELDS), "column_name", "value")
-    value = F.col("value")
-    filled = is_filled(value)
-    return cells.groupBy("batch_no", "column_name").agg(
-        F.count_if(value.isNull()).alias("null_rows"),
-        (F.count(value) - F.count_if(filled)).alias("blank_rows"),
-        F.count_if(filled).alias("non_empty_rows"),
-        F.count_if((value.startswith(" ") | value.endswith(" ")) & filled).alias("padded_rows"),
-        F.max(F.char_length(value)).alias("max_length"),
-    )
+
+    def profile(name: str) -> Column:
+        value = F.col(name)
+        filled = is_filled(value)
+        values, filled_values = F.count(value), F.count_if(filled)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count("*") - values).alias("null_rows"),
+            (values - filled_values).alias("blank_rows"),
+            filled_values.alias("non_empty_rows"),
+            F.count_if((value.startswith(" ") | value.endswith(" ")) & filled).alias("padded_rows"),
+            F.max(F.char_length(value)).alias("max_length"),
+        )
+
+    profiles = F.array(*map(profile, SALE_FIELDS)).alias("profiles")
+    return order_feed(spark, data_dir).groupBy("batch_no").agg(profiles).select("batch_no", F.inline("profiles"))
 
 
 def reject_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

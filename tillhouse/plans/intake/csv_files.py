@@ -10,7 +10,7 @@ from tillhouse.functions import csv
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.parsing import DECIMAL_NUMBER
 from tillhouse.functions.text import top_folder
-from tillhouse.operators.features import with_text_features
+from tillhouse.operators.features import with_features
 from tillhouse.sources import csv_text
 from tillhouse.sources.tables import landing_files
 from tillhouse.storage.scratch import materialize
@@ -34,7 +34,7 @@ def features_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     has_place = F.array_contains("names", "city") & F.array_contains("names", "country")
     files = _headed_files(spark, data_dir).withColumn("has_place", has_place)
     inputs = ("ship_mode", "customer_name", "city", "country")
-    featured = with_text_features(csv_text.read_columns(files, ("order_id", *inputs), (*FILE, "has_place")))
+    featured = with_features(csv_text.read_columns(files, ("order_id", *inputs), (*FILE, "has_place")))
     placed = featured.withColumn("city_country", F.when(F.col("has_place"), F.col("city_country")))
     return placed.drop("has_place", *inputs)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import is_json
 from tillhouse.functions.text import top_folder
-from tillhouse.operators.ledger import entries_in_documents, ingest_reason, latest_entries, noted
+from tillhouse.operators.ledger import entries_in_documents, ingest_reason, latest_per_path, noted
 from tillhouse.sources.tables import batches, read_table, split_off_last_batch
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
@@ -37,7 +37,7 @@ def ingest_backlog_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store folder, what the latest scan found loaded or still waiting, and what has disappeared."""
     _, scan = split_off_last_batch(read_table(spark, data_dir, "folder_listing"))
     files = scan.where("NOT is_dir").distinct()
-    entries = latest_entries(read_table(spark, data_dir, "file_ledger")).select("path", noted())
+    entries = latest_per_path(read_table(spark, data_dir, "file_ledger")).select("path", noted())
     listed = F.col("batch_no").isNotNull()
     pending = listed & ingest_reason().isNotNull()
     return files.join(entries, "path", "full").groupBy(top_folder("path").alias("folder")).agg(

@@ -7,29 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, EXTRA_FIELDS, ROW_KEY, SALE_FIELDS, with_absent_as_null
+from tillhouse.columns import BY_DAY, ROW_KEY, documented_fields
+from tillhouse.operators.ledger import latest_per_path
 from tillhouse.plans.loads.replay import file_deliveries, stop_and_restart
-from tillhouse.sources.archive import latest_versions, restore_files
+from tillhouse.sources.archive import restore_files
 from tillhouse.sources.tables import landing_files
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.warehouse import Warehouse
 
 
-def known_fields(bronze_rows: DataFrame, *others: str) -> DataFrame:
-    """The documented source fields of bronze rows, whether or not a file had them yet, and ``others``."""
-    fields = (*SALE_FIELDS, *EXTRA_FIELDS)
-    return with_absent_as_null(bronze_rows, fields).select(*fields, *others)
-
-
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze in one run from the newest version of every file, and return the stored table."""
     root = new_workspace(spark, "bronze-initial")
     landing = f"{root}/landing"
     archive = landing_files(spark, data_dir)
-    restore_files(latest_versions(archive), landing)
+    restore_files(latest_per_path(archive), landing)
     warehouse = Warehouse(spark, root)
-    warehouse.run_bronze(landing, listing=latest_versions(archive.drop("content")))
-    return known_fields(warehouse.bronze.table.read(), *BY_DAY, "file_path", ROW_KEY)
+    warehouse.run_bronze(landing, listing=latest_per_path(archive.drop("content")))
+    return documented_fields(warehouse.bronze.table.read(), *BY_DAY, "file_path", ROW_KEY)
 
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +34,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, root)
     for batch_no, listing in file_deliveries(spark, data_dir, landing):
         warehouse.run_bronze(landing, batch_no, listing)
-    return known_fields(warehouse.bronze.table.read(), "batch_no", "file_path", ROW_KEY)
+    return documented_fields(warehouse.bronze.table.read(), "batch_no", "file_path", ROW_KEY)
 
 
 def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

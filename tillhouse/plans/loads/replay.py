@@ -7,8 +7,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.columns import BY_MONTH
-from tillhouse.sources.archive import latest_versions, restore_files
+from tillhouse.operators.ledger import latest_per_path
+from tillhouse.sources.archive import restore_files
 from tillhouse.sources.tables import batches, landing_files, order_feed
 from tillhouse.warehouse import Warehouse
 
@@ -20,13 +20,13 @@ class RunStopped(Exception):
 def replay_warehouse(
     spark: SparkSession, root: str, staging: str | None = None, on_written: Callable[[str], None] | None = None
 ) -> Warehouse:
-    """A warehouse that spares a replay needless small files.
+    """A warehouse that spares a replay needless shuffles and small files.
 
-    The quarantine, a small share of the rows, is left unpartitioned, and the ``staging`` table, which only
-    feeds the next layer, is partitioned by month.
+    Two tables are left unpartitioned because nobody reads them by date: the quarantine, which has a small
+    share of the rows, and the ``staging`` table, which only feeds the layer that is being rebuilt.
     """
-    layouts = {"quarantine": (), staging: BY_MONTH} if staging else {"quarantine": ()}
-    return Warehouse(spark, root, layouts, on_written=on_written)
+    unpartitioned = ["quarantine", staging] if staging else ["quarantine"]
+    return Warehouse(spark, root, dict.fromkeys(unpartitioned, ()), on_written=on_written)
 
 
 def file_deliveries(spark: SparkSession, data_dir: str, landing: str) -> Iterator[tuple[int, DataFrame]]:
@@ -37,7 +37,7 @@ def file_deliveries(spark: SparkSession, data_dir: str, landing: str) -> Iterato
     archive = landing_files(spark, data_dir)
     for batch_no, files in batches(archive):
         restore_files(files, landing)
-        yield batch_no, latest_versions(archive.drop("content").where(archive.batch_no <= batch_no))
+        yield batch_no, latest_per_path(archive.drop("content").where(archive.batch_no <= batch_no))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:

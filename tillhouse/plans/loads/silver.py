@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, BY_MONTH, LINEAGE, ROW_KEY, SALE_FIELDS, SILVER_FIELDS, quoted
+from tillhouse.columns import BY_DAY, LINEAGE, ROW_KEY, SALE_FIELDS, SILVER_FIELDS, quoted
 from tillhouse.operators.features import FEATURES
 from tillhouse.operators.lines import dates_as_instants
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES
@@ -35,7 +35,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the quarantine after every batch, and return its lines with the columns that failed."""
-    warehouse = Warehouse(spark, new_workspace(spark, "quarantine"), layouts={"bronze": BY_MONTH})
+    warehouse = Warehouse(spark, new_workspace(spark, "quarantine"), layouts={"bronze": ()})
     for batch_no, records in batches(feed_records(spark, data_dir)):
         warehouse.bronze.store(records, batch_no)
         warehouse.run_silver(["quarantine"])
@@ -55,8 +55,8 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.run_silver()
 
     silver = warehouse.silver.table.read()
-    source_columns = [name for name in silver.columns if name not in (ROW_KEY, *LINEAGE, *FEATURES)]
-    filled = [F.struct(F.lit(name).alias("column_name"), F.count(quoted(name)).alias("filled")) for name in source_columns]
+    sourced = [name for name in silver.columns if name not in (ROW_KEY, *LINEAGE, *FEATURES)]
+    filled = [F.struct(F.lit(name).alias("column_name"), F.count(quoted(name)).alias("filled")) for name in sourced]
     per_batch = silver.groupBy("batch_no").agg(F.count("*").alias("rows"), F.array(*filled).alias("columns"))
     totals = (
         per_batch.select("batch_no", "rows", F.inline("columns"))

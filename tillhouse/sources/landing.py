@@ -39,6 +39,11 @@ class LandingFolder:
             F.col("length").alias("size_bytes"),
         )
 
+    def stream(self) -> DataFrame:
+        """The ``path`` and ``content`` of each file as it appears. Spark's stream does not see later changes."""
+        files = self.spark.readStream.text(self.uri, wholetext=True, recursiveFileLookup=True)
+        return files.select(self.relative(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content"))
+
     def open(self, sizes: Mapping[str, int]) -> CsvFiles:
         """Read the headers of the files named by the keys of ``sizes``. No other file is opened."""
         return CsvFiles(self, sizes)
@@ -61,6 +66,11 @@ class LandingFolder:
         return scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def is_hidden(path: Column) -> Column:
+    """True for the files that Spark never reads, even when it is given their names."""
+    return path.rlike(r"(?:^|/)[._][^/]*\z")
+
+
 class CsvFiles:
     """Some files of a landing folder. ``headers`` has the ``path`` and column ``names`` of each."""
 

@@ -23,6 +23,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        return self._store.exists(self._path_class(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._path_class(self._path, name))
         try:

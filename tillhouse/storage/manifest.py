@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ class Manifest:
     """The state of a table after one run.
 
     Attributes:
-        version: Counts the runs against the table.
+        version: Counts the table's manifests.
         data_version: The last version that changed the table's rows.
         source_version: How far the table has caught up with the one it is derived from.
         action: ``overwrite``, ``append``, ``append_evolve``, ``rewrite``, ``recover`` or ``skip``.
@@ -59,31 +58,52 @@ class Manifest:
 
 
 class ManifestLog:
-    """A folder of manifests, one file per version. Files are only ever added."""
+    """A folder of manifests, one file per version. Versions have no gaps, and files are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._known: dict[int, Manifest] = {}
+        self._recent: list[Manifest] = []
 
-    def versions(self) -> list[int]:
-        matches = (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names())
-        return sorted(int(match[1]) for match in matches if match)
-
-    def get(self, version: int) -> Manifest:
-        if version not in self._known:
-            self._known[version] = Manifest(**json.loads(self._folder.read_text(_file_name(version))))
-        return self._known[version]
-
-    def latest(self) -> Manifest | None:
-        versions = self.versions()
-        return self.get(versions[-1]) if versions else None
-
-    def add(self, manifest: Manifest) -> None:
-        self._folder.create_text(_file_name(manifest.version), json.dumps(dataclasses.asdict(manifest)))
+    @property
+    def next_version(self) -> int:
+        """The version after the newest one that :meth:`recent` or :meth:`add` has seen."""
+        return self._recent[-1].version + 1 if self._recent else 1
+
+    def recent(self) -> list[Manifest]:
+        """The manifest of the last finished run, if any, followed by the notes of runs that started after it."""
+        unseen: list[Manifest] = []
+        for version in range(self._newest_version(), self.next_version - 1, -1):
+            unseen.append(Manifest(**json.loads(self._folder.read_text(_file_name(version)))))
+            if unseen[-1].data_written:
+                break
+        for manifest in reversed(unseen):
+            self._remember(manifest)
+        return self._recent
+
+    def add(self, manifest: Manifest) -> Manifest:
+        """Store ``manifest`` as the next version. This fails if another writer has taken that version."""
+        numbered = dataclasses.replace(manifest, version=self.next_version)
+        self._folder.create_text(_file_name(numbered.version), json.dumps(dataclasses.asdict(numbered)))
+        self._remember(numbered)
+        return numbered
 
     def history(self) -> DataFrame:
-        return self._spark.read.json(self._folder.uri, schema=_HISTORY_SCHEMA, mode="FAILFAST")
+        """One row per finished run."""
+        return self._spark.read.json(self._folder.uri, schema=_HISTORY_SCHEMA, mode="FAILFAST").where("data_written")
+
+    def _newest_version(self) -> int:
+        """Probe ahead in growing steps, since a stream leaves too many manifests to list them for each batch."""
+        newest, step = self.next_version - 1, 1
+        while step:
+            if self._folder.has(_file_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return newest
+
+    def _remember(self, manifest: Manifest) -> None:
+        self._recent = [manifest] if manifest.data_written else [*self._recent, manifest]
 
 
 def _file_name(version: int) -> str:

@@ -3,8 +3,8 @@
 ::
 
     <root>/data/generation=1/order_year=2018/order_month=3/order_day=5/load-00000001-....parquet
-    <root>/attempts/00000001.json      noted before a run writes data
-    <root>/manifests/00000001.json     noted after it has
+    <root>/manifests/00000001.json     noted before a run writes data, with data_written false
+    <root>/manifests/00000002.json     noted after it has
 
 Appends go into the current generation's folder, which any Parquet reader can open. Whatever replaces rows
 is written to a new folder and takes effect with its manifest, so a job may rewrite the table it is reading
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.columns import quoted
+from tillhouse.columns import quoted, sql_text
 from tillhouse.session import scoped_settings
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.manifest import Manifest, ManifestLog
@@ -31,6 +31,8 @@ from tillhouse.storage.schemas import drifted_columns, widen
 
 log = logging.getLogger(__name__)
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 GENERATION = "generation"
 _FILE_PREFIX = "load-"
 # The columns of Spark's binary file source.
@@ -41,7 +43,10 @@ _FILE_FIELDS = (
     T.StructField("content", T.BinaryType()),
 )
 
-_WRITE_SETTINGS = {
+# Spark's default for timestamps has no statistics, so filters on them could not skip row groups.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_PARTITIONED_WRITE_SETTINGS = {
+    **_WRITE_SETTINGS,
     # Adaptive execution is what splits an oversized partition among several writers.
     "spark.sql.adaptive.enabled": "true",
     # A small load can still touch hundreds of folders, so its tasks are not merged for being small.
@@ -75,15 +80,14 @@ class Table:
         self.spark = spark
         self.name = root.rstrip("/").rpartition("/")[2]
         self._data = Folder(spark, f"{root}/data")
-        self._attempts = ManifestLog(spark, f"{root}/attempts")
         self._manifests = ManifestLog(spark, f"{root}/manifests")
         self._blank = Manifest(self.name, list(partition_by))
         self._on_written = on_written
         self._scans: dict[tuple[int, int], DataFrame] = {}
 
     def manifest(self) -> Manifest:
-        """The latest manifest; one of version 0 if no run has finished yet."""
-        return self._manifests.latest() or self._blank
+        """The manifest of the last finished run; one of version 0 if there is none yet."""
+        return next((run for run in self._manifests.recent() if run.data_written), self._blank)
 
     def exists(self) -> bool:
         """Whether a run has finished. Only manifests decide this, so unreadable data stays an error."""
@@ -131,15 +135,19 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0) -> Manifest:
         """Make ``rows`` the whole content of the table."""
-        run = self._next_run(batch_no=batch_no, source_version=source_version, action="overwrite")
-        run = self._in_new_folder(run, widen(T.StructType(), rows.schema), kept_partitions={})
-        run = replace(run, data_version=run.version)
-        return self._commit(run, self._write(_balanced(rows, run), run))
+        return self._overwrite(self._balanced(rows), batch_no, source_version)
 
-    def append(self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0) -> Manifest:
-        """Add ``rows``. The first run replaces any leftovers; later ones let new columns in."""
+    def append(
+        self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0, derive: Derivation | None = None
+    ) -> Manifest:
+        """Add ``rows``. The first run replaces any leftovers; later ones let new columns in.
+
+        Args:
+            derive: Adds columns once the rows have reached their writers, so that those are never shuffled.
+        """
+        rows = derive(self._balanced(rows)) if derive else self._balanced(rows)
         if not self.exists():
-            return self.replace(rows, batch_no, source_version)
+            return self._overwrite(rows, batch_no, source_version)
         before = self.recover()
         schema = widen(before.schema, rows.schema)
         drift = drifted_columns(before.schema, schema)
@@ -151,7 +159,7 @@ class Table:
             schema_json=schema.json(),
             drifted_columns=drift,
         )
-        written = self._write(_balanced(rows, run), run)
+        written = self._write(rows, run)
         return self._commit(run if written else unchanged, before.total_rows_written + written)
 
     def replace_partitions(
@@ -166,7 +174,7 @@ class Table:
         untouched_rows = self.recover().total_rows_written - self.read(partitions).count()
         run = self._rewrite_of(partitions, rows.schema, batch_no=batch_no)
         run = replace(run, data_version=run.version)
-        return self._commit(run, untouched_rows + self._write(_balanced(rows, run), run))
+        return self._commit(run, untouched_rows + self._write(self._balanced(rows), run))
 
     def repack(self, rows: DataFrame, partitions: Collection[str]) -> Manifest:
         """Store the unchanged ``rows`` of some partitions again, one file per partition and task."""
@@ -183,8 +191,7 @@ class Table:
     def recover(self) -> Manifest:
         """Account for rows and columns that an append stored before it was stopped."""
         manifest = self._required_manifest()
-        attempts = (self._attempts.get(v) for v in self._attempts.versions() if v > manifest.version)
-        stopped = [attempt for attempt in attempts if attempt.generation == manifest.generation]
+        stopped = [attempt for attempt in self._manifests.recent()[1:] if attempt.generation == manifest.generation]
         if not stopped:
             return manifest
         attempt = stopped[-1]
@@ -222,8 +229,7 @@ class Table:
 
     def _next_run(self, **changes) -> Manifest:
         before = self.manifest()
-        version = max([before.version, *self._attempts.versions()]) + 1
-        started = datetime.now(timezone.utc).isoformat()
+        version, started = self._manifests.next_version, datetime.now(timezone.utc).isoformat()
         fresh = replace(before, version=version, execution_time=started, drifted_columns=[], data_written=False)
         return replace(fresh, **changes)
 
@@ -245,27 +251,40 @@ class Table:
         kept = {number: labels for number, labels in kept.items() if labels}
         return self._in_new_folder(run, widen(run.schema, schema), kept)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few files, while Spark splits any partition that is large."""
+        partition_by = self.manifest().partition_by
+        return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+    def _overwrite(self, rows: DataFrame, batch_no: int | None, source_version: int) -> Manifest:
+        run = self._next_run(batch_no=batch_no, source_version=source_version, action="overwrite")
+        run = self._in_new_folder(run, widen(T.StructType(), rows.schema), kept_partitions={})
+        run = replace(run, data_version=run.version)
+        return self._commit(run, self._write(rows, run))
+
     def _write(self, rows: DataFrame, run: Manifest) -> int:
         """Write the run's files and return their rows, counted in the write's own final stage."""
-        self._attempts.add(run)
+        self._manifests.add(run)
         tally = Observation()
         writer = rows.observe(tally, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
         writer.option("mapreduce.output.basename", _file_prefix(run.data_version))
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS if run.partition_by else {}):
+        # With a staging folder of its own, a write cannot publish the files that a killed one left staged.
+        writer.option("mapreduce.job.application.attempt.id", run.version)
+        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if run.partition_by else _WRITE_SETTINGS):
             writer.parquet(run.data_path, mode="append", partitionBy=run.partition_by)
         if self._on_written:
             self._on_written(self.name)
         return tally.get["rows"]
 
     def _commit(self, run: Manifest, total_rows: int) -> Manifest:
-        done = replace(
+        finished = replace(
             run,
             total_columns_written=len(run.schema),
             total_rows_written=total_rows,
             rows_added=total_rows - run.total_rows_written,
             data_written=True,
         )
-        self._manifests.add(done)
+        done = self._manifests.add(finished)
         if done.drifted_columns:
             log.warning("%s: schema drift in %s", self.name, ", ".join(done.drifted_columns))
         log.info("%s: %s, %+d rows, %d in all", self.name, done.action, done.rows_added, total_rows)
@@ -276,11 +295,6 @@ def _file_prefix(version: int) -> str:
     return f"{_FILE_PREFIX}{version:08d}"
 
 
-def _balanced(rows: DataFrame, run: Manifest) -> DataFrame:
-    """Bring each partition's rows together for few files, while Spark splits any partition that is large."""
-    return rows.hint("rebalance", *run.partition_by) if run.partition_by else rows
-
-
 def _label_sql(manifest: Manifest) -> str:
     """SQL for a row's partition label, such as ``2018/3/5``."""
     values = [f"coalesce(CAST({quoted(name)} AS STRING), 'null')" for name in manifest.partition_by]
@@ -289,5 +303,4 @@ def _label_sql(manifest: Manifest) -> str:
 
 def _is_one_of(expression: str, values: Collection[str]) -> str:
     """SQL for a membership test; one string is far cheaper to hand to Spark than a literal per value."""
-    literals = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return f"({expression}) IN ({', '.join(literals)})" if values else "false"
+    return f"({expression}) IN ({', '.join(map(sql_text, values))})" if values else "false"

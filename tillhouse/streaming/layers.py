@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.columns import BY_DAY, ORDER_FACTS, ROW_KEY, SILVER_FIELDS
+from tillhouse.columns import BY_DAY, LINE_NUMBER, ORDER_FACTS, ROW_KEY, SILVER_FIELDS, documented_fields
 from tillhouse.operators.features import day_parts
 from tillhouse.operators.lines import to_silver_form, typed_lines
-from tillhouse.plans.loads.bronze import known_fields
 from tillhouse.sources import csv_text
 from tillhouse.sources.tables import landing_files, order_feed
 from tillhouse.storage.scratch import materialize, new_workspace
-from tillhouse.streaming.replay import replay_as_stream
+from tillhouse.streaming.increments import each_increment, replay_as_stream
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.bronze import Bronze, as_source_rows, keyed_records, source_names
 from tillhouse.warehouse.gold import Gold
@@ -25,14 +24,14 @@ from tillhouse.warehouse.silver import Silver, keyed_lines
 def bronze_writer(files: DataFrame, bronze: Bronze) -> DataStreamWriter:
     """Store the records of arriving files (``path``, ``content``) once each; new columns need no restart."""
 
-    def store(arrived: DataFrame, batch_id: int) -> None:
+    def store(arrived: DataFrame, batch_no: int) -> None:
         headed = csv_text.with_header(csv_text.spread(arrived))
         headers = materialize(headed.select("path", "names"))
         csv_text.report_refused(headers)
         names = source_names(headers)
-        bronze.store(as_source_rows(csv_text.body_records(headed, names, ["path"]), names), batch_id + 1)
+        bronze.store(as_source_rows(csv_text.body_records(headed, names, ["path"]), names), batch_no)
 
-    return files.select("path", "content").writeStream.foreachBatch(store)
+    return each_increment(files.select("path", "content"), store)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +39,18 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_workspace(spark, "stream-bronze"))
     writer = partial(bronze_writer, bronze=warehouse.bronze)
     replay_as_stream(landing_files(spark, data_dir), warehouse.root, writer)
-    return known_fields(warehouse.bronze.table.read(), *BY_DAY, ROW_KEY)
+    return documented_fields(warehouse.bronze.table.read(), *BY_DAY, ROW_KEY)
 
 
 def silver_writer(feed: DataFrame, silver: Silver) -> DataStreamWriter:
     """Type arriving feed rows into silver and copy those with a failure to the quarantine."""
 
-    def store(arrived: DataFrame, batch_id: int) -> None:
-        records = keyed_records(arrived)
-        silver.store(records, batch_id + 1)
-        silver.extend_quarantine(records, batch_id + 1)
+    def store(arrived: DataFrame, batch_no: int) -> None:
+        records = keyed_records(arrived, silver.rules)
+        silver.store(records, batch_no)
+        silver.extend_quarantine(records, batch_no)
 
-    return feed.drop("landed_at").writeStream.foreachBatch(store)
+    return each_increment(feed.drop(LINE_NUMBER, "landed_at"), store)
 
 
 def stream_silver_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +67,7 @@ def stream_silver_quality_split(spark: SparkSession, data_dir: str) -> DataFrame
 def sales_writer(feed: DataFrame, gold: Gold) -> DataStreamWriter:
     """Append each order row to gold sales as soon as the first of its lines arrives."""
     lines = typed_lines(feed).withColumns(day_parts(F.col("order_date")))
-    facts = to_silver_form(lines).select(*ORDER_FACTS, *BY_DAY)
-
-    def store(arrived: DataFrame, batch_id: int) -> None:
-        gold.store_sales(arrived, batch_id + 1)
-
-    return facts.writeStream.foreachBatch(store)
+    return each_increment(to_silver_form(lines).select(*ORDER_FACTS, *BY_DAY), gold.store_sales)
 
 
 def stream_gold_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import order_feed, read_table
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
-from tillhouse.streaming.replay import replay_as_stream
+from tillhouse.streaming.increments import each_increment, replay_as_stream
 
 # The reject monitor keeps one state row per day, which a few state stores hold at any volume.
 _REJECT_STATE_STORES = 4
@@ -35,11 +35,7 @@ def reject_rate_writer(feed: DataFrame, rates: Table) -> DataStreamWriter:
     figures = windows.selectExpr(
         "window.start AS window_start", "window.end AS window_end", "*", "bad_rows / total_rows AS bad_share"
     )
-
-    def publish(all_windows: DataFrame, batch_id: int) -> None:
-        rates.replace(all_windows, batch_id + 1)
-
-    return figures.drop("window").writeStream.outputMode("complete").foreachBatch(publish)
+    return each_increment(figures.drop("window"), rates.replace, reread=False).outputMode("complete")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +55,7 @@ def file_changes_writer(scans: DataFrame, events: Table) -> DataStreamWriter:
     that is needed.
     """
 
-    def compare(arrived: DataFrame, batch_id: int) -> None:
+    def compare(arrived: DataFrame, batch_no: int) -> None:
         sightings = arrived.withColumn("reported", F.lit(False))
         if events.exists():
             events.recover()
@@ -76,9 +72,9 @@ def file_changes_writer(scans: DataFrame, events: Table) -> DataStreamWriter:
             F.col("before.modified").alias("previous_modified"),
             F.col("before.size_bytes").alias("previous_size_bytes"),
         )
-        events.append(found.dropna(subset="event"), batch_id + 1)
+        events.append(found.dropna(subset="event"), batch_no)
 
-    return scans.where("NOT is_dir").select(*_SIGHTING).writeStream.foreachBatch(compare)
+    return each_increment(scans.where("NOT is_dir").select(*_SIGHTING), compare, reread=False)
 
 
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:

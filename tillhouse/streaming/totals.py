@@ -14,17 +14,18 @@ from tillhouse.functions.measures import money
 from tillhouse.operators.increment import with_row_key
 from tillhouse.operators.lines import typed_lines
 from tillhouse.sources.tables import order_feed
+from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import materialize, new_workspace
 from tillhouse.storage.table import Table
-from tillhouse.streaming.replay import replay_as_stream
-from tillhouse.warehouse.loading import unseen_rows
+from tillhouse.streaming.increments import each_increment, replay_as_stream
+from tillhouse.warehouse.loading import append_unseen, catch_up
 from tillhouse.warehouse.running_counts import RunningOrderCounts
 
 
 def order_counts_writer(feed: DataFrame, counts: RunningOrderCounts) -> DataStreamWriter:
     """Update every customer's order counts after each micro-batch, including customers it has no rows for."""
     lines = typed_lines(feed).select("customer_id", "order_id", "order_date")
-    return lines.writeStream.foreachBatch(lambda arrived, batch_id: counts.apply(arrived, batch_id + 1))
+    return each_increment(lines, counts.apply, reread=False)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,31 +40,38 @@ def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_writer(feed: DataFrame, counted: Table, totals: Table) -> DataStreamWriter:
     """Keep ``totals`` per order day and country right however late or often a line arrives.
 
-    ``counted`` holds a narrow row for each line seen so far. The months that a micro-batch touches are added
-    up anew from it, which keeps distinct order counts exact and makes a repeated micro-batch harmless. Both
-    tables are partitioned by ``order_yyyymm``.
+    ``counted``, which is partitioned by ``order_yyyymm``, holds a narrow row for each line seen so far. The
+    days that gain a line are added up anew from it, which keeps distinct order counts exact and makes a
+    repeated micro-batch harmless.
     """
     dated = with_row_key(typed_lines(feed), SALE_FIELDS).dropna(subset="order_date")
     month = month_label(F.col("order_date")).alias("order_yyyymm")
 
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        lines = materialize(arrived.distinct())
-        counted.append(unseen_rows(counted, lines, lines), batch_id + 1)
-        months = counted.partitions_of(lines)
-        days = counted.read(months).groupBy("order_yyyymm", "order_date", "country").agg(
+    def restate(new_lines: DataFrame, batch_no: int, source_version: int) -> Manifest:
+        changed = materialize(new_lines.select("order_yyyymm", "order_date").distinct())
+        # One row per day, so the calendar bounds its size.
+        days = F.broadcast(changed.select("order_date"))
+        lines = counted.read(counted.partitions_of(changed)).join(days, "order_date", "left_semi")
+        figures = lines.groupBy("order_date", "country").agg(
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("orders"),
             money(F.sum("sales")).alias("revenue"),
         )
-        totals.replace_partitions(days, months, batch_id + 1)
+        if totals.exists():
+            figures = figures.unionByName(totals.read().join(days, "order_date", "left_anti"))
+        return totals.replace(figures, batch_no, source_version)
 
-    return dated.select(ROW_KEY, month, "order_date", "country", "order_id", "sales").writeStream.foreachBatch(update)
+    def update(arrived: DataFrame, batch_no: int) -> None:
+        append_unseen(counted, arrived, batch_no)
+        catch_up(totals, counted, restate, batch_no)
+
+    return each_increment(dated.select(ROW_KEY, month, "order_date", "country", "order_id", "sales"), update)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the lines, orders and revenue of each order day and country."""
     root = new_workspace(spark, "stream-daily")
     counted = Table(spark, f"{root}/counted_lines", ["order_yyyymm"])
-    totals = Table(spark, f"{root}/daily_sales", ["order_yyyymm"])
+    totals = Table(spark, f"{root}/daily_sales")
     replay_as_stream(order_feed(spark, data_dir), root, partial(daily_sales_writer, counted=counted, totals=totals))
-    return totals.read().drop("order_yyyymm")
+    return totals.read()

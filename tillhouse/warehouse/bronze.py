@@ -14,10 +14,10 @@ from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.ledger import LEDGER_COLUMNS, pending_files
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
 from tillhouse.sources import csv_text
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import LandingFolder, is_hidden
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import GENERATION, Table
-from tillhouse.warehouse.loading import unseen_rows
+from tillhouse.warehouse.loading import append_unseen
 
 # Spark needs the names of the files it is to read, so a larger backlog is worked off in several loads.
 FILES_PER_LOAD = 100_000
@@ -31,7 +31,7 @@ class Bronze:
     def __init__(self, table: Table, ledger: Table, rules: CastRules = SALE_RULES) -> None:
         self.table = table
         self.ledger = ledger
-        self._rules = rules
+        self.rules = rules
 
     def ingest(
         self,
@@ -73,13 +73,15 @@ class Bronze:
         Args:
             records: Source columns as text, and ``file_path``.
         """
-        keyed = keyed_records(records, self._rules)
-        fresh = unseen_rows(self.table, first_per_key(keyed, [ROW_KEY], ["file_path"]), keyed)
-        stamped = fresh.withColumns({"batch_no": F.lit(batch_no), "execution_datetime": F.current_timestamp()})
-        return self.table.append(stamped, batch_no)
+
+        def stamp(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({"batch_no": F.lit(batch_no), "execution_datetime": F.current_timestamp()})
+
+        return append_unseen(self.table, keyed_records(records, self.rules), batch_no, derive=stamp)
 
     def _note_files(self, entries: DataFrame, headers: DataFrame, batch_no: int) -> None:
-        outcome = {"batch_no": F.lit(batch_no), "data_written": ~csv.names_collide("names")}
+        passed_over = csv.names_collide("names") | is_hidden(F.col("path"))
+        outcome = {"batch_no": F.lit(batch_no), "data_written": ~passed_over}
         update_ledger(self.ledger, entries.join(headers, "path", "left").withColumns(outcome), batch_no)
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.lines import from_silver_form
 from tillhouse.operators.order_counts import customer_summary
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import Table
-from tillhouse.warehouse.loading import catch_up, unseen_rows
+from tillhouse.warehouse.loading import append_unseen, catch_up
 
 GOLD_DATASETS = ("sales", "customer")
 
@@ -40,11 +40,15 @@ class Gold:
 
     def store_sales(self, silver_rows: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Append the order rows that the table lacks. An order whose lines disagree gets several."""
-        facts = with_absent_as_null(silver_rows, ORDER_FACTS).select(*ORDER_FACTS, *BY_DAY)
-        fresh = unseen_rows(self.sales, with_row_key(facts.distinct(), ORDER_FACTS), facts)
-        return self.sales.append(fresh.withColumn("batch_no", F.lit(batch_no)), batch_no, source_version)
+        orders = keyed_orders(silver_rows).withColumn("batch_no", F.lit(batch_no))
+        return append_unseen(self.sales, orders, batch_no, source_version)
 
     def refresh_customers(self, silver_rows: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Rebuild the customer table. Its windows move with every run, so no row can be taken over."""
         lines = from_silver_form(with_absent_as_null(silver_rows, SILVER_FIELDS))
         return self.customer.replace(with_row_key(customer_summary(lines, self._as_of)), batch_no, source_version)
+
+
+def keyed_orders(silver_rows: DataFrame) -> DataFrame:
+    """The order-level facts of each silver row with their key. Lines that agree on them give equal rows."""
+    return with_row_key(with_absent_as_null(silver_rows, ORDER_FACTS).select(*ORDER_FACTS, *BY_DAY), ORDER_FACTS)

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.columns import BY_DAY
+from tillhouse.columns import BY_DAY, with_normalised_names
 from tillhouse.operators.quality import SALE_RULES, CastRules
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.table import Table
@@ -18,6 +18,7 @@ from tillhouse.warehouse.silver import SILVER_DATASETS, Silver
 
 # The tables and their partition columns.
 LAYOUTS = {"bronze": BY_DAY, "ledger": (), "silver": BY_DAY, "quarantine": BY_DAY, "sales": BY_DAY, "customer": ()}
+DATED_TABLES = tuple(name for name, partition_by in LAYOUTS.items() if partition_by)
 
 
 class Warehouse:
@@ -58,11 +59,15 @@ class Warehouse:
         self.run_silver()
         self.run_gold()
 
+    def run_records(self, records: DataFrame, batch_no: int | None = None) -> None:
+        """Carry records that are already split into text columns, with their ``file_path``, through all layers."""
+        self.bronze.store(with_normalised_names(records), self._batch_or_next(batch_no))
+        self.run_silver()
+        self.run_gold()
+
     def run_bronze(self, landing: str, batch_no: int | None = None, listing: DataFrame | None = None) -> None:
         """Load the landing folder into bronze as run ``batch_no``, by default the next one."""
-        if batch_no is None:
-            batch_no = (self.bronze.table.manifest().batch_no or 0) + 1
-        self.bronze.ingest(LandingFolder(self.spark, landing), batch_no, listing)
+        self.bronze.ingest(LandingFolder(self.spark, landing), self._batch_or_next(batch_no), listing)
 
     def run_silver(self, datasets: Sequence[str] = SILVER_DATASETS) -> None:
         """Bring silver and the quarantine up to date with bronze."""
@@ -80,3 +85,6 @@ class Warehouse:
         if not written:
             raise FileNotFoundError(f"No table has been written below {self.root}")
         return reduce(DataFrame.unionByName, written)
+
+    def _batch_or_next(self, batch_no: int | None) -> int:
+        return (self.bronze.table.manifest().batch_no or 0) + 1 if batch_no is None else batch_no

@@ -6,29 +6,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.increment import missing_from
+from tillhouse.columns import ROW_KEY
+from tillhouse.operators.increment import first_per_key, missing_from
 from tillhouse.storage.manifest import Manifest
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Derivation, Table
 
 
-def unseen_rows(table: Table, rows: DataFrame, located: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose key ``table`` does not hold. This is what makes every load safe to repeat.
+def append_unseen(
+    table: Table, keyed: DataFrame, batch_no: int | None, source_version: int = 0, derive: Derivation | None = None
+) -> Manifest:
+    """Append one row for each key that ``table`` does not hold yet. This makes every load safe to repeat.
 
-    A row's key fixes its order date, so only the partitions that the batch falls in are read.
+    Repeats are dropped and stored keys looked up in the same shuffle, on the row key, which is a hash and so
+    cannot be skewed. A row's key fixes its order date, so only the key column of the partitions that the
+    batch falls in is read.
 
     Args:
-        rows: Keyed rows without repeats.
-        located: The same batch before it was de-duplicated, whose partition columns need no shuffle.
+        keyed: Rows with their key and partition columns, repeats allowed. Of rows that differ only in
+            ``file_path``, the one with the smallest is kept.
+        derive: Adds the columns that follow from the others; see :meth:`Table.append`.
     """
-    if not table.exists():
-        return rows
-    partitions = table.partitions_of(located) if table.recover().partition_by else None
-    return missing_from(rows, table.read(partitions))
+    rows = first_per_key(keyed, [ROW_KEY], ["file_path" if "file_path" in keyed.columns else ROW_KEY])
+    if table.exists():
+        partitions = table.partitions_of(keyed) if table.recover().partition_by else None
+        if partitions == []:
+            return table.skip(batch_no, source_version)
+        rows = missing_from(rows, table.read(partitions))
+    return table.append(rows, batch_no, source_version, derive)
 
 
-def catch_up(
-    table: Table, source: Table, load: Callable[[DataFrame, int, int], Manifest], batch_no: int
-) -> Manifest:
+def catch_up(table: Table, source: Table, load: Callable[[DataFrame, int, int], Manifest], batch_no: int) -> Manifest:
     """Hand ``load`` the rows that ``source`` stored since ``table`` was last derived from it, if any.
 
     ``load`` also gets the batch number and the source's version, which it notes in the table's manifest.
@@ -53,10 +60,11 @@ def merge_by_key(
     """
     if not table.exists():
         return table.replace(resolve(updates), batch_no)
-    if not table.manifest().partition_by:
+    partition_by = table.manifest().partition_by
+    if not partition_by:
         return table.replace(resolve(table.read().unionByName(updates)), batch_no)
     matched = table.read().join(updates.select(*keys).distinct(), list(keys), "left_semi")
-    touched = {*table.partitions_of(matched), *table.partitions_of(updates)}
+    touched = table.partitions_of(matched.select(partition_by).union(updates.select(partition_by)))
     if not touched:
         return table.skip(batch_no)
     return table.replace_partitions(resolve(table.read(touched).unionByName(updates)), touched, batch_no)

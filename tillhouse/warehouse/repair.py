@@ -14,7 +14,7 @@ from tillhouse.operators.features import day_parts
 from tillhouse.operators.quality import SALE_RULES, CastRules
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import Table
-from tillhouse.warehouse.loading import unseen_rows
+from tillhouse.warehouse.loading import append_unseen
 
 
 def with_repairs(rows: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
@@ -38,7 +38,7 @@ def replay_quarantine(quarantine: Table, released: Table, rules: CastRules = SAL
     held = quarantine.read()
     tried = with_repairs(held, rules)
     mended = tried.where("released").withColumns(day_parts(F.col("order_date_value")))
-    manifest = released.append(unseen_rows(released, mended, mended), before.batch_no)
+    manifest = append_unseen(released, mended, before.batch_no)
     remaining = tried.where("NOT released").drop(*set(tried.columns).difference(held.columns))
     quarantine.replace(remaining, before.batch_no, before.source_version)
     return manifest

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, LINEAGE, ROW_KEY, with_absent_as_null
-from tillhouse.operators.features import with_date_features, with_text_features
+from tillhouse.operators.features import with_features
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.lines import to_silver_form
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import Table
-from tillhouse.warehouse.loading import catch_up, unseen_rows
+from tillhouse.warehouse.loading import append_unseen, catch_up
 
 SILVER_DATASETS = ("silver", "quarantine")
 
@@ -27,7 +27,7 @@ class Silver:
     def __init__(self, table: Table, quarantine: Table, rules: CastRules = SALE_RULES) -> None:
         self.table = table
         self.quarantine = quarantine
-        self._rules = rules
+        self.rules = rules
 
     def publish(self, dataset: str, bronze: Table, batch_no: int) -> Manifest:
         """Bring one of the :data:`SILVER_DATASETS` up to date with what bronze stored since it last was.
@@ -43,35 +43,33 @@ class Silver:
     def store(self, raw: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Append the typed lines of the bronze rows ``raw`` that the table lacks.
 
-        Features are added last, so that they take no part in the key or in the shuffle that finds repeats.
+        Features are added last, so that they take no part in the key or in any shuffle.
         """
-        located = _with_numeric_day_parts(raw)
-        lines = first_per_key(keyed_lines(located, self._rules), [ROW_KEY], ["file_path"])
-        fresh = unseen_rows(self.table, lines, located).withColumn("batch_no", F.lit(batch_no))
-        featured = with_text_features(with_date_features(fresh))
-        return self.table.append(to_silver_form(featured), batch_no, source_version)
+
+        def enrich(lines: DataFrame) -> DataFrame:
+            return to_silver_form(with_features(lines)).withColumn("batch_no", F.lit(batch_no))
+
+        return append_unseen(self.table, keyed_lines(raw, self.rules), batch_no, source_version, enrich)
 
     def refresh_quarantine(self, raw: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Replace the quarantine with its rows so far and the failing ones of ``raw``.
 
         Starting from the previous quarantine spares a scan of all bronze rows that were checked before.
         """
-        failing = self._rules.rejected(_with_numeric_day_parts(raw))
+        failing = self.rules.rejected(_with_numeric_day_parts(raw))
         if self.quarantine.exists():
             failing = self.quarantine.read().unionByName(failing, allowMissingColumns=True)
         return self.quarantine.replace(first_per_key(failing, [ROW_KEY], ["file_path"]), batch_no, source_version)
 
     def extend_quarantine(self, raw: DataFrame, batch_no: int) -> Manifest:
         """Append the failing rows that the quarantine lacks; for streams, which write too often to replace it."""
-        failing = self._rules.rejected(_with_numeric_day_parts(raw))
-        fresh = unseen_rows(self.quarantine, first_per_key(failing, [ROW_KEY], ["file_path"]), failing)
-        return self.quarantine.append(fresh, batch_no)
+        return append_unseen(self.quarantine, self.rules.rejected(_with_numeric_day_parts(raw)), batch_no)
 
 
 def keyed_lines(raw: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
     """Type bronze or quarantine rows and key them by their typed values, so that 12.5 equals 12.50."""
-    source = with_absent_as_null(raw.drop(ROW_KEY, BAD_COLUMNS, *BY_DAY), ["order_date", "ship_date"])
-    return with_row_key(rules.cast(source), [name for name in source.columns if name not in LINEAGE])
+    rows = with_absent_as_null(_with_numeric_day_parts(raw).drop(ROW_KEY, BAD_COLUMNS), ["order_date", "ship_date"])
+    return with_row_key(rules.cast(rows), [name for name in rows.columns if name not in (*LINEAGE, *BY_DAY)])
 
 
 def _with_numeric_day_parts(raw: DataFrame) -> DataFrame:
