@@ -28,15 +28,16 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.execute(with_views(statement)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, at_least_one_row: bool = False) -> None:
     """Same column names, types and rows, in any order; doubles may differ in their last digits."""
     with connect(data_dir) as connection:
         expected = _comparable(connection.sql(statement).to_arrow_table())
     actual = _comparable(result.toArrow())
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    assert actual.num_rows or not at_least_one_row, "the input gives this query nothing to do"
 
 
 def _comparable(table: pa.Table) -> pa.Table:
