@@ -16,6 +16,7 @@ from tillhouse.functions import csv
 from tillhouse.session import scoped_settings
 from tillhouse.sources import csv_text
 from tillhouse.sources.archive import restore_files
+from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.landing import LandingFolder
 
 
@@ -41,7 +42,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
 def test_marks_empty_lines_and_stray_quotes(spark):
     expected = {
         "": [],
-        '﻿"a",b\r\n\r\n1,2': [["a", "b"], ["1", "2"]],
+        '\ufeff"a",b\r\n\r\n1,2': [["a", "b"], ["1", "2"]],
         '5" nail,x\n7" nail,y\n': [['5" nail', "x"], ['7" nail', "y"]],
         " \n,\n": [[" "], ["", ""]],
     }
@@ -65,18 +66,21 @@ def test_frames_and_headers_get_the_same_names(spark):
 @pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["by line", "mixed", "whole"])
 def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_file_bytes):
     files = {
-        "long 1+1%.csv": "﻿\r\nB,A\r\n" + "".join(f'"b,{n}",a{n}\r\n' for n in range(200)) + "B,A",
+        "long 1+1%.csv": "\ufeff\r\nB,A\r\n" + "".join(f'"b,{n}",a{n}\r\n' for n in range(200)) + "B,A",
         "deep/[short].csv": "A,C\na\n\nA,C\n,c,surplus\n",
         "breaks.csv": 'A,B\n"two\nlines",' + "b" * 200,
+        "many breaks.csv": '"N\note",A,B\r\n' + "".join(f',"a\r\n\n""{n}""","\nb"\r\n,x,\r\n' for n in range(150)),
+        "inches.csv": "A,B\n" + '5" nail,b\n' * 31,
+        "inches and breaks.csv": "A,B\n" + '5" nail,b\n"two\nlines",b\n' * 9,
         "refused.csv": "A,a\n" + "1,2\n" * 50,
     }
-    folder = LandingFolder(spark, str(tmp_path / "drop é"), whole_file_bytes)
+    folder = LandingFolder(spark, str(tmp_path / "drop é"))
     restore_files(spark.createDataFrame(files.items(), "path string, content string"), folder.uri)
     sizes = dict(folder.listing().select("path", "size_bytes").collect())
     assert sizes == {path: len(content.encode()) for path, content in files.items()}
 
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = folder.open(sizes).records(["a", "b", "c"])
+        records = CsvFiles(folder, sizes, whole_file_bytes).records(["a", "b", "c"])
         found = rows_of(csv_text.split_records(records, ["a", "b", "c"], ["path"]))
     assert found == Counter(
         [
@@ -86,6 +90,10 @@ def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_fil
             ("deep/[short].csv", "A", None, "C"),
             ("deep/[short].csv", None, None, "c"),
             ("breaks.csv", "two\nlines", "b" * 200, None),
+            *(("many breaks.csv", f'a\r\n\n"{n}"', "\nb", None) for n in range(150)),
+            *[("many breaks.csv", "x", None, None)] * 150,
+            *[("inches.csv", '5" nail', "b", None)] * 31,
+            *[("inches and breaks.csv", first, "b", None) for first in ('5" nail', "two\nlines")] * 9,
         ]
     )
 

@@ -57,7 +57,7 @@ def test_names_split_at_ascii_white_space(spark):
         ("Tov", "Tov", None, 3),
         (" Tov", "", "Tov", 4),
         ("Tov ", "Tov", "", 4),
-        ("Ana Brel", "Ana Brel", None, 8),
+        ("Ana\u00a0Brel", "Ana\u00a0Brel", None, 8),
         ("\U00020bb7 田", "\U00020bb7", "田", 3),
         ("", "", None, 0),
         (None, None, None, None),

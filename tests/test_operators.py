@@ -27,7 +27,8 @@ _NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adapti
 def test_a_salted_join_equals_a_plain_one(spark, how):
     facts = spark.range(300).selectExpr("nullif(if(id % 3 = 0, 0, id % 20), 19) AS key", "id")
     lookup = spark.range(20).selectExpr("id % 15 AS key", "id AS detail")
-    assert rows_of(salted_join(facts, lookup, ["key"], how, rows_per_task=10)) == rows_of(facts.join(lookup, "key", how))
+    salted = salted_join(facts, lookup, ["key"], how, rows_per_task=10)
+    assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_a_hot_key_over_all_tasks(spark):

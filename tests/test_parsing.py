@@ -24,7 +24,7 @@ def _calendar_day(text):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_dates_parse_exactly_when_the_calendar_has_them(spark, ansi):
-    years = (0, 1, 1582, 1900, 2000, 2018, 2020, 9999)
+    years = (0, 1, 4, 1582, 1600, 1900, 2000, 2008, 2016, 2018, 2020, 9999)
     texts = [f"{day:02}/{month:02}/{year:04}" for day in (*range(34), 99) for month in range(14) for year in years]
     with scoped_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, parsing.parse_date, texts) == {text: _calendar_day(text) for text in texts}
@@ -54,7 +54,7 @@ def test_minus_zero_is_zero(spark):
 
 
 def test_only_spaces_count_as_blank(spark):
-    expected = {None: False, "": False, "  ": False, "\t": True, " ": True, " x": True}
+    expected = {None: False, "": False, "  ": False, "\t": True, "\u00a0": True, " x": True}
     assert applied(spark, parsing.is_filled, expected) == expected
 
 

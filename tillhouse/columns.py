@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fields of one order line, in the order the stores export them.
@@ -67,6 +67,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def not_null(*names: str) -> Column:
+    """True if all the columns have a value. Unlike ``dropna``, this is a filter that Spark can push to a scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def with_normalised_names(rows: DataFrame) -> DataFrame:
     """Name columns as a CSV header's are named: in lower case, with underscores for spaces and hyphens."""
     names = [name.lower().replace(" ", "_").replace("-", "_") for name in rows.columns]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -10,7 +11,20 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "dd/MM/yyyy"
 DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
-_DATE_PIECES = {"yyyy": r"(?!0000)\d{4}", "MM": r"(?:0[1-9]|1[0-2])", "dd": r"(?!00)\d\d"}
+# Without an exponent, this many digits fit every floating-point type.
+_ORDINARY_NUMBER = r"^-?\d{1,30}+(?:\.\d++)?\z"
+
+_DATE_PIECES = ("yyyy", "MM", "dd")
+_ANY_YEAR = r"(?!0000)\d{4}"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+# The years, months and days that make up the calendar: days that every month has, then the month ends.
+_REAL_DAYS = (
+    (_ANY_YEAR, "0[1-9]|1[0-2]", r"0[1-9]|1\d|2[0-8]"),
+    (_ANY_YEAR, "0[13-9]|1[0-2]", "29|30"),
+    (_ANY_YEAR, "0[13578]|1[02]", "31"),
+    (rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00", "02", "29"),
+)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,17 +36,15 @@ def is_filled(text: Column) -> Column:
 def parse_date(text: Column, date_format: str = DATE_FORMAT) -> Column:
     """The day that ``text`` names, if it is a real day written exactly in ``date_format``.
 
-    Formats made of ``dd``, ``MM`` and ``yyyy`` are cut apart by position, which does not depend on the
-    session's time zone or parser policy. Any other Spark pattern goes to Spark's date parser.
+    Formats made of ``dd``, ``MM`` and ``yyyy`` are checked by one pattern and cut apart by position. That
+    costs no exception per bad value and does not depend on the session's time zone or parser policy. Any
+    other format goes to Spark's date parser.
     """
     if sorted(re.findall(r"[A-Za-z']+", date_format)) != sorted(_DATE_PIECES):
         return F.try_to_date(text, date_format)
-    shape = re.sub("|".join(_DATE_PIECES), lambda piece: _DATE_PIECES[piece[0]], re.escape(date_format))
-    year, month, day = (F.substring(text, date_format.index(piece) + 1, len(piece)) for piece in _DATE_PIECES)
-    # A failing cast costs an exception, so only the month is cast and the day is checked against it.
-    first_day, day_number = F.concat_ws("-", year, month).cast("date"), day.cast("int")
-    date = F.date_add(first_day, day_number - 1)
-    return F.when(text.rlike(rf"^{shape}\z"), F.when((day_number <= 28) | (F.day(date) == day_number), date))
+    iso = F.concat_ws("-", *(F.substring(text, date_format.index(piece) + 1, len(piece)) for piece in _DATE_PIECES))
+    # The cast cannot fail. Its fallback tells Spark so, which then checks for null by the pattern alone.
+    return F.when(text.rlike(_real_day_pattern(date_format)), F.coalesce(iso.cast("date"), F.expr("DATE'1970'")))
 
 
 def parse_amount(text: Column, data_type: str = "double") -> Column:
@@ -41,9 +53,9 @@ def parse_amount(text: Column, data_type: str = "double") -> Column:
     A plain cast would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal. Numbers too large for the
     type give null, and minus zero becomes zero so that both spellings share a row key.
     """
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
-    # x - x is zero for a finite number and NaN for an infinite one.
-    return F.nanvl(number + (number - number), F.lit(None).cast(data_type))
+    number = text.try_cast(data_type) + F.lit(0).cast(data_type)
+    finite = text.rlike(_ORDINARY_NUMBER) | (text.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf))
+    return F.when(finite, number)
 
 
 def repair_date(text: Column) -> Column:
@@ -53,9 +65,7 @@ def repair_date(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     two_digit = F.regexp_replace(trimmed, r"(?<![^/])(\d)(?=/)", "0$1")
-    return F.coalesce(
-        parse_date(two_digit), parse_date(trimmed, "yyyy-MM-dd"), parse_date(trimmed, "dd.MM.yyyy")
-    )
+    return F.coalesce(parse_date(two_digit), parse_date(trimmed, "yyyy-MM-dd"), parse_date(trimmed, "dd.MM.yyyy"))
 
 
 def repair_amount(text: Column) -> Column:
@@ -82,3 +92,13 @@ def is_json(text: Column) -> Column:
     """
     values = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("end")))
+
+
+def _real_day_pattern(date_format: str) -> str:
+    """A regular expression for exactly the days of the calendar, written in ``date_format``."""
+    spellings = []
+    for patterns in _REAL_DAYS:
+        choices = dict(zip(_DATE_PIECES, patterns))
+        parts = re.split(f"({'|'.join(_DATE_PIECES)})", date_format)
+        spellings.append("".join(f"(?:{choices[part]})" if part in choices else re.escape(part) for part in parts))
+    return rf"^(?:{'|'.join(spellings)})\z"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.measures import money
 from tillhouse.operators.lines import distinct_lines
 from tillhouse.operators.order_counts import latest_order_date
@@ -26,7 +27,7 @@ def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest(lines: DataFrame) -> DataFrame:
     """Hold out the :data:`HORIZON_DAYS` up to the latest order date and forecast them."""
-    dated = lines.dropna(subset=["category", "order_date"])
+    dated = lines.where(not_null("category", "order_date"))
     daily = materialize(dated.groupBy("category", "order_date").agg(money(F.sum("sales")).alias("revenue")))
     predicted = forecast(daily, F.date_sub(latest_order_date(daily), HORIZON_DAYS))
     return predicted.join(daily, ["category", "order_date"], "left").select(

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.operators.lines import typed_lines
 from tillhouse.operators.order_counts import REPORTING_DAY
 from tillhouse.sources.tables import order_feed
@@ -28,7 +29,8 @@ def predict_repeat_purchase(lines: DataFrame, cut_off: date) -> DataFrame:
     The model is trained on the customers as they stood one horizon earlier, whose outcome was known by
     ``cut_off``. If that gives nothing to tell apart, everyone gets the smoothed base rate.
     """
-    order_days = materialize(lines.select("customer_id", "order_date").dropna().distinct())
+    visit = ("customer_id", "order_date")
+    order_days = materialize(lines.where(not_null(*visit)).select(*visit).distinct())
     training = materialize(_snapshot(order_days, cut_off - HORIZON))
     customers, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     probability = F.lit((returned + 1) / (customers + 2))

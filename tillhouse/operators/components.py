@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.operators.skew import salted_join
 from tillhouse.storage.scratch import materialize
 
@@ -32,8 +33,8 @@ def linked_groups(marks: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> D
         One row per ``node`` with ``group``, the smallest node of its group, and ``group_size``.
     """
     held = materialize(marks.select("node", "mark").distinct())
-    holders = held.dropna(subset="mark").groupBy("mark").agg(F.min("node").alias("other"), F.count("*").alias("count"))
-    shared = materialize(holders.where("count > 1"))
+    holders = held.where(not_null("mark")).groupBy("mark")
+    shared = materialize(holders.agg(F.min("node").alias("other"), F.count("*").alias("count")).where("count > 1"))
     # Linking each holder to the mark's smallest one connects them all with one edge each, not one per pair.
     edges = salted_join(held, shared.drop("count"), ["mark"], key_rows=shared).where("node != other")
     members = connected_components(edges.select("node", "other"), edges_per_chunk)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import SALE_FIELDS, SILVER_NAMES, quoted
+from tillhouse.columns import SALE_FIELDS, SILVER_NAMES, not_null, quoted
 from tillhouse.functions.calendar import midnight_utc, utc_day
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.text import folded
@@ -35,7 +35,7 @@ def distinct_lines(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def shipments(lines: DataFrame) -> DataFrame:
     """One row per order, pair of dates, ship mode and country, for lines that have both dates."""
     mode = folded("ship_mode").alias("ship_mode_norm")
-    dated = lines.dropna(subset=["order_date", "ship_date"])
+    dated = lines.where(not_null("order_date", "ship_date"))
     return dated.select("order_id", "order_date", "ship_date", mode, "country").distinct()
 
 

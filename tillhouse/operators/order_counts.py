@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.operators.features import name_parts
 
 WINDOW_MONTHS = {"qty_orders_last_1m": 1, "qty_orders_last_6m": 6, "qty_orders_last_12m": 12}
@@ -30,7 +31,7 @@ def order_counts(
     The windows end on ``as_of``, by default the latest order date, and include both their ends. An order is
     in a window if any of its dates is. Undated and later orders count only towards the lifetime total.
     """
-    known = lines.dropna(subset="customer_id")
+    known = lines.where(not_null("customer_id"))
     day = F.col("order_date")
     counted_day = F.when(day <= as_of, day) if as_of else day
     orders = known.groupBy(*grain, "order_id").agg(F.max(counted_day).alias("last_day"))
@@ -40,13 +41,13 @@ def order_counts(
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
     """One row per customer with the :data:`PROFILE` of their most recent line."""
-    customers = lines.dropna(subset="customer_id").groupBy("customer_id").agg(_newest_line())
+    customers = lines.where(not_null("customer_id")).groupBy("customer_id").agg(_newest_line())
     return _with_profile(customers).select("customer_id", *PROFILE)
 
 
 def customer_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per customer with profile and order counts, both from one aggregation and without a join."""
-    known = lines.dropna(subset="customer_id")
+    known = lines.where(not_null("customer_id"))
     day = F.col("order_date")
     counted_day = F.when(day <= as_of, day) if as_of else day
     orders = known.groupBy("customer_id", "order_id").agg(F.max(counted_day).alias("last_day"), _newest_line())

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.storage.scratch import materialize
 
 
@@ -55,7 +56,7 @@ def with_running_total(
         sliced.groupBy(*keys, "slice")
         .agg(F.sum(amount).alias("slice_total"))
         .select(*keys, "slice", F.sum("slice_total").over(earlier_slices).alias("offset"))
-        .dropna(subset="offset")
+        .where(not_null("offset"))
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Only the group that crosses into a slice has an offset there: at most one row per slice.

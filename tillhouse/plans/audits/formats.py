@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.parsing import DATE_FORMAT, is_filled, parse_date, repair_amount, repair_date
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.sources.tables import order_feed
@@ -24,7 +25,7 @@ def failed_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     is_date = F.col("column_name").isin(*SALE_RULES.dates)
     repairable = F.when(is_date, repair_date(value).isNotNull()).otherwise(repair_amount(value).isNotNull())
-    shaped = cells.dropna(subset="value").withColumns({"pattern": _shape(value), "repairable": repairable})
+    shaped = cells.where(not_null("value")).withColumns({"pattern": _shape(value), "repairable": repairable})
     return shaped.groupBy("column_name", "pattern").agg(
         F.count("*").alias("failed_rows"),
         F.count_if("repairable").alias("repairable_rows"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.columns import ROW_KEY, SALE_FIELDS
+from tillhouse.columns import ROW_KEY, SALE_FIELDS, not_null
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.keys import fingerprint, joined_text_key
 from tillhouse.operators.components import linked_groups
@@ -75,7 +75,8 @@ def vanished_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = order_feed(spark, data_dir).select("*", _line())
     delivery = ["file_path", "batch_no"]
     next_batch = F.lead("batch_no").over(Window.partitionBy("file_path").orderBy("batch_no"))
-    replaced = materialize(feed.groupBy(delivery).count().withColumn("next_batch", next_batch).dropna())
+    deliveries = feed.groupBy(delivery).count().withColumn("next_batch", next_batch)
+    replaced = materialize(deliveries.where(not_null("next_batch")))
 
     held = feed.select(*delivery, "line").distinct()
     expected = salted_join(held, replaced.drop("count"), delivery, key_rows=replaced).withColumnsRenamed(
@@ -98,7 +99,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_text = lines.groupBy("arrival.batch_no", "order_date").agg(
         F.count("*").alias("new_lines"), F.max("arrival.day").alias("last_arrival")
     )
-    days = SALE_RULES.cast(per_text).dropna(subset="order_date")
+    days = SALE_RULES.cast(per_text).where(not_null("order_date"))
     stored_before = F.sum("new_lines").over(Window.partitionBy("order_date").orderBy("batch_no")) - F.col("new_lines")
     return days.withColumn("stored_before", stored_before).select(
         "batch_no",

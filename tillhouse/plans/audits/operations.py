@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.columns import SALE_FIELDS
+from tillhouse.columns import SALE_FIELDS, not_null
 from tillhouse.functions.calendar import month_label, utc_day
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.measures import money
@@ -50,7 +50,7 @@ def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``revenue_before`` is null in the run that first brought a line for the month.
     """
     rest = fingerprint(name for name in SALE_FIELDS if name not in SALE_RULES.columns)
-    typed = typed_lines(order_feed(spark, data_dir)).dropna(subset="order_date")
+    typed = typed_lines(order_feed(spark, data_dir)).where(not_null("order_date"))
     lines = typed.groupBy(*SALE_RULES.columns, rest).agg(F.min("batch_no").alias("batch_no"))
     additions = lines.groupBy(month_label(F.col("order_date")).alias("order_yyyymm"), "batch_no").agg(
         F.count("*").alias("new_lines"), F.zeroifnull(F.sum("sales")).alias("sales")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import SALE_FIELDS
+from tillhouse.columns import SALE_FIELDS, not_null
 from tillhouse.functions.calendar import month_label
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.measures import money
-from tillhouse.functions.parsing import is_filled
 from tillhouse.functions.text import names_where
 from tillhouse.operators.lines import typed_lines
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES
@@ -18,24 +17,19 @@ from tillhouse.sources.tables import order_feed
 # What the lines of one order should agree on, under the source names.
 _ORDER_DETAILS = ("order_date", "customer_id", "ship_date", "ship_mode", "city")
 
+_COMPLETENESS = """struct(
+    '{0}' AS column_name,
+    count(*) - count({0}) AS null_rows,
+    count_if(trim({0}) = '') AS blank_rows,
+    count({0}) - count_if(trim({0}) = '') AS non_empty_rows,
+    count_if(startswith({0}, ' ') OR endswith({0}, ' ') OR {0} = '') - count_if(trim({0}) = '') AS padded_rows,
+    max(char_length({0})) AS max_length
+)"""
+
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and sale field: how many values are null, blank, filled or padded, and the longest one."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        filled = is_filled(value)
-        values, filled_values = F.count(value), F.count_if(filled)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - values).alias("null_rows"),
-            (values - filled_values).alias("blank_rows"),
-            filled_values.alias("non_empty_rows"),
-            F.count_if((value.startswith(" ") | value.endswith(" ")) & filled).alias("padded_rows"),
-            F.max(F.char_length(value)).alias("max_length"),
-        )
-
-    profiles = F.array(*map(profile, SALE_FIELDS)).alias("profiles")
+    profiles = F.array(*(F.expr(_COMPLETENESS.format(name)) for name in SALE_FIELDS)).alias("profiles")
     return order_feed(spark, data_dir).groupBy("batch_no").agg(profiles).select("batch_no", F.inline("profiles"))
 
 
@@ -55,7 +49,7 @@ def reject_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on dates, customer, ship mode or city, and so take several gold rows."""
-    lines = typed_lines(order_feed(spark, data_dir)).dropna(subset="order_id")
+    lines = typed_lines(order_feed(spark, data_dir)).where(not_null("order_id"))
     versions = lines.select("order_id", *_ORDER_DETAILS).distinct()
     differs = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in _ORDER_DETAILS

@@ -9,6 +9,7 @@ from operator import eq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.text import folded, names_where
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.lines import typed_lines
@@ -39,7 +40,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.regexp_replace(folded("customer_name"), " {2,}", " ")
     postal_code = F.trim("postal_code")
     mark = F.when((name != "") & (postal_code != ""), F.array(name, postal_code))
-    seen = order_feed(spark, data_dir).dropna(subset="customer_id")
+    seen = order_feed(spark, data_dir).where(not_null("customer_id"))
     marks = seen.select(F.col("customer_id").alias("node"), mark.alias("mark"))
     return linked_groups(marks).toDF("customer_id", "group_id", "group_size")
 
@@ -60,7 +61,7 @@ def probable_matches(lines: DataFrame, min_score: float = 0.5) -> DataFrame:
     keyed = accounts.select("customer_id", "opened", F.explode(_blocking_keys()).alias("key"))
     crowds = materialize(keyed.groupBy("key").count().where("count > 1"))
     members = materialize(salted_join(keyed, crowds, ["key"], key_rows=crowds))
-    lined_up = with_previous(members, ["key"], ["opened", "customer_id"], ["customer_id"]).dropna(subset="previous")
+    lined_up = with_previous(members, ["key"], ["opened", "customer_id"], ["customer_id"]).where(not_null("previous"))
     candidates = lined_up.groupBy(F.col("previous.customer_id").alias("earlier_id"), "customer_id").agg(
         F.min("count").alias("crowd")
     )
@@ -83,11 +84,11 @@ def probable_matches(lines: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _accounts(lines: DataFrame) -> DataFrame:
     """Per id, its active period and up to three ``profiles``: its first, its usual and its last details."""
-    known = lines.dropna(subset="customer_id")
+    known = lines.where(not_null("customer_id"))
     variants = known.groupBy("customer_id", "customer_name", "postal_code", "segment").agg(
         F.min("order_date").alias("opened"), F.max("order_date").alias("closed"), F.count("*").alias("lines")
     )
-    plain_name = F.translate(folded(F.regexp_replace("customer_name", r"[\s ]+", " ")), _ACCENTED, _PLAIN)
+    plain_name = F.translate(folded(F.regexp_replace("customer_name", r"[\s\u00a0]+", " ")), _ACCENTED, _PLAIN)
     details = {"name": plain_name, "postal_code": folded("postal_code"), "segment": folded("segment")}
     profile = F.struct(*(F.nullif(value, F.lit("")).alias(name) for name, value in details.items()))
     completeness = (F.col("profile.name").isNotNull(), F.col("profile.postal_code").isNotNull())

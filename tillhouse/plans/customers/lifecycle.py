@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.calendar import month_label, month_number, month_start
 from tillhouse.functions.measures import money
 from tillhouse.operators.lines import distinct_lines, typed_lines
@@ -26,7 +27,7 @@ def profile_versions(lines: DataFrame) -> DataFrame:
 
     Lines are reduced to one per customer and day first, so the calendar bounds every window partition.
     """
-    dated = lines.dropna(subset=["customer_id", "order_date"])
+    dated = lines.where(not_null("customer_id", "order_date"))
     days = dated.groupBy("customer_id", F.col("order_date").alias("valid_from")).agg(
         F.max(F.struct("customer_name", "segment", "country")).alias("state")
     )
@@ -55,7 +56,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     Only the four values at which each fifth is complete are needed for that. They are found exactly from
     running counts over the distinct values, and scoring is then a comparison with constants.
     """
-    dated = lines.dropna(subset=["customer_id", "order_date"])
+    dated = lines.where(not_null("customer_id", "order_date"))
     customers = materialize(
         dated.groupBy("customer_id").agg(
             F.max("order_date").alias("order_date"),
@@ -87,7 +88,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_cohort(lines: DataFrame) -> DataFrame:
     """One row per cohort and month since, through the latest order month, also when nobody ordered."""
-    dated = lines.dropna(subset=["customer_id", "order_date"])
+    dated = lines.where(not_null("customer_id", "order_date"))
     visits = dated.select("customer_id", month_number("order_date").alias("month")).distinct()
     # One row per customer and month is left, so the calendar bounds every window partition.
     members = visits.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, ORDER_FACTS
+from tillhouse.columns import BY_DAY, ORDER_FACTS, not_null
 from tillhouse.functions.calendar import month_number, month_start
 from tillhouse.operators.features import day_parts, name_parts
 from tillhouse.operators.lines import to_silver_form, typed_lines
@@ -49,7 +49,7 @@ def customer_city_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row that has a customer, with that customer's current name, segment and country."""
-    lines = typed_lines(order_feed(spark, data_dir)).dropna(subset="customer_id")
+    lines = typed_lines(order_feed(spark, data_dir)).where(not_null("customer_id"))
     sales = to_silver_form(lines).select(*ORDER_FACTS).distinct()
     lines_per_customer = lines.groupBy("customer_id").count()
     joined = salted_join(sales, customer_profiles(lines), ["customer_id"], key_rows=lines_per_customer)
@@ -76,7 +76,7 @@ def counts_at_month_ends(lines: DataFrame) -> DataFrame:
     a later date of the same order takes over from the earlier one. The counts are running sums of these
     steps, and a customer has at most one step per month.
     """
-    dated = lines.dropna(subset=["customer_id", "order_id", "order_date"])
+    dated = lines.where(not_null("customer_id", "order_id", "order_date"))
     last_month = month_number(latest_order_date(dated))
     month = F.col("month")
     orders = dated.groupBy("customer_id", "order_id", month_number("order_date").alias("month")).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.columns import SALE_FIELDS
+from tillhouse.columns import SALE_FIELDS, not_null
 from tillhouse.functions.calendar import month_label, month_number, month_start
 from tillhouse.functions.keys import fingerprint
 from tillhouse.operators.bloom import BloomTable
@@ -52,7 +52,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are sketched once per month, and the windows merge those sketches.
     """
-    lines = typed_lines(order_feed(spark, data_dir)).dropna(subset=["customer_id", "order_date"])
+    lines = typed_lines(order_feed(spark, data_dir)).where(not_null("customer_id", "order_date"))
     monthly = lines.groupBy("country", month_number("order_date").alias("month")).agg(_sketch("customer_id"))
     spans = sorted(WINDOW_MONTHS.values())
     aged = monthly.withColumn("age", F.explode(F.lit(list(range(spans[-1])))))
@@ -69,7 +69,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of line amounts per category, to see what amount is plausible."""
-    amounts = distinct_lines(order_feed(spark, data_dir), ("category", "sales")).dropna(subset="sales")
+    amounts = distinct_lines(order_feed(spark, data_dir), ("category", "sales")).where(not_null("sales"))
     quantiles = F.percentile_approx("sales", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     named = [quantiles[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))]
     return amounts.groupBy("category").agg(F.count("*").alias("value_count"), *named)
@@ -84,7 +84,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = summary.unpivot("total_rows", list(_KEY_COLUMNS), "column_name", "leaders").select(
         "column_name", F.inline("leaders").alias("key_value", "approx_rows"), "total_rows"
     )
-    return keys.dropna(subset="key_value").where(F.col("approx_rows") >= F.col("total_rows") * _HOT_SHARE)
+    return keys.where(not_null("key_value")).where(F.col("approx_rows") >= F.col("total_rows") * _HOT_SHARE)
 
 
 def approx_new_row_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.parsing import is_json
 from tillhouse.functions.text import top_folder
 from tillhouse.operators.ledger import entries_in_documents, ingest_reason, latest_per_path, noted
@@ -30,7 +31,7 @@ def ingest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_force = F.expr("path = noted_path AND batch_no > noted_in AND batch_no <= coalesce(replaced_in, batch_no)")
     judged = files.join(entries, in_force, "left").withColumn("reason", ingest_reason())
-    return judged.dropna(subset="reason").select("batch_no", "path", "reason", "modified", "size_bytes")
+    return judged.where(not_null("reason")).select("batch_no", "path", "reason", "modified", "size_bytes")
 
 
 def ingest_backlog_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.parsing import is_json
 from tillhouse.operators.ordering import with_previous
 from tillhouse.sources.tables import read_table
@@ -17,7 +18,7 @@ _RUN_ORDER = ("execution_time", "run_id")
 
 def manifest_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows each successful run added, whether it is its table's latest, and if its column count is right."""
-    runs = _successful_runs(spark, data_dir).dropna(subset="total_rows_written")
+    runs = _successful_runs(spark, data_dir).where(not_null("total_rows_written"))
     matches = F.col("total_columns_written") == F.array_size("fields")
     checked = runs.select("data_path", *_RUN_ORDER, "total_rows_written", matches.alias("columns_match"))
     ordered = with_previous(checked.distinct(), ["data_path"], _RUN_ORDER, ["total_rows_written"])
@@ -47,7 +48,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         old_type.alias("old_type"),
         F.col("type").alias("new_type"),
     )
-    return report.dropna(subset="change")
+    return report.where(not_null("change"))
 
 
 def schema_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def _successful_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _successful_runs(spark, data_dir).select("data_path", *_RUN_ORDER, "fields")
-    return materialize(runs.distinct()).dropna(subset="fields")
+    return materialize(runs.distinct()).where(not_null("fields"))
 
 
 def _schema_fields(schema_json: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.measures import money
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.lines import distinct_lines
@@ -20,7 +21,7 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_sellers(lines: DataFrame, places: int = 10) -> DataFrame:
     """Ties go to the smaller product id. Each task keeps only its own leaders before ranks are shuffled."""
-    known = lines.dropna(subset=["country", "order_date", "product_id"])
+    known = lines.where(not_null("country", "order_date", "product_id"))
     products = known.groupBy("country", F.year("order_date").alias("order_year"), "product_id").agg(
         money(F.sum("sales")).alias("revenue"), F.count_distinct("order_id").alias("orders")
     )
@@ -38,7 +39,8 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Every pair that reaches ``min_orders``, counted exactly over orders of all sizes."""
-    contents = materialize(lines.select("order_id", "product_id").dropna().distinct().toDF("basket", "item"))
+    listed = lines.select("order_id", "product_id").toDF("basket", "item")
+    contents = materialize(listed.where(not_null("basket", "item")).distinct())
     all_orders = float(contents.select("basket").distinct().count())
     lift = F.col("shared") * all_orders / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return frequent_pairs(contents, min_orders).select(

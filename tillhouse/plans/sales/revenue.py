@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.calendar import calendar_features, days_from, month_label, month_number, month_start
 from tillhouse.functions.measures import money
 from tillhouse.operators.lines import distinct_lines
@@ -25,9 +26,9 @@ def category_rollup(lines: DataFrame) -> DataFrame:
     period that those months fall in. Lines and revenue take the same path, grouped by their month.
     """
     month = F.trunc("order_date", "month")
-    dated = lines.dropna(subset="order_date").withColumns({"month": month, "lines": month.cast("string")})
+    dated = lines.where(not_null("order_date")).withColumns({"month": month, "lines": month.cast("string")})
     members = dated.unpivot(["category", "month", "sales"], ["lines", "order_id", "customer_id"], "kind", "id")
-    spans = members.dropna(subset="id").groupBy("id", "kind", "category").agg(
+    spans = members.where(not_null("id")).groupBy("id", "kind", "category").agg(
         F.collect_set("month").alias("months"), F.count("*").alias("lines"), F.sum("sales").alias("sales")
     )
     alike = spans.groupBy("category", "kind", "months").agg(
@@ -54,7 +55,7 @@ def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_series(lines: DataFrame) -> DataFrame:
     """All categories share one calendar without gaps, so trailing totals are plain row frames on days."""
-    dated = lines.dropna(subset=["category", "order_date"])
+    dated = lines.where(not_null("category", "order_date"))
     days = materialize(
         dated.groupBy("category", "order_date").agg(
             F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("sales")
@@ -83,7 +84,7 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth(lines: DataFrame) -> DataFrame:
     """Earlier months are looked up by calendar distance, so a month without sales gives null."""
-    dated = lines.dropna(subset="order_date")
+    dated = lines.where(not_null("order_date"))
     months = dated.groupBy("country", "segment", month_number("order_date").alias("month")).agg(
         money(F.sum("sales")).alias("revenue")
     )
@@ -111,7 +112,7 @@ def calendar_profile(lines: DataFrame) -> DataFrame:
     kind_of_day = [
         f"order_{name}" for name in ("quarter", "day_of_week", "is_month_start", "is_month_end", "is_workday")
     ]
-    dated = lines.dropna(subset="order_date").withColumns({name: features[name] for name in kind_of_day})
+    dated = lines.where(not_null("order_date")).withColumns({name: features[name] for name in kind_of_day})
     profile = dated.groupBy(kind_of_day).agg(
         F.count_distinct("order_date").alias("trading_days"),
         F.count_distinct("order_id").alias("orders"),

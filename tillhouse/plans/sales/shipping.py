@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.columns import not_null
 from tillhouse.functions.calendar import days_from, month_label
 from tillhouse.functions.measures import SPEED_BUCKETS, speed_bucket
 from tillhouse.operators.lines import shipments, typed_lines
@@ -64,7 +65,7 @@ def daily_backlog(lines: DataFrame) -> DataFrame:
 
     Orders that are open at the turn of a year are carried into January 1, so each year sums up on its own.
     """
-    orders = lines.dropna(subset="order_id").groupBy("order_id").agg(
+    orders = lines.where(not_null("order_id")).groupBy("order_id").agg(
         F.min("order_date").alias("placed"), F.max("ship_date").alias("shipped")
     )
     spans = materialize(orders.where("placed <= shipped").groupBy("placed", "shipped").count())

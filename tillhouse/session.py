@@ -20,7 +20,18 @@ _DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library gives the same results in a session built any other way."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        # Spark's defaults suit a cluster and a remote store: 200 shuffle tasks, and files that are slow to open.
+        cores = spark.sparkContext.defaultParallelism
+        for key, value in {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"}.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

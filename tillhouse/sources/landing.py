@@ -1,30 +1,24 @@
-"""A landing folder of CSV files with differing headers."""
+"""A landing folder: the files that are in it, and their text."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import csv
 from tillhouse.session import scoped_settings
-from tillhouse.sources import csv_text
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.scratch import materialize
-
-# Files up to this size are parsed by one task each; larger ones are shared among tasks line by line.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 
 class LandingFolder:
     """The files below ``path``, addressed by their paths relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.uri = Folder(spark, path).uri.rstrip("/")
-        self.whole_file_bytes = whole_file_bytes
 
     def listing(self) -> DataFrame:
         """Each file's ``path``, ``modified`` and ``size_bytes``, without opening any.
@@ -34,7 +28,7 @@ class LandingFolder:
         with self._few_listing_tasks():
             files = self.spark.read.load(self.uri, format="binaryFile", recursiveFileLookup=True)
         return files.select(
-            self.relative(F.col("_metadata.file_path")).alias("path"),
+            self.relative("_metadata.file_path"),
             F.col("modificationTime").alias("modified"),
             F.col("length").alias("size_bytes"),
         )
@@ -42,25 +36,29 @@ class LandingFolder:
     def stream(self) -> DataFrame:
         """The ``path`` and ``content`` of each file as it appears. Spark's stream does not see later changes."""
         files = self.spark.readStream.text(self.uri, wholetext=True, recursiveFileLookup=True)
-        return files.select(self.relative(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content"))
+        return files.select(self.relative("_metadata.file_path"), F.col("value").alias("content"))
 
-    def open(self, sizes: Mapping[str, int]) -> CsvFiles:
-        """Read the headers of the files named by the keys of ``sizes``. No other file is opened."""
-        return CsvFiles(self, sizes)
+    def contents(self, paths: Collection[str]) -> DataFrame:
+        """The ``path`` and whole ``content`` of each of the given files."""
+        return self._text(paths, wholetext=True).select(self.relative("_metadata.file_path"), "content")
 
-    def text(self, paths: Sequence[str], whole: bool) -> DataFrame:
-        """The ``uri`` and ``content`` of the given files, either whole or one row per line."""
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.uri}/{path}") for path in paths]
-        with self._few_listing_tasks():
-            text = self.spark.read.schema("content string").text(literal_paths, wholetext=whole)
-        return text.select(F.col("_metadata.file_path").alias("uri"), "content")
+    def lines(self, paths: Collection[str], line_end: str | None = None) -> DataFrame:
+        """The ``content`` of each line of the given files, with its file's ``uri`` and a ``place`` to sort by."""
+        place = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = self._text(paths, lineSep=line_end)
+        return lines.select(F.col("_metadata.file_path").alias("uri"), place.alias("place"), "content")
 
-    def relative(self, uri: Column) -> Column:
-        """A file's path below the folder, from the percent-encoded address that Spark reports."""
+    def relative(self, uri: str) -> Column:
+        """A file's ``path`` below the folder, from the column with its percent-encoded address."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self.uri) + 2))
+        return F.substr(decoded, F.lit(len(self.uri) + 2)).alias("path")
+
+    def _text(self, paths: Collection[str], **options: object) -> DataFrame:
+        without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.uri}/{path}") for path in sorted(paths)]
+        with self._few_listing_tasks():
+            return self.spark.read.schema("content string").text(without_wildcards, **options)
 
-    def _few_listing_tasks(self):
+    def _few_listing_tasks(self) -> AbstractContextManager[None]:
         """Spark lists with one task per path by default, which for small files costs more than the load."""
         tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         return scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
@@ -69,59 +67,3 @@ class LandingFolder:
 def is_hidden(path: Column) -> Column:
     """True for the files that Spark never reads, even when it is given their names."""
     return path.rlike(r"(?:^|/)[._][^/]*\z")
-
-
-class CsvFiles:
-    """Some files of a landing folder. ``headers`` has the ``path`` and column ``names`` of each."""
-
-    def __init__(self, folder: LandingFolder, sizes: Mapping[str, int]) -> None:
-        large = {path for path, size in sizes.items() if (size or 0) > folder.whole_file_bytes}
-        self._lines = None
-        if large:
-            first_lines = materialize(_first_lines(folder, sorted(large)))
-            # A quoted line break hides where records start, so such a file is read whole after all.
-            large -= {row.path for row in first_lines.where("has_line_breaks").select("path").collect()}
-            self._line_headers = first_lines.where("NOT has_line_breaks")
-            self._lines = folder.text(sorted(large), whole=False).where("content != ''")
-        whole = folder.text(sorted(sizes.keys() - large), whole=True)
-        self._whole = csv_text.with_header(whole.withColumn("path", folder.relative(F.col("uri"))))
-        headers = self._whole.select("path", "names")
-        if self._lines is not None:
-            headers = headers.union(self._line_headers.select("path", "names"))
-        self.headers = materialize(headers)
-
-    def records(self, columns: Sequence[str]) -> DataFrame:
-        """Every ``record`` of the accepted files with its ``path`` and the ``positions`` of ``columns``."""
-        records = csv_text.body_records(self._whole, columns, keep=["path"])
-        return records if self._lines is None else records.unionByName(self._line_records(columns))
-
-    def _line_records(self, columns: Sequence[str]) -> DataFrame:
-        # One short row per large file, and a load takes a bounded number of files at a time.
-        headers = F.broadcast(csv_text.with_positions(csv_text.accepted(self._line_headers), columns))
-        lines = self._lines.join(headers, "uri").withColumnRenamed("content", "record")
-        # Of the lines that equal the header, one is the header and the others are records.
-        header_copies = (
-            lines.where("record = header")
-            .groupBy("path", "positions", "record")
-            .agg(F.count("*").cast("int").alias("copies"))
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies") - 1)))
-        )
-        wanted = ["path", "positions", "record"]
-        return lines.where("record != header").select(wanted).union(header_copies.select(wanted))
-
-
-def _first_lines(folder: LandingFolder, paths: Sequence[str]) -> DataFrame:
-    """Each file's first non-empty line as ``header``, and whether any of its records spans lines."""
-    lines = folder.text(paths, whole=False).where("content != ''")
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    files = (
-        lines.withColumn("place", place)
-        .groupBy("uri")
-        .agg(
-            F.min_by("content", "place").alias("header"),
-            F.bool_or(csv.has_open_quote(F.col("content"))).alias("has_line_breaks"),
-        )
-    )
-    return files.withColumns(
-        {"path": folder.relative(F.col("uri")), "names": csv.column_names(csv.fields(F.col("header")))}
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.columns import not_null
 from tillhouse.operators.ledger import differs_from
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.session import scoped_settings
@@ -72,7 +73,7 @@ def file_changes_writer(scans: DataFrame, events: Table) -> DataStreamWriter:
             F.col("before.modified").alias("previous_modified"),
             F.col("before.size_bytes").alias("previous_size_bytes"),
         )
-        events.append(found.dropna(subset="event"), batch_no)
+        events.append(found.where(not_null("event")), batch_no)
 
     return each_increment(scans.where("NOT is_dir").select(*_SIGHTING), compare, reread=False)
 

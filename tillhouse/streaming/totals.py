@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.columns import ROW_KEY, SALE_FIELDS
+from tillhouse.columns import ROW_KEY, SALE_FIELDS, not_null
 from tillhouse.functions.calendar import month_label
 from tillhouse.functions.measures import money
 from tillhouse.operators.increment import with_row_key
@@ -44,7 +44,7 @@ def daily_sales_writer(feed: DataFrame, counted: Table, totals: Table) -> DataSt
     days that gain a line are added up anew from it, which keeps distinct order counts exact and makes a
     repeated micro-batch harmless.
     """
-    dated = with_row_key(typed_lines(feed), SALE_FIELDS).dropna(subset="order_date")
+    dated = with_row_key(typed_lines(feed), SALE_FIELDS).where(not_null("order_date"))
     month = month_label(F.col("order_date")).alias("order_yyyymm")
 
     def restate(new_lines: DataFrame, batch_no: int, source_version: int) -> Manifest:

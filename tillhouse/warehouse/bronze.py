@@ -14,6 +14,7 @@ from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.ledger import LEDGER_COLUMNS, pending_files
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
 from tillhouse.sources import csv_text
+from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.landing import LandingFolder, is_hidden
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import GENERATION, Table
@@ -56,7 +57,7 @@ class Bronze:
 
         manifest = None
         for entries, sizes in _in_loads(pending, files_per_load):
-            files = folder.open(sizes)
+            files = CsvFiles(folder, sizes)
             csv_text.report_refused(files.headers)
             names = source_names(files.headers)
             manifest = self.store(as_source_rows(files.records(names), names), batch_no)

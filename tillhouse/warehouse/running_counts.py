@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.increment import missing_from
-from tillhouse.operators.order_counts import ORDER_COUNTS, order_counts
+from tillhouse.columns import not_null
+from tillhouse.operators.increment import missing_from, prefiltered
+from tillhouse.operators.order_counts import ORDER_COUNTS, WINDOW_MONTHS, order_counts
+from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
+from tillhouse.warehouse.loading import catch_up
 
 
 class RunningOrderCounts:
     """``customers`` has the current counts and ``changes`` each batch's inserts and updates.
 
     Counts cannot simply be added up: an order may come in several batches, and the windows move for
-    everyone. ``orders`` therefore keeps three narrow columns per order and batch, and earlier lines are
-    never read again.
+    everyone. ``orders`` therefore keeps three narrow columns per order and batch, from which the customers
+    that a batch can affect are counted again. Earlier lines are never read a second time.
     """
 
     def __init__(self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None) -> None:
@@ -34,20 +39,40 @@ class RunningOrderCounts:
         """
         if self.customers.exists() and self.customers.manifest().batch_no >= batch_no:
             return
-        per_order = lines.dropna(subset="customer_id").groupBy("customer_id", "order_id")
+        per_order = lines.where(not_null("customer_id")).groupBy("customer_id", "order_id")
         self.orders.append(per_order.agg(F.max("order_date").alias("order_date")), batch_no)
+        catch_up(self.customers, self.orders, self._merge, batch_no)
 
-        current = order_counts(self.orders.read())
-        stored = self.customers.read() if self.customers.exists() else current.limit(0)
+    def _merge(self, new_orders: DataFrame, batch_no: int, source_version: int) -> Manifest:
+        if not self.customers.exists():
+            inserted = materialize(order_counts(new_orders))
+            self._publish(inserted.withColumn("change", F.lit("insert")), batch_no)
+            return self.customers.replace(inserted, batch_no, source_version)
+
+        stored = self.customers.read()
         counts = F.struct(*ORDER_COUNTS)
         earlier = stored.select("customer_id", counts.alias("old_counts"), F.col("last_order_date").alias("old_day"))
         change = F.when(F.col("old_counts").isNull(), "insert").when(F.col("old_counts") != counts, "update")
-        compared = current.join(earlier, "customer_id", "left").withColumn("change", change)
+        compared = self._recount(stored, new_orders).join(earlier, "customer_id", "left").withColumn("change", change)
         changed = materialize(compared.where("change IS NOT NULL OR old_day IS DISTINCT FROM last_order_date"))
+        self._publish(changed.where(not_null("change")), batch_no)
+        merged = missing_from(stored, changed, ["customer_id"]).unionByName(changed.select(*stored.columns))
+        return self.customers.replace(merged, batch_no, source_version)
 
-        published = changed.dropna(subset="change").select(
-            F.lit(batch_no).alias("batch_no"), "customer_id", "change", *ORDER_COUNTS
+    def _recount(self, stored: DataFrame, new_orders: DataFrame) -> DataFrame:
+        """The counts of at least those customers who have a new order or one that has just left a window."""
+        days = stored.selectExpr("last_order_date AS day", "last_order_date AS stored_day")
+        days = days.union(new_orders.selectExpr("order_date", "NULL"))
+        old_end, new_end = days.agg(F.max("stored_day"), F.max("day")).first()
+        day = F.col("order_date")
+        leaves = (
+            (day >= F.add_months(F.lit(old_end), -months)) & (day < F.add_months(F.lit(new_end), -months))
+            for months in WINDOW_MONTHS.values()
         )
-        self.changes.replace_partitions(published, [str(batch_no)], batch_no)
-        merged = missing_from(stored, changed, ["customer_id"]).unionByName(changed.select(*current.columns))
-        self.customers.replace(merged, batch_no)
+        orders = self.orders.read()
+        affected = materialize(new_orders.union(orders.where(reduce(or_, leaves))).select("customer_id").distinct())
+        return order_counts(prefiltered(orders, affected, "customer_id"), as_of=new_end)
+
+    def _publish(self, changed: DataFrame, batch_no: int) -> None:
+        rows = changed.select(F.lit(batch_no).alias("batch_no"), "customer_id", "change", *ORDER_COUNTS)
+        self.changes.replace_partitions(rows, [str(batch_no)], batch_no)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import ROW_KEY, with_absent_as_null
+from tillhouse.columns import ROW_KEY, not_null, with_absent_as_null
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.gold import keyed_orders
 from tillhouse.warehouse.layers import Warehouse
@@ -37,7 +37,7 @@ def _derivations(warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
         yield "silver", keyed_lines(bronze.read(), warehouse.silver.rules)
     if silver.exists():
         yield "sales", keyed_orders(silver.read())
-        yield "customer", with_absent_as_null(silver.read(), ["customer_id"]).dropna(subset="customer_id")
+        yield "customer", with_absent_as_null(silver.read(), ["customer_id"]).where(not_null("customer_id"))
 
 
 def _own_checks(table: Table) -> DataFrame:
