@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tests.helpers import applied, rows_of, text_frame
 from tillhouse.columns import with_normalised_names
 from tillhouse.functions import csv
+from tillhouse.plans.intake.csv_files import audit_files
 from tillhouse.session import scoped_settings
 from tillhouse.sources import csv_text
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.tables import landing_files
 
 
 def _parsed(content):
@@ -98,6 +100,15 @@ def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_fil
     )
 
 
+def test_oversized_archived_files_read_alike_in_pieces(spark, odd_dir):
+    files = landing_files(spark, odd_dir)
+    whole, pieces = map(csv_text.with_header, (files, csv_text.spread(files, task_bytes=4, piece_records=2)))
+    assert pieces.count() > whole.count()
+    assert rows_of(audit_files(pieces)) == rows_of(audit_files(whole))
+    columns, keep = ["order_id", "city", "sales"], ["path", "batch_no"]
+    assert rows_of(csv_text.read_columns(pieces, columns, keep)) == rows_of(csv_text.read_columns(whole, columns, keep))
+
+
 def test_restoring_never_writes_outside_the_folder(spark, tmp_path):
     files = text_frame(spark, {"path": "../escaped.csv", "content": "a"})
     with pytest.raises(Exception, match="outside the landing folder"):

@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import sql_rows
 from tests.helpers import rows_of, sale, text_frame
+from tillhouse.plans.loads.maintenance import partition_compaction
 from tillhouse.plans.loads.replay import RunStopped, stop_after_writing
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse
@@ -35,6 +37,17 @@ def test_compaction_rewrites_only_crowded_partitions_and_survives_a_stop(spark,
     assert compact(table) == manifest
 
 
+def test_the_compaction_report_accounts_for_every_line(spark, odd_dir):
+    expected = sql_rows(
+        odd_dir,
+        """SELECT year(ordered), month(ordered), day(ordered), count(*), count(DISTINCT first_batch)
+        FROM (SELECT ordered, min(batch_no) AS first_batch FROM feed_rows GROUP BY line, ordered) GROUP BY ordered""",
+    )
+    report = partition_compaction(spark, odd_dir).collect()
+    assert Counter(row[:5] for row in report) == Counter(expected)
+    assert all(row.files_before >= row.batch_count and row.files_after == 1 for row in report)
+
+
 def test_a_correction_moves_its_line_and_an_old_batch_cannot_undo_it(spark, tmp_path):
     def batch(batch_no, *rows):
         arrival = {"batch_no": F.lit(batch_no), "landed_at": F.timestamp_seconds(F.lit(0)), "row_id": F.lit(1)}

@@ -37,6 +37,7 @@ def test_appends_keep_the_running_total_and_the_history(spark, reopen):
 def test_an_empty_table_keeps_its_columns(spark, reopen):
     reopen().replace(_numbers(spark, 0, 0))
     assert reopen().read().dtypes == [("id", "int"), ("part", "int")] and reopen().read().isEmpty()
+    assert reopen().replace_partitions(_numbers(spark, 0, 1), ["0"]).total_rows_written == 1
 
 
 def test_drift_is_flagged_once_and_old_rows_stay_readable(spark, reopen):

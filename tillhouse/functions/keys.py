@@ -32,8 +32,8 @@ def fingerprint(names: Iterable[str]) -> Column:
     share both is below one in a trillion. The byte FE never occurs in UTF-8, so it can stand for null.
     Fingerprints depend on column order and are never stored.
     """
-    values = ", ".join(f"coalesce({quoted(name)}, CAST(X'FE' AS STRING))" for name in names)
-    return F.expr(f"unhex(hex(xxhash64(1, {values})) || hex(xxhash64(2, {values})))")
+    values = "".join(f", coalesce({quoted(name)}, CAST(X'FE' AS STRING))" for name in names)
+    return F.expr(f"unhex(hex(xxhash64(1{values})) || hex(xxhash64(2{values})))")
 
 
 def joined_text_key(names: Iterable[str]) -> Column:

@@ -41,9 +41,13 @@ def features_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file before it is loaded: its status, malformed records and missing required columns."""
-    files = _headed_files(spark, data_dir)
+    return audit_files(_headed_files(spark, data_dir))
+
+
+def audit_files(headed_files: DataFrame) -> DataFrame:
+    """Records are counted where they are parsed, so only one row per file, or piece of one, is shuffled."""
     header = csv.header_fields("content")
-    parsed = files.select(*FILE, "names", header.alias("header"), csv.records("content").alias("lines"))
+    parsed = headed_files.select(*FILE, "names", header.alias("header"), csv.records("content").alias("lines"))
 
     def shape_of(line: Column) -> Column:
         # A line can only repeat the header if it has the header's text once all quotes are gone.
@@ -51,29 +55,24 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         repeats = F.when(resembles, csv.fields(line) == F.col("header")).otherwise(False)
         return F.struct((F.size(csv.fields(line)) - F.size("header")).alias("surplus"), repeats.alias("repeats"))
 
-    shaped = parsed.select(*FILE, "names", F.transform("lines", shape_of).alias("shapes"))
-    records = F.slice("shapes", 2, F.size("shapes"))
-    names = F.coalesce("names", F.array())
+    shapes = F.transform(F.slice("lines", 2, F.size("lines")), shape_of)
+    records = parsed.select(*FILE, "names", F.inline_outer(shapes))
+    names, surplus = F.coalesce("names", F.array()), F.col("surplus")
     status = (
         F.when(F.col("names").isNull(), "empty")
         .when(csv.names_collide("names"), "refused")
-        .when(F.size(records) == 0, "header_only")
+        .when(F.count(surplus) == 0, "header_only")
         .otherwise("ok")
     )
-
-    def count(records: Column) -> Column:
-        return F.size(records).cast("bigint")
-
-    return shaped.select(
-        *FILE,
+    return records.groupBy(*FILE, "names").agg(
         status.alias("status"),
         F.size(names).alias("header_fields"),
-        count(records).alias("records"),
-        count(F.filter(records, lambda shape: shape.surplus < 0)).alias("short_records"),
-        count(F.filter(records, lambda shape: shape.surplus > 0)).alias("long_records"),
-        count(F.filter(records, lambda shape: shape.repeats)).alias("repeated_headers"),
+        F.count(surplus).alias("records"),
+        F.count_if(surplus < 0).alias("short_records"),
+        F.count_if(surplus > 0).alias("long_records"),
+        F.count_if("repeats").alias("repeated_headers"),
         F.array_join(F.array_except(F.lit(list(REQUIRED_FIELDS)), names), ",").alias("missing_columns"),
-    )
+    ).drop("names")
 
 
 def header_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:

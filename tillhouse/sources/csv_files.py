@@ -13,19 +13,18 @@ from tillhouse.sources import csv_text
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.scratch import materialize
 
-# Files up to this size are parsed by one task each; larger ones are shared among tasks line by line.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
 
 class CsvFiles:
     """The files named by the keys of ``sizes``; no other file of the folder is opened.
 
+    Files up to ``whole_file_bytes`` are parsed by one task each; larger ones are shared among tasks line by line.
+
     Attributes:
         headers: The ``path`` and column ``names`` of each file.
     """
 
     def __init__(
-        self, folder: LandingFolder, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES
+        self, folder: LandingFolder, sizes: Mapping[str, int], whole_file_bytes: int = csv_text.TASK_BYTES
     ) -> None:
         large = {path for path, size in sizes.items() if (size or 0) > whole_file_bytes}
         self._split = _SplitFiles(folder, large) if large else None

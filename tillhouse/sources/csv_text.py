@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import quoted
@@ -16,13 +16,34 @@ from tillhouse.functions import csv
 
 log = logging.getLogger(__name__)
 
+# A task is worth starting for this much text, and a larger file is cut into pieces of this many records.
+TASK_BYTES = 16 * 1024 * 1024
+PIECE_RECORDS = 10_000
+
 _REFUSED_EXAMPLES = 10
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Use all cores for parsing when a well-compressed input comes in fewer splits than there are cores."""
+def spread(files: DataFrame, task_bytes: int = TASK_BYTES, piece_records: int = PIECE_RECORDS) -> DataFrame:
+    """Share the parsing evenly among tasks, going by the files' ``size_bytes``.
+
+    An oversized file becomes several rows, each with the header and a run of its records. Ordinary files are
+    shuffled only if there are so few that they would otherwise leave cores idle.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if 2 * files.rdd.getNumPartitions() <= cores else files
+    total, largest = files.agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    ordinary = files.where(F.col("size_bytes") <= task_bytes)
+    if total < cores * task_bytes:
+        ordinary = ordinary.repartition(cores, "path")
+    if largest <= task_bytes:
+        return ordinary
+
+    def piece_from(start: Column) -> Column:
+        return F.concat_ws("\n", F.slice("content", 1, 1), F.slice("content", start, piece_records))
+
+    oversized = files.where(F.col("size_bytes") > task_bytes).withColumn("content", csv.records("content"))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("content"), F.lit(2)), F.lit(piece_records))
+    pieces = oversized.withColumn("content", F.explode(F.transform(starts, piece_from)))
+    return ordinary.unionByName(pieces.repartition(cores))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -37,7 +58,7 @@ def accepted(headers: DataFrame) -> DataFrame:
 
 def report_refused(headers: DataFrame) -> None:
     """Log how many files :func:`accepted` leaves out, and the first few of them."""
-    refused = headers.where(csv.names_collide("names")).select("path")
+    refused = headers.where(csv.names_collide("names")).select("path").distinct()
     examples = [row.path for row in refused.orderBy("path").take(_REFUSED_EXAMPLES)]
     if examples:
         total = len(examples) if len(examples) < _REFUSED_EXAMPLES else refused.count()

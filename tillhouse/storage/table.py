@@ -116,7 +116,9 @@ class Table:
         """One row per data file: its ``path``, ``length`` in bytes, partition columns and generation."""
         manifest = self._required_manifest()
         schema = T.StructType([*_FILE_FIELDS, *(manifest.schema[name] for name in manifest.partition_by)])
-        return self._scan(manifest, "binaryFile", schema).drop("modificationTime", "content")
+        files = self._scan(manifest, "binaryFile", schema).drop("modificationTime", "content")
+        # Without any folder to find them in, Spark would look for the partition columns in the files.
+        return files if manifest.total_rows_written else files.limit(0)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that ``rows`` fall in. Partitions are days or coarser, so they are few."""

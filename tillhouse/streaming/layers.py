@@ -31,7 +31,7 @@ def bronze_writer(files: DataFrame, bronze: Bronze) -> DataStreamWriter:
         names = source_names(headers)
         bronze.store(as_source_rows(csv_text.body_records(headed, names, ["path"]), names), batch_no)
 
-    return each_increment(files.select("path", "content"), store)
+    return each_increment(files.selectExpr("path", "content", "octet_length(content) AS size_bytes"), store)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,16 +57,11 @@ class Bronze:
 
         manifest = None
         for entries, sizes in _in_loads(pending, files_per_load):
-            files = CsvFiles(folder, sizes)
-            csv_text.report_refused(files.headers)
-            names = source_names(files.headers)
-            manifest = self.store(as_source_rows(files.records(names), names), batch_no)
-            self._note_files(entries, files.headers, batch_no)
-        if manifest:
-            return manifest
-        if self.table.exists():
-            return self.table.skip(batch_no)
-        return self.store(listed.select(F.col("path").alias("file_path")).limit(0), batch_no)
+            manifest = self._load(CsvFiles(folder, sizes), entries, batch_no)
+        if not self.ledger.exists():
+            # A first run without any files still leaves both tables, so that the later layers can run.
+            manifest = self._load(CsvFiles(folder, {}), pending, batch_no)
+        return manifest or self.table.skip(batch_no)
 
     def store(self, records: DataFrame, batch_no: int) -> Manifest:
         """Append the records that the table lacks, each credited to the smallest ``file_path`` holding it.
@@ -80,10 +75,14 @@ class Bronze:
 
         return append_unseen(self.table, keyed_records(records, self.rules), batch_no, derive=stamp)
 
-    def _note_files(self, entries: DataFrame, headers: DataFrame, batch_no: int) -> None:
+    def _load(self, files: CsvFiles, entries: DataFrame, batch_no: int) -> Manifest:
+        csv_text.report_refused(files.headers)
+        names = source_names(files.headers)
+        manifest = self.store(as_source_rows(files.records(names), names), batch_no)
         passed_over = csv.names_collide("names") | is_hidden(F.col("path"))
         outcome = {"batch_no": F.lit(batch_no), "data_written": ~passed_over}
-        update_ledger(self.ledger, entries.join(headers, "path", "left").withColumns(outcome), batch_no)
+        update_ledger(self.ledger, entries.join(files.headers, "path", "left").withColumns(outcome), batch_no)
+        return manifest
 
 
 def keyed_records(records: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
