@@ -26,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # A plan whose generated code does not compile must fail rather than run slowly.
             "spark.sql.codegen.fallback": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.driver.memory": "2g",

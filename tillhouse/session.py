@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Spark removes the checkpoints it wrote once no DataFrame refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run through all layers generates more classes than Spark keeps by default, and the next run needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

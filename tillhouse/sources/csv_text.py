@@ -82,7 +82,7 @@ def with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
 def split_records(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Cut each ``record`` into ``columns`` by its file's ``positions``. Empty and missing fields are null."""
     split = records.select(*keep, "positions", csv.fields(F.col("record")).alias("fields"))
-    values = [f"nullif(get(fields, positions[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns)]
+    values = [f"nullif(get(fields, get(positions, {n})), '') AS {quoted(name)}" for n, name in enumerate(columns)]
     return split.selectExpr(*keep, *values)
 
 

@@ -43,8 +43,12 @@ _FILE_FIELDS = (
     T.StructField("content", T.BinaryType()),
 )
 
-# Spark's default for timestamps has no statistics, so filters on them could not skip row groups.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default for timestamps has no statistics, so filters on them could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splitting and keying a wide record generates a method that the JVM would only interpret; have it cut up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 _PARTITIONED_WRITE_SETTINGS = {
     **_WRITE_SETTINGS,
     # Adaptive execution is what splits an oversized partition among several writers.
