@@ -1,3 +1,10 @@
 """Tillhouse: a bronze, silver and gold warehouse for retail order files, built on Spark DataFrames."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -62,6 +62,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of ``tables`` has, in any letter case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def sql_text(text: str) -> str:
     """Quote any text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -51,10 +51,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
     high, low = F.greatest(*ends), F.least(*ends)
     ranked = edges.distinct().select(high.id.alias("high"), low.id.alias("low"), high.rank, low.rank)
+    ranked = materialize(ranked.toDF("high", "low", "high_rank", "low_rank"))
     node_type = edges.schema["node"].dataType.simpleString()
+    merge, roots = _merge_within_chunks(edges_per_chunk), f"node {node_type}, root {node_type}"
+    if ranked.count() <= edges_per_chunk:
+        # The graph has shrunk to one chunk, which leaves nothing to dispute.
+        return materialize(ranked.coalesce(1).mapInArrow(merge, roots).toDF("node", "component"))
     # A node's edges mostly meet in one task, but a hub's are split: any division of the edges is correct.
-    votes = ranked.toDF("high", "low", "high_rank", "low_rank").hint("rebalance", "high")
-    votes = votes.mapInArrow(_merge_within_chunks(edges_per_chunk), f"node {node_type}, root {node_type}")
+    votes = ranked.hint("rebalance", "high").mapInArrow(merge, roots)
     # A node has at most one root per chunk.
     merged = materialize(votes.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
 

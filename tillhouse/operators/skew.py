@@ -7,13 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import quoted
+from tillhouse.columns import quoted, spare_name
 
 ROWS_PER_TASK = 500_000
 # Only this many of the largest keys are salted; any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # Salts reach tasks by hash, so many small shares spread more evenly than one per task.
 _SALTS_PER_TASK = 8
+MAX_BROADCAST_ROWS = 50_000
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, key_rows: DataFrame | None = None
+) -> DataFrame:
+    """Inner join to a ``lookup`` of at most ``lookup_rows`` fixed-width rows: broadcast if few, otherwise salted."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys))
+    return salted_join(facts, lookup, keys, key_rows=key_rows)
 
 
 def salted_join(
@@ -46,6 +56,8 @@ def salted_join(
 
     cases = " ".join(f"WHEN {value}L THEN {_SALTS_PER_TASK * rows // rows_per_task}" for value, rows in hot.items())
     salts = F.expr(f"CASE xxhash64({', '.join(map(quoted, keys))}) {cases} ELSE 1 END")
-    salted_facts = facts.withColumn("salt", F.pmod(F.hash(*map(quoted, facts.columns)), salts))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    salt = spare_name("salt", facts, lookup)
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salted_facts = facts.withColumn(salt, F.pmod(F.hash(*hashable), salts))
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_facts.join(salted_lookup, [*keys, salt], how).drop(salt)

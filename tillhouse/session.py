@@ -50,3 +50,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers 8 MB at a time, unless the session sets a size itself.
+
+    Workers need many times a batch's size to tokenise or compress it. The setting stays, because Spark reads it
+    only when the caller runs the plan.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,13 @@ class Folder:
             stream.close()
         if self._store.exists(target) or not self._store.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was written by another run")
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Make a subfolder that no other run knows, give its address, and remove it when the block ends."""
+        child = self._path_class(self._path, f"{label}-{uuid.uuid4().hex}")
+        self._store.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._store.delete(child, True)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import is_single_machine
+from tillhouse.session import is_single_machine, scoped_settings
 from tillhouse.storage.folder import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a job a function that stores rows as Parquet and reads them back, until the block ends.
+
+    Unlike a checkpoint, such a table has a known size and can be read column by column. The tables go when the
+    block ends, so a result that is needed afterwards must be written or passed through ``materialize`` inside it.
+    """
+    numbers = itertools.count()
+    with Folder(spark, shared_folder(spark)).temporary_child(label) as workspace:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{workspace}/{next(numbers)}"
+            with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+                rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield store
