@@ -5,7 +5,7 @@ covered by windows that overlap by half. A template is cut into pieces short eno
 each piece is indexed under as many bands as make a collision with that window all but certain. A collision retrieves
 the template, and the exact share of its shingles found around the window verifies the match.
 
-All of that happens inside the scan's tasks, in generated code. Only verified matches are shuffled.
+Retrieval happens inside the scan's tasks, in generated code. Only the passages to verify are shuffled.
 """
 
 from __future__ import annotations
@@ -80,7 +80,10 @@ def scan_licenses(
     promising = retrieved.where(100 * in_window >= banding.min_percent * F.size("piece"))
     first = F.greatest(start - F.col("reach"), F.lit(0))
     passage = F.slice(words, first + 1, start - first + _WINDOW + 1 + F.col("reach"))
-    passages = promising.select("row_key", "license", "shingles", "start", passage.alias("passage"))
+    # Folding a window's many collisions into one also keeps the array functions below out of the join, which would
+    # otherwise leave generated code and copy the whole text for every band.
+    hits = promising.select("row_key", "license", "shingles", "start", passage.alias("passage"))
+    passages = hits.groupBy("row_key", "license", "shingles", "start").agg(F.max("passage").alias("passage"))
     found = passages.withColumn("found", F.array_intersect("shingles", _shingles(F.col("passage"))))
     verified = found.where(100 * F.size("found") >= banding.min_percent * F.size("shingles"))
 
