@@ -10,15 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.sql import with_views
-from tillhouse.sources.tables import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
