@@ -48,12 +48,33 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.coalesce("token_ids", F.array())))
 
 
-def ids_sha256(token_ids: str) -> Column:
-    """The hex SHA-256 of a list of ids as a training file holds it: little-endian unsigned 32-bit integers."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``round_trip``, a struct of what ``encode`` and ``decode`` add, both computed in one visit to Python."""
+    bound_arrow_batches(docs.sparkSession)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts).ids
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    return docs.withColumn("round_trip", there_and_back(whole_text().cast("binary")))
 
-    @F.arrow_udf("string")
-    def digests(ids: pa.Array) -> pa.Array:
-        packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())[1:-1]
-        return pa.array([hashlib.sha256(one).hexdigest() for one in packed], pa.string())
 
-    return digests(F.coalesce(token_ids, F.array()))
+def digests(round_trips: Column) -> Column:
+    """A struct of ``n_tokens``, ``ids_sha256`` over little-endian unsigned 32-bit ids, and ``decoded_sha256``.
+
+    Where nothing else is selected, Spark chains this to the round trip, and ids and texts never leave the worker.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digested(trips: pa.Array) -> pa.Array:
+        ids, decoded = trips.flatten()
+        packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())[1:-1]
+        hashes = [
+            pa.array([hashlib.sha256(one).hexdigest() for one in contents], pa.string())
+            for contents in (packed, decoded.cast(pa.binary()).to_pylist())
+        ]
+        counts = ids.value_lengths().cast(pa.int64())
+        return pa.StructArray.from_arrays([counts, *hashes], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digested(round_trips)

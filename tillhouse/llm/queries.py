@@ -35,14 +35,8 @@ def copy_rule() -> tuple[Column, Column]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and decoded text to hold against a training run."""
-    vocabulary = training_vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        bpe.ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    trips = bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), training_vocabulary())
+    return trips.select("doc_id", bpe.digests(F.col("round_trip")).alias("digests")).select("doc_id", "digests.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
