@@ -19,6 +19,8 @@ from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import TRAINING_MIX, copy_rule, training_vocabulary
 from tillhouse.storage.scratch import new_workspace, scratch_tables
 
+TEXT_BYTES_PER_FILE = 24 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive, or outliers in their language and source."""
@@ -41,15 +43,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, with a digest of the text that they decode to."""
-    vocabulary = training_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    """Each row's ``token_ids``, with a digest of the text that they decode to.
+
+    Rows are first dealt out to files of even size, so that a document's repeats do not follow each other in training.
+    """
+    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    dealt = docs.repartition(text_bytes // TEXT_BYTES_PER_FILE + 1)
+    return bpe.round_trip(dealt, training_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("round_trip.token_ids").cast("long").alias("n_tokens"),
+        "round_trip.token_ids",
+        F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
