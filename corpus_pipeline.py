@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
-from tillhouse.llm.corpus import read_corpus_table
+from tillhouse.llm.corpus import read_corpus_table, whole_text, without_white_space
 from tillhouse.llm.exact_dedup import drop_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.quality import drop_low_quality
-from tillhouse.llm.queries import TRAINING_MIX, copy_rule, training_vocabulary
+from tillhouse.llm.queries import TRAINING_MIX, training_vocabulary
 from tillhouse.storage.scratch import new_workspace, scratch_tables
 
 TEXT_BYTES_PER_FILE = 24 << 20
@@ -28,8 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
-    return drop_duplicates(docs, *copy_rule())
+    """Of documents that differ only in white space, keep the one with the smallest id."""
+    return drop_duplicates(docs, without_white_space(whole_text()))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
