@@ -1,60 +1,74 @@
-"""Fit a cumulative-link (proportional odds) model to sparse binary features.
+"""Fit a cumulative-link (proportional odds) model to sparse features.
 
-``P(grade > k) = sigmoid(score - threshold[k])``, where the score is the sum of the weights of a row's features. All
+``P(grade > k) = sigmoid(score - threshold[k])``, where the score is the weighted sum of a row's features. All
 thresholds share the weights (McCullagh, "Regression models for ordinal data", 1980).
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 
-_STEPS = 400
-_MIN_GAP = 1e-3
+_MAX_STEPS = 300
+_MEMORY = 20
+_TOLERANCE = 1e-6
 
 
 def fit_cumulative_link(
-    row: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_features: int, penalty: float
+    row: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and increasing thresholds that maximise the likelihood less ``penalty`` times the weights' sizes.
+    """The weights and increasing thresholds that maximise the likelihood, with a ridge ``penalty`` on the weights.
 
-    Uses accelerated proximal gradient steps with backtracking, scaled by how often each feature occurs.
+    Uses L-BFGS steps with backtracking, which never accepts thresholds that are out of order.
 
     Args:
-        row, feature: The positions of the ones in the feature matrix.
+        row, feature, value: The entries of the feature matrix that are not zero.
         grade: One per row, numbered from 0 without gaps.
     """
     at_most = np.cumsum(np.bincount(grade))[:-1] / len(grade)
-    scale = np.concatenate([np.bincount(feature, minlength=n_features) + 1.0, np.full(len(at_most), len(grade))])
+    scale = np.concatenate([np.bincount(feature, value**2, n_features) + 1, np.full(len(at_most), len(grade))])
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        score = np.bincount(row, point[feature], len(grade))
-        bounds = np.concatenate([[-np.inf], point[n_features:], [np.inf]])
+        weights, bounds = point[:n_features], np.concatenate([[-np.inf], point[n_features:], [np.inf]])
+        if (np.diff(bounds) <= 0).any():
+            return np.inf, point
+        score = np.bincount(row, weights[feature] * value, len(grade))
         upper, lower = _sigmoid(bounds[grade + 1] - score), _sigmoid(bounds[grade] - score)
         chance = np.maximum(upper - lower, 1e-12)
         by_upper, by_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         of_bounds = np.bincount(grade, by_lower, len(bounds)) - np.bincount(grade + 1, by_upper, len(bounds))
-        of_weights = np.bincount(feature, (1 - upper - lower)[row], n_features)
-        return -np.log(chance).sum(), np.concatenate([of_weights, of_bounds[1:-1]])
-
-    def ordered(point: np.ndarray) -> np.ndarray:
-        gaps = _MIN_GAP * np.arange(len(at_most))
-        return np.concatenate([point[:n_features], np.maximum.accumulate(point[n_features:] - gaps) + gaps])
-
-    point = ahead = np.concatenate([np.zeros(n_features), np.log(at_most / (1 - at_most))])
-    shrinkage, curvature = penalty * (np.arange(len(point)) < n_features), 1.0
-    for step in range(_STEPS):
-        loss, gradient = loss_and_gradient(ahead)
-        curvature = max(curvature * 0.8, 1e-6)
-        while True:
-            moved = ahead - gradient / (curvature * scale)
-            moved = ordered(np.sign(moved) * np.maximum(np.abs(moved) - shrinkage / (curvature * scale), 0))
-            change = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + gradient @ change + curvature * (scale @ change**2) / 2 + 1e-9:
-                break
-            curvature *= 2
-        point, ahead = moved, ordered(moved + step / (step + 3) * (moved - point))
+        of_weights = np.bincount(feature, (1 - upper - lower)[row] * value, n_features) + penalty * weights
+        return penalty * weights @ weights / 2 - np.log(chance).sum(), np.concatenate([of_weights, of_bounds[1:-1]])
+
+    point = np.concatenate([np.zeros(n_features), np.log(at_most / (1 - at_most))])
+    (loss, gradient), history = loss_and_gradient(point), deque(maxlen=_MEMORY)
+    for _ in range(_MAX_STEPS):
+        step = -_against_curvature(gradient, history, scale)
+        if -gradient @ step < _TOLERANCE:
+            break
+        while (tried := loss_and_gradient(point + step))[0] > loss + 1e-4 * gradient @ step:
+            step /= 2
+        if step @ (tried[1] - gradient) > 0:
+            history.append((step, tried[1] - gradient))
+        point, (loss, gradient) = point + step, tried
     return point[:n_features], point[n_features:]
 
 
+def _against_curvature(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
+    """The gradient times the inverse Hessian that the last steps and their changes of gradient suggest."""
+    shares = []
+    for step, change in reversed(history):
+        shares.append(step @ gradient / (step @ change))
+        gradient = gradient - shares[-1] * change
+    direction = gradient / scale
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ (change / scale))
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += step * (share - change @ direction / (step @ change))
+    return direction
+
+
 def _sigmoid(value: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(value / 2)) / 2

@@ -1,11 +1,14 @@
 """Grade the toxicity of texts by cumulative-link ordinal regression on the words they contain.
 
-Spark draws a bounded sample of labelled texts and picks the words that tell grades apart; the small sparse matrix
+A text's terms are its words and their beginnings, which the forms of one word share. Each term gives two features:
+its presence, and its presence scaled down by the text's length, because one word says more about a short text.
+Spark draws a bounded sample of labelled texts and picks the terms that tell grades apart; the small sparse matrix
 that remains is fitted in memory (see ``ordinal``). Scoring is a column expression over whole texts, without shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,17 +21,18 @@ from tillhouse.storage.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
-# The likelihood-ratio statistic that a word must reach to become a feature; chance gives it once in a thousand.
+_STEM_LETTERS = (4, 6)
+# The likelihood-ratio statistic that a term must reach to become a feature; chance gives it once in a thousand.
 _MIN_EVIDENCE = 10.8
-# A word is a marker of abuse if this share of the examples that hold it is flagged.
+# A term is a marker of abuse if this share of the examples that hold it is flagged.
 _MARKER_SHARE = 0.9
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Word ``weights`` shared by all ``thresholds``, of which one lies between every two neighbouring ``grades``."""
+    """Each term's plain and scaled ``weights``, shared by the ``thresholds`` between neighbouring ``grades``."""
 
-    weights: dict[str, float]
+    weights: dict[str, list[float]]
     thresholds: tuple[float, ...]
     grades: tuple[int, ...]
 
@@ -39,9 +43,9 @@ class SeverityModel:
             ``doc_id``; ``toxic`` and ``toxic_probability``, that the grade is above 0; the median ``grade``; and the
             ``expected_severity``, the mean grade.
         """
-        terms = F.lit(list(self.weights)).cast("array<string>")
-        weight = F.map_from_arrays(terms, F.lit(list(self.weights.values())).cast("array<double>"))
-        score = F.aggregate(F.array_intersect(_terms(), terms), F.lit(0.0), lambda total, term: total + weight[term])
+        weights = _constant(self.weights, "map<string, array<double>>")
+        known = F.transform(F.array_intersect("terms", F.map_keys(weights)), lambda term: weights[term])
+        score = F.aggregate(known, F.lit(0.0), lambda total, pair: total + pair[0] + pair[1] * F.col("scale"))
 
         lowest = self.grades[0]
         probability, median, mean = F.lit(float(lowest > 0)), F.lit(lowest), F.lit(float(lowest))
@@ -49,7 +53,8 @@ class SeverityModel:
             reached = 1 / (1 + F.exp(threshold - F.col("score")))
             probability = reached if below <= 0 < grade else probability
             median, mean = F.when(reached >= 0.5, grade).otherwise(median), mean + (grade - below) * reached
-        return docs.select("doc_id", score.alias("score")).select(
+        scored = _with_terms(docs.select("doc_id", "text")).select("doc_id", score.alias("score"))
+        return scored.select(
             "doc_id",
             (median > 0).alias("toxic"),
             probability.alias("toxic_probability"),
@@ -59,7 +64,7 @@ class SeverityModel:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """The distinct ``terms`` and the ``grade`` of at most ``max_examples`` labelled documents, chosen by a hash.
+    """The ``terms``, ``scale`` and ``grade`` of at most ``max_examples`` labelled documents, chosen by a hash.
 
     Labels with a null id or grade are left out, and of several labels for one id or one text the highest counts.
     """
@@ -67,44 +72,58 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, grade: str, max_exampl
     highest = F.max("grade").alias("grade")
     sample = known.groupBy("doc_id").agg(highest).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    return materialize(texts.groupBy("text").agg(highest).select(F.array_distinct(_terms()).alias("terms"), "grade"))
+    return materialize(_with_terms(texts.groupBy("text").agg(highest)).withColumn("terms", F.array_distinct("terms")))
 
 
 def graded_by_markers(examples: DataFrame) -> DataFrame:
     """Turn labels that only say toxic or not into three grades: 0 clean, 1 mild and 2 severe.
 
-    Markers are the words found almost only in toxic examples. An example is severe if it has more different ones
-    than the median toxic example.
+    Markers are the terms found almost only in toxic examples. An example is severe if it has more of them for its
+    length than the median toxic example.
     """
     markers = [row.term for row in _telling_terms(examples, MAX_TERMS) if row.flagged >= _MARKER_SHARE * row.holders]
-    abuse = F.size(F.array_intersect("terms", F.lit(markers).cast("array<string>")))
+    abuse = F.size(F.array_intersect("terms", _constant(markers, "array<string>"))) * F.col("scale")
     usual = examples.where("grade > 0").agg(F.median(abuse)).first()[0]
     return examples.withColumn("grade", F.when(F.col("grade") <= 0, 0).when(abuse > F.lit(usual), 2).otherwise(1))
 
 
-def fit_severity(examples: DataFrame, max_terms: int = MAX_TERMS, penalty: float = 0.3) -> SeverityModel:
+def fit_severity(examples: DataFrame, max_terms: int = MAX_TERMS, penalty: float = 0.01) -> SeverityModel:
     """Fit to the bounded ``examples``. With one grade the model always gives that, and with no examples 0."""
     terms = sorted(row.term for row in _telling_terms(examples, max_terms))
-    vocabulary = F.lit(terms).cast("array<string>")
+    vocabulary = _constant(terms, "array<string>")
     features = F.transform(F.array_intersect("terms", vocabulary), lambda term: F.array_position(vocabulary, term) - 1)
-    matrix = sorted(examples.select("grade", F.sort_array(features)).collect())
-    grades, grade = np.unique([grade for grade, _ in matrix], return_inverse=True)
+    matrix = sorted(examples.select("grade", "scale", F.sort_array(features).alias("held")).collect())
+    grades, grade = np.unique([example.grade for example in matrix], return_inverse=True)
     if len(grades) < 2:
         return SeverityModel({}, (), tuple(grades.tolist()) or (0,))
 
-    row = np.repeat(np.arange(len(matrix)), [len(held) for _, held in matrix])
-    feature = np.array([number for _, held in matrix for number in held], dtype=np.int64)
-    weights, thresholds = fit_cumulative_link(row, feature, grade, len(terms), penalty)
-    used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
-    return SeverityModel(used, tuple(thresholds.tolist()), tuple(grades.tolist()))
+    row = np.repeat(np.arange(len(matrix)), [2 * len(example.held) for example in matrix])
+    term = np.array([number for example in matrix for number in example.held], dtype=np.int64)
+    feature = (2 * term[:, None] + [0, 1]).ravel()
+    value = np.where(feature % 2, np.array([example.scale for example in matrix])[row], 1.0)
+    weights, thresholds = fit_cumulative_link(row, feature, value, grade, 2 * len(terms), penalty)
+    pairs = dict(zip(terms, weights.reshape(-1, 2).tolist()))
+    return SeverityModel(pairs, tuple(thresholds.tolist()), tuple(grades.tolist()))
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0)
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``terms`` and their ``scale``, which falls with the root of its distinct words."""
+
+    def stems(letters: int) -> Column:
+        return F.transform("words", lambda word: F.concat(F.substring(word, 1, letters), F.lit("-")))
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0))
+    columns = {"terms": F.concat("words", *map(stems, _STEM_LETTERS)), "scale": F.sqrt(100 / (F.size("words") + 20))}
+    return texts.withColumn("words", words).withColumns(columns).drop("text", "words")
+
+
+def _constant(value: list | dict, data_type: str) -> Column:
+    """One JSON text is far cheaper to hand to Spark than thousands of literals."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list:
-    """The words most surely commoner in examples above grade 0, with their ``holders`` and how many are ``flagged``."""
+    """The terms most surely commoner in examples above grade 0, with their ``holders`` and how many are ``flagged``."""
     is_flagged = F.col("grade") > 0
     n, all_flagged = examples.agg(F.count("*"), F.count_if(is_flagged)).first()
     holders, flagged = F.col("holders"), F.col("flagged")
