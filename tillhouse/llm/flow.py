@@ -33,7 +33,8 @@ def cheapest_transfers(
     edges = [(_SOURCE, ("old", old), sizes[old], 0) for old in olds]
     edges += [(("old", old), ("new", old), total, 0) for old in olds if old in news]
     if move_cost:
-        edges += [(("old", old), ("new", new), total, move_cost(old, new)) for old in olds for new in news if old != new]
+        moves = [(old, new) for old in olds for new in news if old != new]
+        edges += [(("old", old), ("new", new), total, move_cost(old, new)) for old, new in moves]
     else:
         edges += [(("old", old), _NETWORK, total, 1) for old in olds]
         edges += [(_NETWORK, ("new", new), total, 0) for new in news]

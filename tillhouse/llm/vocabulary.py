@@ -39,7 +39,7 @@ _PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class Encoded(NamedTuple):
-    """Three lists per text: its token ``ids``, its stable boundaries as byte ``offsets``, and the tokens before each."""
+    """Per text: its token ``ids``, its stable boundaries as byte ``offsets``, and the tokens before each."""
 
     ids: pa.ListArray
     offsets: pa.ListArray
