@@ -64,10 +64,23 @@ def test_replacing_partitions_leaves_the_others_alone(spark, reopen, tmp_path):
     manifest = table.replace_partitions(_numbers(spark, 9, 10), ["0", "null"])
     assert rows_of(reopen().read(), "id") == Counter([1, 4, 9]) and manifest.total_rows_written == 3
     assert rows_of(table.files().where("part = 1"), "path") == untouched
-    assert table.superseded_folders() == []
+    published = spark.read.option("basePath", table.data_uri).parquet(*manifest.data_paths)
+    assert rows_of(published, "id") == Counter([1, 4, 9]) and len(reopen().read().inputFiles()) == 2
+    assert table.unneeded_files().count() == 2
 
     table.replace(table.read().where("id > 1"))
-    assert rows_of(reopen().read(), "id") == Counter([4, 9]) and len(table.superseded_folders()) == 2
+    assert rows_of(reopen().read(), "id") == Counter([4, 9]) and table.unneeded_files().count() == 4
+
+
+def test_a_table_releases_only_dead_files_that_it_wrote_itself(spark, reopen, tmp_path):
+    reopen().replace(_numbers(spark, 0, 3))
+    of_another_run, table = data_files(tmp_path), reopen()
+    table.replace(_numbers(spark, 3, 6))
+    table.replace(_numbers(spark, 6, 9))
+    table.replace_partitions(_numbers(spark, 9, 10), ["0"])
+    assert [table.release_files().count() for _ in range(2)] == [4, 0]
+    assert rows_of(reopen().read(), "id") == Counter([7, 8, 9])
+    assert len(data_files(tmp_path) - of_another_run) == 3 == table.unneeded_files().count()
 
 
 def test_a_stopped_append_is_accounted_for_with_its_new_column(spark, reopen):

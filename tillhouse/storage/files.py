@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 _ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 # Hadoop's names for the stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = "path string, is_dir boolean, nanos long, size_bytes long"
 
 
 class FileStores:
@@ -30,3 +35,33 @@ class FileStores:
             self._roots[root] = fs.FileSystem.from_uri(root)
         store, prefix = self._roots[root]
         return store, prefix.rstrip("/") + (parts["path"] or "")
+
+
+def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
+    """The ``path`` below the folder, ``modified`` and ``size_bytes`` of every file, whatever its name or size.
+
+    Spark's own listing hides empty files and names that start with a dot or an underscore. Here one task lists
+    the folder itself, and its subfolders are shared out among many.
+    """
+
+    def lister(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileStores().locate(folder_uri)
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_dir"]))
+                for folder in batch.filter(batch["is_dir"])["path"].to_pylist():
+                    found = store.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
+                    columns = [
+                        [entry.path[len(root) + 1 :] for entry in found],
+                        [entry.type == fs.FileType.Directory for entry in found],
+                        [entry.mtime_ns for entry in found],
+                        [entry.size for entry in found],
+                    ]
+                    yield pa.record_batch(columns, schema=batch.schema)
+
+        return expand
+
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_dir", "id AS nanos", "id AS size_bytes")
+    children = top.mapInArrow(lister(recursive=False), _ENTRY).repartition(spark.sparkContext.defaultParallelism)
+    files = children.mapInArrow(lister(recursive=True), _ENTRY).where("NOT is_dir")
+    return files.selectExpr("path", "timestamp_micros((nanos + 500) div 1000) AS modified", "size_bytes")

@@ -18,6 +18,7 @@ class Folder:
         self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._store.makeQualified(given)
         self.uri: str = self._path.toString()
+        self.made: set[str] = set()
 
     def names(self) -> list[str]:
         """The names in the folder; none if it does not exist yet."""
@@ -47,12 +48,25 @@ class Folder:
         if self._store.exists(target) or not self._store.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was written by another run")
 
+    def make_child(self, name: str) -> None:
+        """Make a subfolder. If it is new, it joins those ``made`` by this object, which alone may be removed."""
+        if not self.has(name):
+            self._store.mkdirs(self._path_class(self._path, name))
+            self.made.add(name)
+
+    def remove(self, path: str) -> None:
+        """Remove a subfolder that this object made, or something inside one."""
+        if path.partition("/")[0] not in self.made or ".." in path.split("/"):
+            raise PermissionError(f"{self.uri}/{path} was not made by this run")
+        self._store.delete(self._path_class(self._path, path), True)
+        self.made.discard(path)
+
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[str]:
         """Make a subfolder that no other run knows, give its address, and remove it when the block ends."""
-        child = self._path_class(self._path, f"{label}-{uuid.uuid4().hex}")
-        self._store.mkdirs(child)
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.make_child(name)
         try:
-            yield child.toString()
+            yield f"{self.uri}/{name}"
         finally:
-            self._store.delete(child, True)
+            self.remove(name)

@@ -14,7 +14,7 @@ from tillhouse.storage.folder import Folder
 _HISTORY_SCHEMA = (
     "dataset string, version int, batch_no int, action string, data_path string, execution_time timestamp, "
     "schema_json string, drifted_columns array<string>, total_columns_written int, "
-    "total_rows_written bigint, rows_added bigint, data_written boolean"
+    "total_rows_written bigint, rows_added bigint, data_written boolean, note string"
 )
 
 
@@ -29,6 +29,8 @@ class Manifest:
         action: ``overwrite``, ``append``, ``append_evolve``, ``rewrite``, ``recover`` or ``skip``.
         generation: Numbers the folder at ``data_path``, to which appends go.
         kept_partitions: By earlier generation, the partitions that are still read from its folder.
+        data_paths: The folders that hold exactly the table's rows: ``data_path`` and those of the kept partitions.
+        note: Why the run was made, if it was not an ordinary load.
         total_rows_written: All rows in the table, not only this run's.
         data_written: False in the note that a run leaves before it starts writing.
     """
@@ -43,6 +45,8 @@ class Manifest:
     generation: int = 0
     kept_partitions: dict[str, list[str]] = field(default_factory=dict)
     data_path: str = ""
+    data_paths: list[str] = field(default_factory=list)
+    note: str | None = None
     schema_json: str = T.StructType().json()
     drifted_columns: list[str] = field(default_factory=list)
     total_columns_written: int = 0

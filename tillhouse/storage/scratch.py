@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from tillhouse.storage.folder import Folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SETTING = "spark.checkpoint.dir"
-# Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    # Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession, label: str, settings: Mapping[str, str] | None = None) -> Iterator[Store]:
     """Give a job a function that stores rows as Parquet and reads them back, until the block ends.
 
     Unlike a checkpoint, such a table has a known size and can be read column by column. The tables go when the
@@ -55,7 +57,7 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{workspace}/{next(numbers)}"
-            with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            with scoped_settings(rows.sparkSession, {**_STORE_SETTINGS, **(settings or {})}):
                 rows.write.parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

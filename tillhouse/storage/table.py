@@ -6,10 +6,10 @@
     <root>/manifests/00000001.json     noted before a run writes data, with data_written false
     <root>/manifests/00000002.json     noted after it has
 
-Appends go into the current generation's folder, which any Parquet reader can open. Whatever replaces rows
-is written to a new folder and takes effect with its manifest, so a job may rewrite the table it is reading
-and a stop at any point loses nothing. No file is ever deleted here; :meth:`Table.superseded_folders` tells
-a retention job what it may remove. A table has one writer at a time.
+Appends go into the current generation's folder. Whatever replaces rows is written to a new folder and takes
+effect with its manifest, so a job may rewrite the table it is reading and a stop at any point loses nothing. The
+manifest's ``data_paths`` give any Parquet reader exactly the table's rows. A :class:`Table` can release dead files
+that it wrote itself, and lists those of other runs for a retention job. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import types as T
 
 from tillhouse.columns import quoted, sql_text
 from tillhouse.session import scoped_settings
+from tillhouse.storage.files import list_files
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.manifest import Manifest, ManifestLog
 from tillhouse.storage.schemas import drifted_columns, widen
+from tillhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,8 @@ Derivation = Callable[[DataFrame], DataFrame]
 
 GENERATION = "generation"
 _FILE_PREFIX = "load-"
+_PARENT_SQL = "regexp_replace(path, '/[^/]*$', '')"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The columns of Spark's binary file source.
 _FILE_FIELDS = (
     T.StructField("path", T.StringType()),
@@ -43,14 +47,14 @@ _FILE_FIELDS = (
     T.StructField("content", T.BinaryType()),
 )
 
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     # Spark's default for timestamps has no statistics, so filters on them could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Splitting and keying a wide record generates a method that the JVM would only interpret; have it cut up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _PARTITIONED_WRITE_SETTINGS = {
-    **_WRITE_SETTINGS,
+    **WRITE_SETTINGS,
     # Adaptive execution is what splits an oversized partition among several writers.
     "spark.sql.adaptive.enabled": "true",
     # A small load can still touch hundreds of folders, so its tasks are not merged for being small.
@@ -84,6 +88,7 @@ class Table:
         self.spark = spark
         self.name = root.rstrip("/").rpartition("/")[2]
         self._data = Folder(spark, f"{root}/data")
+        self.data_uri = self._data.uri
         self._manifests = ManifestLog(spark, f"{root}/manifests")
         self._blank = Manifest(self.name, list(partition_by))
         self._on_written = on_written
@@ -132,16 +137,61 @@ class Table:
         """A filter for the labelled partitions, which Spark applies to folders before it opens files."""
         return F.expr(_is_one_of(_label_sql(self.manifest()), partitions))
 
-    def superseded_folders(self) -> list[str]:
-        """Earlier data folders from which nothing is read any more."""
+    def scan(self, paths: Sequence[str], schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+        """All that lies in some of the table's folders, whether current or not, with its ``generation``."""
+        # By default Spark would list each of many paths in a task of its own.
+        tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            rows = self.spark.read.load(
+                list(paths),
+                format=file_format,
+                schema=T.StructType([*schema, T.StructField(GENERATION, T.IntegerType())]),
+                basePath=self.data_uri,
+                **_READ_OPTIONS,
+            )
+        return rows.selectExpr(*map(quoted, schema.names), GENERATION)
+
+    def partition_folders(self) -> dict[str, str]:
+        """The current folder of each partition, by its label."""
         manifest = self._required_manifest()
-        stored = (name.partition("=")[2] for name in self._data.names() if name.startswith(f"{GENERATION}="))
-        unused = (int(number) for number in stored if number not in manifest.kept_partitions)
-        return [self._folder_of(number) for number in sorted(unused) if number < manifest.generation]
+        held = self._held_partitions(manifest) if manifest.partition_by else {}
+        return {label: self._folder_of(n, manifest, label) for n, labels in held.items() for label in labels}
+
+    def unneeded_files(self) -> DataFrame:
+        """The ``path`` and ``size_bytes`` of the data files that were replaced, or left by a stopped write."""
+        manifest = self._required_manifest()
+        files = list_files(self.spark, self.data_uri).where(F.col("path").endswith(".parquet"))
+        files = files.select(F.concat(F.lit(f"{self.data_uri}/"), "path").alias("path"), "size_bytes")
+        current = F.col("path").startswith(f"{manifest.data_path}/")
+        staged = F.col("path").startswith(f"{manifest.data_path}/_temporary/")
+        kept = F.expr(_is_one_of(_PARENT_SQL, self._live_paths(manifest)))
+        return files.where(staged | ~(current | kept))
+
+    def release_files(self) -> DataFrame:
+        """Remove and return those of the :meth:`unneeded_files` that lie in folders which this object made.
 
-    def replace(self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0) -> Manifest:
+        No current file is touched, so a stop loses nothing. Frames read before the last change become invalid.
+        """
+        below = f"substr({_PARENT_SQL}, {len(self.data_uri) + 2})"
+        own = materialize(self.unneeded_files().where(_is_one_of(f"substring_index({below}, '/', 1)", self._data.made)))
+        self.release_generations()
+        in_use = _is_one_of("substring_index(folder, '/', 1)", self._data.made)
+        for row in own.selectExpr(f"{below} AS folder").where(in_use).distinct().collect():
+            self._data.remove(row.folder)
+        return own
+
+    def release_generations(self) -> None:
+        """The part of :meth:`release_files` that needs no listing: own folders from which nothing is read any more."""
+        manifest = self.manifest()
+        live = {f"{GENERATION}={number}" for number in (*manifest.kept_partitions, manifest.generation)}
+        for name in self._data.made - live:
+            self._data.remove(name)
+
+    def replace(
+        self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0, note: str | None = None
+    ) -> Manifest:
         """Make ``rows`` the whole content of the table."""
-        return self._overwrite(self._balanced(rows), batch_no, source_version)
+        return self._overwrite(self._balanced(rows), batch_no=batch_no, source_version=source_version, note=note)
 
     def append(
         self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0, derive: Derivation | None = None
@@ -153,7 +203,7 @@ class Table:
         """
         rows = derive(self._balanced(rows)) if derive else self._balanced(rows)
         if not self.exists():
-            return self._overwrite(rows, batch_no, source_version)
+            return self._overwrite(rows, batch_no=batch_no, source_version=source_version)
         before = self.recover()
         schema = widen(before.schema, rows.schema)
         drift = drifted_columns(before.schema, schema)
@@ -169,17 +219,22 @@ class Table:
         return self._commit(run if written else unchanged, before.total_rows_written + written)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch_no: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        batch_no: int | None = None,
+        note: str | None = None,
+        source_version: int = 0,
     ) -> Manifest:
         """Make ``rows`` the content of the labelled partitions and leave the files of all others alone.
 
         A listed partition for which ``rows`` has nothing disappears from the table.
         """
         if not self.exists():
-            return self.replace(rows, batch_no)
+            return self.replace(rows, batch_no, source_version, note)
         untouched_rows = self.recover().total_rows_written - self.read(partitions).count()
-        run = self._rewrite_of(partitions, rows.schema, batch_no=batch_no)
-        run = replace(run, data_version=run.version)
+        run = self._rewrite_of(partitions, rows.schema, batch_no=batch_no, note=note)
+        run = replace(run, data_version=run.version, source_version=source_version or run.source_version)
         return self._commit(run, untouched_rows + self._write(self._balanced(rows), run))
 
     def repack(self, rows: DataFrame, partitions: Collection[str]) -> Manifest:
@@ -188,10 +243,10 @@ class Table:
         self._write(rows, run)
         return self._commit(run, run.total_rows_written)
 
-    def skip(self, batch_no: int | None = None, source_version: int = 0) -> Manifest:
+    def skip(self, batch_no: int | None = None, source_version: int = 0, note: str | None = None) -> Manifest:
         """Note a run that had nothing to write."""
         total_rows = self.recover().total_rows_written
-        run = self._next_run(batch_no=batch_no, source_version=source_version, action="skip")
+        run = self._next_run(batch_no=batch_no, source_version=source_version, action="skip", note=note)
         return self._commit(run, total_rows)
 
     def recover(self) -> Manifest:
@@ -216,43 +271,37 @@ class Table:
             raise FileNotFoundError(f"Table {self.name} has not been written to {self._data.uri} yet")
         return manifest
 
-    def _folder_of(self, generation: int | str) -> str:
-        return f"{self._data.uri}/{GENERATION}={generation}"
+    def _folder_of(self, generation: int | str, manifest: Manifest, label: str = "") -> str:
+        values = (_NULL_FOLDER if value == "null" else value for value in label.split("/") if label)
+        parts = "".join(f"/{name}={value}" for name, value in zip(manifest.partition_by, values))
+        return f"{self.data_uri}/{GENERATION}={generation}{parts}"
+
+    def _live_paths(self, manifest: Manifest) -> list[str]:
+        kept = ((number, label) for number, labels in manifest.kept_partitions.items() for label in labels)
+        return [self._folder_of(number, manifest, label) for number, label in ((manifest.generation, ""), *kept)]
+
+    def _held_partitions(self, manifest: Manifest) -> dict[str, list[str]]:
+        newest_files = self.files().where(F.col(GENERATION) == manifest.generation)
+        return {**manifest.kept_partitions, str(manifest.generation): self.partitions_of(newest_files)}
 
     def _scan(self, manifest: Manifest, file_format: str, schema: T.StructType) -> DataFrame:
-        rows = self.spark.read.load(
-            [self._folder_of(number) for number in (*manifest.kept_partitions, manifest.generation)],
-            format=file_format,
-            schema=T.StructType([*schema, T.StructField(GENERATION, T.IntegerType())]),
-            basePath=self._data.uri,
-            **_READ_OPTIONS,
-        )
-        if manifest.kept_partitions:
-            kept = [f"{n}:{label}" for n, labels in manifest.kept_partitions.items() for label in labels]
-            still_read = _is_one_of(f"{GENERATION} || ':' || {_label_sql(manifest)}", kept)
-            rows = rows.where(f"{GENERATION} = {manifest.generation} OR {still_read}")
-        return rows.selectExpr(*map(quoted, schema.names), GENERATION)
+        return self.scan(self._live_paths(manifest), schema, file_format)
 
     def _next_run(self, **changes) -> Manifest:
         before = self.manifest()
         version, started = self._manifests.next_version, datetime.now(timezone.utc).isoformat()
         fresh = replace(before, version=version, execution_time=started, drifted_columns=[], data_written=False)
-        return replace(fresh, **changes)
+        return replace(fresh, **{"note": None, **changes})
 
     def _in_new_folder(self, run: Manifest, schema: T.StructType, kept_partitions: dict) -> Manifest:
-        return replace(
-            run,
-            generation=run.version,
-            data_path=self._folder_of(run.version),
-            schema_json=schema.json(),
-            kept_partitions=kept_partitions,
-        )
+        moved = replace(run, generation=run.version, schema_json=schema.json(), kept_partitions=kept_partitions)
+        paths = self._live_paths(moved)
+        return replace(moved, data_path=paths[0], data_paths=paths)
 
     def _rewrite_of(self, partitions: Collection[str], schema: T.StructType, **changes) -> Manifest:
         """Plan a run whose new folder takes over ``partitions`` from all earlier folders."""
         run = self._next_run(action="rewrite", **changes)
-        newest_files = self.files().where(F.col(GENERATION) == run.generation)
-        held = {**run.kept_partitions, str(run.generation): self.partitions_of(newest_files)}
+        held = self._held_partitions(run)
         kept = {number: sorted(set(labels).difference(partitions)) for number, labels in held.items()}
         kept = {number: labels for number, labels in kept.items() if labels}
         return self._in_new_folder(run, widen(run.schema, schema), kept)
@@ -262,8 +311,8 @@ class Table:
         partition_by = self.manifest().partition_by
         return rows.hint("rebalance", *partition_by) if partition_by else rows
 
-    def _overwrite(self, rows: DataFrame, batch_no: int | None, source_version: int) -> Manifest:
-        run = self._next_run(batch_no=batch_no, source_version=source_version, action="overwrite")
+    def _overwrite(self, rows: DataFrame, **changes) -> Manifest:
+        run = self._next_run(action="overwrite", **changes)
         run = self._in_new_folder(run, widen(T.StructType(), rows.schema), kept_partitions={})
         run = replace(run, data_version=run.version)
         return self._commit(run, self._write(rows, run))
@@ -271,12 +320,13 @@ class Table:
     def _write(self, rows: DataFrame, run: Manifest) -> int:
         """Write the run's files and return their rows, counted in the write's own final stage."""
         self._manifests.add(run)
+        self._data.make_child(f"{GENERATION}={run.generation}")
         tally = Observation()
         writer = rows.observe(tally, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
         writer.option("mapreduce.output.basename", _file_prefix(run.data_version))
         # With a staging folder of its own, a write cannot publish the files that a killed one left staged.
         writer.option("mapreduce.job.application.attempt.id", run.version)
-        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if run.partition_by else _WRITE_SETTINGS):
+        with scoped_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if run.partition_by else WRITE_SETTINGS):
             writer.parquet(run.data_path, mode="append", partitionBy=run.partition_by)
         if self._on_written:
             self._on_written(self.name)
