@@ -7,6 +7,7 @@ import io
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,7 @@ from tests.helpers import applied, rows_of, text_frame
 from tillhouse.columns import with_normalised_names
 from tillhouse.functions import csv
 from tillhouse.plans.intake.csv_files import audit_files
-from tillhouse.session import scoped_settings
-from tillhouse.sources import csv_text
+from tillhouse.sources import csv_cuts, csv_text
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.landing import LandingFolder
@@ -65,8 +65,8 @@ def test_frames_and_headers_get_the_same_names(spark):
         with_normalised_names(text_frame(spark, {"Ship Mode": "a", "Ship-Mode": "b"}))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["by line", "mixed", "whole"])
-def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("piece_bytes", [16, 100, 10**6], ids=["by line", "mixed", "whole"])
+def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, piece_bytes):
     files = {
         "long 1+1%.csv": "\ufeff\r\nB,A\r\n" + "".join(f'"b,{n}",a{n}\r\n' for n in range(200)) + "B,A",
         "deep/[short].csv": "A,C\na\n\nA,C\n,c,surplus\n",
@@ -81,9 +81,8 @@ def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_fil
     sizes = dict(folder.listing().select("path", "size_bytes").collect())
     assert sizes == {path: len(content.encode()) for path, content in files.items()}
 
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = CsvFiles(folder, sizes, whole_file_bytes).records(["a", "b", "c"])
-        found = rows_of(csv_text.split_records(records, ["a", "b", "c"], ["path"]))
+    records = CsvFiles(folder, folder.listing(), piece_bytes).records(["a", "b", "c"])
+    found = rows_of(csv_text.split_records(records, ["a", "b", "c"], ["path"]))
     assert found == Counter(
         [
             *(("long 1+1%.csv", f"a{n}", f"b,{n}", None) for n in range(200)),
@@ -100,6 +99,25 @@ def test_files_read_alike_whole_and_split_among_tasks(spark, tmp_path, whole_fil
     )
 
 
+def test_random_marks_quotes_and_line_breaks_read_alike_at_any_size(spark, tmp_path):
+    chance = random.Random(2)
+    parts = ["a", "é", ",", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r", "\ufeff"]
+    starts = ["", "\ufeff", "a,b\n", '\ufeff\n"a",b\r\n']
+    texts = [(f"{n}.csv", chance.choice(starts) + "".join(chance.choices(parts, k=n % 60))) for n in range(240)]
+    files, folder = spark.createDataFrame(texts, "path string, content string"), LandingFolder(spark, str(tmp_path))
+    restore_files(files, folder.uri)
+    whole, split = csv_text.with_header(files), CsvFiles(folder, folder.listing(), piece_bytes=9)
+    assert dict(split.headers.select("path", "names").collect()) == dict(whole.select("path", "names").collect())
+    expected = rows_of(csv_text.body_records(whole, ["a"], ["path"]), "path", "record")
+    assert rows_of(split.records(["a"]), "path", "record") == expected
+
+
+def test_only_a_properly_closed_quote_holds_lines_together():
+    lines = b'a,""\n' * 50_000
+    assert csv_cuts.record_end(pa.BufferReader(b'1,"open\n' + lines), 0, 3) == 7
+    assert csv_cuts.record_end(pa.BufferReader(b'1,"open\n' + lines + b'",2\n3'), 0, 3) == len(lines) + 11
+
+
 def test_oversized_archived_files_read_alike_in_pieces(spark, odd_dir):
     files = landing_files(spark, odd_dir)
     whole, pieces = map(csv_text.with_header, (files, csv_text.spread(files, task_bytes=4, piece_records=2)))

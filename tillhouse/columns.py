@@ -53,6 +53,11 @@ ORDER_FACTS = ("order_id", "order_date", "customer_id", "shipment_date", "shipme
 ROW_KEY = "nk"
 LINE_NUMBER = "row_id"
 LINEAGE = ("file_path", "batch_no", "execution_datetime")
+# The key that a row had in an adopted warehouse, and the mark of a row whose customer has been erased.
+ORIGINAL_KEY = "original_nk"
+ERASED = "erased"
+# Columns that say nothing about what a row is, and so take no part in its key.
+BOOKKEEPING = (*LINEAGE, ORIGINAL_KEY, ERASED)
 BY_DAY = ("order_year", "order_month", "order_day")
 BY_MONTH = ("order_year", "order_month")
 
@@ -80,6 +85,11 @@ def not_null(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def is_erased(rows: DataFrame) -> Column:
+    """Never null, and false throughout a table in which nothing has been erased."""
+    return F.col(ERASED).eqNullSafe(True) if ERASED in rows.columns else F.lit(False)
+
+
 def with_normalised_names(rows: DataFrame) -> DataFrame:
     """Name columns as a CSV header's are named: in lower case, with underscores for spaces and hyphens."""
     names = [name.lower().replace(" ", "_").replace("-", "_") for name in rows.columns]

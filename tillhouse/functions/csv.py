@@ -14,7 +14,6 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 # Plain text, a quoted field (which may hold line breaks) or a stray quote, up to the end of the line.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}(?![^,\r\n])|")++'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?![^,])|[^,]*+)"
-_UNFINISHED_RECORD = rf'^(?:(?:{_QUOTED})?+(?!")[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -36,16 +35,6 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def quote_count(line: Column) -> Column:
-    """The number of double quotes in a line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """True if the line's last field opens a quote without closing it, so that the record goes on below."""
-    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
-
-
 def column_name(header_field: Column) -> Column:
     """The column name for a header field: lower case, with underscores for spaces and hyphens."""
     return F.translate(F.lower(header_field), " -", "__")

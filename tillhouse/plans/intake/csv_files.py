@@ -13,8 +13,10 @@ from tillhouse.functions.text import top_folder
 from tillhouse.operators.features import with_features
 from tillhouse.sources import csv_text
 from tillhouse.sources.tables import landing_files
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, new_workspace
+from tillhouse.storage.table import Table
 from tillhouse.warehouse.bronze import as_source_rows, source_names
+from tillhouse.warehouse.refusals import colliding_files, report_refused
 
 FILE = ("path", "batch_no")
 
@@ -23,9 +25,12 @@ INFERRED_TYPES = ("integer", "long", "double", "string")
 
 
 def csv_union_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every accepted file as one table, with each value under its own header's name."""
+    """Every record of every accepted file as one table, with each value under its own header's name.
+
+    All refused files are stored in a table, which the log names.
+    """
     files = _headed_files(spark, data_dir)
-    csv_text.report_refused(files)
+    report_refused(materialize(colliding_files(files)), Table(spark, f"{new_workspace(spark, 'csv-union')}/refused"))
     return csv_text.read_columns(files, (LINE_NUMBER, *SALE_FIELDS, *EXTRA_FIELDS), FILE)
 
 

@@ -1,114 +1,113 @@
-"""Read CSV files of any size and mix of headers from a landing folder."""
+"""Read CSV files of any name, size and mix of headers from a landing folder.
+
+The list of files stays a DataFrame, and tasks open the files themselves. Every file is read as pieces of whole
+records, which all go through one parser, so a file's size cannot change its values.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.functions import csv
-from tillhouse.operators.ordering import with_running_total
-from tillhouse.sources import csv_text
+from tillhouse.sources import csv_cuts, csv_text
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.storage.files import FileStores
 from tillhouse.storage.scratch import materialize
 
+# Opening a file takes about as long as reading this much.
+_OPEN_COST_BYTES = 16 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024
+
 
 class CsvFiles:
-    """The files named by the keys of ``sizes``; no other file of the folder is opened.
+    """The ``files`` (``path``, ``size_bytes``) of a folder; no other file is opened.
 
-    Files up to ``whole_file_bytes`` are parsed by one task each; larger ones are shared among tasks line by line.
+    A task holds about ``piece_bytes`` at a time, or one record if that is longer.
 
     Attributes:
-        headers: The ``path`` and column ``names`` of each file.
+        headers: The rows of ``files`` with the column ``names`` of each, which are null for an empty file.
+        count: The number of files.
     """
 
-    def __init__(
-        self, folder: LandingFolder, sizes: Mapping[str, int], whole_file_bytes: int = csv_text.TASK_BYTES
-    ) -> None:
-        large = {path for path, size in sizes.items() if (size or 0) > whole_file_bytes}
-        self._split = _SplitFiles(folder, large) if large else None
-        small = sizes.keys() - self._split.paths if self._split else sizes.keys()
-        self._whole = csv_text.with_header(folder.contents(small))
-        headers = self._whole.select("path", "names")
-        if self._split:
-            headers = headers.union(self._split.headers.select("path", "names"))
-        self.headers = materialize(headers)
+    def __init__(self, folder: LandingFolder, files: DataFrame, piece_bytes: int = csv_text.TASK_BYTES) -> None:
+        self._folder, self._piece_bytes = folder, piece_bytes
+        cores = folder.spark.sparkContext.defaultParallelism
+
+        def header(file: pa.NativeFile, row: dict) -> dict:
+            end = csv_cuts.header_end(file)
+            return {"content": csv_cuts.read_range(file, 0, end), "body_start": end, "length": file.size()}
+
+        opened = self._visit(files.repartition(cores), "content binary, body_start long, length long", header)
+        self.headers = materialize(csv_text.with_header(_as_text(opened)).drop("content"))
+        totals = F.count("*"), F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))
+        self.count, total_bytes, self._largest = self.headers.agg(*totals).first()
+        self._tasks = max(cores, math.ceil((total_bytes + self.count * _OPEN_COST_BYTES) / csv_text.TASK_BYTES))
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """Every ``record`` of the accepted files with its ``path`` and the ``positions`` of ``columns``."""
-        records = csv_text.body_records(self._whole, columns, keep=["path"])
-        return records.unionByName(self._split.records(columns)) if self._split else records
+        files = csv_text.accepted(self.headers).where("body_start < length")
+        is_large = F.col("length") > self._piece_bytes
+        pieces = files.where(~is_large).selectExpr("path", "names", "body_start AS start", "length AS end")
+        if self._largest > self._piece_bytes:
+            pieces = pieces.union(self._pieces(files.where(is_large)).select(*pieces.columns))
 
+        def body(file: pa.NativeFile, row: dict) -> dict:
+            # The parser passes over a file's first record, and every piece starts with a line break.
+            return {"content": b"header" + csv_cuts.read_range(file, row["start"], row["end"])}
 
-class _SplitFiles:
-    """Large files whose lines are spread over many tasks.
+        read = self._visit(pieces.repartition(self._tasks), "content binary", body)
+        return csv_text.body_records(_as_text(read), columns, keep=["path"])
 
-    Attributes:
-        paths: The files that can be read this way: all but those that have both line breaks inside fields and
-            stray quotes, where nothing short of reading from the start tells where a record ends.
-    """
+    def _pieces(self, files: DataFrame) -> DataFrame:
+        """Cut files at record ends, all stretches at once.
 
-    def __init__(self, folder: LandingFolder, paths: set[str]) -> None:
-        self._folder = folder
-        self.paths = paths
-        self._records = folder.lines(paths)
-        self.headers = materialize(self._headers_of(self._records))
-        if multiline := self._paths_in(self.headers.where("has_line_breaks")):
-            self._rejoin(multiline)
-
-    def records(self, columns: Sequence[str]) -> DataFrame:
-        # One short row per large file, and a load takes a bounded number of files at a time.
-        headers = F.broadcast(csv_text.with_positions(csv_text.accepted(self.headers), columns))
-        lines = self._records.selectExpr("uri", "content AS record").join(headers, "uri")
-        # Of the lines that equal the header, one is the header and the others are records.
-        header_copies = (
-            lines.where("record = header")
-            .groupBy("path", "positions", "record")
-            .agg(F.count("*").cast("int").alias("copies"))
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies") - 1)))
-        )
-        wanted = ["path", "positions", "record"]
-        return lines.where("record NOT IN (header, '')").select(wanted).union(header_copies.select(wanted))
-
-    def _rejoin(self, multiline: set[str]) -> None:
-        """Put the records together again that span several lines of these files.
-
-        Such a record starts on a line with an odd number of quotes and ends on the next one, so a running
-        count of those lines numbers the records. A group is never more than one record.
+        Each stretch supposes that its first line break is outside quotes. Where the stretch before turns out to
+        end elsewhere, it is scanned again from there, until all agree.
         """
-        lines = self._folder.lines(multiline, "\n").withColumn("odd", csv.quote_count(F.col("content")) % 2)
-        counted = with_running_total(lines, ["uri"], ["place"], "odd")
-        openers = counted.where("odd = 1 AND running_total % 2 = 1")
-        ambiguous = self._paths_in(openers.where(~csv.ends_inside_quotes(F.col("content"))))
-
-        is_part = F.expr("odd = 1 OR running_total % 2 = 1")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "content")))
-        spanning = (
-            counted.where(is_part)
-            .groupBy("uri", F.ceil(F.col("running_total") / 2))
-            .agg(F.min("place").alias("place"), F.array_join(in_order.content, "\n").alias("content"))
-        )
-        pieces = counted.where(~is_part).unionByName(spanning, allowMissingColumns=True)
-        rejoined = materialize(pieces.select("uri", "place", F.explode(csv.records("content")).alias("content")))
-
-        self._records = self._folder.lines(self.paths - multiline).union(rejoined)
-        self.paths = self.paths - ambiguous
-        reread = self._headers_of(rejoined).where(~F.col("path").isin(ambiguous))
-        self.headers = materialize(self.headers.where("NOT has_line_breaks").union(reread))
-
-    def _headers_of(self, lines: DataFrame) -> DataFrame:
-        """Each file's first non-empty line as ``header``, and whether any of its records spans lines."""
-        files = (
-            lines.where("content != ''")
-            .groupBy("uri")
-            .agg(
-                F.min_by("content", "place").alias("header"),
-                F.bool_or(csv.ends_inside_quotes(F.col("content"))).alias("has_line_breaks"),
-            )
-        )
-        names = csv.column_names(csv.fields(F.col("header")))
-        return files.select("*", self._folder.relative("uri"), names.alias("names"))
-
-    def _paths_in(self, rows: DataFrame) -> set[str]:
-        return {row.path for row in rows.select(self._folder.relative("uri")).distinct().collect()}
+        size = self._piece_bytes
+
+        def scan(file: pa.NativeFile, row: dict) -> dict:
+            start = csv_cuts.line_end(file, row["from"]) if row["known_start"] is None else row["known_start"]
+            return {"start": start, "end": csv_cuts.record_end(file, start, min(row["from"] + size, row["length"]))}
+
+        starts = F.sequence("body_start", F.col("length") - 1, F.lit(size))
+        stretches = files.select("path", "names", "length", F.explode(starts).alias("from"))
+        unsettled, settled = stretches.withColumn("known_start", F.lit(None).cast("long")), None
+        end_before = F.lag("end").over(Window.partitionBy("path").orderBy("from"))
+        agrees = F.coalesce(F.col("known_start") == F.col("start"), F.lit(True))
+        while True:
+            scanned = self._visit(unsettled.repartition(self._tasks), "start long, end long", scan)
+            pieces = scanned.unionByName(settled) if settled else scanned
+            pieces = materialize(pieces.withColumn("known_start", end_before))
+            unsettled, settled = pieces.where(~agrees).drop("start", "end"), pieces.where(agrees)
+            if unsettled.isEmpty():
+                return settled
+
+    def _visit(self, rows: DataFrame, added: str, read: Callable[[pa.NativeFile, dict], dict]) -> DataFrame:
+        """Open each row's file in a task, and extend the row by the ``added`` columns that ``read`` gives."""
+        folder, schema = self._folder.uri, StructType([*rows.schema, *StructType.fromDDL(added)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileStores().locate(folder)
+            waiting, size = [], 0
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                with store.open_input_file(f"{root}/{row['path']}") as file:
+                    waiting.append(row | read(file, row))
+                size += len(waiting[-1].get("content", b"")) + 1024
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                    waiting, size = [], 0
+            yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+
+        return rows.mapInArrow(visit, schema)
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("content", F.col("content").cast("string"))

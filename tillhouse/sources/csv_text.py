@@ -5,7 +5,6 @@ A ``files`` frame has the text in ``content``; its other columns identify the fi
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +13,12 @@ from pyspark.sql import functions as F
 from tillhouse.columns import quoted
 from tillhouse.functions import csv
 
-log = logging.getLogger(__name__)
-
 # A task is worth starting for this much text, and a larger file is cut into pieces of this many records.
 TASK_BYTES = 16 * 1024 * 1024
 PIECE_RECORDS = 10_000
 
-_REFUSED_EXAMPLES = 10
+# More columns than this mean that files without a header are passing off their first records as names.
+MAX_COLUMNS = 2_000
 
 
 def spread(files: DataFrame, task_bytes: int = TASK_BYTES, piece_records: int = PIECE_RECORDS) -> DataFrame:
@@ -56,19 +54,12 @@ def accepted(headers: DataFrame) -> DataFrame:
     return headers.where(~csv.names_collide("names"))
 
 
-def report_refused(headers: DataFrame) -> None:
-    """Log how many files :func:`accepted` leaves out, and the first few of them."""
-    refused = headers.where(csv.names_collide("names")).select("path").distinct()
-    examples = [row.path for row in refused.orderBy("path").take(_REFUSED_EXAMPLES)]
-    if examples:
-        total = len(examples) if len(examples) < _REFUSED_EXAMPLES else refused.count()
-        log.warning("Refused %d files with colliding column names: %s", total, ", ".join(examples))
-
-
 def all_names(headers: DataFrame) -> list[str]:
     """The columns that any accepted file has, in the order in which files tend to have them."""
     named = accepted(headers).select(F.posexplode("names").alias("position", "name"))
-    places = named.groupBy("name").agg(F.avg("position").alias("position")).collect()
+    places = named.groupBy("name").agg(F.avg("position").alias("position")).take(MAX_COLUMNS + 1)
+    if len(places) > MAX_COLUMNS:
+        raise ValueError(f"The files name over {MAX_COLUMNS} different columns; some must lack their header")
     return [row.name for row in sorted(places, key=lambda row: (row.position, row.name))]
 
 

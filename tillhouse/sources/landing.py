@@ -1,17 +1,15 @@
-"""A landing folder: the files that are in it, and their text."""
+"""A landing folder and the files that are in it."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.session import scoped_settings
+from tillhouse.storage.files import list_files
 from tillhouse.storage.folder import Folder
 
+# What Hadoop's writers leave beside their output: a success flag, checksums, and files that are not finished.
+_MARKER = r"(?:^|/)(?:_SUCCESS\z|\.[^/]*\.crc\z|_temporary/)|\._COPYING_\z"
+
 
 class LandingFolder:
     """The files below ``path``, addressed by their paths relative to it."""
@@ -21,49 +19,10 @@ class LandingFolder:
         self.uri = Folder(spark, path).uri.rstrip("/")
 
     def listing(self) -> DataFrame:
-        """Each file's ``path``, ``modified`` and ``size_bytes``, without opening any.
-
-        Spark does not list files of zero bytes or with names that start with a dot or an underscore.
-        """
-        with self._few_listing_tasks():
-            files = self.spark.read.load(self.uri, format="binaryFile", recursiveFileLookup=True)
-        return files.select(
-            self.relative("_metadata.file_path"),
-            F.col("modificationTime").alias("modified"),
-            F.col("length").alias("size_bytes"),
-        )
-
-    def stream(self) -> DataFrame:
-        """The ``path`` and ``content`` of each file as it appears. Spark's stream does not see later changes."""
-        files = self.spark.readStream.text(self.uri, wholetext=True, recursiveFileLookup=True)
-        return files.select(self.relative("_metadata.file_path"), F.col("value").alias("content"))
-
-    def contents(self, paths: Collection[str]) -> DataFrame:
-        """The ``path`` and whole ``content`` of each of the given files."""
-        return self._text(paths, wholetext=True).select(self.relative("_metadata.file_path"), "content")
-
-    def lines(self, paths: Collection[str], line_end: str | None = None) -> DataFrame:
-        """The ``content`` of each line of the given files, with its file's ``uri`` and a ``place`` to sort by."""
-        place = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = self._text(paths, lineSep=line_end)
-        return lines.select(F.col("_metadata.file_path").alias("uri"), place.alias("place"), "content")
-
-    def relative(self, uri: str) -> Column:
-        """A file's ``path`` below the folder, from the column with its percent-encoded address."""
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self.uri) + 2)).alias("path")
-
-    def _text(self, paths: Collection[str], **options: object) -> DataFrame:
-        without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.uri}/{path}") for path in sorted(paths)]
-        with self._few_listing_tasks():
-            return self.spark.read.schema("content string").text(without_wildcards, **options)
-
-    def _few_listing_tasks(self) -> AbstractContextManager[None]:
-        """Spark lists with one task per path by default, which for small files costs more than the load."""
-        tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        return scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+        """Every file's ``path``, ``modified`` and ``size_bytes``, without opening any."""
+        return list_files(self.spark, self.uri)
 
 
-def is_hidden(path: Column) -> Column:
-    """True for the files that Spark never reads, even when it is given their names."""
-    return path.rlike(r"(?:^|/)[._][^/]*\z")
+def is_marker(path: Column) -> Column:
+    """True for the only files that are not taken for deliveries."""
+    return path.rlike(_MARKER)

@@ -18,18 +18,29 @@ from tillhouse.streaming.increments import each_increment, replay_as_stream
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.bronze import Bronze, as_source_rows, keyed_records, source_names
 from tillhouse.warehouse.gold import Gold
+from tillhouse.warehouse.refusals import colliding_files, report_refused
 from tillhouse.warehouse.silver import Silver, keyed_lines
 
 
+def landing_writer(warehouse: Warehouse, landing: str) -> DataStreamWriter:
+    """Load what is pending in a landing folder at every trigger.
+
+    Spark's file source would overlook some names and every change to a file. So the stream only sets the pace,
+    and the ledger and reader of the batch runs do the work.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return each_increment(ticks, lambda tick, number: warehouse.run_bronze(landing), reread=False)
+
+
 def bronze_writer(files: DataFrame, bronze: Bronze) -> DataStreamWriter:
-    """Store the records of arriving files (``path``, ``content``) once each; new columns need no restart."""
+    """Store the records of files that arrive as rows (``path``, ``content``); new columns need no restart."""
 
     def store(arrived: DataFrame, batch_no: int) -> None:
-        headed = csv_text.with_header(csv_text.spread(arrived))
-        headers = materialize(headed.select("path", "names"))
-        csv_text.report_refused(headers)
+        headers = materialize(csv_text.with_header(arrived).drop("content"))
+        report_refused(colliding_files(headers), bronze.refused, batch_no)
         names = source_names(headers)
-        bronze.store(as_source_rows(csv_text.body_records(headed, names, ["path"]), names), batch_no)
+        records = csv_text.body_records(csv_text.with_header(csv_text.spread(arrived)), names, ["path"])
+        bronze.store_parsed(as_source_rows(records, names), batch_no)
 
     return each_increment(files.selectExpr("path", "content", "octet_length(content) AS size_bytes"), store)
 

@@ -2,66 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import LINE_NUMBER, LINEAGE, ROW_KEY, SILVER_NAMES, with_absent_as_null
+from tillhouse.columns import (
+    BOOKKEEPING,
+    BY_DAY,
+    LINE_NUMBER,
+    LINEAGE,
+    ORIGINAL_KEY,
+    ROW_KEY,
+    SILVER_NAMES,
+    with_absent_as_null,
+)
 from tillhouse.functions import csv
+from tillhouse.functions.keys import joined_text_key
 from tillhouse.operators.features import FEATURES, padded_day_parts
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.ledger import LEDGER_COLUMNS, pending_files
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
+from tillhouse.operators.skew import salted_join
 from tillhouse.sources import csv_text
 from tillhouse.sources.csv_files import CsvFiles
-from tillhouse.sources.landing import LandingFolder, is_hidden
+from tillhouse.sources.landing import LandingFolder, is_marker
 from tillhouse.storage.manifest import Manifest
-from tillhouse.storage.table import GENERATION, Table
+from tillhouse.storage.scratch import materialize, scratch_tables
+from tillhouse.storage.table import GENERATION, WRITE_SETTINGS, Table
 from tillhouse.warehouse.loading import append_unseen
+from tillhouse.warehouse.refusals import colliding_files, refused_for, report_refused
 
-# Spark needs the names of the files it is to read, so a larger backlog is worked off in several loads.
-FILES_PER_LOAD = 100_000
-
-_OWN_COLUMNS = {"", ROW_KEY, BAD_COLUMNS, GENERATION, "_metadata", *LINEAGE, *FEATURES, *SILVER_NAMES.values()}
+_OWN_COLUMNS = {"", ROW_KEY, BAD_COLUMNS, GENERATION, "_metadata", *BOOKKEEPING, *FEATURES, *SILVER_NAMES.values()}
 
 
 class Bronze:
-    """The bronze ``table`` and the ``ledger`` of the files that went into it."""
+    """The bronze ``table``, the ``ledger`` of the files that went into it, and the files that were ``refused``.
+
+    Args:
+        keep_receipts: Start noting in ``receipts`` every batch that delivers a line, not only the first. That is
+            what allows a batch to be withdrawn. It must begin with the first load, and then goes on by itself.
+    """
 
-    def __init__(self, table: Table, ledger: Table, rules: CastRules = SALE_RULES) -> None:
+    def __init__(
+        self,
+        table: Table,
+        ledger: Table,
+        refused: Table,
+        receipts: Table,
+        rules: CastRules = SALE_RULES,
+        keep_receipts: bool = False,
+    ) -> None:
         self.table = table
         self.ledger = ledger
+        self.refused = refused
+        self.receipts = receipts
         self.rules = rules
+        self._keep_receipts = keep_receipts
 
-    def ingest(
-        self,
-        folder: LandingFolder,
-        batch_no: int,
-        listing: DataFrame | None = None,
-        files_per_load: int = FILES_PER_LOAD,
-    ) -> Manifest:
+    def ingest(self, folder: LandingFolder, batch_no: int, listing: DataFrame | None = None) -> Manifest:
         """Load the folder's files that are new, changed or not written yet, then note them in the ledger.
 
-        The ledger is written last. A run that stops earlier leaves its files pending, and reading them again
+        The ledger is written last, once. A run that stops earlier leaves its files pending, and reading them again
         adds only what is missing. Refused files stay pending as well, and are reported by every run.
 
         Args:
-            listing: The file store's own inventory (``path``, ``modified``, ``size_bytes``), if there is one
-                that saves listing the folder.
+            listing: The files to consider (``path``, ``modified``, ``size_bytes``), such as the store's own
+                inventory. By default that is all of the folder except marker files.
         """
-        listed = folder.listing() if listing is None else listing.select("path", "modified", "size_bytes")
-        pending = pending_files(listed, self.ledger.read()) if self.ledger.exists() else listed
-        if self.ledger.exists() and not self.table.exists():
-            raise FileNotFoundError("The ledger names stored files, but the bronze table has no manifest")
+        markers = None
+        if listing is None:
+            found, marks = materialize(folder.listing()), is_marker(F.col("path"))
+            listing, markers = found.where(~marks), refused_for(found.where(marks), "marker names")
+        files = CsvFiles(folder, self._pending(listing))
+        refused = colliding_files(files.headers)
+        report_refused(refused.union(markers) if markers else refused, self.refused, batch_no)
+        # A first run without any files still leaves both tables, so that the later layers can run.
+        if not files.count and self.ledger.exists():
+            return self.table.skip(batch_no)
 
-        manifest = None
-        for entries, sizes in _in_loads(pending, files_per_load):
-            manifest = self._load(CsvFiles(folder, sizes), entries, batch_no)
-        if not self.ledger.exists():
-            # A first run without any files still leaves both tables, so that the later layers can run.
-            manifest = self._load(CsvFiles(folder, {}), pending, batch_no)
-        return manifest or self.table.skip(batch_no)
+        names = source_names(files.headers)
+        manifest = self.store_parsed(as_source_rows(files.records(names), names), batch_no)
+        outcome = {"batch_no": F.lit(batch_no), "data_written": ~csv.names_collide("names")}
+        update_ledger(self.ledger, files.headers.withColumns(outcome), batch_no)
+        return manifest
+
+    def ingest_records(self, records: DataFrame, listing: DataFrame, batch_no: int) -> Manifest:
+        """Like :meth:`ingest`, for listed files whose ``records`` come split into columns, with their ``file_path``."""
+        pending = materialize(self._pending(listing))
+        due = salted_join(records, pending.selectExpr("path AS file_path"), ["file_path"], "left_semi")
+        manifest = self.store_parsed(due, batch_no)
+        update_ledger(self.ledger, pending.selectExpr("*", f"{batch_no} AS batch_no", "true AS data_written"), batch_no)
+        return manifest
 
     def store(self, records: DataFrame, batch_no: int) -> Manifest:
         """Append the records that the table lacks, each credited to the smallest ``file_path`` holding it.
@@ -69,26 +101,45 @@ class Bronze:
         Args:
             records: Source columns as text, and ``file_path``.
         """
+        return self._append(keyed_records(records, self.rules), batch_no)
+
+    def store_parsed(self, records: DataFrame, batch_no: int) -> Manifest:
+        """Like :meth:`store`, for records that are costly to produce: they are computed only once."""
+        if not (self.table.exists() or self._keep_receipts):
+            return self.store(records, batch_no)
+        with scratch_tables(self.table.spark, "bronze", WRITE_SETTINGS) as keep:
+            return self._append(keep(keyed_records(records, self.rules)), batch_no)
+
+    def _pending(self, listing: DataFrame) -> DataFrame:
+        listed = listing.select("path", "modified", "size_bytes")
+        if not self.ledger.exists():
+            return listed
+        if not self.table.exists():
+            raise FileNotFoundError("The ledger names stored files, but the bronze table has no manifest")
+        return pending_files(listed, self.ledger.read())
+
+    def _append(self, keyed: DataFrame, batch_no: int) -> Manifest:
+        stored = self.table.manifest().schema.names
+        if self._keep_receipts and stored and not self.receipts.exists():
+            raise ValueError("Receipts must be kept from a warehouse's first load on")
+        if self._keep_receipts or self.receipts.exists():
+            lines = keyed.groupBy(ROW_KEY, *BY_DAY).agg(F.min("file_path").alias("file_path"))
+            self.receipts.append(lines.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
         def stamp(rows: DataFrame) -> DataFrame:
+            if ORIGINAL_KEY in stored:
+                # An adopted table has the columns of its original key in front of that key.
+                keyed_by = stored[: stored.index(ORIGINAL_KEY)]
+                rows = with_absent_as_null(rows, keyed_by).withColumn(ORIGINAL_KEY, joined_text_key(keyed_by))
             return rows.withColumns({"batch_no": F.lit(batch_no), "execution_datetime": F.current_timestamp()})
 
-        return append_unseen(self.table, keyed_records(records, self.rules), batch_no, derive=stamp)
-
-    def _load(self, files: CsvFiles, entries: DataFrame, batch_no: int) -> Manifest:
-        csv_text.report_refused(files.headers)
-        names = source_names(files.headers)
-        manifest = self.store(as_source_rows(files.records(names), names), batch_no)
-        passed_over = csv.names_collide("names") | is_hidden(F.col("path"))
-        outcome = {"batch_no": F.lit(batch_no), "data_written": ~passed_over}
-        update_ledger(self.ledger, entries.join(files.headers, "path", "left").withColumns(outcome), batch_no)
-        return manifest
+        return append_unseen(self.table, keyed, batch_no, derive=stamp)
 
 
 def keyed_records(records: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
     """Add the row key and the order day's partition columns. Rows without a readable date get null ones."""
     rows = with_absent_as_null(records.drop(LINE_NUMBER), ["order_date"])
-    keyed = with_row_key(rows, [name for name in rows.columns if name not in LINEAGE])
+    keyed = with_row_key(rows, [name for name in rows.columns if name not in BOOKKEEPING])
     return keyed.withColumns(padded_day_parts(rules.parsed("order_date")))
 
 
@@ -114,12 +165,3 @@ def update_ledger(ledger: Table, entries: DataFrame, batch_no: int) -> Manifest:
     if ledger.exists():
         versions = versions.union(ledger.read().select(*LEDGER_COLUMNS, F.lit(1)))
     return ledger.replace(first_per_key(versions, ["path"], ["age"]).drop("age"), batch_no)
-
-
-def _in_loads(pending: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Cut the pending files into runs of consecutive paths: their rows, and their sizes by path."""
-    while files := pending.select("path", "size_bytes").orderBy("path").take(files_per_load):
-        yield pending.where(F.col("path") <= files[-1].path), dict(files)
-        if len(files) < files_per_load:
-            return
-        pending = pending.where(F.col("path") > files[-1].path)

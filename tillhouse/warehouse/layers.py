@@ -7,6 +7,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, with_normalised_names
 from tillhouse.operators.quality import SALE_RULES, CastRules
@@ -32,6 +33,7 @@ class Warehouse:
         rules: How dates and amounts are written in the source files.
         as_of: The day on which the customers' order windows end; by default the latest order date.
         on_written: Called with a table's name after its data is written and before its manifest is.
+        keep_receipts: Note every batch that delivers a line, so that batches can be withdrawn; see :class:`Bronze`.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class Warehouse:
         rules: CastRules = SALE_RULES,
         as_of: date | None = None,
         on_written: Callable[[str], None] | None = None,
+        keep_receipts: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -49,7 +52,8 @@ class Warehouse:
             name: Table(spark, f"{root}/{name}", partition_by, on_written)
             for name, partition_by in {**LAYOUTS, **(layouts or {})}.items()
         }
-        self.bronze = Bronze(self.tables["bronze"], self.tables["ledger"], rules)
+        refused, receipts = Table(spark, f"{root}/refused"), Table(spark, f"{root}/receipts", ["batch_no"], on_written)
+        self.bronze = Bronze(self.tables["bronze"], self.tables["ledger"], refused, receipts, rules, keep_receipts)
         self.silver = Silver(self.tables["silver"], self.tables["quarantine"], rules)
         self.gold = Gold(self.tables["sales"], self.tables["customer"], as_of)
 
@@ -81,10 +85,28 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """The manifests of all runs and tables."""
-        written = [table.history() for table in self.tables.values() if table.exists()]
+        return reduce(DataFrame.unionByName, (table.history() for table in self._written_tables()))
+
+    def unneeded_files(self) -> DataFrame:
+        """The ``dataset``, ``path`` and ``size_bytes`` of every data file that no current manifest needs."""
+        return self._per_table(Table.unneeded_files)
+
+    def release_files(self) -> DataFrame:
+        """Remove and return those of the :meth:`unneeded_files` that this object wrote.
+
+        All manifests are read first, so an unreadable one is an error before anything is removed.
+        """
+        return self._per_table(Table.release_files)
+
+    def _per_table(self, files_of: Callable[[Table], DataFrame]) -> DataFrame:
+        tables = self._written_tables(self.bronze.receipts)
+        return reduce(DataFrame.union, (files_of(one).select(F.lit(one.name).alias("dataset"), "*") for one in tables))
+
+    def _written_tables(self, *others: Table) -> list[Table]:
+        written = [table for table in (*self.tables.values(), *others) if table.exists()]
         if not written:
             raise FileNotFoundError(f"No table has been written below {self.root}")
-        return reduce(DataFrame.unionByName, written)
+        return written
 
     def _batch_or_next(self, batch_no: int | None) -> int:
         return (self.bronze.table.manifest().batch_no or 0) + 1 if batch_no is None else batch_no

@@ -5,15 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.columns import ROW_KEY
-from tillhouse.operators.increment import first_per_key, missing_from
+from tillhouse.operators.increment import first_per_key, missing_from, prefiltered
 from tillhouse.storage.manifest import Manifest
+from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Derivation, Table
 
+BUCKETS = 32
+_BUCKET_PREFIX = "bucket_of_"
+
 
 def append_unseen(
-    table: Table, keyed: DataFrame, batch_no: int | None, source_version: int = 0, derive: Derivation | None = None
+    table: Table,
+    keyed: DataFrame,
+    batch_no: int | None,
+    source_version: int = 0,
+    derive: Derivation | None = None,
+    repeats: bool = True,
 ) -> Manifest:
     """Append one row for each key that ``table`` does not hold yet. This makes every load safe to repeat.
 
@@ -25,8 +35,10 @@ def append_unseen(
         keyed: Rows with their key and partition columns, repeats allowed. Of rows that differ only in
             ``file_path``, the one with the smallest is kept.
         derive: Adds the columns that follow from the others; see :meth:`Table.append`.
+        repeats: False if the caller has dropped them already.
     """
-    rows = first_per_key(keyed, [ROW_KEY], ["file_path" if "file_path" in keyed.columns else ROW_KEY])
+    order = ["file_path" if "file_path" in keyed.columns else ROW_KEY]
+    rows = first_per_key(keyed, [ROW_KEY], order) if repeats else keyed
     if table.exists():
         partitions = table.partitions_of(keyed) if table.recover().partition_by else None
         if partitions == []:
@@ -46,6 +58,17 @@ def catch_up(table: Table, source: Table, load: Callable[[DataFrame, int, int],
     return load(source.read_since(consumed), batch_no, upstream.version)
 
 
+def bucket_layout(buckets: int) -> list[str]:
+    """The partition column of a table that is bucketed by a hash. Its name records the number for later runs."""
+    return [f"{_BUCKET_PREFIX}{buckets}"]
+
+
+def with_bucket(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """Add the bucket of ``key`` in a table that has a :func:`bucket_layout`."""
+    (name,) = table.manifest().partition_by
+    return rows.withColumn(name, F.pmod(F.xxhash64(key), int(name.removeprefix(_BUCKET_PREFIX))).cast("int"))
+
+
 def merge_by_key(
     table: Table,
     updates: DataFrame,
@@ -55,16 +78,20 @@ def merge_by_key(
 ) -> Manifest:
     """Insert new keys and update known ones, rewriting only partitions that gain, change or lose a row.
 
+    Only the stored rows of the updates' keys are resolved, and a key whose row stays the same touches nothing.
+
     Args:
         resolve: Reduces stored rows and updates, taken together, to one row per key.
     """
     if not table.exists():
         return table.replace(resolve(updates), batch_no)
-    partition_by = table.manifest().partition_by
-    if not partition_by:
-        return table.replace(resolve(table.read().unionByName(updates)), batch_no)
-    matched = table.read().join(updates.select(*keys).distinct(), list(keys), "left_semi")
-    touched = table.partitions_of(matched.select(partition_by).union(updates.select(partition_by)))
-    if not touched:
-        return table.skip(batch_no)
-    return table.replace_partitions(resolve(table.read(touched).unionByName(updates)), touched, batch_no)
+    with scratch_tables(table.spark, "merge") as store:
+        wanted = store(updates.select(*keys).distinct())
+        matched = store(prefiltered(table.read(), wanted, keys[0]).join(wanted, list(keys), "left_semi"))
+        changed = store(resolve(matched.unionByName(updates)).select(*matched.columns).subtract(matched))
+        replaced = matched.join(changed, list(keys), "left_semi")
+        touched = table.partitions_of(replaced.unionByName(changed))
+        if not touched:
+            return table.skip(batch_no)
+        rows = missing_from(table.read(touched), replaced, keys).unionByName(changed)
+        return table.replace_partitions(rows, touched, batch_no)
