@@ -11,14 +11,14 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import rows_of, sale, text_frame
 from tillhouse.columns import BY_DAY
 from tillhouse.plans.loads.replay import stop_after_writing
-from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage.table import Table
 from tillhouse.streaming.increments import run_available
-from tillhouse.streaming.layers import bronze_writer, silver_writer
-from tillhouse.streaming.monitors import file_changes_writer
+from tillhouse.streaming.layers import bronze_writer, landing_writer, sales_writer, silver_writer
+from tillhouse.streaming.monitors import file_changes_writer, reject_rate_writer
 from tillhouse.streaming.totals import daily_sales_writer, order_counts_writer
 from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse.loading import bucket_layout
 from tillhouse.warehouse.running_counts import RunningOrderCounts
 
 
@@ -42,12 +42,54 @@ def run_with_a_stop(spark, tmp_path):
 def test_a_landing_folder_streams_into_bronze_with_new_columns(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "north").mkdir(parents=True)
-    bronze = Warehouse(spark, str(tmp_path)).bronze
-    for name, content in (("a b.csv", "Order ID\nO-1\n"), ("c.csv", "Note,Order ID\n,O-1\nlate,O-2\n")):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name, content in (("a b.csv", "Order ID\nO-1\n"), ("_c.csv", "Note,Order ID\n,O-1\nlate,O-2\n")):
         (landing / "north" / name).write_text(content)
-        run_available(bronze_writer(LandingFolder(spark, str(landing)).stream(), bronze), str(tmp_path / "checkpoint"))
-    stored = rows_of(bronze.table.read(), "order_id", "note", "file_path")
-    assert stored == Counter([("O-1", None, "north/a b.csv"), ("O-2", "late", "north/c.csv")])
+        run_available(landing_writer(warehouse, str(landing)), str(tmp_path / "checkpoint"))
+    stored = rows_of(warehouse.bronze.table.read(), "order_id", "note", "file_path")
+    assert stored == Counter([("O-1", None, "north/a b.csv"), ("O-2", "late", "north/_c.csv")])
+
+
+def test_bronze_gets_each_record_and_each_refused_file_once(spark, tmp_path, run_with_a_stop):
+    def writer_for(files, on_written):
+        return bronze_writer(files, Warehouse(spark, str(tmp_path), on_written=on_written).bronze)
+
+    refused = [{"path": f"twice {n}", "content": "City,city\n"} for n in range(25)]
+    second = text_frame(spark, {"path": "b", "content": "Order ID\nO-1\nO-2"}, *refused)
+    run_with_a_stop(writer_for, "bronze", text_frame(spark, {"path": "a", "content": "Order ID\nO-1"}), second)
+    bronze = Warehouse(spark, str(tmp_path)).bronze
+    assert rows_of(bronze.table.read(), "order_id", "file_path") == Counter([("O-1", "a"), ("O-2", "b")])
+    assert rows_of(bronze.refused.read(), "path") == Counter(file["path"] for file in refused)
+    assert bronze.table.manifest().total_rows_written == 2
+
+
+def test_gold_sales_get_each_order_once(spark, tmp_path, run_with_a_stop):
+    def writer_for(feed, on_written):
+        return sales_writer(feed, Warehouse(spark, str(tmp_path), on_written=on_written).gold)
+
+    run_with_a_stop(writer_for, "sales", text_frame(spark, sale("O-1")), text_frame(spark, sale("O-1"), sale("O-2")))
+    sales = Warehouse(spark, str(tmp_path)).gold.sales
+    assert rows_of(sales.read(), "order_id") == Counter(["O-1", "O-2"]) and sales.manifest().total_rows_written == 2
+
+
+def test_reject_rates_count_each_row_once(spark, tmp_path, run_with_a_stop):
+    def writer_for(feed, on_written):
+        return reject_rate_writer(feed, Table(spark, str(tmp_path / "rates"), on_written=on_written))
+
+    increments = (text_frame(spark, sale("O-1", sales=amount)) for amount in ("1", "N/A"))
+    landed = (rows.selectExpr("*", "timestamp_seconds(0) AS landed_at") for rows in increments)
+    run_with_a_stop(writer_for, "rates", *landed)
+    assert rows_of(Table(spark, str(tmp_path / "rates")).read(), "total_rows", "bad_rows") == {(2, 1): 7}
+
+
+def test_a_new_checkpoint_loses_no_order(spark, tmp_path):
+    counts, inbox = RunningOrderCounts(spark, str(tmp_path)), str(tmp_path / "inbox")
+    for customer in ("first", "second"):
+        rows = text_frame(spark, sale("O-1", customer_id=customer))
+        rows.write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        run_available(order_counts_writer(stream, counts), str(tmp_path / f"{customer} checkpoint"))
+    assert rows_of(counts.current(), "customer_id", "qty_orders_all_time") == Counter([("first", 1), ("second", 1)])
 
 
 def test_silver_and_quarantine_get_each_row_once(spark, tmp_path, run_with_a_stop):
@@ -88,7 +130,8 @@ def test_windows_move_for_customers_without_new_rows(spark, tmp_path, run_with_a
 
 def test_a_file_event_is_stored_once(spark, tmp_path, run_with_a_stop):
     def writer_for(scans, on_written):
-        return file_changes_writer(scans, Table(spark, str(tmp_path / "events"), on_written=on_written))
+        latest = Table(spark, str(tmp_path / "latest"), bucket_layout(4))
+        return file_changes_writer(scans, Table(spark, str(tmp_path / "events"), on_written=on_written), latest)
 
     def scans(*sightings):
         rows = [(path, batch_no, None, size, False) for path, batch_no, size in sightings]

@@ -13,9 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.table import Table
+
 # A word and its number take 16 bytes: 3.2 bytes per value, for about one false positive in a hundred.
 _VALUES_PER_WORD = 5
 _BITS_PER_VALUE = 5
+# With a larger share of its bits set, a filter would give over one and a half false positives in a hundred.
+_MAX_FILL = 0.37
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,35 @@ class BloomTable:
         words = hashes.groupBy(_word_no(word_count)).agg(F.bit_or(_mask()).alias("bits"))
         return cls(words, word_count)
 
+    @classmethod
+    def stored(cls, summary: Table, source: Table, value_hash: Column) -> BloomTable:
+        """The filter of ``source`` that is kept in ``summary``, after taking in the rows added since the last call.
+
+        Only a filter that has filled up is built anew from all rows. That takes a sixth more values each time, so
+        the cost stays in proportion to what is added.
+        """
+        consumed, upstream = summary.manifest().source_version, source.manifest()
+        if consumed >= upstream.data_version:
+            return cls._read(summary)
+        if consumed:
+            held = cls._read(summary)
+            added = source.read_since(consumed).select(value_hash.alias("value_hash"))
+            masks = held.words.union(added.select(_word_no(held.word_count), _mask()))
+            grown = cls(masks.groupBy("word_no").agg(F.bit_or("bits").alias("bits")), held.word_count)
+        if not consumed or grown._fill() > _MAX_FILL:
+            grown = cls.of(source.read(), value_hash)
+        words = grown.words.withColumn("word_count", F.lit(grown.word_count).cast("long"))
+        summary.replace(words, upstream.batch_no, upstream.version)
+        return cls._read(summary)
+
+    @classmethod
+    def _read(cls, summary: Table) -> BloomTable:
+        word = summary.read().first()
+        return cls(summary.read().drop("word_count"), word.word_count if word else 1)
+
+    def _fill(self) -> float:
+        return self.words.agg(F.zeroifnull(F.sum(F.bit_count("bits")))).first()[0] / (64 * self.word_count)
+
     def probe(self, rows: DataFrame, value_hash: Column, name: str) -> DataFrame:
         """Add the column ``name``: true for every summarised value, and false for nearly all others."""
         placed = rows.withColumn("value_hash", value_hash).withColumn("word_no", _word_no(self.word_count))

@@ -17,6 +17,7 @@ from tillhouse.operators.features import name_parts
 
 WINDOW_MONTHS = {"qty_orders_last_1m": 1, "qty_orders_last_6m": 6, "qty_orders_last_12m": 12}
 ORDER_COUNTS = (*WINDOW_MONTHS, "qty_orders_all_time")
+OLDEST_DAYS = {f"oldest_in_{months}m": months for months in WINDOW_MONTHS.values()}
 PROFILE = ("customer_first_name", "customer_last_name", "customer_segment", "country")
 
 # The day for which the business reports its customer figures.
@@ -24,18 +25,24 @@ REPORTING_DAY = date(2018, 12, 30)
 
 
 def order_counts(
-    lines: DataFrame, as_of: date | None = None, grain: Sequence[str] = ("customer_id",)
+    lines: DataFrame, as_of: date | None = None, grain: Sequence[str] = ("customer_id",), oldest_days: bool = False
 ) -> DataFrame:
     """The :data:`ORDER_COUNTS` and ``last_order_date`` per ``grain``, for lines with a customer.
 
     The windows end on ``as_of``, by default the latest order date, and include both their ends. An order is
     in a window if any of its dates is. Undated and later orders count only towards the lifetime total.
+
+    Args:
+        oldest_days: Add the :data:`OLDEST_DAYS`, the date of the order that will be the next to leave each window.
     """
     known = lines.where(not_null("customer_id"))
     day = F.col("order_date")
     counted_day = F.when(day <= as_of, day) if as_of else day
     orders = known.groupBy(*grain, "order_id").agg(F.max(counted_day).alias("last_day"))
-    counts = _counts(F.col("last_day"), F.lit(as_of) if as_of else latest_order_date(known))
+    last_day, window_end = F.col("last_day"), F.lit(as_of) if as_of else latest_order_date(known)
+    counts = _counts(last_day, window_end)
+    for name, months in OLDEST_DAYS.items() if oldest_days else ():
+        counts.append(F.min(F.when(last_day >= F.add_months(window_end, -months), last_day)).alias(name))
     return orders.groupBy(*grain).agg(F.max("last_day").alias("last_order_date"), *counts)
 
 

@@ -16,6 +16,8 @@ from tillhouse.operators.bloom import BloomTable
 from tillhouse.operators.lines import distinct_lines, typed_lines
 from tillhouse.operators.order_counts import WINDOW_MONTHS
 from tillhouse.sources.tables import order_feed, split_off_last_batch
+from tillhouse.storage.scratch import new_workspace
+from tillhouse.storage.table import Table
 
 # 2**14 entries per theta sketch give a standard error of 0.8%.
 _THETA_BITS = 14
@@ -91,8 +93,11 @@ def approx_new_row_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the newest batch's lines that may be stored already; only those need an exact check."""
     stored, incoming = split_off_last_batch(order_feed(spark, data_dir))
     line_hash = F.xxhash64(fingerprint(SALE_FIELDS))
-    lines = incoming.select(*SALE_FIELDS).distinct()
-    return BloomTable.of(stored, line_hash).probe(lines, line_hash, "maybe_stored")
+    root = new_workspace(spark, "row-screen")
+    hashes = Table(spark, f"{root}/line_hashes")
+    hashes.append(stored.select(line_hash.alias("line_hash")))
+    summary = BloomTable.stored(Table(spark, f"{root}/summary"), hashes, F.col("line_hash"))
+    return summary.probe(incoming.select(*SALE_FIELDS).distinct(), line_hash, "maybe_stored")
 
 
 def _sketch(name: str) -> Column:

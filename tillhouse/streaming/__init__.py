@@ -3,5 +3,6 @@
 Each ``*_writer`` takes a stream and returns a ``DataStreamWriter``; the caller chooses trigger and checkpoint.
 Orders arrive months late and none may be dropped, so no job uses a watermark. Jobs that must recognise
 repeats look them up in their own tables instead of keeping every row key in the state store for ever, and
-all of them can take the same micro-batch twice.
+all of them can take the same micro-batch twice. Jobs that replace a table first release the older copies that
+they wrote, which leaves readers one micro-batch to finish with the previous one.
 """

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.columns import not_null
-from tillhouse.operators.ledger import differs_from
+from tillhouse.operators.increment import prefiltered
+from tillhouse.operators.ledger import differs_from, latest_per_path
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import order_feed, read_table
+from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
 from tillhouse.streaming.increments import each_increment, replay_as_stream
+from tillhouse.warehouse.loading import BUCKETS, bucket_layout, catch_up, with_bucket
 
 # The reject monitor keeps one state row per day, which a few state stores hold at any volume.
 _REJECT_STATE_STORES = 4
@@ -36,7 +39,12 @@ def reject_rate_writer(feed: DataFrame, rates: Table) -> DataStreamWriter:
     figures = windows.selectExpr(
         "window.start AS window_start", "window.end AS window_end", "*", "bad_rows / total_rows AS bad_share"
     )
-    return each_increment(figures.drop("window"), rates.replace, reread=False).outputMode("complete")
+
+    def store(complete: DataFrame, batch_no: int) -> None:
+        rates.release_generations()
+        rates.replace(complete, batch_no)
+
+    return each_increment(figures.drop("window"), store, reread=False).outputMode("complete")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +57,35 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.read()
 
 
-def file_changes_writer(scans: DataFrame, events: Table) -> DataStreamWriter:
+def file_changes_writer(scans: DataFrame, events: Table, latest: Table) -> DataStreamWriter:
     """Append an event when a file is first seen, or differs in time or size from when it was last seen.
 
-    A file's latest event describes it as every scan since has found it, so the events are all the state
-    that is needed.
+    A file's latest event describes it as every scan since has found it. ``latest``, a table with a
+    :func:`bucket_layout`, keeps that one row per path. Only the buckets of arriving paths are read, only those with
+    new events are rewritten, and of the events only the last micro-batch's are ever read again.
     """
 
+    def remember(new_events: DataFrame, batch_no: int, source_version: int) -> Manifest:
+        rows = with_bucket(new_events.select(*_SIGHTING), latest, "path")
+        buckets = latest.partitions_of(rows)
+        rows = rows.unionByName(latest.read(buckets)) if latest.exists() else rows
+        return latest.replace_partitions(latest_per_path(rows), buckets, batch_no, source_version=source_version)
+
     def compare(arrived: DataFrame, batch_no: int) -> None:
         sightings = arrived.withColumn("reported", F.lit(False))
         if events.exists():
             events.recover()
-            sightings = sightings.union(events.read().select(*_SIGHTING, F.lit(True)))
+            latest.release_generations()
+            catch_up(latest, events, remember, batch_no)
+            known = latest.read(latest.partitions_of(with_bucket(arrived, latest, "path")))
+            sightings = sightings.union(prefiltered(known, arrived, "path").select(*_SIGHTING, F.lit(True)))
         once_per_scan = sightings.groupBy(*_SIGHTING).agg(F.bool_or("reported").alias("reported"))
-        before = F.lag(F.struct("modified", "size_bytes")).over(Window.partitionBy("path").orderBy("batch_no"))
+        of_path = Window.partitionBy("path")
+        before = F.lag(F.struct("modified", "size_bytes")).over(of_path.orderBy("batch_no"))
+        # A repeated micro-batch may hold scans up to the latest event, and those have been dealt with.
+        settled = F.col("batch_no") <= F.max(F.when(F.col("reported"), F.col("batch_no"))).over(of_path)
         event = F.when(F.col("before").isNull(), "new").when(differs_from(F.col("before")), "changed")
-        found = once_per_scan.withColumn("before", before).where("NOT reported").select(
+        found = once_per_scan.withColumns({"before": before, "settled": settled}).where("settled IS NOT true").select(
             "path",
             "batch_no",
             event.alias("event"),
@@ -75,12 +96,13 @@ def file_changes_writer(scans: DataFrame, events: Table) -> DataStreamWriter:
         )
         events.append(found.where(not_null("event")), batch_no)
 
-    return each_increment(scans.where("NOT is_dir").select(*_SIGHTING), compare, reread=False)
+    return each_increment(scans.where("NOT is_dir").select(*_SIGHTING), compare)
 
 
 def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder scans in order and return all file events."""
     root = new_workspace(spark, "stream-files")
     events = Table(spark, f"{root}/file_events")
-    replay_as_stream(read_table(spark, data_dir, "folder_listing"), root, partial(file_changes_writer, events=events))
+    writer = partial(file_changes_writer, events=events, latest=Table(spark, f"{root}/latest", bucket_layout(BUCKETS)))
+    replay_as_stream(read_table(spark, data_dir, "folder_listing"), root, writer)
     return events.read()

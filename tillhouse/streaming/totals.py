@@ -23,9 +23,16 @@ from tillhouse.warehouse.running_counts import RunningOrderCounts
 
 
 def order_counts_writer(feed: DataFrame, counts: RunningOrderCounts) -> DataStreamWriter:
-    """Update every customer's order counts after each micro-batch, including customers it has no rows for."""
-    lines = typed_lines(feed).select("customer_id", "order_id", "order_date")
-    return each_increment(lines, counts.apply, reread=False)
+    """Update every customer's order counts after each micro-batch, including customers it has no rows for.
+
+    The counts number their batches themselves, because a stream's numbers start again with a new checkpoint.
+    """
+
+    def update(arrived: DataFrame, _: int) -> None:
+        counts.customers.release_generations()
+        counts.apply(arrived)
+
+    return each_increment(typed_lines(feed).select("customer_id", "order_id", "order_date"), update, reread=False)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +41,7 @@ def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = RunningOrderCounts(spark, root)
     feed = order_feed(spark, data_dir).select("customer_id", "order_id", "order_date", "batch_no")
     replay_as_stream(feed, root, partial(order_counts_writer, counts=counts))
-    return counts.customers.read()
+    return counts.current()
 
 
 def daily_sales_writer(feed: DataFrame, counted: Table, totals: Table) -> DataStreamWriter:
@@ -62,6 +69,7 @@ def daily_sales_writer(feed: DataFrame, counted: Table, totals: Table) -> DataSt
         return totals.replace(figures, batch_no, source_version)
 
     def update(arrived: DataFrame, batch_no: int) -> None:
+        totals.release_generations()
         append_unseen(counted, arrived, batch_no)
         catch_up(totals, counted, restate, batch_no)
 

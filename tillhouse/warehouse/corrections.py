@@ -18,10 +18,14 @@ _PRECEDENCE = ("batch_no", "landed_at", LINE_NUMBER, *(name for name in SALE_FIE
 
 
 class CurrentLines:
-    """``table`` has one row per order and product; ``keyless`` keeps the rows that lack either."""
+    """``table`` has one row per order and product; ``keyless`` keeps the rows that lack either.
+
+    Lines are partitioned by the batch that first brought them as well as by month, so that new lines never make a
+    stored file be rewritten; only corrections do.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = Table(spark, f"{root}/order_lines", BY_MONTH)
+        self.table = Table(spark, f"{root}/order_lines", ("first_batch", *BY_MONTH))
         self.keyless = Table(spark, f"{root}/keyless_lines", ["batch_no"])
 
     def merge(self, feed_rows: DataFrame, batch_no: int) -> None:

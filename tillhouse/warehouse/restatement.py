@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, BY_MONTH, ROW_KEY
-from tillhouse.operators.increment import first_per_key
+from tillhouse.operators.increment import first_per_key, prefiltered
 from tillhouse.operators.skew import salted_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.bronze import keyed_records
 
@@ -18,11 +18,16 @@ _HOLDING = (ROW_KEY, "file_path", *BY_DAY)
 
 
 class RestatedBronze:
-    """``lines`` has each line that some file currently holds; ``holdings`` records which files those are."""
+    """``lines`` has each line that some file currently holds.
+
+    The other two tables only grow. ``holdings`` gets a ``change`` of 1 when a file gains a line and of -1 when it
+    loses one, and ``reach`` tells in which of its months to look for a file.
+    """
 
     def __init__(self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None) -> None:
         self.lines = Table(spark, f"{root}/lines", BY_DAY, on_written)
         self.holdings = Table(spark, f"{root}/holdings", BY_MONTH, on_written)
+        self.reach = Table(spark, f"{root}/reach", on_written=on_written)
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
         """Let each ``file_path`` in ``deliveries`` hold exactly the records that it has there.
@@ -30,30 +35,42 @@ class RestatedBronze:
         Only days on which some file gained or lost a line are rewritten. The holdings are stored last, so a
         run that stops halfway finds the same differences again.
         """
-        delivered = materialize(keyed_records(deliveries.distinct()))
-        claimed = delivered.select(*_HOLDING)
-        if not self.holdings.exists():
-            self.lines.replace(_held_lines(delivered, claimed), batch_no)
-            self.holdings.replace(claimed, batch_no)
-            return
-
-        files = materialize(claimed.groupBy("file_path").count())
-        replaced = salted_join(self.holdings.read(), files, ["file_path"], "left_semi")
-        either = replaced.unionByName(claimed).groupBy(*_HOLDING).count()
-        changed_days = materialize(either.where("count = 1").select(*BY_DAY).distinct())
-        days, months = self.lines.partitions_of(changed_days), self.holdings.partitions_of(changed_days)
-        if not days:
-            self.lines.skip(batch_no)
-            return
-
-        unaffected = salted_join(self.holdings.read(months), files, ["file_path"], "left_anti")
-        holdings = unaffected.unionByName(claimed.where(self.holdings.in_partitions(months)))
-        on_changed_day = self.lines.in_partitions(days)
-        texts = self.lines.read(days).drop("file_count").unionByName(
-            delivered.where(on_changed_day), allowMissingColumns=True
-        )
-        self.lines.replace_partitions(_held_lines(texts, holdings.where(on_changed_day)), days, batch_no)
-        self.holdings.replace_partitions(holdings, months, batch_no)
+        with scratch_tables(deliveries.sparkSession, "restatement") as store:
+            delivered = store(keyed_records(deliveries.distinct()))
+            changes = delivered.select(*_HOLDING, F.lit(1).alias("change"))
+            if self.holdings.exists():
+                self.holdings.recover()
+                known = self.reach.read().join(delivered.select("file_path").distinct(), "file_path", "left_semi")
+                changes = store(_net(changes.union(self._released_by(store(known)))))
+                days = self.lines.partitions_of(changes)
+                if not days:
+                    self.lines.skip(batch_no)
+                    return
+                self.lines.replace_partitions(self._restated(days, delivered, changes), days, batch_no)
+            else:
+                self.lines.replace(_held_lines(delivered, changes), batch_no)
+            self.reach.append(changes.groupBy("file_path", *BY_MONTH).count(), batch_no)
+            self.holdings.append(changes, batch_no)
+
+    def _released_by(self, resent: DataFrame) -> DataFrame:
+        """The changes that would take all lines away from the files in these rows of ``reach``."""
+        files = resent.groupBy("file_path").agg(F.sum("count").alias("count"))
+        nearby = prefiltered(self.holdings.read(self.holdings.partitions_of(resent)), resent, "file_path")
+        held = salted_join(nearby, files, ["file_path"], "left_semi", key_rows=files)
+        return held.select(*_HOLDING, -F.col("change"))
+
+    def _restated(self, days: list[str], delivered: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new content of ``days``. Only the lines with a change have their holders counted again."""
+        keys, stored = changes.select(ROW_KEY).distinct(), self.lines.read(days)
+        earlier = self.holdings.read(self.holdings.partitions_of(changes)).where(self.lines.in_partitions(days))
+        holdings = _net(earlier.join(keys, ROW_KEY, "left_semi").unionByName(changes))
+        texts = stored.join(keys, ROW_KEY, "left_semi").drop("file_count")
+        changed = _held_lines(texts.unionByName(delivered, allowMissingColumns=True), holdings)
+        return changed.unionByName(stored.join(keys, ROW_KEY, "left_anti"), allowMissingColumns=True)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_HOLDING).agg(F.sum("change").cast("int").alias("change")).where("change != 0")
 
 
 def _held_lines(texts: DataFrame, holdings: DataFrame) -> DataFrame:

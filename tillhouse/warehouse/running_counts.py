@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -11,67 +12,82 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import not_null
 from tillhouse.operators.increment import missing_from, prefiltered
-from tillhouse.operators.order_counts import ORDER_COUNTS, WINDOW_MONTHS, order_counts
+from tillhouse.operators.order_counts import OLDEST_DAYS, ORDER_COUNTS, order_counts
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
-from tillhouse.warehouse.loading import catch_up
+from tillhouse.warehouse.loading import BUCKETS, bucket_layout, catch_up, with_bucket
 
 
 class RunningOrderCounts:
     """``customers`` has the current counts and ``changes`` each batch's inserts and updates.
 
-    Counts cannot simply be added up: an order may come in several batches, and the windows move for
-    everyone. ``orders`` therefore keeps three narrow columns per order and batch, from which the customers
-    that a batch can affect are counted again. Earlier lines are never read a second time.
+    Counts cannot simply be added up: an order may come in several batches, and the windows move for everyone.
+    ``orders`` therefore keeps three narrow columns per order and batch. Each customer's row notes the oldest order
+    in each window, so the customers whom a batch affects are known without reading any history. Both tables are
+    bucketed by customer, and only those customers' buckets are read and rewritten.
+
+    Args:
+        buckets: For new tables; choose enough that a usual batch leaves most of them alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None) -> None:
-        self.orders = Table(spark, f"{root}/customer_orders", on_written=on_written)
+    def __init__(
+        self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None, buckets: int = BUCKETS
+    ) -> None:
+        self.orders = Table(spark, f"{root}/customer_orders", bucket_layout(buckets), on_written)
         self.changes = Table(spark, f"{root}/customer_changes", ["batch_no"], on_written)
-        self.customers = Table(spark, f"{root}/customer_counts", on_written=on_written)
+        self.customers = Table(spark, f"{root}/customer_counts", bucket_layout(buckets), on_written)
+
+    def current(self) -> DataFrame:
+        return self.customers.read().select("customer_id", "last_order_date", *ORDER_COUNTS)
 
-    def apply(self, lines: DataFrame, batch_no: int) -> None:
-        """Take in one batch of typed lines. Batches come in ascending order; a repeated one is ignored.
+    def apply(self, lines: DataFrame, batch_no: int | None = None) -> None:
+        """Take in one batch of typed lines, by default under the next number.
 
-        The customer table is written last and marks the batch as done. Until then the batch can be applied
-        again, since an order that is noted twice still counts once.
+        An order that is noted twice still counts once, so lines may come again under any later number. The customer
+        table is written last and uses the number up; until then a stopped batch can be repeated under its own.
         """
-        if self.customers.exists() and self.customers.manifest().batch_no >= batch_no:
-            return
+        done = self.customers.manifest().batch_no
+        batch_no = (done or 0) + 1 if batch_no is None else batch_no
+        if done is not None and batch_no <= done:
+            raise ValueError(f"Batch {batch_no} does not come after batch {done}")
         per_order = lines.where(not_null("customer_id")).groupBy("customer_id", "order_id")
-        self.orders.append(per_order.agg(F.max("order_date").alias("order_date")), batch_no)
+        orders = per_order.agg(F.max("order_date").alias("order_date"))
+        self.orders.append(with_bucket(orders, self.orders, "customer_id"), batch_no)
         catch_up(self.customers, self.orders, self._merge, batch_no)
 
     def _merge(self, new_orders: DataFrame, batch_no: int, source_version: int) -> Manifest:
         if not self.customers.exists():
-            inserted = materialize(order_counts(new_orders))
+            inserted = materialize(self._counted(new_orders, None))
             self._publish(inserted.withColumn("change", F.lit("insert")), batch_no)
             return self.customers.replace(inserted, batch_no, source_version)
 
-        stored = self.customers.read()
-        counts = F.struct(*ORDER_COUNTS)
-        earlier = stored.select("customer_id", counts.alias("old_counts"), F.col("last_order_date").alias("old_day"))
+        affected, window_end = self._affected(new_orders)
+        buckets = self.orders.partitions_of(with_bucket(affected, self.orders, "customer_id"))
+        recounted = self._counted(prefiltered(self.orders.read(buckets), affected, "customer_id"), window_end)
+        counts, days = F.struct(*ORDER_COUNTS), F.struct("last_order_date", *OLDEST_DAYS)
+        earlier = self.customers.read(buckets).select("customer_id", counts.alias("old_counts"), days.alias("old_days"))
         change = F.when(F.col("old_counts").isNull(), "insert").when(F.col("old_counts") != counts, "update")
-        compared = self._recount(stored, new_orders).join(earlier, "customer_id", "left").withColumn("change", change)
-        changed = materialize(compared.where("change IS NOT NULL OR old_day IS DISTINCT FROM last_order_date"))
+        compared = recounted.join(earlier, "customer_id", "left").withColumn("change", change)
+        changed = materialize(compared.where(not_null("change") | (F.col("old_days") != days)))
         self._publish(changed.where(not_null("change")), batch_no)
+
+        touched = self.customers.partitions_of(changed)
+        stored = self.customers.read(touched)
         merged = missing_from(stored, changed, ["customer_id"]).unionByName(changed.select(*stored.columns))
-        return self.customers.replace(merged, batch_no, source_version)
-
-    def _recount(self, stored: DataFrame, new_orders: DataFrame) -> DataFrame:
-        """The counts of at least those customers who have a new order or one that has just left a window."""
-        days = stored.selectExpr("last_order_date AS day", "last_order_date AS stored_day")
-        days = days.union(new_orders.selectExpr("order_date", "NULL"))
-        old_end, new_end = days.agg(F.max("stored_day"), F.max("day")).first()
-        day = F.col("order_date")
-        leaves = (
-            (day >= F.add_months(F.lit(old_end), -months)) & (day < F.add_months(F.lit(new_end), -months))
-            for months in WINDOW_MONTHS.values()
-        )
-        orders = self.orders.read()
-        affected = materialize(new_orders.union(orders.where(reduce(or_, leaves))).select("customer_id").distinct())
-        return order_counts(prefiltered(orders, affected, "customer_id"), as_of=new_end)
+        return self.customers.replace_partitions(merged, touched, batch_no, source_version=source_version)
+
+    def _affected(self, new_orders: DataFrame) -> tuple[DataFrame, date | None]:
+        """The customers who have a new order or one that leaves a window, and the day on which windows now end."""
+        stored = self.customers.read()
+        window_end = new_orders.select("order_date").union(stored.select("last_order_date")).agg(F.max("order_date"))
+        end = window_end.first()[0]
+        leaves = (F.col(name) < F.add_months(F.lit(end), -months) for name, months in OLDEST_DAYS.items())
+        losing = stored.where(reduce(or_, leaves)).select("customer_id")
+        return materialize(losing.union(new_orders.select("customer_id")).distinct()), end
+
+    def _counted(self, orders: DataFrame, window_end: date | None) -> DataFrame:
+        return with_bucket(order_counts(orders, window_end, oldest_days=True), self.customers, "customer_id")
 
     def _publish(self, changed: DataFrame, batch_no: int) -> None:
         rows = changed.select(F.lit(batch_no).alias("batch_no"), "customer_id", "change", *ORDER_COUNTS)
