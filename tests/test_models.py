@@ -29,6 +29,21 @@ def test_the_forecast_beats_the_flat_mean(spark, large_sample_dir):
     assert (days.forecast - days.revenue).abs().sum() <= 0.9 * (days.baseline - days.revenue).abs().sum()
 
 
+def test_the_forecast_reports_the_true_revenue_and_baseline(spark, odd_dir):
+    expected = sql_rows(
+        odd_dir,
+        """WITH known AS (SELECT * FROM silver_lines WHERE order_date IS NOT NULL AND category IS NOT NULL),
+        days AS (SELECT max(order_date) AS last, last - unnest(range(28))::INT AS day FROM known)
+        SELECT category, day, coalesce(sum(sales) FILTER (order_date = day), 0),
+            coalesce(sum(sales) FILTER (order_date BETWEEN last - 55 AND last - 28), 0) / 28
+        FROM known, days GROUP BY ALL ORDER BY ALL""",
+    )
+    found = forecast.daily_sales_forecast(spark, odd_dir).select("category", "order_date", "revenue", "baseline")
+    found = sorted(found.collect())
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert np.allclose([row[2:] for row in found], [row[2:] for row in expected], atol=1e-4)
+
+
 def test_the_forecast_ignores_held_out_amounts(odd_lines):
     held_out = F.col("order_date") > date(2019, 3, 3)
     inflated = odd_lines.withColumn("sales", F.when(held_out, 1e6).otherwise(F.col("sales")))
@@ -66,6 +81,15 @@ def test_ship_speed_predictions_beat_the_commonest_bucket(spark, large_sample_di
     assert (shipments.predicted_bucket == shipments.ship_speed_bucket).mean() >= commonest + 0.15
 
 
+def test_every_later_shipment_is_predicted_beside_its_true_bucket(spark, odd_dir):
+    expected = sql_rows(
+        odd_dir,
+        """SELECT DISTINCT order_id, order_date::DATE, shipment_date::DATE, ship_mode_norm, country, ship_speed_bucket
+        FROM silver_table WHERE order_date >= '2019-01-01' AND shipment_date IS NOT NULL""",
+    )
+    assert rows_of(ship_speed.ship_speed_model(spark, odd_dir).drop("predicted_bucket")) == Counter(expected)
+
+
 def test_ship_speed_predictions_ignore_the_ship_dates_they_predict(odd_lines):
     def predictions(lines):
         predicted = ship_speed.predict_speed(lines, ship_speed.FIRST_TEST_DAY)
@@ -129,6 +153,21 @@ def test_accounts_match_across_typos_new_names_and_moves(spark):
     assert rows_of(matches, "earlier_customer_id", "later_customer_id") == Counter(expected)
 
 
+def test_matches_are_found_through_any_profile_and_past_namesakes(spark):
+    # Made-up people: one whose shared details are neither the first, usual nor last, and one with a namesake.
+    history = [("Ada One", "1"), ("Ada One", "1"), ("Wren Tallow", "7"), ("Cy Three", "3"), ("Di Four", "4")]
+    orders = [("changer old", f"0{day}/01/2017", *details) for day, details in enumerate(history, 1)]
+    orders += [("changer new", "01/01/2018", "Wren Tallow", "7"), ("mover old", "01/01/2017", "Tobias Quennell", "40")]
+    orders += [("namesake", "01/06/2017", "Tobias Quennell", "5"), ("mover new", "01/01/2018", "Tobias Quennell", "9")]
+    rows = [
+        sale("O", day, customer_id=account, customer_name=name, postal_code=place, segment=account[0])
+        for account, day, name, place in orders
+    ]
+    matches = probable_matches(typed_lines(text_frame(spark, *rows)), tile=2)
+    expected = [("changer old", "changer new"), ("mover old", "mover new")]
+    assert rows_of(matches, "earlier_customer_id", "later_customer_id") == Counter(expected)
+
+
 def test_every_odd_delivery_and_account_can_be_scored(spark, odd_dir):
     deliveries = anomalies.delivery_anomaly_detection(spark, odd_dir).where("is_anomaly IS NOT NULL")
     expected = sql_rows(odd_dir, "SELECT file_path, batch_no, count(*) FROM order_feed GROUP BY ALL")

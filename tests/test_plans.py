@@ -6,10 +6,13 @@ import re
 
 import pytest
 
+from tillhouse.operators.lines import typed_lines
+from tillhouse.operators.order_counts import REPORTING_DAY, customer_summary
 from tillhouse.plans.audits import lineage, quality
 from tillhouse.plans.customers import lifecycle, metrics
 from tillhouse.plans.previews import layers
 from tillhouse.plans.sales import products, revenue, shipping
+from tillhouse.sources.tables import order_feed
 from tillhouse.storage.table import Table
 
 
@@ -46,6 +49,16 @@ def test_one_scan_few_shuffles_and_no_python(spark, odd_dir, plan_of, query, shu
     assert not re.search("SinglePartition|Python|Join|Cartesian", plan)
 
 
+def test_only_a_fixed_reporting_day_spares_the_scan_for_the_latest_date(spark, odd_dir):
+    lines, context = typed_lines(order_feed(spark, odd_dir)), spark.sparkContext
+    for group, as_of in {"latest day": None, "fixed day": REPORTING_DAY}.items():
+        context.setLocalProperty("spark.jobGroup.id", group)
+        customer_summary(lines, as_of)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs_of = context.statusTracker().getJobIdsForGroup
+    assert jobs_of("latest day") and not jobs_of("fixed day")
+
+
 def test_order_counts_read_three_columns(spark, odd_dir, plan_of):
     plan = plan_of(metrics.customer_metrics_as_of(spark, odd_dir))
     assert "ReadSchema: struct<order_id:string,order_date:string,customer_id:string>" in plan

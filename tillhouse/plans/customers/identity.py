@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
-from operator import eq
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from tillhouse.columns import not_null
 from tillhouse.functions.text import folded, names_where
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.lines import typed_lines
-from tillhouse.operators.ordering import with_previous
 from tillhouse.operators.skew import salted_join
 from tillhouse.sources.tables import order_feed
 from tillhouse.storage.scratch import materialize
@@ -29,6 +27,9 @@ EVIDENCE_WEIGHTS = {
     "same segment": 2.0,
     "one after the other": 3.0,
 }
+# The most that two different ids can have in common.
+_MOST_EVIDENCE = ("same name", "same postal code", "same segment", "one after the other")
+ACCOUNTS_PER_TILE = 256
 
 # Accented Latin letters, and the plain letter that Unicode decomposes each into.
 _ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", c)) > 1)
@@ -50,99 +51,121 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return probable_matches(typed_lines(order_feed(spark, data_dir)))
 
 
-def probable_matches(lines: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Link each account to the earlier account that its owner probably had, and say on what evidence.
+def probable_matches(lines: DataFrame, min_score: float = 0.5, tile: int = ACCOUNTS_PER_TILE) -> DataFrame:
+    """Every pair of accounts that share a blocking key and score at least ``min_score``, with its evidence.
 
-    Accounts that share a blocking key are lined up by their first order and each is compared with the one
-    before it. That follows a buyer through any number of registrations with one comparison per account and
-    key. Evidence counts for less the more accounts share the key.
+    All the names, postal codes and segments that an account ever had count. Evidence is worth less the more
+    accounts share the pair's rarest key. So a key is passed over only if it is so common that not even all the
+    evidence together could lift a pair to the score. Large blocks are compared in tiles.
     """
-    accounts = materialize(_accounts(lines))
-    keyed = accounts.select("customer_id", "opened", F.explode(_blocking_keys()).alias("key"))
-    crowds = materialize(keyed.groupBy("key").count().where("count > 1"))
-    members = materialize(salted_join(keyed, crowds, ["key"], key_rows=crowds))
-    lined_up = with_previous(members, ["key"], ["opened", "customer_id"], ["customer_id"]).where(not_null("previous"))
-    candidates = lined_up.groupBy(F.col("previous.customer_id").alias("earlier_id"), "customer_id").agg(
-        F.min("count").alias("crowd")
+    variants = materialize(_variants(lines))
+    facts = materialize(_facts(variants))
+    accounts = variants.groupBy("customer_id").agg(
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+        F.max(F.struct(F.isnotnull("name"), "lines", "customer_name")).customer_name.alias("usual_name"),
+        F.count("*").alias("variants"),
     )
+    pairs = _candidates(variants, min_score, tile)
+    for side in ("one", "other"):
+        account = F.struct("opened", "customer_id", "closed", "usual_name", "variants").alias(side)
+        pairs = salted_join(pairs, accounts.select(F.col("customer_id").alias(f"{side}_id"), account), [f"{side}_id"])
+    pairs = _with_shared_facts(materialize(pairs), facts)
+    pairs = pairs.withColumns({"earlier": F.least("one", "other"), "later": F.greatest("one", "other")})
 
-    earlier = accounts.select(F.col("customer_id").alias("earlier_id"), F.struct("*").alias("earlier"))
-    pairs = candidates.join(accounts, "customer_id").join(earlier, "earlier_id").withColumns(_evidence())
     log_odds = PRIOR_LOG_ODDS - F.ln(F.col("crowd") - 1)
     for name, weight in EVIDENCE_WEIGHTS.items():
         log_odds += F.when(F.col(name), weight).otherwise(0)
-    scored = pairs.select(
-        F.col("earlier_id").alias("earlier_customer_id"),
-        F.col("customer_id").alias("later_customer_id"),
+    scored = pairs.withColumns(_evidence()).select(
+        F.col("earlier.customer_id").alias("earlier_customer_id"),
+        F.col("later.customer_id").alias("later_customer_id"),
         F.col("earlier.usual_name").alias("earlier_name"),
-        F.col("usual_name").alias("later_name"),
+        F.col("later.usual_name").alias("later_name"),
         names_where({name: F.col(name) for name in EVIDENCE_WEIGHTS}).alias("evidence"),
         F.round(1 / (1 + F.exp(-log_odds)), 4).alias("match_score"),
     )
     return scored.where(F.col("match_score") >= min_score)
 
 
-def _accounts(lines: DataFrame) -> DataFrame:
-    """Per id, its active period and up to three ``profiles``: its first, its usual and its last details."""
+def _variants(lines: DataFrame) -> DataFrame:
+    """One row per id and set of details, with its active period and the details in a comparable form."""
     known = lines.where(not_null("customer_id"))
     variants = known.groupBy("customer_id", "customer_name", "postal_code", "segment").agg(
         F.min("order_date").alias("opened"), F.max("order_date").alias("closed"), F.count("*").alias("lines")
     )
     plain_name = F.translate(folded(F.regexp_replace("customer_name", r"[\s\u00a0]+", " ")), _ACCENTED, _PLAIN)
     details = {"name": plain_name, "postal_code": folded("postal_code"), "segment": folded("segment")}
-    profile = F.struct(*(F.nullif(value, F.lit("")).alias(name) for name, value in details.items()))
-    completeness = (F.col("profile.name").isNotNull(), F.col("profile.postal_code").isNotNull())
+    return variants.withColumns({name: F.nullif(value, F.lit("")) for name, value in details.items()})
 
-    def best(merit: Column, value: str) -> Column:
-        return F.max(F.struct(*completeness, merit, value))[value]
 
-    merits = (-F.unix_date("opened"), F.col("lines"), F.unix_date("closed"))
-    return variants.withColumn("profile", profile).groupBy("customer_id").agg(
-        F.min("opened").alias("opened"),
-        F.max("closed").alias("closed"),
-        best(F.col("lines"), "customer_name").alias("usual_name"),
-        F.array_distinct(F.array(*(best(merit, "profile") for merit in merits))).alias("profiles"),
-    )
+def _facts(variants: DataFrame) -> DataFrame:
+    """Each ``value`` that an account has had, under the ``kind`` of evidence that sharing it is."""
+    values = [("same name", "name"), ("same postal code", "postal_code"), ("same segment", "segment")]
+    values += [("part of name", end) for end in _ends_of(F.col("name"))]
+    entries = F.array(*(F.named_struct(F.lit("kind"), F.lit(kind), F.lit("value"), value) for kind, value in values))
+    return variants.select("customer_id", F.inline(entries)).where(not_null("value")).distinct()
 
 
-def _blocking_keys() -> Column:
-    """Hashes that two accounts of one buyer are likely to share.
+def _candidates(variants: DataFrame, min_score: float, tile: int) -> DataFrame:
+    """Pairs of ids with the ``crowd`` of their rarest common key, and whether two of their names are a ``typo`` apart.
 
     Names that are one typo apart become equal when one letter is left out of either or both.
     """
+    name = F.col("name")
+    shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
+    local = F.array(*(F.concat(part, F.lit("@"), "postal_code") for part in (name, *_ends_of(name))))
+    kinds = {"name": shortened, "place": local, "id": F.array(folded("customer_id"))}
+    texts = (variants.select("*", F.lit(kind).alias("kind"), F.explode(keys)) for kind, keys in kinds.items())
+    key = F.xxhash64("kind", "col").alias("key")
+    keyed = reduce(DataFrame.union, texts).where(not_null("col")).select("customer_id", "name", "kind", key)
+    keyed = materialize(keyed.distinct())
+
+    crowds = keyed.groupBy("kind", "key").agg(F.count_distinct("customer_id").alias("count")).where("count > 1")
+    for_same_id = F.when(F.col("kind") == "id", EVIDENCE_WEIGHTS["same id"]).otherwise(0)
+    best_log_odds = PRIOR_LOG_ODDS + sum(map(EVIDENCE_WEIGHTS.get, _MOST_EVIDENCE)) + for_same_id
+    can_match = F.round(1 / (1 + (F.col("count") - 1) * F.exp(-best_log_odds)), 4) >= min_score
+    crowds = materialize(crowds.where(can_match).drop("kind"))
+    members, tiles = salted_join(keyed, crowds, ["key"], key_rows=crowds), F.ceil(F.col("count") / tile)
+    one = members.select("key", "count", "customer_id", "name", F.pmod(F.xxhash64("customer_id"), tiles))
+    other = members.select("key", "customer_id", "name", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return materialize(
+        one.toDF("key", "count", "one_id", "one_name", "tile")
+        .join(other.toDF("key", "other_id", "other_name", "tile"), ["key", "tile"])
+        .where("one_id < other_id")
+        .groupBy("one_id", "other_id")
+        .agg(F.min("count").alias("crowd"), F.bool_or(_one_typo_apart("one_name", "other_name")).alias("typo"))
+    )
+
 
-    def keys_of(profile: Column) -> Column:
-        name, place = profile["name"], profile["postal_code"]
-        shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
-        local = [F.concat(part, F.lit("@"), place) for part in (name, *_ends_of(name))]
-        return F.array_compact(F.concat(shortened, F.array(*local)))
+def _with_shared_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the kinds of facts that both accounts have. Those of the one with fewer are looked up for the other."""
+    ids, one_has_fewer = ["one_id", "other_id"], F.col("one.variants") <= F.col("other.variants")
+    fewer, more = (F.when(one_has_fewer, F.col(a)).otherwise(F.col(b)) for a, b in (ids, ids[::-1]))
+    asked = pairs.select(*ids, fewer.alias("customer_id"), more.alias("asked_id")).join(facts, "customer_id")
+    shared = salted_join(asked, facts.toDF("asked_id", "kind", "value"), ["asked_id", "kind", "value"], "left_semi")
+    return pairs.join(shared.groupBy(*ids).agg(F.collect_set("kind").alias("shared")), ids, "left")
 
-    texts = F.array_append(F.flatten(F.array_compact(F.transform("profiles", keys_of))), folded("customer_id"))
-    return F.array_distinct(F.transform(texts, lambda text: F.xxhash64(text)))
+
+def _one_typo_apart(a: str, b: str) -> Column:
+    same_letters = F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, ""))
+    return (F.col(a) != F.col(b)) & ((F.levenshtein(a, b, 1) >= 0) | ((F.levenshtein(a, b, 2) >= 0) & same_letters))
 
 
 def _evidence() -> dict[str, Column]:
     """The conditions named in :data:`EVIDENCE_WEIGHTS`; of those on names only the strongest holds."""
 
-    def in_some_profiles(field: str, alike: Callable[[Column, Column], Column]) -> Column:
-        found = F.exists("earlier.profiles", lambda a: F.exists("profiles", lambda b: alike(a[field], b[field])))
-        return found.eqNullSafe(True)
-
-    def one_typo_apart(a: Column, b: Column) -> Column:
-        same_letters = F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, ""))
-        return (F.levenshtein(a, b, 1) >= 0) | ((F.levenshtein(a, b, 2) >= 0) & same_letters)
+    def shares(kind: str) -> Column:
+        return F.array_contains("shared", kind).eqNullSafe(True)
 
-    same_name = in_some_profiles("name", eq)
-    similar_name = in_some_profiles("name", one_typo_apart)
-    shared_end = in_some_profiles("name", lambda a, b: F.arrays_overlap(F.array(*_ends_of(a)), F.array(*_ends_of(b))))
+    similar_name = shares("same name") | F.col("typo").eqNullSafe(True)
     return {
-        "same id": folded("earlier_id") == folded("customer_id"),
-        "same name": same_name,
-        "similar name": similar_name & ~same_name,
-        "part of name": shared_end & ~similar_name,
-        "same postal code": in_some_profiles("postal_code", eq),
-        "same segment": in_some_profiles("segment", eq),
-        "one after the other": F.col("earlier.closed") <= F.col("opened"),
+        "same id": folded("one_id") == folded("other_id"),
+        "same name": shares("same name"),
+        "similar name": similar_name & ~shares("same name"),
+        "part of name": shares("part of name") & ~similar_name,
+        "same postal code": shares("same postal code"),
+        "same segment": shares("same segment"),
+        "one after the other": F.col("earlier.closed") <= F.col("later.opened"),
     }
 
 
