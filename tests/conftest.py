@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tillhouse import cli
 from tillhouse.session import build_session
 
 
@@ -63,3 +64,15 @@ def large_sample_dir(data_root: Path) -> str:
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables in which most rows are odd in some way."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def root(tmp_path: Path) -> Path:
+    return tmp_path / "warehouse"
+
+
+@pytest.fixture
+def command(spark: SparkSession, root: Path, monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Runs the command line in the tests' session, on the warehouse at ``root``."""
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda *words: cli.main([*map(str, words), "--warehouse", str(root)])

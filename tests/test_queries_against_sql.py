@@ -10,15 +10,19 @@ from pathlib import Path
 
 import pytest
 
-import tillhouse
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import write_table
+from tillhouse import models, plans, streaming
 from tillhouse.plans.sql import equivalent_sql
 from tillhouse.sources.tables import SCHEMAS
 
+# The packages whose queries read the order tables.
+_PACKAGES = (models, plans, streaming)
+
 
 def _queries_with_sql() -> list[Callable]:
-    modules = [import_module(found.name) for found in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.")]
+    found = (entry for part in _PACKAGES for entry in pkgutil.walk_packages(part.__path__, f"{part.__name__}."))
+    modules = [import_module(entry.name) for entry in found]
     return [
         function
         for module in modules
@@ -40,7 +44,7 @@ def empty_dir(tmp_path_factory):
 
 
 def test_every_sql_file_belongs_to_a_query():
-    files = {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql") if path.parent.name != "sources"}
+    files = {path.stem for part in _PACKAGES for path in Path(part.__file__).parent.rglob("*.sql")}
     assert files == {query.__name__ for query in QUERIES}
 
 

@@ -8,15 +8,18 @@ from collections import Counter
 import pytest
 
 from tests.helpers import data_files, rows_of, sale, text_frame
-from tillhouse import cli
+from tests.odd_tables import write_table
 from tillhouse.operators.order_counts import ORDER_COUNTS
+from tillhouse.plans.loads.bronze import bronze_initial_load
 from tillhouse.plans.loads.replay import RunStopped, stop_after_writing
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.storage.schemas import SchemaConflict
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.layers import DATED_TABLES
 from tillhouse.warehouse.verification import verify
 
 HEADER = "Row ID,Order ID,Order Date,Customer ID,Customer Name,Sales"
+ODD_NAMES = ("b/_late.csv", "b/.x.csv", "_north/y.csv", "b/export 12:30.csv", "50% [a]*.csv.gz")
 
 
 @pytest.fixture
@@ -30,18 +33,6 @@ def landing(tmp_path):
     return folder
 
 
-@pytest.fixture
-def root(tmp_path):
-    return tmp_path / "warehouse"
-
-
-@pytest.fixture
-def command(spark, root, monkeypatch):
-    """Runs the command line in the tests' session."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *words: cli.main([*map(str, words), "--warehouse", str(root)])
-
-
 def _totals(spark, root):
     return {name: table.manifest().total_rows_written for name, table in Warehouse(spark, str(root)).tables.items()}
 
@@ -75,8 +66,9 @@ def test_runs_take_what_is_new_and_nothing_else(spark, landing, root, command, c
 def test_only_pending_files_are_opened(spark, landing, root, caplog):
     (landing / "c.csv").write_text("Ship Mode,Ship-Mode\nPost,Courier\n")
     bronze = Warehouse(spark, str(root)).bronze
-    bronze.ingest(LandingFolder(spark, str(landing)), batch_no=1, files_per_load=2)
-    assert "Refused 1 files with colliding column names: c.csv" in caplog.text
+    bronze.ingest(LandingFolder(spark, str(landing)), batch_no=1)
+    assert "Refused 1 files with colliding column names" in caplog.text
+    assert rows_of(bronze.refused.read(), "path") == {"c.csv": 1}
 
     # With its size and time as before, nothing tells that the file has other content.
     unchanged = landing / "b.csv"
@@ -92,6 +84,43 @@ def test_only_pending_files_are_opened(spark, landing, root, caplog):
     assert ledger == Counter([("a.csv", 1, True), ("b.csv", 1, True), ("c.csv", 2, True)])
 
 
+def test_every_landed_file_is_loaded_or_reported(spark, tmp_path, root, command):
+    loaded = {name: f"Order ID\n{name}\n" for name in ODD_NAMES} | {"empty.csv": ""}
+    refused = {f"twice/{n}.csv": "City,city\nx,y\n" for n in range(25)}
+    markers = {"_SUCCESS": "", "b/.a.csv.crc": "crc"}
+    for name, content in (loaded | refused | markers).items():
+        (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / name).write_text(content)
+    for _ in range(2):
+        command("bronze", "--landing", tmp_path / "drop")
+
+    bronze = Warehouse(spark, str(root)).bronze
+    assert rows_of(bronze.table.read(), "order_id", "file_path") == Counter(zip(ODD_NAMES, ODD_NAMES))
+    written = dict(bronze.ledger.read().select("path", "data_written").collect())
+    assert written == dict.fromkeys(loaded, True) | dict.fromkeys(refused, False)
+    assert rows_of(bronze.refused.read(), "path") == Counter([*refused, *markers])
+
+
+def test_archived_files_with_odd_names_are_loaded(spark, tmp_path):
+    files = [{"path": name, "batch_no": 1, "content": f"Order ID\n{name}"} for name in ODD_NAMES]
+    data_dir = write_table(tmp_path, "landing_files", files)
+    assert rows_of(bronze_initial_load(spark, data_dir), "order_id") == Counter(ODD_NAMES)
+
+
+def test_declared_types_are_stored_quarantined_and_guarded(spark, tmp_path, root, command):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/a.csv").write_text("Order ID,Quantity,Discount\nO-1, +2 ,.5\nO-2,3000000000,half\n")
+    command("bronze", "--landing", tmp_path / "drop")
+    command("silver", "--column-type", "quantity=int", "--column-type", "discount=double")
+    silver = Warehouse(spark, str(root)).silver
+    assert rows_of(silver.table.read(), "quantity", "discount") == Counter([(2, 0.5), (None, None)])
+    assert rows_of(silver.quarantine.read(), "quantity", "bad_columns") == {("3000000000", "discount,quantity"): 1}
+
+    Warehouse(spark, str(root)).bronze.store(text_frame(spark, sale("O-3", quantity="1")), batch_no=2)
+    with pytest.raises(SchemaConflict, match="is stored as"):
+        command("silver")
+
+
 def test_a_restart_completes_the_layers_after_the_stop(spark, root):
     Warehouse(spark, str(root)).run_records(text_frame(spark, sale("O-1", customer_id="C-1")))
     late = text_frame(spark, sale("O-2", customer_id="C-2", sales="N/A"))

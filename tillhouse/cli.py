@@ -7,16 +7,22 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillhouse.columns import BY_DAY, BY_MONTH
 from tillhouse.functions.parsing import DATE_FORMAT
-from tillhouse.operators.quality import CastRules
+from tillhouse.operators.quality import DECLARABLE_TYPES, CastRules
 from tillhouse.session import build_session
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse.adoption import adopt
+from tillhouse.warehouse.catalog import publish_gold
 from tillhouse.warehouse.compaction import compact
+from tillhouse.warehouse.erasure import erase_customers
 from tillhouse.warehouse.gold import GOLD_DATASETS
 from tillhouse.warehouse.layers import DATED_TABLES
 from tillhouse.warehouse.repair import replay_quarantine
+from tillhouse.warehouse.rollback import withdraw_batch
 from tillhouse.warehouse.verification import verify
 
 _PARTITION_COLUMNS = {"day": BY_DAY, "month": BY_MONTH}
@@ -31,8 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         build_session(options.master),
         options.warehouse,
         layouts=dict.fromkeys(DATED_TABLES, _PARTITION_COLUMNS[options.partition_by]),
-        rules=CastRules(date_format=options.date_format),
+        rules=CastRules(date_format=options.date_format).declaring(dict(options.column_type)),
         as_of=getattr(options, "as_of", None),
+        keep_receipts=getattr(options, "keep_receipts", False),
     )
 
     match options.command:
@@ -49,6 +56,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "repair":
             released = Table(warehouse.spark, f"{warehouse.root}/released")
             replay_quarantine(warehouse.silver.quarantine, released, warehouse.silver.rules)
+        case "adopt":
+            adopt(warehouse.bronze, options.old_table, options.state_files)
+        case "withdraw":
+            withdraw_batch(warehouse, options.batch_no)
+        case "erase":
+            _print_files(erase_customers(warehouse, warehouse.spark.read.text(options.ids).toDF("customer_id")))
+        case "publish":
+            print(*publish_gold(warehouse.gold, options.prefix).values(), sep="\n")
+        case "unneeded":
+            _print_files(warehouse.unneeded_files())
         case "status":
             _print_status(warehouse)
         case "verify":
@@ -63,9 +80,20 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--partition-by", default="day", choices=_PARTITION_COLUMNS, help="the layout of new tables (%(default)s)"
     )
+    common.add_argument(
+        "--column-type",
+        action="append",
+        default=[],
+        type=lambda declaration: declaration.partition("=")[::2],
+        metavar="NAME=TYPE",
+        help=f"store a further column in silver as {', '.join(DECLARABLE_TYPES)}; give the same to every run",
+    )
     common.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="the folder in which CSV files arrive")
+    landing.add_argument(
+        "--keep-receipts", action="store_true", help="in the first run: make batches possible to withdraw"
+    )
     windows = argparse.ArgumentParser(add_help=False)
     windows.add_argument(
         "--as-of", type=date.fromisoformat, help="the day on which order windows end; by default the latest order's"
@@ -81,7 +109,17 @@ def _parser() -> argparse.ArgumentParser:
     compaction = commands.add_parser("compact", parents=[common], help="merge a table's small files")
     compaction.add_argument("table", choices=DATED_TABLES)
     commands.add_parser("repair", parents=[common], help="retry quarantined rows with further formats")
-    commands.add_parser("status", parents=[common], help="show each table's last run and its unused folders")
+    adoption = commands.add_parser("adopt", parents=[common], help="take over an older bronze table and its ledger")
+    adoption.add_argument("--old-table", required=True, help="the Parquet folder of the older bronze table")
+    adoption.add_argument("--state-files", required=True, help="its JSON state file, or a folder of them")
+    withdrawal = commands.add_parser("withdraw", parents=[common, windows], help="undo one load run in every layer")
+    withdrawal.add_argument("batch_no", type=int)
+    erasure = commands.add_parser("erase", parents=[common], help="erase customers and list the files left to remove")
+    erasure.add_argument("--ids", required=True, help="a text file with one customer id per line")
+    catalog = commands.add_parser("publish", parents=[common], help="register the gold tables in the catalog")
+    catalog.add_argument("--prefix", default="", help="put in front of their names, such as a database and a dot")
+    commands.add_parser("unneeded", parents=[common], help="list the data files that a retention job may remove")
+    commands.add_parser("status", parents=[common], help="show each table's last run and its folders")
     commands.add_parser("verify", parents=[common], help="check the tables against their manifests and sources")
     return parser
 
@@ -96,9 +134,13 @@ def _print_status(warehouse: Warehouse) -> None:
             f"{name}: {run.total_rows_written} rows, {run.total_columns_written} columns; "
             f"batch {run.batch_no}: {run.action}, {run.rows_added:+d} rows at {run.execution_time}"
         )
-        print(f"  data: {run.data_path}")
-        for folder in table.superseded_folders():
-            print(f"  no longer read: {folder}")
+        for folder in run.data_paths:
+            print(f"  data: {folder}")
+
+
+def _print_files(files: DataFrame) -> None:
+    for file in files.toLocalIterator():
+        print(file.size_bytes, file.path, sep="\t")
 
 
 def _verify(warehouse: Warehouse) -> None:

@@ -58,6 +58,11 @@ def parse_amount(text: Column, data_type: str = "double") -> Column:
     return F.when(finite, number)
 
 
+def parse_integer(text: Column) -> Column:
+    """Digits with optional sign and surrounding spaces, if they fit into 32 bits."""
+    return F.when(text.rlike(r"^ *[+-]?\d++ *\z"), text.try_cast("int"))
+
+
 def repair_date(text: Column) -> Column:
     """Read a date that is padded, has one-digit day or month, or is in ISO or dotted form.
 

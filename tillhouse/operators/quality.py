@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import quoted
-from tillhouse.functions.parsing import DATE_FORMAT, is_filled, parse_amount, parse_date
+from tillhouse.functions.parsing import DATE_FORMAT, is_filled, parse_amount, parse_date, parse_integer
 from tillhouse.functions.text import names_where
 
 BAD_COLUMNS = "bad_columns"
+# The types that a column can be declared to have, and the rule that each goes under.
+DECLARABLE_TYPES = {"date": "dates", "double": "amounts", "int": "integers"}
 
 
 @dataclass(frozen=True)
 class CastRules:
-    """Which text columns hold dates and amounts, and how they are written.
+    """Which text columns hold dates, amounts and whole numbers, and how they are written.
 
     A value fails if it does not parse although it is filled; null and blank text simply become null.
     Columns that a frame lacks, or that are typed already, are passed over.
@@ -27,10 +30,20 @@ class CastRules:
     amounts: tuple[str, ...] = ("sales",)
     date_format: str = DATE_FORMAT
     amount_type: str = "double"
+    integers: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.dates + self.amounts
+        return self.dates + self.amounts + self.integers
+
+    def declaring(self, types: Mapping[str, str]) -> CastRules:
+        """These rules with further columns, each of one of the :data:`DECLARABLE_TYPES`."""
+        rules = self
+        for name, kind in types.items():
+            if kind not in DECLARABLE_TYPES or name in rules.columns:
+                raise ValueError(f"{name} must be a further column, of type {', '.join(DECLARABLE_TYPES)}")
+            rules = replace(rules, **{DECLARABLE_TYPES[kind]: (*getattr(rules, DECLARABLE_TYPES[kind]), name)})
+        return rules
 
     def parsed(self, name: str) -> Column:
         """The typed value of one of the :attr:`columns`, or null."""
@@ -60,7 +73,8 @@ class CastRules:
     @cached_property
     def _parsers(self) -> dict[str, Column]:
         dates = {name: parse_date(F.col(quoted(name)), self.date_format) for name in self.dates}
-        return dates | {name: parse_amount(F.col(quoted(name)), self.amount_type) for name in self.amounts}
+        amounts = {name: parse_amount(F.col(quoted(name)), self.amount_type) for name in self.amounts}
+        return dates | amounts | {name: parse_integer(F.col(quoted(name))) for name in self.integers}
 
     def _raw_columns(self, rows: DataFrame) -> list[str]:
         types = dict(rows.dtypes)

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, LINEAGE, ROW_KEY, SALE_FIELDS, SILVER_FIELDS, quoted
+from tillhouse.columns import (
+    BY_DAY,
+    EXTRA_FIELDS,
+    LINEAGE,
+    ROW_KEY,
+    SALE_FIELDS,
+    SILVER_FIELDS,
+    quoted,
+    with_absent_as_null,
+)
 from tillhouse.operators.features import FEATURES
 from tillhouse.operators.lines import dates_as_instants
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES
@@ -14,6 +23,9 @@ from tillhouse.sources.tables import batches, order_feed
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse.silver import keyed_lines
+
+DECLARED_TYPES = {"quantity": "int", "discount": "double"}
 
 
 def silver_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +82,27 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.where("filled_rows > 0")
 
 
+def silver_declared_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files with ``quantity`` and ``discount`` declared as numbers, so that misfits are quarantined.
+
+    Returns stored silver, with the run that stored each line and the number of quarantined records behind it.
+    """
+    root = new_workspace(spark, "declared-types")
+    landing, rules = f"{root}/landing", SALE_RULES.declaring(DECLARED_TYPES)
+    warehouse = Warehouse(spark, root, {"bronze": (), "quarantine": ()}, rules)
+    for batch_no, listing in file_deliveries(spark, data_dir, landing):
+        warehouse.run_bronze(landing, batch_no, listing)
+        warehouse.run_silver()
+
+    silver = warehouse.silver.table.read()
+    for name in EXTRA_FIELDS:
+        silver = with_absent_as_null(silver, [name], DECLARED_TYPES.get(name, "string"))
+    silver = with_absent_as_null(with_absent_as_null(silver, ["sales"], rules.amount_type), SILVER_FIELDS)
+    quarantined = keyed_lines(warehouse.silver.quarantine.read(), rules).groupBy(ROW_KEY).count()
+    lines = silver.select(ROW_KEY, *SILVER_FIELDS, *EXTRA_FIELDS, "batch_no").join(quarantined, ROW_KEY, "left")
+    return lines.withColumn("quarantined_lines", F.zeroifnull("count")).drop(ROW_KEY, "count")
+
+
 def strict_cast_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the feed for consumers who want no half-readable rows: lines with a failure go to quarantine only.
 

@@ -35,4 +35,4 @@ def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct set of order-level facts with its partition and row key."""
     lines = typed_lines(order_feed(spark, data_dir)).withColumns(day_parts(F.col("order_date")))
-    return keyed_orders(to_silver_form(lines).select(*ORDER_FACTS, *BY_DAY).distinct())
+    return keyed_orders(to_silver_form(lines))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, ORDER_FACTS, SILVER_FIELDS, with_absent_as_null
+from tillhouse.columns import BY_DAY, ORDER_FACTS, SILVER_FIELDS, is_erased, with_absent_as_null
 from tillhouse.operators.increment import with_row_key
 from tillhouse.operators.lines import from_silver_form
 from tillhouse.operators.order_counts import customer_summary
@@ -41,14 +41,17 @@ class Gold:
     def store_sales(self, silver_rows: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Append the order rows that the table lacks. An order whose lines disagree gets several."""
         orders = keyed_orders(silver_rows).withColumn("batch_no", F.lit(batch_no))
-        return append_unseen(self.sales, orders, batch_no, source_version)
+        return append_unseen(self.sales, orders, batch_no, source_version, repeats=False)
 
-    def refresh_customers(self, silver_rows: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
+    def refresh_customers(
+        self, silver_rows: DataFrame, batch_no: int, source_version: int = 0, note: str | None = None
+    ) -> Manifest:
         """Rebuild the customer table. Its windows move with every run, so no row can be taken over."""
         lines = from_silver_form(with_absent_as_null(silver_rows, SILVER_FIELDS))
-        return self.customer.replace(with_row_key(customer_summary(lines, self._as_of)), batch_no, source_version)
+        return self.customer.replace(with_row_key(customer_summary(lines, self._as_of)), batch_no, source_version, note)
 
 
-def keyed_orders(silver_rows: DataFrame) -> DataFrame:
-    """The order-level facts of each silver row with their key. Lines that agree on them give equal rows."""
-    return with_row_key(with_absent_as_null(silver_rows, ORDER_FACTS).select(*ORDER_FACTS, *BY_DAY), ORDER_FACTS)
+def keyed_orders(silver_rows: DataFrame, *carried: str) -> DataFrame:
+    """The distinct order-level facts of the silver rows that are not erased. Only those are hashed for their key."""
+    facts = with_absent_as_null(silver_rows.where(~is_erased(silver_rows)), ORDER_FACTS)
+    return with_row_key(facts.select(*ORDER_FACTS, *BY_DAY, *carried).distinct(), ORDER_FACTS)

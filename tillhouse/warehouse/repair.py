@@ -22,7 +22,8 @@ def with_repairs(rows: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
     values = {}
     for name in rules.columns:
         repair = repair_date if name in rules.dates else repair_amount
-        values[f"{name}_value"] = F.coalesce(rules.parsed(name), repair(F.col(name)))
+        second_tries = [] if name in rules.integers else [repair(F.col(name))]
+        values[f"{name}_value"] = F.coalesce(rules.parsed(name), *second_tries)
     settled = (F.col(f"{name}_value").isNotNull() | ~is_filled(F.col(name)) for name in rules.columns)
     repaired = with_absent_as_null(rows, rules.columns).withColumns(values)
     return repaired.withColumn("released", reduce(and_, settled))

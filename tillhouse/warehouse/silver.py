@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, LINEAGE, ROW_KEY, with_absent_as_null
+from tillhouse.columns import BOOKKEEPING, BY_DAY, ROW_KEY, is_erased, with_absent_as_null
 from tillhouse.operators.features import with_features
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.lines import to_silver_form
@@ -47,7 +47,7 @@ class Silver:
         """
 
         def enrich(lines: DataFrame) -> DataFrame:
-            return to_silver_form(with_features(lines)).withColumn("batch_no", F.lit(batch_no))
+            return enriched(lines).withColumn("batch_no", F.lit(batch_no))
 
         return append_unseen(self.table, keyed_lines(raw, self.rules), batch_no, source_version, enrich)
 
@@ -56,20 +56,33 @@ class Silver:
 
         Starting from the previous quarantine spares a scan of all bronze rows that were checked before.
         """
-        failing = self.rules.rejected(_with_numeric_day_parts(raw))
+        failing = self.failing(raw)
         if self.quarantine.exists():
             failing = self.quarantine.read().unionByName(failing, allowMissingColumns=True)
         return self.quarantine.replace(first_per_key(failing, [ROW_KEY], ["file_path"]), batch_no, source_version)
 
     def extend_quarantine(self, raw: DataFrame, batch_no: int) -> Manifest:
         """Append the failing rows that the quarantine lacks; for streams, which write too often to replace it."""
-        return append_unseen(self.quarantine, self.rules.rejected(_with_numeric_day_parts(raw)), batch_no)
+        return append_unseen(self.quarantine, self.failing(raw), batch_no)
+
+    def failing(self, raw: DataFrame) -> DataFrame:
+        """The bronze rows with a value that does not parse, as the quarantine stores them."""
+        return self.rules.rejected(_with_numeric_day_parts(raw))
+
+
+def enriched(lines: DataFrame) -> DataFrame:
+    """Keyed lines as silver stores them."""
+    return to_silver_form(with_features(lines))
 
 
 def keyed_lines(raw: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
-    """Type bronze or quarantine rows and key them by their typed values, so that 12.5 equals 12.50."""
+    """Type bronze or quarantine rows and key them by their typed values, so that 12.5 equals 12.50.
+
+    Erased rows are left out: silver has them already, under keys that they no longer give.
+    """
+    raw = raw.where(~is_erased(raw))
     rows = with_absent_as_null(_with_numeric_day_parts(raw).drop(ROW_KEY, BAD_COLUMNS), ["order_date", "ship_date"])
-    return with_row_key(rules.cast(rows), [name for name in rows.columns if name not in (*LINEAGE, *BY_DAY)])
+    return with_row_key(rules.cast(rows), [name for name in rows.columns if name not in (*BOOKKEEPING, *BY_DAY)])
 
 
 def _with_numeric_day_parts(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import ROW_KEY, not_null, with_absent_as_null
+from tillhouse.columns import ROW_KEY, is_erased, not_null, with_absent_as_null
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.gold import keyed_orders
 from tillhouse.warehouse.layers import Warehouse
@@ -49,7 +49,8 @@ def _own_checks(table: Table) -> DataFrame:
 
 def _against(table: Table, expected: DataFrame) -> DataFrame:
     key = _key_of(table)
-    sides = table.read().select(key, F.lit(True).alias("stored")).union(expected.select(key, F.lit(False)))
+    traceable = table.read().where(~is_erased(table.read()))
+    sides = traceable.select(key, F.lit(True).alias("stored")).union(expected.select(key, F.lit(False)))
     per_key = sides.groupBy(key).agg(F.bool_or("stored").alias("stored"), F.bool_and("stored").alias("only_stored"))
     checks = {"missing rows": F.count_if(~F.col("stored")), "rows without source": F.count_if("only_stored")}
     return _findings(table, per_key, checks)
