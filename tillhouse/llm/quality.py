@@ -150,7 +150,7 @@ def _counted(texts: DataFrame) -> DataFrame:
 
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sorting brings equal windows together; each then covers the words up to the next repeated one, five at most."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def repeated_starts(by_window: Column) -> Column:
         def is_repeated(entry: Column, place: Column) -> Column:
@@ -168,5 +168,6 @@ def _words_in_repeated_windows(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    # Inside a lambda, ``slice`` would copy all the words for every window.
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW))))
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
