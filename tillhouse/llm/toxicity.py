@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.ordinal import fit_cumulative_link
+from tillhouse.operators.increment import first_per_key
 from tillhouse.storage.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -67,11 +68,13 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, grade: str, max_exampl
     """The ``terms``, ``scale`` and ``grade`` of at most ``max_examples`` labelled documents, chosen by a hash.
 
     Labels with a null id or grade are left out, and of several labels for one id or one text the highest counts.
+    An id with several texts gives one example.
     """
     known = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     highest = F.max("grade").alias("grade")
     sample = known.groupBy("doc_id").agg(highest).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = first_per_key(texts, ["doc_id"], ["text"])
     return materialize(_with_terms(texts.groupBy("text").agg(highest)).withColumn("terms", F.array_distinct("terms")))
 
 
