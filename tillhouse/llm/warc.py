@@ -11,7 +11,7 @@ import gzip
 import io
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
@@ -114,16 +114,14 @@ def read_archives(files: DataFrame) -> DataFrame:
     paths = files.select("path").repartition(n_tasks)
     schema = "path string, fields map<string, string>, block binary, error string"
     whole, segments = (paths.mapInArrow(_record_reader(segmented), schema) for segmented in (False, True))
-    records = whole.unionByName(_reassembled(segments))
 
     @F.arrow_udf("binary")
-    def payloads(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
-        pairs = zip(blocks.to_pylist(), are_http.to_pylist())
-        return pa.array([http_payload(block) if block and is_http else block for block, is_http in pairs], pa.binary())
+    def payloads(fields: pa.Array, blocks: pa.Array) -> pa.Array:
+        return pa.array(map(_payload_of, map(dict, fields.to_pylist()), blocks.to_pylist()), pa.binary())
 
+    joined = _reassembled(segments).withColumn("block", payloads("fields", "block"))
     has_payload = F.isnull("error") & ~_field("warc-type").eqNullSafe("revisit")
-    is_http = F.lower(_field("content-type")).startswith("application/http")
-    return records.withColumn("payload", payloads(F.when(has_payload, F.col("block")), is_http)).select(
+    return whole.unionByName(joined).withColumn("payload", F.when(has_payload, F.col("block"))).select(
         "path",
         _field("warc-record-id").alias("record_id"),
         _field("warc-type").alias("record_type"),
@@ -167,6 +165,10 @@ def _field(name: str) -> Column:
     return F.col("fields")[name]
 
 
+def _payload_of(fields: dict[str, str], block: bytes) -> bytes | None:
+    return http_payload(block) if fields.get("content-type", "").lower().startswith("application/http") else block
+
+
 def _reassembled(segments: DataFrame) -> DataFrame:
     """Join the segments of each record. Repeats are folded before the shuffle, so a group is as large as one record."""
     origin = F.coalesce(_field("warc-segment-origin-id"), _field("warc-record-id"))
@@ -190,8 +192,8 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return joined.select("header.path", fields.alias("fields"), "block", error.alias("error"), each_copy).drop("copy")
 
 
-def _record_reader(segmented: bool):
-    """A task function that gives either the segments of its files, or their other records and their faults."""
+def _record_reader(segmented: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that gives either the raw segments of its files, or their faults and other records, decoded."""
     fields_type = pa.map_(pa.string(), pa.string())
     schema = pa.schema({"path": pa.string(), "fields": fields_type, "block": pa.binary(), "error": pa.string()})
 
@@ -201,7 +203,8 @@ def _record_reader(segmented: bool):
             try:
                 for fields, block in read_records(gzip.open(file) if file.peek(2)[:2] == b"\x1f\x8b" else file):
                     if ("warc-segment-number" in fields) == segmented:
-                        yield {"path": address, "fields": fields, "block": block}
+                        content = block if segmented else _payload_of(fields, block)
+                        yield {"path": address, "fields": fields, "block": content}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
                 if not segmented:
                     yield {"path": address, "block": b"", "error": f"damaged file: {fault}"}
@@ -210,7 +213,7 @@ def _record_reader(segmented: bool):
         stores, waiting, size = FileStores(), [], 0
         for row in (row for batch in batches for path in batch["path"].to_pylist() for row in rows_of(path, stores)):
             waiting.append(row)
-            size += len(row["block"]) + 1_000
+            size += len(row["block"] or b"") + 1_000
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(waiting, schema)
                 waiting, size = [], 0
