@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import corpus, edited, prose
 from tillhouse.llm import queries
+from tillhouse.llm.corpus import read_corpus_table
 from tillhouse.plans.sql import equivalent_sql
 
 
@@ -42,6 +43,22 @@ def test_shards_hold_every_text_in_near_equal_bytes(spark, sample_dir):
         assert abs(sum(row.size for row in rows if row.shard == shard) - mean) <= largest
 
 
+def test_quality_verdicts_agree_with_the_labels(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    judged = queries.quality_verdicts(spark, data_dir).where("NOT base_failed")
+    labelled = judged.join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.1
+
+
+def test_the_mix_shares_out_half_as_much_again_as_there_is(spark, sample_dir):
+    rows = queries.source_mix(spark, sample_dir).collect()
+    sizes = {n: len(text.encode().split()) for n, text in sample_texts(sample_dir).items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    assert sum(row.target * row.size / row.source_size for row in rows) == pytest.approx(1.5 * sum(sizes.values()))
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer_dir):
     clean = [(n, prose(n, 150 + n), "xx", "only") for n in range(40)]
     # The junk is made up for this test.
