@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, ORDER_FACTS, ROW_KEY, SALE_FIELDS, SILVER_FIELDS
+from tillhouse.columns import BY_DAY, ROW_KEY, SALE_FIELDS, SILVER_FIELDS
 from tillhouse.operators.features import FEATURES, day_parts, with_features
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.lines import to_silver_form, typed_lines
