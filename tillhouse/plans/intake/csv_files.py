@@ -29,9 +29,9 @@ def csv_union_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All refused files are stored in a table, which the log names.
     """
-    files = _headed_files(spark, data_dir)
-    report_refused(materialize(colliding_files(files)), Table(spark, f"{new_workspace(spark, 'csv-union')}/refused"))
-    return csv_text.read_columns(files, (LINE_NUMBER, *SALE_FIELDS, *EXTRA_FIELDS), FILE)
+    refused = materialize(colliding_files(csv_text.with_header(landing_files(spark, data_dir))))
+    report_refused(refused, Table(spark, f"{new_workspace(spark, 'csv-union')}/refused"))
+    return csv_text.read_columns(_headed_files(spark, data_dir), (LINE_NUMBER, *SALE_FIELDS, *EXTRA_FIELDS), FILE)
 
 
 def features_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
