@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,11 +18,15 @@ _DEFAULTS = {
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Without its native library, Hadoop starts a process for every local file and folder that it creates.
+_QUICK_PROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library gives the same results in a session built any other way."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_DEFAULTS, **(settings or {})})
+    on_local_linux = (master or "").partition("[")[0] == "local" and sys.platform == "linux"
+    defaults = {**_DEFAULTS, **(_QUICK_PROCESSES if on_local_linux else {})}
+    builder = SparkSession.builder.appName("tillhouse").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_single_machine(spark):
         # Spark's defaults suit a cluster and a remote store: 200 shuffle tasks, and files that are slow to open.
