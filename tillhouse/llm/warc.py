@@ -70,7 +70,7 @@ def write_archives(
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = whole_text("html").cast("binary")
     content = F.when(F.length(payload) >= layout.min_revisit, F.sha2(payload, 256))
-    page = F.struct("page_id", "url", F.xxhash64(payload).alias("check"))
+    page = F.struct("page_id", F.col("url").cast("string").alias("url"), F.xxhash64(payload).alias("check"))
     rows = pages.select(page.alias("page"), content.alias("content"), payload.alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
