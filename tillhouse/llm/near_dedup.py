@@ -28,6 +28,9 @@ from tillhouse.operators.skew import salted_join
 from tillhouse.session import bound_arrow_batches
 from tillhouse.storage.scratch import Store, materialize, scratch_tables
 
+# Keeps the array of a hub's tiles small. What the first pass misses, the exhaustive ones find.
+_HUB_TILES = 1 << 22
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -126,9 +129,9 @@ class _Linker:
             cut_short = pairs.where(F.col("place") == tries)
             if cut_short.isEmpty():
                 return components
-            ends = _labelled(cut_short.select("components", F.explode(F.array("node", "other")).alias("node")), components)
-            apart = ends.groupBy("components").agg(F.collect_set("component").alias("now")).where("size(now) > 1")
-            unsettled = self.store(apart.select(F.explode("now").alias("component")).distinct())
+            ends = cut_short.select("components", F.explode(F.array("node", "other")).alias("node"))
+            sides = _labelled(ends, components).groupBy("components").agg(F.collect_set("component").alias("now"))
+            unsettled = self.store(sides.where("size(now) > 1").select(F.explode("now").alias("component")).distinct())
             if unsettled.isEmpty():
                 return components
             searched = _labelled(self.nodes.select("node", "size", "prefix"), components)
@@ -136,14 +139,14 @@ class _Linker:
             tries *= max(self.effort.tries, 2)
 
     def _likely_pairs(self) -> DataFrame:
-        """Each node's best partners among more central nodes. A list's most central node is in all of its tiles."""
+        """Each node's best partners among more central nodes. A list's hub, its most central, joins every tile."""
         tiles = F.ceil(F.col("count") / self.effort.first_tile)
         # The fraction orders nodes of equal centrality.
         run = F.pmod(F.xxhash64("node"), 2**20) / 2**20 - F.col("centrality")
         postings = self.nodes.select("node", run.alias("run"), F.inline("prefix"))
         hubs = postings.where(tiles > 1).groupBy("list", "count").agg(F.min_by("node", "run").alias("node"))
         own_tile = F.pmod(F.xxhash64("list", "node"), tiles)
-        other_tiles = F.explode(F.array_remove(F.sequence(F.lit(0), tiles - 1), own_tile))
+        other_tiles = F.explode(F.array_remove(F.sequence(F.lit(0), F.least(tiles, F.lit(_HUB_TILES)) - 1), own_tile))
         placed = postings.select("list", "node", own_tile.alias("tile")).union(hubs.select("list", "node", other_tiles))
 
         entries = placed.join(self.nodes, "node")
@@ -154,6 +157,7 @@ class _Linker:
     def _remaining_pairs(self, labelled: DataFrame, tries: int) -> DataFrame:
         """The best ``tries`` matching pairs between any two components, numbered by ``place``."""
         postings = labelled.select("node", "size", "component", F.explode("prefix.list").alias("list"))
+        postings = self.store(self._merged_lists(postings))
         lists = self.store(_mixed_lists(postings))
         crowded = lists.where(F.col("count") > self.effort.tile)
         if not crowded.isEmpty():
@@ -161,9 +165,9 @@ class _Linker:
             lists = self.store(_mixed_lists(postings))
 
         # The largest component of a list has the last tiles, which never meet each other.
-        in_core, tile = F.col("component") == F.col("core.component"), self.effort.tile
-        loose_tiles, core_tiles = F.ceil((F.col("count") - F.col("core.count")) / tile), F.ceil(F.col("core.count") / tile)
-        spread = F.xxhash64("node")
+        in_core, spread = F.col("component") == F.col("core.component"), F.xxhash64("node")
+        loose_tiles = F.ceil((F.col("count") - F.col("core.count")) / self.effort.tile)
+        core_tiles = F.ceil(F.col("core.count") / self.effort.tile)
         own = F.when(in_core, loose_tiles + F.pmod(spread, core_tiles)).otherwise(F.pmod(spread, loose_tiles))
         met = F.sequence(F.lit(0), loose_tiles + F.when(in_core, 0).otherwise(core_tiles) - 1)
         placed = salted_join(postings, lists, ["list"], key_rows=lists)
@@ -177,6 +181,25 @@ class _Linker:
         pairs = crossing_pairs(cells, self.likeness, tries).distinct()
         return _best(pairs, "components", [F.desc("bound"), F.col("node"), F.col("other")], tries)
 
+    def _merged_lists(self, postings: DataFrame) -> DataFrame:
+        """The postings of the lists with several components, where lists around the same core become one.
+
+        A group's members meet in dozens of lists, and merging those probes each pair once. Lists that overlap too
+        little for that to save probes stay apart.
+        """
+        lists = self.store(_mixed_lists(postings).select("list", "count", F.col("core.component").alias("core")))
+        members = self.store(
+            salted_join(postings, lists, ["list"], key_rows=lists)
+            .groupBy("core", "node", "size", "component")
+            .agg(F.collect_list("list").alias("lists"), F.sum("count").alias("probes"))
+        )
+        is_loose = F.col("component") != F.col("core")
+        saves_probes = F.count_if(is_loose) <= F.sum(F.when(is_loose, F.col("probes").cast("double"))) / F.count("*")
+        cores = self.store(members.groupBy("core").agg(F.count("*").alias("count"), saves_probes.alias("merge")))
+        posted_in = F.when(F.col("merge"), F.array("core")).otherwise(F.col("lists"))
+        decided = salted_join(members, cores, ["core"], key_rows=cores)
+        return decided.select("node", "size", "component", F.explode(posted_in).alias("list"))
+
     def _without_hopeless(self, postings: DataFrame, crowded: DataFrame) -> DataFrame:
         """Take a node off a crowded list if it has too many shingles that no other node of such a list has.
 
@@ -191,7 +214,8 @@ class _Linker:
 
         common = F.col("size") - F.zeroifnull("private")
         may_match = self.likeness.allows(common, F.col("size"), F.greatest("smallest", common))
-        return postings.join(private, "node", "left").where(F.isnull("smallest") | may_match).drop("smallest", "private")
+        hopeful = postings.join(private, "node", "left").where(F.isnull("smallest") | may_match)
+        return hopeful.drop("smallest", "private")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         pairs = pairs.select("node", "other")
