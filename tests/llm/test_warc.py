@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 
 import pytest
 
 from tests.llm.corpora import corpus, prose, unordered
 from tillhouse.llm.warc import ArchiveLayout, payload_index, read_archives, write_archives
-from tillhouse.llm.warc_format import http_payload
+from tillhouse.llm.warc_format import http_payload, read_records
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
@@ -77,12 +78,36 @@ def test_faults_in_foreign_archives_are_reported_per_record(spark, tmp_path):
         (CHUNKED + b"2\r\nabc\r\n0\r\n\r\n", None),
         (CHUNKED + b"1\r\na\r\n", None),
         (b"HTTP/1.1 200 OK\r\n\r\n1\r\na\r\n", b"1\r\na\r\n"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\nfirst\r\n\r\nsecond", b"first\r\n\r\nsecond"),
+        (b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n1\r\na\r\n0\r\n\r\n", b"a"),
+        (b"HTTP/1.1 200 OK\r\nServer: cut off", None),
     ],
 )
 def test_transfer_framing(message, payload):
     assert http_payload(message) == payload
 
 
+@pytest.mark.parametrize("length", [10**15, 10**30])
+def test_an_absurd_length_is_a_fault_of_the_file(length):
+    archive = record(b"sound") + b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % length
+    records = read_records(io.BufferedReader(io.BytesIO(archive)))
+    assert next(records)[1] == b"sound"
+    with pytest.raises(ValueError, match="ends inside a record"):
+        next(records)
+
+
+def test_a_block_of_megabytes_is_read_whole():
+    blocks = [bytes(range(251)) * 20_000, b"", b"next"]
+    assert [block for _, block in read_records(io.BytesIO(b"".join(map(record, blocks))))] == blocks
+
+
+def test_a_file_of_another_kind_is_refused_by_its_first_bytes():
+    stream = io.BytesIO(bytes(1_000_000))
+    with pytest.raises(ValueError, match="WARC version"):
+        next(read_records(stream))
+    assert stream.tell() < 100
+
+
 def test_no_pages_make_no_files(spark, tmp_path):
     files = write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert payload_index(read_archives(files)).collect() == []

@@ -8,6 +8,10 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+_VERSION_BYTES = 32
+_READ_BYTES = 1 << 20
+# Some servers end their header lines with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 
@@ -22,7 +26,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by their names in lower case, and its block. Broken framing is a ``ValueError``."""
-    for version in stream:
+    while version := stream.readline(_VERSION_BYTES):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/1."):
@@ -37,10 +41,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 fields[name := label.lower()] = value.strip()
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("a record has no length")
-        block = stream.read(length := int(fields["content-length"]))
-        if len(block) < length:
-            raise ValueError("the file ends inside a record")
-        yield fields, block
+        yield fields, _read_block(stream, int(fields["content-length"]))
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -50,9 +51,11 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 
 def http_payload(message: bytes) -> bytes | None:
     """The body of an HTTP message without chunk sizes, extensions and trailers; none if the framing is broken."""
-    head, blank_line, body = message.partition(b"\r\n\r\n")
+    if not (blank_line := _END_OF_HEAD.search(message)):
+        return None
+    head, body = message[: blank_line.start()], message[blank_line.end() :]
     if not _IS_CHUNKED.search(head):
-        return body if blank_line else None
+        return body
     chunks, position = [], 0
     while size_line := _CHUNK_SIZE_LINE.match(body, position):
         end = size_line.end() + int(size_line[1], 16)
@@ -67,3 +70,14 @@ def http_payload(message: bytes) -> bytes | None:
 
 def labelled_digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, because one read would reserve all the memory that a damaged length asks for."""
+    pieces = []
+    while length:
+        if not (piece := stream.read(min(length, _READ_BYTES))):
+            raise ValueError("the file ends inside a record")
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
