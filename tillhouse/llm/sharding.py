@@ -57,7 +57,10 @@ class Shards:
         return cls(spark.read.schema(_FILES).parquet(f"{folder}/files"), schema)
 
     def read(self) -> DataFrame:
-        """All rows, with their ``shard`` and their ``slot`` in it, which is gapless from 0."""
+        """All rows, with their ``shard`` and their ``slot`` in it, which is gapless from 0.
+
+        These two replace any columns of the same names in the result; the files keep such columns as they were.
+        """
         rows, file = self._rows_of(self.files)
         slot = F.col(file).first_slot + F.col(file).row
         return rows.withColumns({"shard": F.col(file).shard, "slot": slot}).drop(file)
