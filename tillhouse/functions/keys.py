@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.columns import quoted, sql_text
+from tillhouse.columns import ORIGINAL_KEY, ROW_KEY, quoted, sql_text
 
 
 def row_key(schema: T.StructType, names: Iterable[str]) -> Column:
@@ -44,6 +44,19 @@ def joined_text_key(names: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws("||", *map(quoted, names)), 256)
 
 
+def with_packed_keys(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], *other_keys: str) -> DataFrame:
+    """Apply ``shuffle`` while the keys are 32 bytes instead of 64 hex digits. Any other text in them stays text."""
+    packed, unpacked = {}, {}
+    for name in (ROW_KEY, ORIGINAL_KEY, *other_keys):
+        if (name, "string") in rows.dtypes:
+            is_digest = F.col(name).rlike(r"^[0-9a-f]{64}\z")
+            packed |= {name: F.when(~is_digest, F.col(name)), f"bytes of {name}": F.when(is_digest, F.unhex(name))}
+            unpacked[name] = F.coalesce(F.lower(F.hex(f"bytes of {name}")), name)
+    if not packed:
+        return shuffle(rows)
+    return shuffle(rows.withColumns(packed)).withColumns(unpacked).drop(*(packed.keys() - unpacked.keys()))
+
+
 def _as_text(field: T.StructField) -> str:
     """SQL for a column's value as text; instants become numbers so that no time zone enters a key."""
     value = quoted(field.name)

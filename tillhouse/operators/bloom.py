@@ -7,12 +7,15 @@ equi-join on the word's number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.increment import BROADCAST_KEYS
+from tillhouse.storage.scratch import Store
 from tillhouse.storage.table import Table
 
 # A word and its number take 16 bytes: 3.2 bytes per value, for about one false positive in a hundred.
@@ -20,6 +23,8 @@ _VALUES_PER_WORD = 5
 _BITS_PER_VALUE = 5
 # With a larger share of its bits set, a filter would give over one and a half false positives in a hundred.
 _MAX_FILL = 0.37
+# Unused words take no room, and with this many a screen of few keys lets next to nothing else through.
+_MIN_SCREEN_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,11 +78,54 @@ class BloomTable:
         return placed.join(self.words, "word_no", "left").select(*rows.columns, all_set.alias(name))
 
 
-def _word_no(word_count: int) -> Column:
-    return F.pmod(F.xxhash64("value_hash"), F.lit(word_count)).alias("word_no")
+@dataclass(frozen=True)
+class KeyScreen:
+    """A filter that is sent to every executor, to tell without a shuffle which rows a join has to look at.
+
+    It has at most :data:`BROADCAST_KEYS` words. Beyond some ten keys a word it lets ever more rows through,
+    which costs time but never changes the result of the exact step behind it.
+    """
+
+    words: DataFrame
+    word_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key_hash: Column, row_count: int | None = None) -> KeyScreen:
+        """A screen for the 64-bit ``key_hash`` of ``rows``, which are read again at every use."""
+        row_count = rows.count() if row_count is None else row_count
+        word_count = min(BROADCAST_KEYS, max(_MIN_SCREEN_WORDS, row_count // _VALUES_PER_WORD))
+        words = rows.select(key_hash.alias("value_hash")).groupBy(_word_no(word_count)).agg(F.bit_or(_mask()))
+        return cls(words.toDF("screen word", "screen bits"), word_count)
+
+    @classmethod
+    def of_contested(cls, arriving: DataFrame, stored: DataFrame | None, key_hash: Column, store: Store) -> KeyScreen:
+        """A screen for the arriving keys that come more than once or are stored already. Only hashes are shuffled."""
+        hashes = arriving.select(key_hash.alias("key_hash"))
+        if stored is not None:
+            hashes = hashes.union(cls.of(arriving, key_hash).split(stored, key_hash)[0].select(key_hash))
+        return cls.of(store(hashes.groupBy("key_hash").count().where("count > 1")), F.col("key_hash"))
+
+    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely do not."""
+        word_no, mask = _word_no(self.word_count, "screen hash"), _mask("screen hash")
+        hashed = rows.withColumn("screen hash", key_hash)
+        probed = hashed.join(F.broadcast(self.words), word_no == F.col("screen word"), "left")
+        passes, working = F.col("screen bits").bitwiseAND(mask).eqNullSafe(mask), ["screen hash", *self.words.columns]
+        return probed.where(passes).drop(*working), probed.where(~passes).drop(*working)
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have the key of a ``wanted`` row, and those that surely do not; see :class:`KeyScreen`."""
+    return KeyScreen.of(wanted, F.xxhash64(*keys), wanted_rows).split(rows, F.xxhash64(*keys))
+
+
+def _word_no(word_count: int, value_hash: str = "value_hash") -> Column:
+    return F.pmod(F.xxhash64(value_hash), F.lit(word_count)).alias("word_no")
 
 
-def _mask() -> Column:
+def _mask(value_hash: str = "value_hash") -> Column:
     """The bits of a value: each run of six bits in its hash picks one of the word's 64."""
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(value_hash, {6 * n}) & 63))") for n in range(_BITS_PER_VALUE))
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(`{value_hash}`, {6 * n}) & 63))") for n in range(_BITS_PER_VALUE))
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

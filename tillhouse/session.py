@@ -20,6 +20,9 @@ _DEFAULTS = {
 }
 # Without its native library, Hadoop starts a process for every local file and folder that it creates.
 _QUICK_PROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+# Order lines take some twenty times their Parquet size in memory, so a task could not sort one of Spark's default
+# splits without spilling. The cost of opening shrinks alike, so that a task takes as many small files as before.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.columns import quoted, sql_text
-from tillhouse.session import scoped_settings
+from tillhouse.functions.keys import with_packed_keys
+from tillhouse.session import SMALL_SPLITS, scoped_settings
 from tillhouse.storage.files import list_files
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.manifest import Manifest, ManifestLog
@@ -47,7 +48,17 @@ _FILE_FIELDS = (
     T.StructField("content", T.BinaryType()),
 )
 
+# Partitions that average fewer rows, or more small files, have their files merged in a shuffle when rewritten.
+_MIN_ROWS_IN_PLACE = 1_000
+_MAX_SMALL_FILES = 8
+_ROWS_OF_SMALL_FILE = 50_000
+
 WRITE_SETTINGS = {
+    **SMALL_SPLITS,
+    # Keys are most of a table's bytes, and unlike Spark's default codec this one halves hex digits.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Otherwise the shuffle files of all the writes in a run pile up until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Spark's default for timestamps has no statistics, so filters on them could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Splitting and keying a wide record generates a method that the JVM would only interpret; have it cut up.
@@ -187,21 +198,39 @@ class Table:
         for name in self._data.made - live:
             self._data.remove(name)
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few files, while Spark splits any partition that is large."""
+        partition_by = self.manifest().partition_by
+        return with_packed_keys(rows, lambda packed: packed.hint("rebalance", *partition_by)) if partition_by else rows
+
     def replace(
-        self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0, note: str | None = None
+        self,
+        rows: DataFrame,
+        batch_no: int | None = None,
+        source_version: int = 0,
+        note: str | None = None,
+        arranged: bool = False,
     ) -> Manifest:
-        """Make ``rows`` the whole content of the table."""
-        return self._overwrite(self._balanced(rows), batch_no=batch_no, source_version=source_version, note=note)
+        """Make ``rows`` the whole content of the table. See :meth:`append` for ``arranged``."""
+        rows = rows if arranged else self.balanced(rows)
+        return self._overwrite(rows, batch_no=batch_no, source_version=source_version, note=note)
 
     def append(
-        self, rows: DataFrame, batch_no: int | None = None, source_version: int = 0, derive: Derivation | None = None
+        self,
+        rows: DataFrame,
+        batch_no: int | None = None,
+        source_version: int = 0,
+        derive: Derivation | None = None,
+        arranged: bool = False,
     ) -> Manifest:
         """Add ``rows``. The first run replaces any leftovers; later ones let new columns in.
 
         Args:
             derive: Adds columns once the rows have reached their writers, so that those are never shuffled.
+            arranged: Each partition's rows lie together already, and are written without a shuffle.
         """
-        rows = derive(self._balanced(rows)) if derive else self._balanced(rows)
+        rows = rows if arranged else self.balanced(rows)
+        rows = derive(rows) if derive else rows
         if not self.exists():
             return self._overwrite(rows, batch_no=batch_no, source_version=source_version)
         before = self.recover()
@@ -225,17 +254,30 @@ class Table:
         batch_no: int | None = None,
         note: str | None = None,
         source_version: int = 0,
+        in_place: DataFrame | None = None,
     ) -> Manifest:
         """Make ``rows`` the content of the labelled partitions and leave the files of all others alone.
 
         A listed partition for which ``rows`` has nothing disappears from the table.
+
+        Args:
+            in_place: Further content that lies together by partition already, such as the stored rows that stay.
+                In a large rewrite it goes from file to file without a shuffle.
         """
+
+        def with_rest(part: DataFrame) -> DataFrame:
+            return part if in_place is None else part.unionByName(in_place, allowMissingColumns=True)
+
         if not self.exists():
-            return self.replace(rows, batch_no, source_version, note)
-        untouched_rows = self.recover().total_rows_written - self.read(partitions).count()
-        run = self._rewrite_of(partitions, rows.schema, batch_no=batch_no, note=note)
+            return self.replace(with_rest(rows), batch_no, source_version, note)
+        total_rows, held_rows = self.recover().total_rows_written, self.read(partitions).count()
+        if in_place is not None and self._is_well_packed(partitions, held_rows):
+            content = with_rest(self.balanced(rows))
+        else:
+            content = self.balanced(with_rest(rows))
+        run = self._rewrite_of(partitions, content.schema, batch_no=batch_no, note=note)
         run = replace(run, data_version=run.version, source_version=source_version or run.source_version)
-        return self._commit(run, untouched_rows + self._write(self._balanced(rows), run))
+        return self._commit(run, total_rows - held_rows + self._write(content, run))
 
     def repack(self, rows: DataFrame, partitions: Collection[str]) -> Manifest:
         """Store the unchanged ``rows`` of some partitions again, one file per partition and task."""
@@ -306,10 +348,11 @@ class Table:
         kept = {number: labels for number, labels in kept.items() if labels}
         return self._in_new_folder(run, widen(run.schema, schema), kept)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few files, while Spark splits any partition that is large."""
-        partition_by = self.manifest().partition_by
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
+    def _is_well_packed(self, partitions: Collection[str], held_rows: int) -> bool:
+        if held_rows < _MIN_ROWS_IN_PLACE * len(partitions):
+            return False
+        files = self.files().where(self.in_partitions(partitions)).count()
+        return files <= _MAX_SMALL_FILES * len(partitions) + held_rows // _ROWS_OF_SMALL_FILE
 
     def _overwrite(self, rows: DataFrame, **changes) -> Manifest:
         run = self._next_run(action="overwrite", **changes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import (
@@ -18,7 +18,7 @@ from tillhouse.columns import (
     with_absent_as_null,
 )
 from tillhouse.functions import csv
-from tillhouse.functions.keys import joined_text_key
+from tillhouse.functions.keys import joined_text_key, row_key
 from tillhouse.operators.features import FEATURES, padded_day_parts
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.ledger import LEDGER_COLUMNS, pending_files
@@ -138,11 +138,22 @@ class Bronze:
 
 def keyed_records(records: DataFrame, rules: CastRules = SALE_RULES) -> DataFrame:
     """Add the row key and the order day's partition columns. Rows without a readable date get null ones."""
-    rows = with_absent_as_null(records.drop(LINE_NUMBER), ["order_date"])
-    keyed = with_row_key(rows, [name for name in rows.columns if name not in BOOKKEEPING])
+    keyed = with_row_key(*_with_key_fields(records))
     return keyed.withColumns(padded_day_parts(rules.parsed("order_date")))
 
 
+def record_key(records: DataFrame) -> Column:
+    """Gives the key of :func:`keyed_records` again: from its fields, unless the added columns took a field's name."""
+    rows, fields = _with_key_fields(records)
+    intact = {ROW_KEY, *BY_DAY}.isdisjoint(name.lower() for name in fields)
+    return row_key(rows.schema, fields) if intact else F.col(ROW_KEY)
+
+
+def _with_key_fields(records: DataFrame) -> tuple[DataFrame, list[str]]:
+    rows = with_absent_as_null(records.drop(LINE_NUMBER), ["order_date"])
+    return rows, [name for name in rows.columns if name not in BOOKKEEPING]
+
+
 def source_names(headers: DataFrame) -> list[str]:
     """The columns that make up a record. The exporter's line number is not one of them."""
     return [name for name in csv_text.all_names(headers) if name != LINE_NUMBER]

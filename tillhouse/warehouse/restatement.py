@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, BY_MONTH, ROW_KEY
+from tillhouse.operators.bloom import KeyScreen
+from tillhouse.operators.by_day import rows_per_day, unseen_by_day
 from tillhouse.operators.increment import first_per_key, prefiltered
 from tillhouse.operators.skew import salted_join
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Table
-from tillhouse.warehouse.bronze import keyed_records
+from tillhouse.storage.table import WRITE_SETTINGS, Table
+from tillhouse.warehouse.bronze import keyed_records, record_key
 
 _HOLDING = (ROW_KEY, "file_path", *BY_DAY)
 
@@ -33,24 +35,34 @@ class RestatedBronze:
         """Let each ``file_path`` in ``deliveries`` hold exactly the records that it has there.
 
         Only days on which some file gained or lost a line are rewritten. The holdings are stored last, so a
-        run that stops halfway finds the same differences again.
+        run that stops halfway finds the same differences again. A new line that one file brings needs no comparing,
+        and neither does a stored line without a change: both are written without a further shuffle.
         """
-        with scratch_tables(deliveries.sparkSession, "restatement") as store:
-            delivered = store(keyed_records(deliveries.distinct()))
-            changes = delivered.select(*_HOLDING, F.lit(1).alias("change"))
-            if self.holdings.exists():
+        key_hash = F.xxhash64(ROW_KEY)
+        with scratch_tables(deliveries.sparkSession, "restatement", WRITE_SETTINGS) as store:
+            keyed = keyed_records(deliveries)
+            day_rows = rows_per_day(keyed)
+            delivered = store(unseen_by_day(keyed, record_key(deliveries), day_rows, per=["file_path"]))
+            stored = self.lines.read(list(day_rows)) if self.holdings.exists() else None
+            contested, fresh = KeyScreen.of_contested(delivered, stored, key_hash, store).split(delivered, key_hash)
+            changes, gains = (rows.select(*_HOLDING, F.lit(1).alias("change")) for rows in (contested, fresh))
+            fresh_lines = fresh.withColumn("file_count", F.lit(1).cast("bigint"))
+            if stored is None:
+                shared_lines = self.lines.balanced(_held_lines(contested, changes))
+                self.lines.replace(shared_lines.unionByName(fresh_lines), batch_no, arranged=True)
+            else:
                 self.holdings.recover()
                 known = self.reach.read().join(delivered.select("file_path").distinct(), "file_path", "left_semi")
                 changes = store(_net(changes.union(self._released_by(store(known)))))
-                days = self.lines.partitions_of(changes)
+                days = self.lines.partitions_of(changes.union(gains))
                 if not days:
                     self.lines.skip(batch_no)
                     return
-                self.lines.replace_partitions(self._restated(days, delivered, changes), days, batch_no)
-            else:
-                self.lines.replace(_held_lines(delivered, changes), batch_no)
-            self.reach.append(changes.groupBy("file_path", *BY_MONTH).count(), batch_no)
-            self.holdings.append(changes, batch_no)
+                restated, others = self._restated(days, contested, changes)
+                in_place = others.unionByName(fresh_lines, allowMissingColumns=True)
+                self.lines.replace_partitions(restated, days, batch_no, in_place=in_place)
+            self.reach.append(changes.union(gains).groupBy("file_path", *BY_MONTH).count(), batch_no)
+            self.holdings.append(self.holdings.balanced(changes).union(gains), batch_no, arranged=True)
 
     def _released_by(self, resent: DataFrame) -> DataFrame:
         """The changes that would take all lines away from the files in these rows of ``reach``."""
@@ -59,14 +71,17 @@ class RestatedBronze:
         held = salted_join(nearby, files, ["file_path"], "left_semi", key_rows=files)
         return held.select(*_HOLDING, -F.col("change"))
 
-    def _restated(self, days: list[str], delivered: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new content of ``days``. Only the lines with a change have their holders counted again."""
-        keys, stored = changes.select(ROW_KEY).distinct(), self.lines.read(days)
-        earlier = self.holdings.read(self.holdings.partitions_of(changes)).where(self.lines.in_partitions(days))
+    def _restated(self, days: list[str], delivered: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of ``days`` that may have a change, with their holders counted again, and all the others."""
+        keys, key_hash = changes.select(ROW_KEY).distinct(), F.xxhash64(ROW_KEY)
+        screen = KeyScreen.of(changes, key_hash)
+        stored, others = screen.split(self.lines.read(days), key_hash)
+        nearby = self.holdings.read(self.holdings.partitions_of(changes)).where(self.lines.in_partitions(days))
+        earlier, _ = screen.split(nearby, key_hash)
         holdings = _net(earlier.join(keys, ROW_KEY, "left_semi").unionByName(changes))
         texts = stored.join(keys, ROW_KEY, "left_semi").drop("file_count")
         changed = _held_lines(texts.unionByName(delivered, allowMissingColumns=True), holdings)
-        return changed.unionByName(stored.join(keys, ROW_KEY, "left_anti"), allowMissingColumns=True)
+        return changed.unionByName(stored.join(keys, ROW_KEY, "left_anti"), allowMissingColumns=True), others
 
 
 def _net(changes: DataFrame) -> DataFrame:
