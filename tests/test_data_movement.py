@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.helpers import data_files, rows_of
+from tests.helpers import data_files, rows_of, text_frame
 from tillhouse.columns import SALE_FIELDS
+from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
+from tillhouse.warehouse import Warehouse, erasure
 from tillhouse.warehouse.restatement import RestatedBronze
 
 LINES = 2_400
@@ -92,3 +95,26 @@ def test_a_write_leaves_compact_keys_and_no_shuffle_files(spark, root):
     assert shuffle_files() <= before
     assert rows_of(table.read()) == rows_of(rows)
     assert sum(path.stat().st_size for path in data_files(root)) < 45 * LINES
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1])
+def test_an_erasure_does_not_shuffle_other_customers(spark, root, watch, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(erasure, "BROADCAST_KEYS", broadcast_keys)
+    warehouse = Warehouse(spark, str(root))
+    warehouse.run_records(_records(spark))
+    shuffles = watch()
+    erasure.erase_customers(warehouse, text_frame(spark, {"customer_id": "C-0"}))
+    silver = warehouse.silver.table.read().selectExpr("customer_id IS NULL", "erased")
+    assert rows_of(silver) == {(True, True): 4, (False, None): LINES - 4}
+    assert shuffles.rows_with("product_name") < 50
+
+
+def test_large_days_are_cut_and_many_copies_of_a_line_reach_no_writer(spark, root, watch, monkeypatch):
+    monkeypatch.setattr(by_day, "ROWS_PER_WRITER", 100)
+    bronze = Warehouse(spark, str(root)).bronze
+    bronze.store(_records(spark, 0, 300), batch_no=1)
+    shuffles = watch()
+    copies = _records(spark, 600, 601).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(LINES)))).drop("copy")
+    bronze.store(_records(spark, 200, 600).union(copies), batch_no=2)
+    assert _numbers(bronze.table) == list(range(601)) and bronze.table.files().count() > 4
+    assert shuffles.rows_with("product_name") < 1_000
