@@ -15,6 +15,7 @@ from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse, erasure
 from tillhouse.warehouse.restatement import RestatedBronze
+from tillhouse.warehouse.rollback import withdraw_batch
 
 LINES = 2_400
 
@@ -118,3 +119,14 @@ def test_large_days_are_cut_and_many_copies_of_a_line_reach_no_writer(spark, roo
     bronze.store(_records(spark, 200, 600).union(copies), batch_no=2)
     assert _numbers(bronze.table) == list(range(601)) and bronze.table.files().count() > 4
     assert shuffles.rows_with("product_name") < 1_000
+
+
+def test_a_withdrawal_shuffles_only_the_lines_that_change(spark, root, watch):
+    warehouse = Warehouse(spark, str(root), keep_receipts=True)
+    warehouse.run_records(_records(spark, 0, 10))
+    warehouse.run_records(_records(spark, 6, LINES))
+    shuffles = watch()
+    withdraw_batch(warehouse, 1)
+    for name, rows in {"bronze": LINES - 6, "silver": LINES - 6, "sales": LINES // 4 - 1}.items():
+        assert rows_of(warehouse.tables[name].read(), "batch_no") == {2: rows}
+    assert 0 < shuffles.rows_with("product_name") < 50
