@@ -14,6 +14,7 @@ from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse, erasure
+from tillhouse.warehouse.corrections import CurrentLines
 from tillhouse.warehouse.restatement import RestatedBronze
 from tillhouse.warehouse.rollback import withdraw_batch
 
@@ -130,3 +131,16 @@ def test_a_withdrawal_shuffles_only_the_lines_that_change(spark, root, watch):
     for name, rows in {"bronze": LINES - 6, "silver": LINES - 6, "sales": LINES // 4 - 1}.items():
         assert rows_of(warehouse.tables[name].read(), "batch_no") == {2: rows}
     assert 0 < shuffles.rows_with("product_name") < 50
+
+
+def _feed(records, batch_no=1):
+    arrival = {"batch_no": F.lit(batch_no), "landed_at": F.timestamp_seconds(F.lit(0)), "row_id": F.expr("1L")}
+    return records.withColumns(arrival)
+
+
+def test_a_merge_shuffles_new_lines_once_and_unchanged_ones_never(spark, root, watch):
+    current, shuffles = CurrentLines(spark, str(root)), watch()
+    current.merge(_feed(_records(spark)), 1)
+    current.merge(_feed(_records(spark, LINES - 2, LINES + 3), 2), 2)
+    assert rows_of(current.table.read(), "first_batch", "batch_no") == {(1, 1): LINES - 2, (1, 2): 2, (2, 2): 3}
+    assert LINES < shuffles.rows_with("product_name") < LINES + 50

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, ROW_KEY
-from tillhouse.operators.bloom import split_by_keys
+from tillhouse.operators.bloom import KeyScreen, split_by_keys
 from tillhouse.operators.by_day import rows_per_day, unseen_by_day
-from tillhouse.operators.increment import first_per_key, missing_from, prefiltered
+from tillhouse.operators.increment import first_per_key, missing_from
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Derivation, Table
+from tillhouse.storage.table import WRITE_SETTINGS, Derivation, Table
 
 BUCKETS = 32
 _BUCKET_PREFIX = "bucket_of_"
@@ -91,20 +91,26 @@ def merge_by_key(
 ) -> Manifest:
     """Insert new keys and update known ones, rewriting only partitions that gain, change or lose a row.
 
-    Only the stored rows of the updates' keys are resolved, and a key whose row stays the same touches nothing.
+    Only keys that are stored already or come more than once are resolved, and a key whose row stays the same
+    touches nothing. The other updates are shuffled once, to their writers, and the other stored rows stay in place.
 
     Args:
-        resolve: Reduces stored rows and updates, taken together, to one row per key.
+        resolve: Reduces stored rows and updates, taken together, to one row per key. A key's only row stays as it is.
     """
-    if not table.exists():
-        return table.replace(resolve(updates), batch_no)
-    with scratch_tables(table.spark, "merge") as store:
-        wanted = store(updates.select(*keys).distinct())
-        matched = store(prefiltered(table.read(), wanted, keys[0]).join(wanted, list(keys), "left_semi"))
-        changed = store(resolve(matched.unionByName(updates)).select(*matched.columns).subtract(matched))
-        replaced = matched.join(changed, list(keys), "left_semi")
-        touched = table.partitions_of(replaced.unionByName(changed))
+    key_hash = F.xxhash64(*keys)
+    stored = table.read() if table.exists() else None
+    with scratch_tables(table.spark, "merge", WRITE_SETTINGS) as store:
+        screen = KeyScreen.of_contested(updates, stored, key_hash, store)
+        contested, fresh = screen.split(updates, key_hash)
+        if stored is None:
+            return table.replace(resolve(contested).unionByName(fresh), batch_no)
+        wanted = contested.select(*keys).distinct()
+        matched = store(screen.split(stored, key_hash)[0].join(wanted, list(keys), "left_semi"))
+        changed = store(resolve(matched.unionByName(contested)).select(*matched.columns).subtract(matched))
+        replaced, incoming = matched.join(changed, list(keys), "left_semi"), changed.unionByName(fresh)
+        touched = table.partitions_of(replaced.unionByName(incoming))
         if not touched:
             return table.skip(batch_no)
-        rows = missing_from(table.read(touched), replaced, keys).unionByName(changed)
-        return table.replace_partitions(rows, touched, batch_no)
+        possible, others = screen.split(table.read(touched), key_hash)
+        rows = missing_from(possible, replaced, keys).unionByName(incoming)
+        return table.replace_partitions(rows, touched, batch_no, in_place=others)
