@@ -144,3 +144,13 @@ def test_a_merge_shuffles_new_lines_once_and_unchanged_ones_never(spark, root, w
     current.merge(_feed(_records(spark, LINES - 2, LINES + 3), 2), 2)
     assert rows_of(current.table.read(), "first_batch", "batch_no") == {(1, 1): LINES - 2, (1, 2): 2, (2, 2): 3}
     assert LINES < shuffles.rows_with("product_name") < LINES + 50
+
+
+def test_the_records_of_due_files_are_picked_without_a_shuffle(spark, root, watch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listing = session.range(3).selectExpr("string(id) AS path", "timestamp_seconds(0) AS modified", "id AS size_bytes")
+    bronze, shuffles = Warehouse(session, str(root)).bronze, watch()
+    bronze.ingest_records(_records(session), listing, batch_no=1)
+    assert _numbers(bronze.table) == list(range(30))
+    assert shuffles.rows_with("product_name") == 30

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.increment import BROADCAST_KEYS
-from tillhouse.storage.scratch import Store
+from tillhouse.operators.skew import salted_join
+from tillhouse.storage.scratch import Store, materialize
 from tillhouse.storage.table import Table
 
 # A word and its number take 16 bytes: 3.2 bytes per value, for about one false positive in a hundred.
@@ -121,6 +122,19 @@ def split_by_keys(
     return KeyScreen.of(wanted, F.xxhash64(*keys), wanted_rows).split(rows, F.xxhash64(*keys))
 
 
+def with_listed_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is ``listed``, for keys that have many rows each, such as files.
+
+    The distinct keys are looked up first. Only rows that pass the screens of both the listed and the other keys
+    are left in doubt, and only those are shuffled for an exact join.
+    """
+    marks = listed.select(*keys).distinct().withColumn("is listed", F.lit(True))
+    present = materialize(rows.groupBy(*keys).count().join(marks, list(keys), "left"))
+    wanted, unwanted = present.where(F.isnotnull("is listed")), present.where(F.isnull("is listed"))
+    doubtful, certain = split_by_keys(split_by_keys(rows, wanted, keys)[0], unwanted, keys)
+    return certain.unionByName(salted_join(doubtful, wanted.select(*keys), keys, "left_semi", key_rows=present))
+
+
 def _word_no(word_count: int, value_hash: str = "value_hash") -> Column:
     return F.pmod(F.xxhash64(value_hash), F.lit(word_count)).alias("word_no")
 

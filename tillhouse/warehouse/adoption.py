@@ -12,7 +12,7 @@ from tillhouse.columns import BY_DAY, LINE_NUMBER, LINEAGE, ORIGINAL_KEY, ROW_KE
 from tillhouse.functions.parsing import is_json
 from tillhouse.operators.increment import first_per_key
 from tillhouse.operators.ledger import entries_in_documents
-from tillhouse.warehouse.bronze import Bronze, keyed_records, update_ledger
+from tillhouse.warehouse.bronze import Bronze, keyed_records, record_key, update_ledger
 from tillhouse.warehouse.loading import append_unseen
 
 ADOPTED_BATCH = 0
@@ -39,7 +39,8 @@ def adopt(bronze: Bronze, old_table: str, state_files: str) -> None:
     texts = (F.col(quoted(field.name)).cast("string") for field in fields)
     records = old.select(*texts, F.col(ROW_KEY).alias(ORIGINAL_KEY), "file_path")
     lineage = {"batch_no": F.lit(ADOPTED_BATCH), "execution_datetime": F.current_timestamp()}
-    append_unseen(bronze.table, keyed_records(records, bronze.rules).withColumns(lineage), ADOPTED_BATCH)
+    keyed = keyed_records(records, bronze.rules).withColumns(lineage)
+    append_unseen(bronze.table, keyed, ADOPTED_BATCH, key=record_key(records))
 
     # Where state files disagree, the newest version counts, and of equal ones the one that gets the file read again.
     entries = first_per_key(entries_in_documents(documents), ["path"], [F.desc("modified"), "data_written", "doc_path"])

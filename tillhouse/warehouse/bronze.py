@@ -19,11 +19,11 @@ from tillhouse.columns import (
 )
 from tillhouse.functions import csv
 from tillhouse.functions.keys import joined_text_key, row_key, with_packed_keys
+from tillhouse.operators.bloom import with_listed_keys
 from tillhouse.operators.features import FEATURES, padded_day_parts
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.ledger import LEDGER_COLUMNS, pending_files
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
-from tillhouse.operators.skew import salted_join
 from tillhouse.sources import csv_text
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.landing import LandingFolder, is_marker
@@ -90,7 +90,7 @@ class Bronze:
     def ingest_records(self, records: DataFrame, listing: DataFrame, batch_no: int) -> Manifest:
         """Like :meth:`ingest`, for listed files whose ``records`` come split into columns, with their ``file_path``."""
         pending = materialize(self._pending(listing))
-        due = salted_join(records, pending.selectExpr("path AS file_path"), ["file_path"], "left_semi")
+        due = with_listed_keys(records, pending.selectExpr("path AS file_path"), ["file_path"])
         manifest = self.store_parsed(due, batch_no)
         update_ledger(self.ledger, pending.selectExpr("*", f"{batch_no} AS batch_no", "true AS data_written"), batch_no)
         return manifest
