@@ -133,6 +133,14 @@ def test_a_withdrawal_shuffles_only_the_lines_that_change(spark, root, watch):
     assert 0 < shuffles.rows_with("product_name") < 50
 
 
+def test_a_repeated_load_shuffles_only_the_stored_keys_that_it_brings(spark, root, watch):
+    bronze = Warehouse(spark, str(root)).bronze
+    bronze.store(_records(spark), batch_no=1)
+    shuffles = watch()
+    assert bronze.store(_records(spark, 0, 10), batch_no=1).rows_added == 0
+    assert shuffles.rows_with("nk") == 0 and shuffles.rows_with("order_id") == 20
+
+
 def _feed(records, batch_no=1):
     arrival = {"batch_no": F.lit(batch_no), "landed_at": F.timestamp_seconds(F.lit(0)), "row_id": F.expr("1L")}
     return records.withColumns(arrival)
