@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tests.helpers import data_files, rows_of, text_frame
 from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
-from tillhouse.warehouse import Warehouse, erasure
+from tillhouse.warehouse import Warehouse, compaction, erasure
 from tillhouse.warehouse.corrections import CurrentLines
 from tillhouse.warehouse.restatement import RestatedBronze
 from tillhouse.warehouse.rollback import withdraw_batch
@@ -162,3 +163,13 @@ def test_the_records_of_due_files_are_picked_without_a_shuffle(spark, root, watc
     bronze.ingest_records(_records(session), listing, batch_no=1)
     assert _numbers(bronze.table) == list(range(30))
     assert shuffles.rows_with("product_name") == 30
+
+
+def test_compaction_takes_more_tasks_for_more_rows(spark, root, monkeypatch):
+    monkeypatch.setattr(compaction, "MEAN_ROWS_PER_TASK", 2)
+    table = Table(spark, str(root), ["day"])
+    for run in range(2):
+        table.append(spark.range(8).selectExpr(f"concat({run}, id) AS nk", "int(id) AS day"))
+    compaction.compact(table)
+    names = Counter(Path(path).name for path in rows_of(table.files(), "path"))
+    assert names.total() == 8 and len(names) > spark.sparkContext.defaultParallelism

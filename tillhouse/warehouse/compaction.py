@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import ROW_KEY
+from tillhouse.functions.keys import with_packed_keys
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Files reach tasks by hash, so some tasks get several times the average, and must still sort it in memory.
+MEAN_ROWS_PER_TASK = 100_000
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -38,7 +41,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Manifest:
     quota = F.broadcast(crowded.select(label, "files needed"))
     rows = table.read(partitions).select("*", label).join(quota, "in partition")
     extra_files = crowded.agg(F.sum(F.col("files needed") - 1)).first()[0]
-    writers = min(len(partitions), table.spark.sparkContext.defaultParallelism) + extra_files
+    tasks = max(table.spark.sparkContext.defaultParallelism, table.read(partitions).count() // MEAN_ROWS_PER_TASK)
+    writers = min(len(partitions), tasks) + extra_files
     file_no = F.pmod(F.xxhash64(ROW_KEY), F.col("files needed"))
-    packed = rows.repartition(writers, *before.partition_by, file_no).drop("in partition", "files needed")
-    return table.repack(packed, partitions)
+    numbered = rows.withColumn("file no", file_no).drop("in partition", "files needed")
+    gathered = with_packed_keys(numbered, lambda packed: packed.repartition(writers, *before.partition_by, "file no"))
+    return table.repack(gathered.drop("file no"), partitions)
