@@ -173,3 +173,12 @@ def test_compaction_takes_more_tasks_for_more_rows(spark, root, monkeypatch):
     compaction.compact(table)
     names = Counter(Path(path).name for path in rows_of(table.files(), "path"))
     assert names.total() == 8 and len(names) > spark.sparkContext.defaultParallelism
+
+
+def test_landed_records_are_shuffled_once_and_without_their_keys(spark, tmp_path, root, watch):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text("Order ID,Order Date\nO-1,01/03/2018\nO-2,02/03/2018\n")
+    warehouse, shuffles = Warehouse(spark, str(root)), watch()
+    warehouse.run_bronze(str(tmp_path / "landing"))
+    assert rows_of(warehouse.bronze.table.read(), "order_id") == Counter(["O-1", "O-2"])
+    assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (2, 0)
