@@ -182,3 +182,16 @@ def test_landed_records_are_shuffled_once_and_without_their_keys(spark, tmp_path
     warehouse.run_bronze(str(tmp_path / "landing"))
     assert rows_of(warehouse.bronze.table.read(), "order_id") == Counter(["O-1", "O-2"])
     assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (2, 0)
+
+
+def _with_bronze(spark, root, **layouts):
+    warehouse = Warehouse(spark, str(root), layouts)
+    warehouse.bronze.store(_records(spark), batch_no=1)
+    return warehouse
+
+
+def test_silver_shuffles_each_line_once_and_without_key_or_features(spark, root, watch):
+    warehouse, shuffles = _with_bronze(spark, root), watch()
+    warehouse.run_silver(["silver"])
+    assert _numbers(warehouse.silver.table) == list(range(LINES))
+    assert (shuffles.rows_with("product_name"), shuffles.rows_with("nk", "city_country")) == (LINES, 0)
