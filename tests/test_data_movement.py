@@ -195,3 +195,13 @@ def test_silver_shuffles_each_line_once_and_without_key_or_features(spark, root,
     warehouse.run_silver(["silver"])
     assert _numbers(warehouse.silver.table) == list(range(LINES))
     assert (shuffles.rows_with("product_name"), shuffles.rows_with("nk", "city_country")) == (LINES, 0)
+
+
+def test_a_later_silver_run_meets_a_respelt_line_in_its_only_wide_shuffle(spark, root, watch):
+    warehouse = _with_bronze(spark, root)
+    warehouse.run_silver(["silver"])
+    warehouse.bronze.store(_records(spark, LINES - 1, LINES + 5).withColumn("sales", F.lit(" ")), batch_no=2)
+    shuffles = watch()
+    warehouse.run_silver(["silver"])
+    assert _numbers(warehouse.silver.table) == list(range(LINES + 5))
+    assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (7, 0)
