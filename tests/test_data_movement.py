@@ -205,3 +205,12 @@ def test_a_later_silver_run_meets_a_respelt_line_in_its_only_wide_shuffle(spark,
     warehouse.run_silver(["silver"])
     assert _numbers(warehouse.silver.table) == list(range(LINES + 5))
     assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (7, 0)
+
+
+def test_compaction_shuffles_keys_as_bytes_and_stores_them_unchanged(spark, root, watch):
+    bronze = _with_bronze(spark, root).bronze
+    bronze.store(_records(spark, LINES, LINES + 8), batch_no=2)
+    before, shuffles = rows_of(bronze.table.read()), watch()
+    compaction.compact(bronze.table)
+    assert rows_of(bronze.table.read()) == before and bronze.table.files().count() == 2
+    assert shuffles.rows_with("bytes of nk") == shuffles.rows_with("product_name") == LINES + 8
