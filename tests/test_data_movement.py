@@ -214,3 +214,12 @@ def test_compaction_shuffles_keys_as_bytes_and_stores_them_unchanged(spark, root
     compaction.compact(bronze.table)
     assert rows_of(bronze.table.read()) == before and bronze.table.files().count() == 2
     assert shuffles.rows_with("bytes of nk") == shuffles.rows_with("product_name") == LINES + 8
+
+
+def test_gold_sales_take_one_shuffle(spark, root, watch):
+    warehouse = _with_bronze(spark, root)
+    warehouse.run_silver(["silver"])
+    shuffles = watch()
+    warehouse.run_gold(["sales"])
+    assert warehouse.gold.sales.read().count() == LINES // 4
+    assert len(shuffles) == 1 and shuffles.rows_with("nk") == 0
