@@ -15,6 +15,7 @@ from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse, compaction, erasure
+from tillhouse.warehouse.catalog import publish_gold
 from tillhouse.warehouse.corrections import CurrentLines
 from tillhouse.warehouse.restatement import RestatedBronze
 from tillhouse.warehouse.rollback import withdraw_batch
@@ -223,3 +224,11 @@ def test_gold_sales_take_one_shuffle(spark, root, watch):
     warehouse.run_gold(["sales"])
     assert warehouse.gold.sales.read().count() == LINES // 4
     assert len(shuffles) == 1 and shuffles.rows_with("nk") == 0
+
+
+def test_published_sales_are_stored_compactly(spark, root):
+    warehouse = Warehouse(spark, str(root))
+    warehouse.run_records(_records(spark))
+    orders = spark.table(publish_gold(warehouse.gold, "compact_")["sales"]).count()
+    assert orders == LINES // 4
+    assert sum(path.stat().st_size for path in data_files(root / "sales")) < 60 * orders
