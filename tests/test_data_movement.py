@@ -14,6 +14,7 @@ from tests.helpers import data_files, rows_of, text_frame
 from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
 from tillhouse.storage.table import Table
+from tillhouse.streaming.layers import stream_silver_quality_split
 from tillhouse.warehouse import Warehouse, compaction, erasure
 from tillhouse.warehouse.catalog import publish_gold
 from tillhouse.warehouse.corrections import CurrentLines
@@ -232,3 +233,17 @@ def test_published_sales_are_stored_compactly(spark, root):
     orders = spark.table(publish_gold(warehouse.gold, "compact_")["sales"]).count()
     assert orders == LINES // 4
     assert sum(path.stat().st_size for path in data_files(root / "sales")) < 60 * orders
+
+
+def _data_dir(records, folder):
+    _feed(records).write.parquet(str(folder / "order_feed.parquet"))
+    return str(folder)
+
+
+def test_only_lines_with_a_failure_are_joined_to_the_quarantine(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records, shuffles = _records(spark).withColumn("sales", F.expr("if(product_id = '7', 'N/A', '1')")), Shuffles()
+    lines = shuffles.note(stream_silver_quality_split(session, _data_dir(records, tmp_path)))
+    assert Counter(line.quarantined_lines for line in lines) == {0: LINES - 1, 1: 1}
+    assert shuffles.rows_with("product_name") == 1

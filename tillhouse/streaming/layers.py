@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.columns import BY_DAY, LINE_NUMBER, ORDER_FACTS, ROW_KEY, SILVER_FIELDS, documented_fields
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.features import day_parts
 from tillhouse.operators.lines import to_silver_form, typed_lines
 from tillhouse.sources import csv_text
@@ -69,8 +70,9 @@ def stream_silver_quality_split(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse(spark, new_workspace(spark, "stream-silver"), layouts={"quarantine": ()})
     silver = warehouse.silver
     replay_as_stream(order_feed(spark, data_dir), warehouse.root, partial(silver_writer, silver=silver))
-    quarantined = keyed_lines(silver.quarantine.read()).groupBy(ROW_KEY).count()
-    return silver.table.read().join(quarantined, ROW_KEY, "left").select(
+    quarantined = materialize(keyed_lines(silver.quarantine.read()).groupBy(ROW_KEY).count())
+    possible, clean = split_by_keys(silver.table.read(), quarantined, [ROW_KEY])
+    return possible.join(quarantined, ROW_KEY, "left").unionByName(clean, allowMissingColumns=True).select(
         *SILVER_FIELDS, "days_to_ship", F.zeroifnull("count").alias("quarantined_lines")
     )
 
