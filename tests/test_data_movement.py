@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import data_files, rows_of, text_frame
 from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
+from tillhouse.plans.previews import layers as previews
 from tillhouse.storage.table import Table
 from tillhouse.streaming.layers import stream_silver_quality_split
 from tillhouse.warehouse import Warehouse, compaction, erasure
@@ -247,3 +248,9 @@ def test_only_lines_with_a_failure_are_joined_to_the_quarantine(spark, tmp_path)
     lines = shuffles.note(stream_silver_quality_split(session, _data_dir(records, tmp_path)))
     assert Counter(line.quarantined_lines for line in lines) == {0: LINES - 1, 1: 1}
     assert shuffles.rows_with("product_name") == 1
+
+
+def test_the_bronze_preview_makes_keys_after_its_shuffle(spark, tmp_path):
+    shuffles = Shuffles()
+    records = shuffles.note(previews.bronze_preview(spark, _data_dir(_records(spark), tmp_path)))
+    assert len({record.nk for record in records}) == LINES and shuffles.rows_with("nk") == 0

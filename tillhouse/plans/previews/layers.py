@@ -17,8 +17,8 @@ from tillhouse.warehouse.gold import keyed_orders
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record with its row key, its partition and the smallest file that holds it."""
-    keyed = keyed_records(order_feed(spark, data_dir).select(*SALE_FIELDS, "file_path"))
-    return first_per_key(keyed, [ROW_KEY], ["file_path"]).select(*SALE_FIELDS, *BY_DAY, "file_path", ROW_KEY)
+    records = first_per_key(order_feed(spark, data_dir).select(*SALE_FIELDS, "file_path"), SALE_FIELDS, ["file_path"])
+    return keyed_records(records).select(*SALE_FIELDS, *BY_DAY, "file_path", ROW_KEY)
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:

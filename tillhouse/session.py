@@ -60,6 +60,17 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def bound_scan_splits(spark: SparkSession) -> None:
+    """Read files in :data:`SMALL_SPLITS`, unless the session sets a size itself.
+
+    That bounds what a task sorts or groups before a shuffle. The settings stay, because Spark reads them only when
+    the caller runs the plan.
+    """
+    if spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None:
+        for key, value in SMALL_SPLITS.items():
+            spark.conf.set(key, value)
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Hand Python workers 8 MB at a time, unless the session sets a size itself.
 

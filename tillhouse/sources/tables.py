@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import SALE_FIELDS
+from tillhouse.session import bound_scan_splits
 
 SCHEMAS = {
     "order_feed": (
@@ -31,6 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record the stores sent, split into fields but not parsed."""
+    bound_scan_splits(spark)
     return read_table(spark, data_dir, "order_feed")
 
 
