@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -254,3 +255,9 @@ def test_the_bronze_preview_makes_keys_after_its_shuffle(spark, tmp_path):
     shuffles = Shuffles()
     records = shuffles.note(previews.bronze_preview(spark, _data_dir(_records(spark), tmp_path)))
     assert len({record.nk for record in records}) == LINES and shuffles.rows_with("nk") == 0
+
+
+def test_an_unpartitioned_load_gives_no_task_more_than_its_share(spark, root, monkeypatch):
+    monkeypatch.setattr(by_day, "ROWS_PER_WRITER", 500)
+    assert _numbers(_with_bronze(spark, root, bronze=()).bronze.table) == list(range(LINES))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(root)) <= 500
