@@ -261,3 +261,14 @@ def test_an_unpartitioned_load_gives_no_task_more_than_its_share(spark, root, mo
     monkeypatch.setattr(by_day, "ROWS_PER_WRITER", 500)
     assert _numbers(_with_bronze(spark, root, bronze=()).bronze.table) == list(range(LINES))
     assert max(pq.read_metadata(path).num_rows for path in data_files(root)) <= 500
+
+
+def test_later_sales_are_compared_only_with_their_own_stored_orders(spark, root, watch):
+    warehouse = Warehouse(spark, str(root))
+    warehouse.run_records(_records(spark, 0, LINES - 1))
+    warehouse.bronze.store(_records(spark, LINES - 1, LINES + 1), batch_no=2)
+    warehouse.run_silver(["silver"])
+    shuffles = watch()
+    warehouse.run_gold(["sales"])
+    assert rows_of(warehouse.gold.sales.read(), "batch_no") == {1: LINES // 4, 2: 1}
+    assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (3, 0)
