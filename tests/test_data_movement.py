@@ -272,3 +272,12 @@ def test_later_sales_are_compared_only_with_their_own_stored_orders(spark, root,
     warehouse.run_gold(["sales"])
     assert rows_of(warehouse.gold.sales.read(), "batch_no") == {1: LINES // 4, 2: 1}
     assert (shuffles.rows_with("order_id"), shuffles.rows_with("nk")) == (3, 0)
+
+
+def test_silver_keeps_an_order_in_one_file_for_the_customer_refresh(spark, root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    warehouse = _with_bronze(session, root, silver=())
+    warehouse.run_silver(["silver"])
+    places = warehouse.silver.table.read().select("order_id", "_metadata.file_name").distinct()
+    assert places.count() == LINES // 4 and len(data_files(root / "silver")) > 1
