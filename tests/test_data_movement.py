@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import data_files, rows_of, text_frame
 from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
+from tillhouse.plans.audits import lineage
 from tillhouse.plans.previews import layers as previews
 from tillhouse.storage.table import Table
 from tillhouse.streaming.layers import stream_silver_quality_split
@@ -281,3 +282,15 @@ def test_silver_keeps_an_order_in_one_file_for_the_customer_refresh(spark, root)
     warehouse.run_silver(["silver"])
     places = warehouse.silver.table.read().select("order_id", "_metadata.file_name").distinct()
     assert places.count() == LINES // 4 and len(data_files(root / "silver")) > 1
+
+
+def _split_size_after(query, session, data_dir):
+    query(session, data_dir)
+    return session.conf.get("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_are_made_distinct_in_small_splits_unless_the_session_has_a_size(spark, odd_dir):
+    session = spark.newSession()
+    assert _split_size_after(lineage.row_key_literal, session, odd_dir) == "8m"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20m")
+    assert _split_size_after(lineage.row_key_literal, session, odd_dir) == "20m"
