@@ -294,3 +294,7 @@ def test_lines_are_made_distinct_in_small_splits_unless_the_session_has_a_size(s
     assert _split_size_after(lineage.row_key_literal, session, odd_dir) == "8m"
     session.conf.set("spark.sql.files.maxPartitionBytes", "20m")
     assert _split_size_after(lineage.row_key_literal, session, odd_dir) == "20m"
+
+
+def test_the_silver_preview_reads_small_splits(spark, odd_dir):
+    assert _split_size_after(previews.silver_preview, spark.newSession(), odd_dir) == "8m"
