@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import data_files, rows_of, text_frame
+from tests.helpers import data_files, rows_of, sale, text_frame
 from tillhouse.columns import SALE_FIELDS
 from tillhouse.operators import by_day
+from tillhouse.operators.lines import typed_lines
 from tillhouse.plans.audits import lineage
+from tillhouse.plans.customers import identity
 from tillhouse.plans.previews import layers as previews
 from tillhouse.storage.table import Table
 from tillhouse.streaming.layers import stream_silver_quality_split
@@ -298,3 +300,11 @@ def test_lines_are_made_distinct_in_small_splits_unless_the_session_has_a_size(s
 
 def test_the_silver_preview_reads_small_splits(spark, odd_dir):
     assert _split_size_after(previews.silver_preview, spark.newSession(), odd_dir) == "8m"
+
+
+def test_namesakes_that_cannot_match_are_never_paired_up(spark):
+    accounts = [sale("O", customer_id=f"C-{n}", customer_name="Ana Brel", postal_code=str(n % 39)) for n in range(40)]
+    lines = typed_lines(text_frame(spark, *accounts))
+    assert identity._candidates(identity._variants(lines), 0.5, tile=8).count() < 5
+    matches = identity.probable_matches(lines)
+    assert rows_of(matches, "earlier_customer_id", "later_customer_id") == {("C-0", "C-39"): 1}

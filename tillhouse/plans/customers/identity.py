@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import not_null
 from tillhouse.functions.text import folded, names_where
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.lines import typed_lines
 from tillhouse.operators.skew import salted_join
@@ -30,6 +31,8 @@ EVIDENCE_WEIGHTS = {
 # The most that two different ids can have in common.
 _MOST_EVIDENCE = ("same name", "same postal code", "same segment", "one after the other")
 ACCOUNTS_PER_TILE = 256
+# Each set of details gives some twenty keys, which Spark does not foresee when it sizes its tasks.
+_VARIANTS_PER_TASK = 20_000
 
 # Accented Latin letters, and the plain letter that Unicode decomposes each into.
 _ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", c)) > 1)
@@ -109,34 +112,76 @@ def _facts(variants: DataFrame) -> DataFrame:
 def _candidates(variants: DataFrame, min_score: float, tile: int) -> DataFrame:
     """Pairs of ids with the ``crowd`` of their rarest common key, and whether two of their names are a ``typo`` apart.
 
-    Names that are one typo apart become equal when one letter is left out of either or both.
+    Names that are one typo apart become equal when one letter is left out of either or both. Pairs that cannot
+    reach ``min_score`` are dropped in the task that forms them, so that they never cross a shuffle.
     """
     name = F.col("name")
     shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
     local = F.array(*(F.concat(part, F.lit("@"), "postal_code") for part in (name, *_ends_of(name))))
     kinds = {"name": shortened, "place": local, "id": F.array(folded("customer_id"))}
-    texts = (variants.select("*", F.lit(kind).alias("kind"), F.explode(keys)) for kind, keys in kinds.items())
-    key = F.xxhash64("kind", "col").alias("key")
-    keyed = reduce(DataFrame.union, texts).where(not_null("col")).select("customer_id", "name", "kind", key)
-    keyed = materialize(keyed.distinct())
+    details = variants.select("customer_id", "name", "postal_code")
+    tasks = max(variants.sparkSession.sparkContext.defaultParallelism, variants.count() // _VARIANTS_PER_TASK)
+    outlined = salted_join(details, _outlines(variants), ["customer_id"]).repartition(tasks, "customer_id", "name")
+    texts = outlined.select("*", F.explode(F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))))
+    texts = texts.select(*outlined.columns, F.col("key").alias("kind"), F.explode("value")).where(not_null("col"))
+    keyed = texts.select("customer_id", "name", "outline", "kind", F.xxhash64("kind", "col").alias("key"))
 
     crowds = keyed.groupBy("kind", "key").agg(F.count_distinct("customer_id").alias("count")).where("count > 1")
     for_same_id = F.when(F.col("kind") == "id", EVIDENCE_WEIGHTS["same id"]).otherwise(0)
     best_log_odds = PRIOR_LOG_ODDS + sum(map(EVIDENCE_WEIGHTS.get, _MOST_EVIDENCE)) + for_same_id
     can_match = F.round(1 / (1 + (F.col("count") - 1) * F.exp(-best_log_odds)), 4) >= min_score
     crowds = materialize(crowds.where(can_match).drop("kind"))
-    members, tiles = salted_join(keyed, crowds, ["key"], key_rows=crowds), F.ceil(F.col("count") / tile)
-    one = members.select("key", "count", "customer_id", "name", F.pmod(F.xxhash64("customer_id"), tiles))
-    other = members.select("key", "customer_id", "name", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    crowded = split_by_keys(keyed.drop("kind"), crowds, ["key"])[0].distinct()
+    members, tiles = salted_join(crowded, crowds, ["key"], key_rows=crowds), F.ceil(F.col("count") / tile)
+    members = materialize(members)
+    one = members.select("key", "count", "customer_id", "name", "outline", F.pmod(F.xxhash64("customer_id"), tiles))
+    other = members.select("key", "customer_id", "name", "outline", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # A key that is too common to give the pair its crowd may still be the only one to show its typo.
+    shows_typo = _within_reach(F.lit(2), min_score) & _one_typo_apart("one_name", "other_name")
     return materialize(
-        one.toDF("key", "count", "one_id", "one_name", "tile")
-        .join(other.toDF("key", "other_id", "other_name", "tile"), ["key", "tile"])
-        .where("one_id < other_id")
+        one.toDF("key", "count", "one_id", "one_name", "one", "tile")
+        .join(other.toDF("key", "other_id", "other_name", "other", "tile"), ["key", "tile"])
+        .where((F.col("one_id") < F.col("other_id")) & (_within_reach(F.col("count"), min_score) | shows_typo))
         .groupBy("one_id", "other_id")
         .agg(F.min("count").alias("crowd"), F.bool_or(_one_typo_apart("one_name", "other_name")).alias("typo"))
     )
 
 
+def _outlines(variants: DataFrame) -> DataFrame:
+    """A fixed-size ``outline`` of each account: its period, and one of 64 bits for every value that it has had."""
+
+    def bits(name: str, seed: int = 0) -> Column:
+        return F.bit_or(F.when(not_null(name), F.expr(f"shiftleft(1L, hash({name}, {seed}) & 63)")))
+
+    outline = F.struct(
+        *(bits(name).alias(name) for name in ("name", "postal_code", "segment")),
+        bits("postal_code", seed=1).alias("postal_code_again"),
+        F.hash(folded("customer_id")).alias("id"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+    )
+    return variants.groupBy("customer_id").agg(outline.alias("outline"))
+
+
+def _within_reach(crowd: Column, min_score: float) -> Column:
+    """Whether all the evidence that the outlines ``one`` and ``other`` leave possible would give the score."""
+
+    def may_share(field: str) -> Column:
+        return F.expr(f"(one.{field} & other.{field}) != 0")
+
+    possible = {
+        "same id": F.expr("one.id = other.id"),
+        "same postal code": may_share("postal_code") & may_share("postal_code_again"),
+        "same segment": may_share("segment"),
+        "one after the other": F.expr("one.closed <= other.opened OR other.closed <= one.opened"),
+    }
+    log_odds = F.when(may_share("name"), EVIDENCE_WEIGHTS["same name"]).otherwise(EVIDENCE_WEIGHTS["similar name"])
+    for name, holds in possible.items():
+        log_odds += F.when(holds, EVIDENCE_WEIGHTS[name]).otherwise(0)
+    # Scores are rounded to four places before they are compared.
+    return 1 / (1 + (crowd - 1) * F.exp(-PRIOR_LOG_ODDS - log_odds)) >= min_score - 1e-4
+
+
 def _with_shared_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the kinds of facts that both accounts have. Those of the one with fewer are looked up for the other."""
     ids, one_has_fewer = ["one_id", "other_id"], F.col("one.variants") <= F.col("other.variants")
