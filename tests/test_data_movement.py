@@ -308,3 +308,9 @@ def test_namesakes_that_cannot_match_are_never_paired_up(spark):
     assert identity._candidates(identity._variants(lines), 0.5, tile=8).count() < 5
     matches = identity.probable_matches(lines)
     assert rows_of(matches, "earlier_customer_id", "later_customer_id") == {("C-0", "C-39"): 1}
+
+
+def test_only_the_text_of_repeated_lines_is_shuffled_for_their_lineage(spark, tmp_path):
+    data_dir, shuffles = _data_dir(_records(spark).union(_records(spark, 0, 3)), tmp_path), Shuffles()
+    assert [line.copies for line in shuffles.note(lineage.duplicate_row_lineage(spark, data_dir))] == [2, 2, 2]
+    assert 0 < shuffles.rows_with("product_name") < 50

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.columns import ROW_KEY, SALE_FIELDS, not_null
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.keys import fingerprint, joined_text_key
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.increment import first_per_key, missing_from, prefiltered
 from tillhouse.operators.quality import SALE_RULES
@@ -42,7 +43,7 @@ def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that came more than once: how often, in how many files and batches, and when first and last.
 
-    The counting is done on fingerprints, so that a line's text crosses a shuffle only once.
+    The counting is done on fingerprints, so that hardly any text but that of repeated lines is sorted or shuffled.
     """
     feed = order_feed(spark, data_dir).select("*", _line())
     deliveries = feed.groupBy("line", "file_path", "batch_no").agg(
@@ -56,7 +57,9 @@ def duplicate_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_at").alias("last_landed_at"),
         F.min(F.struct("first_at", "file_path")).file_path.alias("first_file_path"),
     ).where("copies > 1")
-    texts = first_per_key(feed.select("line", *SALE_FIELDS), ["line"], ["line"])
+    repeated = materialize(repeated)
+    possible, _ = split_by_keys(feed.select("line", *SALE_FIELDS), repeated, ["line"])
+    texts = first_per_key(possible, ["line"], ["line"])
     return texts.join(repeated, "line").drop("line")
 
 
