@@ -17,10 +17,11 @@ from tillhouse.operators import by_day
 from tillhouse.operators.lines import typed_lines
 from tillhouse.plans.audits import lineage
 from tillhouse.plans.customers import identity
+from tillhouse.plans.loads.replay import RunStopped, stop_after_writing
 from tillhouse.plans.previews import layers as previews
 from tillhouse.storage.table import Table
 from tillhouse.streaming.layers import stream_silver_quality_split
-from tillhouse.warehouse import Warehouse, compaction, erasure
+from tillhouse.warehouse import Warehouse, compaction, erasure, loading
 from tillhouse.warehouse.catalog import publish_gold
 from tillhouse.warehouse.corrections import CurrentLines
 from tillhouse.warehouse.restatement import RestatedBronze
@@ -30,7 +31,9 @@ LINES = 2_400
 
 
 class Shuffles(list):
-    """The columns and the number of rows of each shuffle that was noted."""
+    """The columns and the number of rows of each shuffle that was noted, and the uncompressed ``size`` of all."""
+
+    size = 0
 
     def note(self, frame):
         rows = frame.collect()
@@ -40,6 +43,7 @@ class Shuffles(list):
             if kind == "Exchange":
                 columns = set(re.findall(r"([\w ]+):", step.schema().catalogString()))
                 self.append((columns, step.metrics().apply("shuffleRecordsWritten").value()))
+                self.size += step.metrics().apply("dataSize").value()
             if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
                 steps.append(step.executedPlan() if kind == "AdaptiveSparkPlan" else step.plan())
             children = step.children()
@@ -314,3 +318,45 @@ def test_only_the_text_of_repeated_lines_is_shuffled_for_their_lineage(spark, tm
     data_dir, shuffles = _data_dir(_records(spark).union(_records(spark, 0, 3)), tmp_path), Shuffles()
     assert [line.copies for line in shuffles.note(lineage.duplicate_row_lineage(spark, data_dir))] == [2, 2, 2]
     assert 0 < shuffles.rows_with("product_name") < 50
+
+
+@pytest.fixture
+def large_loads(monkeypatch):
+    """Has loads of any size go the way of large ones."""
+    monkeypatch.setattr(loading, "LARGE_LOAD_ROWS", 1)
+
+
+def _stop_bronze(spark, root, records, batch_no):
+    with pytest.raises(RunStopped):
+        Warehouse(spark, str(root), on_written=stop_after_writing("bronze")).bronze.store(records, batch_no)
+
+
+def test_a_restart_neither_shuffles_nor_writes_what_the_stopped_run_stored(spark, root, watch, large_loads):
+    shuffles = watch()
+    for batch_no, end in {1: 100, 2: 150}.items():
+        _stop_bronze(spark, root, _records(spark, 0, end), batch_no)
+        files = data_files(root)
+        shuffles.clear()
+        bronze = Warehouse(spark, str(root)).bronze
+        assert bronze.store(_records(spark, 0, end), batch_no).total_rows_written == end
+        assert _numbers(bronze.table) == list(range(end))
+        assert data_files(root) == files and shuffles.rows_with("product_name") == 0
+
+
+@pytest.mark.parametrize("end", [99, 101])
+def test_a_restart_with_other_rows_stores_exactly_those(spark, root, large_loads, end):
+    _stop_bronze(spark, root, _records(spark, 0, 100), batch_no=1)
+    bronze = Warehouse(spark, str(root)).bronze
+    for rows in (end, end + 1):
+        assert bronze.store(_records(spark, 0, rows), batch_no=1).total_rows_written == rows
+        assert _numbers(bronze.table) == list(range(rows))
+
+
+def test_any_text_comes_through_a_load_unchanged(spark, root):
+    # The control characters and broken UTF-8 are made up for the test.
+    texts = [None, b"", b" ", b"\x1e", b"\x1f", b"a\x1fb\n", b"\x00", "é😀".encode(), b"\xc3", b"\xa9"]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a binary, b binary")
+    records = pairs.selectExpr("string(a) AS order_id", "string(b) AS `odd.``name`", "'' AS file_path")
+    bronze, as_hex = Warehouse(spark, str(root)).bronze, ["hex(order_id)", "hex(`odd.``name`)", "file_path"]
+    bronze.store(records.union(records), batch_no=1)
+    assert rows_of(bronze.table.read().selectExpr(*as_hex)) == rows_of(records.selectExpr(*as_hex))
