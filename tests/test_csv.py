@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv as python_csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -132,3 +133,19 @@ def test_restoring_never_writes_outside_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="outside the landing folder"):
         restore_files(files, (tmp_path / "landing").as_uri())
     assert not (tmp_path / "escaped.csv").exists()
+
+
+@pytest.mark.parametrize("piece_bytes", [40, csv_text.TASK_BYTES])
+def test_gzip_files_give_the_records_of_their_text(spark, tmp_path, piece_bytes):
+    text = ("Order ID,City\r\n" + "".join(f'O-{n},"é\n""{n}"""\r\n' for n in range(30))).encode()
+    contents = {
+        "a.csv.gz": gzip.compress(text),
+        "two members.gz": gzip.compress(text[:50]) + gzip.compress(text[50:]),
+        "not compressed.gz": text,
+    }
+    for name, content in {**contents, "empty.gz": gzip.compress(b""), "no bytes.gz": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    folder, columns = LandingFolder(spark, str(tmp_path)), ["order_id", "city"]
+    records = CsvFiles(folder, folder.listing(), piece_bytes).records(columns)
+    expected = Counter((name, f"O-{n}", f'é\n"{n}"') for name in contents for n in range(30))
+    assert rows_of(csv_text.split_records(records, columns, ["path"])) == expected

@@ -1,15 +1,21 @@
 """Read CSV files of any name, size and mix of headers from a landing folder.
 
 The list of files stays a DataFrame, and tasks open the files themselves. Every file is read as pieces of whole
-records, which all go through one parser, so a file's size cannot change its values.
+records, which all go through one parser, so a file's size cannot change its values. Files named ``*.gz`` may
+be compressed with gzip.
 """
 
 from __future__ import annotations
 
+import gzip
 import math
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,12 +29,15 @@ from tillhouse.storage.scratch import materialize
 # Opening a file takes about as long as reading this much.
 _OPEN_COST_BYTES = 16 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
+_GZIP_SUFFIX = ".gz"
+_GZIP_START = b"\x1f\x8b"
 
 
 class CsvFiles:
     """The ``files`` (``path``, ``size_bytes``) of a folder; no other file is opened.
 
-    A task holds about ``piece_bytes`` at a time, or one record if that is longer.
+    A task holds about ``piece_bytes`` at a time, or one record if that is longer. A gzip file can only be read from
+    its start, so a single task takes all its pieces in turn.
 
     Attributes:
         headers: The rows of ``files`` with the column ``names`` of each, which are null for an empty file.
@@ -39,9 +48,9 @@ class CsvFiles:
         self._folder, self._piece_bytes = folder, piece_bytes
         cores = folder.spark.sparkContext.defaultParallelism
 
-        def header(file: pa.NativeFile, row: dict) -> dict:
+        def header(file: pa.NativeFile, row: dict) -> Iterator[dict]:
             end = csv_cuts.header_end(file)
-            return {"content": csv_cuts.read_range(file, 0, end), "body_start": end, "length": file.size()}
+            yield {"content": csv_cuts.read_range(file, 0, end), "body_start": end, "length": file.size()}
 
         opened = self._visit(files.repartition(cores), "content binary, body_start long, length long", header)
         self.headers = materialize(csv_text.with_header(_as_text(opened)).drop("content"))
@@ -52,14 +61,20 @@ class CsvFiles:
     def records(self, columns: Sequence[str]) -> DataFrame:
         """Every ``record`` of the accepted files with its ``path`` and the ``positions`` of ``columns``."""
         files = csv_text.accepted(self.headers).where("body_start < length")
-        is_large = F.col("length") > self._piece_bytes
+        size = self._piece_bytes
+        is_large = (F.col("length") > size) & ~F.col("path").endswith(_GZIP_SUFFIX)
         pieces = files.where(~is_large).selectExpr("path", "names", "body_start AS start", "length AS end")
-        if self._largest > self._piece_bytes:
+        if self._largest > size:
             pieces = pieces.union(self._pieces(files.where(is_large)).select(*pieces.columns))
 
-        def body(file: pa.NativeFile, row: dict) -> dict:
-            # The parser passes over a file's first record, and every piece starts with a line break.
-            return {"content": b"header" + csv_cuts.read_range(file, row["start"], row["end"])}
+        def body(file: pa.NativeFile, row: dict) -> Iterator[dict]:
+            start, is_uncut = row["start"], row["path"].endswith(_GZIP_SUFFIX)
+            while start < row["end"]:
+                is_long = is_uncut and start + size < row["end"]
+                end = csv_cuts.record_end(file, start, start + size) if is_long else row["end"]
+                # The parser passes over a file's first record, and every piece starts with a line break.
+                yield {"content": b"header" + csv_cuts.read_range(file, start, end)}
+                start = end
 
         read = self._visit(pieces.repartition(self._tasks), "content binary", body)
         return csv_text.body_records(_as_text(read), columns, keep=["path"])
@@ -72,9 +87,9 @@ class CsvFiles:
         """
         size = self._piece_bytes
 
-        def scan(file: pa.NativeFile, row: dict) -> dict:
+        def scan(file: pa.NativeFile, row: dict) -> Iterator[dict]:
             start = csv_cuts.line_end(file, row["from"]) if row["known_start"] is None else row["known_start"]
-            return {"start": start, "end": csv_cuts.record_end(file, start, min(row["from"] + size, row["length"]))}
+            yield {"start": start, "end": csv_cuts.record_end(file, start, min(row["from"] + size, row["length"]))}
 
         starts = F.sequence("body_start", F.col("length") - 1, F.lit(size))
         stretches = files.select("path", "names", "length", F.explode(starts).alias("from"))
@@ -89,8 +104,8 @@ class CsvFiles:
             if unsettled.isEmpty():
                 return settled
 
-    def _visit(self, rows: DataFrame, added: str, read: Callable[[pa.NativeFile, dict], dict]) -> DataFrame:
-        """Open each row's file in a task, and extend the row by the ``added`` columns that ``read`` gives."""
+    def _visit(self, rows: DataFrame, added: str, read: Callable[[pa.NativeFile, dict], Iterator[dict]]) -> DataFrame:
+        """Open each row's file in a task, and give the row with each set of ``added`` columns from ``read``."""
         folder, schema = self._folder.uri, StructType([*rows.schema, *StructType.fromDDL(added)])
         arrow_schema = to_arrow_schema(schema)
 
@@ -98,16 +113,30 @@ class CsvFiles:
             store, root = FileStores().locate(folder)
             waiting, size = [], 0
             for row in (row for batch in batches for row in batch.to_pylist()):
-                with store.open_input_file(f"{root}/{row['path']}") as file:
-                    waiting.append(row | read(file, row))
-                size += len(waiting[-1].get("content", b"")) + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
-                    waiting, size = [], 0
+                with _open_text(store, f"{root}/{row['path']}") as file:
+                    for found in read(file, row):
+                        waiting.append(row | found)
+                        size += len(found.get("content", b"")) + 1024
+                        if size >= _BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                            waiting, size = [], 0
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
         return rows.mapInArrow(visit, schema)
 
 
+@contextmanager
+def _open_text(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A file's text, readable at any position. A gzip file is unpacked, to the task's own disk if it is long."""
+    with store.open_input_file(path) as file:
+        if not path.endswith(_GZIP_SUFFIX) or csv_cuts.read_range(file, 0, len(_GZIP_START)) != _GZIP_START:
+            yield file
+            return
+        file.seek(0)
+        with gzip.open(file) as packed, tempfile.SpooledTemporaryFile(csv_text.TASK_BYTES) as text:
+            shutil.copyfileobj(packed, text)
+            yield pa.PythonFile(text, mode="r")
+
+
 def _as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("content", F.col("content").cast("string"))
