@@ -360,3 +360,32 @@ def test_any_text_comes_through_a_load_unchanged(spark, root):
     bronze, as_hex = Warehouse(spark, str(root)).bronze, ["hex(order_id)", "hex(`odd.``name`)", "file_path"]
     bronze.store(records.union(records), batch_no=1)
     assert rows_of(bronze.table.read().selectExpr(*as_hex)) == rows_of(records.selectExpr(*as_hex))
+
+
+@pytest.fixture
+def dense_days(large_loads, monkeypatch):
+    """Has days of any size count as worth a file of their own."""
+    monkeypatch.setattr(by_day, "MIN_ROWS_PER_FILE", 1)
+
+
+def _respelt(records):
+    """Other bronze rows that give the same silver lines."""
+    return records.withColumns({"sales": F.lit(" "), "file_path": F.lit("!")})
+
+
+@pytest.mark.parametrize("layouts", [{}, {"bronze": ()}])
+def test_a_large_silver_load_shuffles_only_the_lines_that_come_twice(spark, root, watch, dense_days, layouts):
+    warehouse = Warehouse(spark, str(root), layouts)
+    warehouse.bronze.store(_records(spark).union(_respelt(_records(spark, 0, 3))), batch_no=1)
+    shuffles = watch()
+    warehouse.run_silver(["silver"])
+    silver = warehouse.silver.table
+    assert _numbers(silver) == list(range(LINES)) and silver.manifest().total_rows_written == LINES
+    assert rows_of(silver.read(), "file_path")["!"] == 3
+    assert shuffles.rows_with("product_name") == 6
+
+
+def test_lines_scattered_over_many_tasks_are_still_gathered_by_day(spark, root, dense_days):
+    warehouse = _with_bronze(spark, root)
+    warehouse.silver.store(warehouse.bronze.table.read().repartition(8), batch_no=1)
+    assert _numbers(warehouse.silver.table) == list(range(LINES)) and warehouse.silver.table.files().count() == 2

@@ -22,6 +22,10 @@ from tillhouse.operators.increment import first_per_key
 ROWS_PER_WRITER = 250_000
 # Opening a file takes about as long as writing so many rows.
 _ROWS_PER_OPENING = 1_000
+# Rows are written where they are read only if that gives few files a day, or large ones, and none too small on average.
+MIN_ROWS_PER_FILE = 1_000
+_FILES_PER_DAY = 2
+_ROWS_OF_LARGE_FILE = 50_000
 
 _WRITER = "writer of row"
 _STORED_KEY = "stored key"
@@ -32,6 +36,18 @@ def rows_per_day(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(*BY_DAY).count().select(_day_label(), "count").collect())
 
 
+def lie_by_day(rows: DataFrame, day_rows: Mapping[str, int]) -> bool:
+    """Whether the tasks that read ``rows`` could write them by day as well, in few files and bounded memory."""
+    row_count = sum(day_rows.values())
+    most_files = min(row_count // MIN_ROWS_PER_FILE, _FILES_PER_DAY * len(day_rows) + row_count // _ROWS_OF_LARGE_FILE)
+    if not day_rows or len(day_rows) > most_files:
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), *BY_DAY).groupBy("task", *BY_DAY).count()
+    tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    file_count, task_rows = tasks.agg(F.sum("files"), F.max("rows")).first()
+    return file_count <= most_files and task_rows <= 2 * ROWS_PER_WRITER
+
+
 def unseen_by_day(
     keyed: DataFrame,
     key: Column,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, ROW_KEY
 from tillhouse.operators.bloom import KeyScreen, split_by_keys
-from tillhouse.operators.by_day import rows_per_day, unseen_by_day
+from tillhouse.operators.by_day import lie_by_day, rows_per_day, unseen_by_day
 from tillhouse.operators.increment import first_per_key, missing_from, unmatched_keys
 from tillhouse.session import scoped_settings
 from tillhouse.storage.manifest import Manifest
@@ -29,6 +29,7 @@ def append_unseen(
     source_version: int = 0,
     derive: Derivation | None = None,
     key: Column | None = None,
+    few_repeats: bool = False,
 ) -> Manifest:
     """Append one row for each key that ``table`` does not hold yet. This makes every load safe to repeat.
 
@@ -42,10 +43,12 @@ def append_unseen(
         derive: Adds the columns that follow from the others; see :meth:`Table.append`.
         key: For rows that have their order day, the expression that gives their key. Unless the table is
             partitioned by something else, the whole load then takes one shuffle; see :func:`unseen_by_day`.
+        few_repeats: Most keys are expected to be new and to come once. If many such rows lie together by day
+            already, they go from file to file and only the others are shuffled. The stored rows are the same.
     """
     if key is not None and set(table.manifest().partition_by) <= set(BY_DAY):
         with scoped_settings(keyed.sparkSession, WRITE_SETTINGS):
-            return _append_by_day(table, keyed, key, batch_no, source_version, derive)
+            return _append_by_day(table, keyed, key, batch_no, source_version, derive, few_repeats)
 
     rows = first_per_key(keyed, [ROW_KEY], ["file_path" if "file_path" in keyed.columns else ROW_KEY])
     if table.exists():
@@ -63,6 +66,7 @@ def _append_by_day(
     batch_no: int | None,
     source_version: int,
     derive: Derivation | None,
+    few_repeats: bool,
 ) -> Manifest:
     """A large batch that comes again, as after a stop, is first compared by its keys; often it is stored in full."""
     day_rows, stored = rows_per_day(keyed), None
@@ -84,6 +88,12 @@ def _append_by_day(
         )
         if finished:
             return finished
+    if few_repeats and is_large and stored is None and lie_by_day(keyed, day_rows):
+        with scratch_tables(table.spark, "load", WRITE_SETTINGS) as store:
+            key_hash = F.xxhash64(ROW_KEY)
+            contested, fresh = KeyScreen.of_contested(keyed, None, key_hash, store).split(keyed, key_hash)
+            rows = unseen_by_day(contested, key, day_rows).unionByName(fresh)
+            return table.append(rows, batch_no, source_version, derive, arranged=True)
     return table.append(unseen_by_day(keyed, key, day_rows, stored), batch_no, source_version, derive, arranged=True)
 
 

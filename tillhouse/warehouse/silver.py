@@ -54,7 +54,7 @@ class Silver:
 
         keyed = keyed_lines(raw, self.rules).withColumns(day_parts(F.col("order_date")))
         key = row_key(keyed.schema, _key_fields(keyed))
-        return append_unseen(self.table, keyed, batch_no, source_version, enrich, key)
+        return append_unseen(self.table, keyed, batch_no, source_version, enrich, key, few_repeats=True)
 
     def refresh_quarantine(self, raw: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Replace the quarantine with its rows so far and the failing ones of ``raw``.
