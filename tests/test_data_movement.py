@@ -389,3 +389,19 @@ def test_lines_scattered_over_many_tasks_are_still_gathered_by_day(spark, root,
     warehouse = _with_bronze(spark, root)
     warehouse.silver.store(warehouse.bronze.table.read().repartition(8), batch_no=1)
     assert _numbers(warehouse.silver.table) == list(range(LINES)) and warehouse.silver.table.files().count() == 2
+
+
+def test_a_large_later_silver_run_shuffles_only_the_lines_that_it_may_hold(spark, root, watch, dense_days):
+    warehouse = _with_bronze(spark, root)
+    warehouse.run_silver(["silver"])
+    silver, shuffles = warehouse.silver.table, watch()
+    warehouse.bronze.store(_respelt(_records(spark, LINES - 2, 2 * LINES)), batch_no=2)
+    shuffles.clear()
+    warehouse.run_silver(["silver"])
+    assert _numbers(silver) == list(range(2 * LINES)) and rows_of(silver.read(), "batch_no") == {1: LINES, 2: LINES}
+    assert shuffles.rows_with("product_name") == 4
+
+    files = data_files(root / "silver")
+    warehouse.bronze.store(_respelt(_records(spark, 0, 10)), batch_no=3)
+    warehouse.run_silver(["silver"])
+    assert data_files(root / "silver") == files and silver.manifest().total_rows_written == 2 * LINES

@@ -69,7 +69,7 @@ def _append_by_day(
     few_repeats: bool,
 ) -> Manifest:
     """A large batch that comes again, as after a stop, is first compared by its keys; often it is stored in full."""
-    day_rows, stored = rows_per_day(keyed), None
+    day_rows, held, stored = rows_per_day(keyed), None, None
     row_count = sum(day_rows.values())
     is_large = row_count >= LARGE_LOAD_ROWS
     if table.exists():
@@ -78,7 +78,8 @@ def _append_by_day(
             return table.skip(batch_no, source_version)
         layout = [BY_DAY.index(name) for name in before.partition_by]
         partitions = {"/".join(day.split("/")[at] for at in layout) for day in day_rows} if layout else None
-        stored, _ = split_by_keys(table.read(partitions), keyed, [ROW_KEY], row_count)
+        held = table.read(partitions)
+        stored, _ = split_by_keys(held, keyed, [ROW_KEY], row_count)
         if is_large and before.batch_no == batch_no and not unmatched_keys(keyed, stored)[0]:
             return table.skip(batch_no, source_version)
     elif is_large:
@@ -88,11 +89,13 @@ def _append_by_day(
         )
         if finished:
             return finished
-    if few_repeats and is_large and stored is None and lie_by_day(keyed, day_rows):
+    if few_repeats and is_large and lie_by_day(keyed, day_rows):
         with scratch_tables(table.spark, "load", WRITE_SETTINGS) as store:
             key_hash = F.xxhash64(ROW_KEY)
-            contested, fresh = KeyScreen.of_contested(keyed, None, key_hash, store).split(keyed, key_hash)
-            rows = unseen_by_day(contested, key, day_rows).unionByName(fresh)
+            screen = KeyScreen.of_contested(keyed, held, key_hash, store)
+            contested, fresh = screen.split(keyed, key_hash)
+            rivals = None if held is None else screen.split(held, key_hash)[0]
+            rows = unseen_by_day(contested, key, day_rows, rivals).unionByName(fresh)
             return table.append(rows, batch_no, source_version, derive, arranged=True)
     return table.append(unseen_by_day(keyed, key, day_rows, stored), batch_no, source_version, derive, arranged=True)
 
