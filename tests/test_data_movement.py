@@ -405,3 +405,17 @@ def test_a_large_later_silver_run_shuffles_only_the_lines_that_it_may_hold(spark
     warehouse.bronze.store(_respelt(_records(spark, 0, 10)), batch_no=3)
     warehouse.run_silver(["silver"])
     assert data_files(root / "silver") == files and silver.manifest().total_rows_written == 2 * LINES
+
+
+def _filled(records):
+    return records.fillna("x", [name for name in SALE_FIELDS if name not in ("ship_date", "sales")])
+
+
+def test_compaction_shuffles_short_values_without_their_padding(spark, root, watch):
+    bronze = Warehouse(spark, str(root)).bronze
+    for batch_no, end in {1: LINES // 2, 2: LINES}.items():
+        bronze.store(_filled(_records(spark, 0, end)), batch_no)
+    before, shuffles = rows_of(bronze.table.read()), watch()
+    compaction.compact(bronze.table)
+    assert rows_of(bronze.table.read()) == before
+    assert 0 < shuffles.size < 260 * LINES

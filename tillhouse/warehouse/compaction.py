@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import ROW_KEY
 from tillhouse.functions.keys import with_packed_keys
+from tillhouse.functions.packing import with_packed_text
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
@@ -45,5 +46,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Manifest:
     writers = min(len(partitions), tasks) + extra_files
     file_no = F.pmod(F.xxhash64(ROW_KEY), F.col("files needed"))
     numbered = rows.withColumn("file no", file_no).drop("in partition", "files needed")
-    gathered = with_packed_keys(numbered, lambda packed: packed.repartition(writers, *before.partition_by, "file no"))
-    return table.repack(gathered.drop("file no"), partitions)
+    place = [*before.partition_by, "file no"]
+
+    def gather(rows: DataFrame) -> DataFrame:
+        return with_packed_text(rows, lambda packed: packed.repartition(writers, *place), place)
+
+    return table.repack(with_packed_keys(numbered, gather).drop("file no"), partitions)
