@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_files, rows_of, sale, text_frame
 from tillhouse.columns import SALE_FIELDS
-from tillhouse.operators import by_day
-from tillhouse.operators.lines import typed_lines
+from tillhouse.operators import by_day, order_counts
+from tillhouse.operators.lines import from_silver_form, typed_lines
 from tillhouse.plans.audits import lineage
 from tillhouse.plans.customers import identity
 from tillhouse.plans.loads.replay import RunStopped, stop_after_writing
@@ -419,3 +419,14 @@ def test_compaction_shuffles_short_values_without_their_padding(spark, root, wat
     compaction.compact(bronze.table)
     assert rows_of(bronze.table.read()) == before
     assert 0 < shuffles.size < 260 * LINES
+
+
+def test_a_large_customer_refresh_takes_one_shuffle(spark, root, watch, monkeypatch):
+    monkeypatch.setattr(order_counts, "ROWS_PER_TASK", 500)
+    warehouse = _with_bronze(spark, root)
+    warehouse.run_silver(["silver"])
+    shuffles = watch()
+    warehouse.run_gold(["customer"])
+    expected = order_counts.customer_summary(from_silver_form(warehouse.silver.table.read()))
+    assert rows_of(warehouse.gold.customer.read().drop("nk")) == rows_of(expected)
+    assert len(shuffles) == 1

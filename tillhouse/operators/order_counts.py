@@ -2,10 +2,12 @@
 
 Every function takes typed lines, repeats allowed. Lines are first reduced to one row per customer and order,
 which spreads even the largest account over all tasks; only partial counts are then shuffled by customer.
+:func:`gathered_summary` goes that way for large accounts alone, and shuffles the others once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,15 +16,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import not_null
 from tillhouse.operators.features import name_parts
+from tillhouse.operators.skew import MAX_HOT_KEYS, ROWS_PER_TASK
 
 WINDOW_MONTHS = {"qty_orders_last_1m": 1, "qty_orders_last_6m": 6, "qty_orders_last_12m": 12}
 ORDER_COUNTS = (*WINDOW_MONTHS, "qty_orders_all_time")
 OLDEST_DAYS = {f"oldest_in_{months}m": months for months in WINDOW_MONTHS.values()}
 PROFILE = ("customer_first_name", "customer_last_name", "customer_segment", "country")
+_DETAILS = ("order_date", "customer_name", "segment", "country")
 
 # The day for which the business reports its customer figures.
 REPORTING_DAY = date(2018, 12, 30)
 
+# An account is large from a tenth of a task's lines on, judging by a sample with so many lines for each task.
+_SAMPLED_PER_TASK = 500
+_SAMPLED_OF_LARGE_ACCOUNT = 50
+
 
 def order_counts(
     lines: DataFrame, as_of: date | None = None, grain: Sequence[str] = ("customer_id",), oldest_days: bool = False
@@ -55,12 +63,27 @@ def customer_profiles(lines: DataFrame) -> DataFrame:
 def customer_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per customer with profile and order counts, both from one aggregation and without a join."""
     known = lines.where(not_null("customer_id"))
-    day = F.col("order_date")
-    counted_day = F.when(day <= as_of, day) if as_of else day
-    orders = known.groupBy("customer_id", "order_id").agg(F.max(counted_day).alias("last_day"), _newest_line())
-    counts = _counts(F.col("last_day"), F.lit(as_of) if as_of else latest_order_date(known))
-    customers = orders.groupBy("customer_id").agg(F.max("newest").alias("newest"), *counts)
-    return _with_profile(customers).select("customer_id", *PROFILE, *ORDER_COUNTS)
+    return _summary(known, as_of, F.lit(as_of) if as_of else latest_order_date(known))
+
+
+def gathered_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The :func:`customer_summary` of stored lines, which are cheap to count and to read again.
+
+    Among many tasks a customer's few orders hardly ever meet, so partial counts are nearly as many as the orders.
+    Here all lines of an ordinary account go to one task at once. The sample that finds the large accounts affects
+    only the balance, never the result.
+    """
+    tasks = math.ceil(lines.count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return customer_summary(lines, as_of)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
+    known = lines.where(not_null("customer_id")).select("customer_id", "order_id", *_DETAILS)
+    window_end, account = F.lit(as_of) if as_of else latest_order_date(known), F.xxhash64("customer_id")
+    sampled = known.select("customer_id").sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
+    sizes = sampled.groupBy(account).count().where(F.col("count") >= _SAMPLED_OF_LARGE_ACCOUNT)
+    is_large = account.isin([row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
+    gathered = known.where(~is_large).repartition(tasks, "customer_id")
+    return _summary(gathered, as_of, window_end).union(_summary(known.where(is_large), as_of, window_end))
 
 
 def latest_order_date(lines: DataFrame) -> Column:
@@ -68,6 +91,15 @@ def latest_order_date(lines: DataFrame) -> Column:
     return F.lit(lines.agg(F.max("order_date").cast("string")).first()[0]).cast("date")
 
 
+def _summary(known: DataFrame, as_of: date | None, window_end: Column) -> DataFrame:
+    day = F.col("order_date")
+    counted_day = F.when(day <= as_of, day) if as_of else day
+    orders = known.groupBy("customer_id", "order_id").agg(F.max(counted_day).alias("last_day"), _newest_line())
+    counts = _counts(F.col("last_day"), window_end)
+    customers = orders.groupBy("customer_id").agg(F.max("newest").alias("newest"), *counts)
+    return _with_profile(customers).select("customer_id", *PROFILE, *ORDER_COUNTS)
+
+
 def _counts(last_day: Column, window_end: Column) -> list[Column]:
     """Aggregates over one row per order: an order reaches into a window exactly if its last day does."""
     in_windows = [
@@ -79,7 +111,7 @@ def _counts(last_day: Column, window_end: Column) -> list[Column]:
 
 def _newest_line() -> Column:
     """The latest-dated line's details; ties go to the greatest text so that reruns agree."""
-    return F.max(F.struct("order_date", "customer_name", "segment", "country")).alias("newest")
+    return F.max(F.struct(*_DETAILS)).alias("newest")
 
 
 def _with_profile(customers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.columns import BY_DAY, ORDER_FACTS, SILVER_FIELDS, is_erased, wit
 from tillhouse.functions.keys import row_key
 from tillhouse.operators.increment import with_row_key
 from tillhouse.operators.lines import from_silver_form
-from tillhouse.operators.order_counts import customer_summary
+from tillhouse.operators.order_counts import gathered_summary
 from tillhouse.storage.manifest import Manifest
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.loading import append_unseen, catch_up
@@ -49,7 +49,7 @@ class Gold:
     ) -> Manifest:
         """Rebuild the customer table. Its windows move with every run, so no row can be taken over."""
         lines = from_silver_form(with_absent_as_null(silver_rows, SILVER_FIELDS))
-        return self.customer.replace(with_row_key(customer_summary(lines, self._as_of)), batch_no, source_version, note)
+        return self.customer.replace(with_row_key(gathered_summary(lines, self._as_of)), batch_no, source_version, note)
 
 
 def keyed_orders(silver_rows: DataFrame, *carried: str, repeats: bool = False) -> DataFrame:
