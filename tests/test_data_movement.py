@@ -430,3 +430,14 @@ def test_a_large_customer_refresh_takes_one_shuffle(spark, root, watch, monkeypa
     expected = order_counts.customer_summary(from_silver_form(warehouse.silver.table.read()))
     assert rows_of(warehouse.gold.customer.read().drop("nk")) == rows_of(expected)
     assert len(shuffles) == 1
+
+
+def test_published_customers_are_built_from_narrow_rows(spark, root, watch, monkeypatch):
+    monkeypatch.setattr(order_counts, "ROWS_PER_TASK", 500)
+    warehouse = Warehouse(spark, str(root))
+    warehouse.run_records(_filled(_records(spark)).withColumn("order_id", F.col("product_id")))
+    shuffles = watch()
+    warehouse.run_gold(["customer"])
+    customers = spark.table(publish_gold(warehouse.gold, "narrow_")["customer"])
+    assert rows_of(customers, "country", "qty_orders_all_time") == {("x", 4): LINES // 4}
+    assert 0 < shuffles.size < 80 * LINES

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import not_null
+from tillhouse.functions.packing import with_packed_text
 from tillhouse.operators.features import name_parts
 from tillhouse.operators.skew import MAX_HOT_KEYS, ROWS_PER_TASK
 
@@ -82,7 +83,8 @@ def gathered_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     sampled = known.select("customer_id").sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
     sizes = sampled.groupBy(account).count().where(F.col("count") >= _SAMPLED_OF_LARGE_ACCOUNT)
     is_large = account.isin([row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
-    gathered = known.where(~is_large).repartition(tasks, "customer_id")
+    ordinary = known.where(~is_large)
+    gathered = with_packed_text(ordinary, lambda packed: packed.repartition(tasks, "customer_id"), ["customer_id"])
     return _summary(gathered, as_of, window_end).union(_summary(known.where(is_large), as_of, window_end))
 
 
