@@ -441,3 +441,15 @@ def test_published_customers_are_built_from_narrow_rows(spark, root, watch, monk
     customers = spark.table(publish_gold(warehouse.gold, "narrow_")["customer"])
     assert rows_of(customers, "country", "qty_orders_all_time") == {("x", 4): LINES // 4}
     assert 0 < shuffles.size < 80 * LINES
+
+
+def test_a_quarantine_refresh_gives_no_task_all_undated_lines(spark, root, watch, monkeypatch):
+    monkeypatch.setattr(by_day, "ROWS_PER_WRITER", 550)
+    warehouse, shuffles = Warehouse(spark, str(root)), watch()
+    for batch_no, end in {1: LINES // 2, 2: LINES}.items():
+        warehouse.bronze.store(_records(spark, 0, end).withColumn("order_date", F.lit("soon")), batch_no)
+        shuffles.clear()
+        warehouse.silver.refresh_quarantine(warehouse.bronze.table.read(), batch_no)
+    assert _numbers(warehouse.silver.quarantine) == list(range(LINES))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(root / "quarantine")) <= 550
+    assert len(shuffles) == 1

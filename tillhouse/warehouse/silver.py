@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import BOOKKEEPING, BY_DAY, ROW_KEY, is_erased, with_absent_as_null
 from tillhouse.functions.keys import row_key
+from tillhouse.operators.by_day import rows_per_day, unseen_by_day
 from tillhouse.operators.features import day_parts, with_features
-from tillhouse.operators.increment import first_per_key, with_row_key
+from tillhouse.operators.increment import with_row_key
 from tillhouse.operators.lines import to_silver_form
 from tillhouse.operators.quality import BAD_COLUMNS, SALE_RULES, CastRules
 from tillhouse.storage.manifest import Manifest
@@ -59,12 +60,14 @@ class Silver:
     def refresh_quarantine(self, raw: DataFrame, batch_no: int, source_version: int = 0) -> Manifest:
         """Replace the quarantine with its rows so far and the failing ones of ``raw``.
 
-        Starting from the previous quarantine spares a scan of all bronze rows that were checked before.
+        Starting from the previous quarantine spares a scan of all bronze rows that were checked before. Repeats are
+        dropped in the shuffle that gathers the days, whose tasks follow the number of rows.
         """
         failing = self.failing(raw)
         if self.quarantine.exists():
             failing = self.quarantine.read().unionByName(failing, allowMissingColumns=True)
-        return self.quarantine.replace(first_per_key(failing, [ROW_KEY], ["file_path"]), batch_no, source_version)
+        rows = unseen_by_day(failing, F.col(ROW_KEY), rows_per_day(failing))
+        return self.quarantine.replace(rows, batch_no, source_version, arranged=True)
 
     def extend_quarantine(self, raw: DataFrame, batch_no: int) -> Manifest:
         """Append the failing rows that the quarantine lacks; for streams, which write too often to replace it."""
