@@ -453,3 +453,14 @@ def test_a_quarantine_refresh_gives_no_task_all_undated_lines(spark, root, watch
     assert _numbers(warehouse.silver.quarantine) == list(range(LINES))
     assert max(pq.read_metadata(path).num_rows for path in data_files(root / "quarantine")) <= 550
     assert len(shuffles) == 1
+
+
+def test_a_later_batch_reaches_the_sales_table_in_narrow_rows(spark, root, watch):
+    warehouse = Warehouse(spark, str(root), {"silver": ()})
+    warehouse.run_records(_filled(_records(spark, 0, 6)))
+    warehouse.bronze.store(_filled(_records(spark)), batch_no=2)
+    shuffles = watch()
+    warehouse.run_silver(["silver"])
+    warehouse.run_gold(["sales"])
+    assert rows_of(warehouse.gold.sales.read(), "batch_no") == {1: 2, 2: LINES // 4 - 2}
+    assert 0 < shuffles.size < 380 * LINES
