@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -464,3 +465,18 @@ def test_a_later_batch_reaches_the_sales_table_in_narrow_rows(spark, root, watch
     warehouse.run_gold(["sales"])
     assert rows_of(warehouse.gold.sales.read(), "batch_no") == {1: 2, 2: LINES // 4 - 2}
     assert 0 < shuffles.size < 380 * LINES
+
+
+@pytest.mark.parametrize("as_of", [None, date(2018, 3, 1)])
+@pytest.mark.parametrize("rows_per_task", [500, LINES // 3])
+def test_only_large_accounts_are_counted_in_two_steps(spark, root, watch, monkeypatch, as_of, rows_per_task):
+    monkeypatch.setattr(order_counts, "ROWS_PER_TASK", rows_per_task)
+    account = F.expr("CASE WHEN product_id < 1200 THEN 'market' WHEN product_id >= 1204 THEN customer_id END")
+    warehouse = Warehouse(spark, str(root), as_of=as_of)
+    warehouse.bronze.store(_records(spark).withColumns({"customer_id": account, "country": F.col("product_id")}), 1)
+    warehouse.run_silver(["silver"])
+    shuffles = watch()
+    warehouse.run_gold(["customer"])
+    expected = order_counts.customer_summary(from_silver_form(warehouse.silver.table.read()), as_of)
+    assert rows_of(warehouse.gold.customer.read().drop("nk")) == rows_of(expected)
+    assert 0 < shuffles.rows_with("count") <= 3 and max(rows for _, rows in shuffles) < LINES // 2
