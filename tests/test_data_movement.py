@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_files, rows_of, sale, text_frame
 from tillhouse.columns import SALE_FIELDS
-from tillhouse.operators import by_day, order_counts
+from tillhouse.operators import by_day, distinct, order_counts
 from tillhouse.operators.lines import from_silver_form, typed_lines
 from tillhouse.plans.audits import lineage
 from tillhouse.plans.customers import identity
@@ -480,3 +480,16 @@ def test_only_large_accounts_are_counted_in_two_steps(spark, root, watch, monkey
     expected = order_counts.customer_summary(from_silver_form(warehouse.silver.table.read()), as_of)
     assert rows_of(warehouse.gold.customer.read().drop("nk")) == rows_of(expected)
     assert 0 < shuffles.rows_with("count") <= 3 and max(rows for _, rows in shuffles) < LINES // 2
+
+
+def _rows_of_fullest_task(frame):
+    return max(Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_more_lines_are_keyed_in_more_tasks_and_copies_fill_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 200)
+    copies = _records(spark, 0, 1).crossJoin(spark.range(LINES)).drop("id")
+    lines, shuffles = lineage.row_key_literal(spark, _data_dir(_records(spark).union(copies), tmp_path)), Shuffles()
+    assert sorted(int(line.product_id) for line in shuffles.note(lines)) == list(range(LINES))
+    assert shuffles.rows_with("product_name") < LINES + 10
+    assert _rows_of_fullest_task(lines) < 300

@@ -10,6 +10,7 @@ from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.keys import fingerprint, joined_text_key
 from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.components import linked_groups
+from tillhouse.operators.distinct import distinct_rows
 from tillhouse.operators.increment import first_per_key, missing_from, prefiltered
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.operators.skew import salted_join
@@ -19,7 +20,7 @@ from tillhouse.storage.scratch import materialize
 
 def row_key_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the joined-text key that older tables use, so that it can be matched against them."""
-    lines = order_feed(spark, data_dir).select(*SALE_FIELDS).distinct()
+    lines = distinct_rows(order_feed(spark, data_dir).select(*SALE_FIELDS))
     return lines.withColumn(ROW_KEY, joined_text_key(SALE_FIELDS))
 
 
