@@ -493,3 +493,11 @@ def test_more_lines_are_keyed_in_more_tasks_and_copies_fill_none(spark, tmp_path
     assert sorted(int(line.product_id) for line in shuffles.note(lines)) == list(range(LINES))
     assert shuffles.rows_with("product_name") < LINES + 10
     assert _rows_of_fullest_task(lines) < 300
+
+
+def test_a_large_silver_preview_takes_one_shuffle_into_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 200)
+    records = _records(spark).withColumn("sales", F.explode(F.lit(["12.5", "12.50", "13"])))
+    lines, shuffles = previews.silver_preview(spark, _data_dir(records, tmp_path)), Shuffles()
+    assert Counter(line.sales for line in shuffles.note(lines)) == {12.5: LINES, 13: LINES}
+    assert len(shuffles) == 1 and _rows_of_fullest_task(lines) < 300

@@ -21,10 +21,11 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     row can overfill a task, and the repeats of such a task are dropped where they are read.
     """
     tasks = math.ceil(rows.count() / ROWS_PER_TASK)
-    if tasks <= 2:
+    # Spark groups floating-point numbers by a normalised value, and would shuffle rows dealt by them once more.
+    dealt_by = [quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
+    if tasks <= 2 or not dealt_by:
         return rows.distinct()
     tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    dealt_by = list(map(quoted, rows.columns))
     task = F.pmod(F.hash(*dealt_by), tasks)
     overfull = [row[0] for row in rows.groupBy(task).count().where(F.col("count") > 2 * ROWS_PER_TASK).collect()]
     if not overfull:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import BY_DAY, ROW_KEY, SALE_FIELDS, SILVER_FIELDS
+from tillhouse.operators.distinct import distinct_rows
 from tillhouse.operators.features import FEATURES, day_parts, with_features
 from tillhouse.operators.increment import first_per_key, with_row_key
 from tillhouse.operators.lines import to_silver_form, typed_lines
@@ -23,7 +24,7 @@ def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct typed line with all its calendar, shipping, name and place features and its row key."""
-    lines = with_row_key(typed_lines(order_feed(spark, data_dir)).select(*SALE_FIELDS).distinct())
+    lines = with_row_key(distinct_rows(typed_lines(order_feed(spark, data_dir)).select(*SALE_FIELDS)))
     return to_silver_form(with_features(lines)).select(*SILVER_FIELDS, *FEATURES, ROW_KEY)
 
 
