@@ -23,6 +23,7 @@ from tillhouse.plans.previews import layers as previews
 from tillhouse.storage.table import Table
 from tillhouse.streaming.layers import stream_silver_quality_split
 from tillhouse.warehouse import Warehouse, compaction, erasure, loading
+from tillhouse.warehouse.bronze import keyed_records
 from tillhouse.warehouse.catalog import publish_gold
 from tillhouse.warehouse.corrections import CurrentLines
 from tillhouse.warehouse.restatement import RestatedBronze
@@ -501,3 +502,34 @@ def test_a_large_silver_preview_takes_one_shuffle_into_small_tasks(spark, tmp_pa
     lines, shuffles = previews.silver_preview(spark, _data_dir(records, tmp_path)), Shuffles()
     assert Counter(line.sales for line in shuffles.note(lines)) == {12.5: LINES, 13: LINES}
     assert len(shuffles) == 1 and _rows_of_fullest_task(lines) < 300
+
+
+def test_large_batches_reach_unpartitioned_silver_without_a_wide_shuffle(spark, root, watch, large_loads):
+    first = _records(spark).union(_respelt(_records(spark, 0, 3)))
+    warehouse, shuffles = Warehouse(spark, str(root), {"silver": ()}), watch()
+    for batch_no, records in {1: first, 2: _respelt(_records(spark, LINES - 2, 2 * LINES))}.items():
+        warehouse.silver.store(keyed_records(records), batch_no)
+        warehouse.run_gold(["sales"])
+    assert _numbers(warehouse.silver.table) == list(range(2 * LINES))
+    assert rows_of(warehouse.silver.table.read(), "file_path")["!"] == LINES + 3
+    assert rows_of(warehouse.gold.sales.read(), "batch_no") == {1: LINES // 4, 2: LINES // 4}
+    assert shuffles.rows_with("product_name") == 10
+
+
+def test_a_large_load_keeps_each_version_of_a_line_once_even_without_ids(spark, root, large_loads):
+    unnamed = [sale(order_id, sales=amount) for order_id in ("O", None) for amount in ("1", "1.0", "2")]
+    named = [{**line, "product_id": "P"} for line in unnamed]
+    narrow, wide = text_frame(spark, *unnamed).drop("product_id"), text_frame(spark, *unnamed, *named)
+    silver = Warehouse(spark, str(root), {"silver": ()}).silver
+    runs = [silver.store(keyed_records(records), n) for n, records in enumerate([narrow, wide, narrow, wide], 1)]
+    assert [run.rows_added for run in runs] == [4, 4, 0, 0]
+    repriced = text_frame(spark, *named, sale("O", product_id="P", sales="3"), sale(None, None))
+    assert silver.store(keyed_records(repriced), batch_no=5).rows_added == 2
+
+
+def test_lines_that_one_task_reads_are_still_dealt_to_many_writers(spark, root, large_loads, monkeypatch):
+    monkeypatch.setattr(by_day, "ROWS_PER_WRITER", 500)
+    silver = Warehouse(spark, str(root), {"silver": ()}).silver
+    silver.store(keyed_records(_records(spark).coalesce(1)), batch_no=1)
+    assert _numbers(silver.table) == list(range(LINES))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(root)) <= 500

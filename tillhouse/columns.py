@@ -50,6 +50,9 @@ SILVER_FIELDS = tuple(SILVER_NAMES.get(name, name) for name in SALE_FIELDS)
 # The order-level facts that make one row of the gold sales table.
 ORDER_FACTS = ("order_id", "order_date", "customer_id", "shipment_date", "shipment_mode", "city")
 
+# The fields that all copies and versions of an order line share. No layer changes or erases them.
+LINE_KEY = ("order_id", "product_id")
+
 ROW_KEY = "nk"
 LINE_NUMBER = "row_id"
 LINEAGE = ("file_path", "batch_no", "execution_datetime")

@@ -48,6 +48,11 @@ def lie_by_day(rows: DataFrame, day_rows: Mapping[str, int]) -> bool:
     return file_count <= most_files and task_rows <= 2 * ROWS_PER_WRITER
 
 
+def lie_spread(rows: DataFrame) -> bool:
+    """Whether no task that reads ``rows`` has many more of them than a writer should get."""
+    return rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > 2 * ROWS_PER_WRITER).isEmpty()
+
+
 def unseen_by_day(
     keyed: DataFrame,
     key: Column,

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_MONTH, LINE_NUMBER, SALE_FIELDS
+from tillhouse.columns import BY_MONTH, LINE_KEY, LINE_NUMBER, SALE_FIELDS
 from tillhouse.operators.features import day_parts
 from tillhouse.operators.quality import SALE_RULES
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.loading import merge_by_key
 
-LINE_KEY = ("order_id", "product_id")
-
 # What makes a version newer than another; the fields themselves settle the remaining ties.
 _PRECEDENCE = ("batch_no", "landed_at", LINE_NUMBER, *(name for name in SALE_FIELDS if name not in LINE_KEY))
 

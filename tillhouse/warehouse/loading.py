@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import BY_DAY, ROW_KEY
+from tillhouse.columns import BY_DAY, LINE_KEY, ROW_KEY
 from tillhouse.operators.bloom import KeyScreen, split_by_keys
-from tillhouse.operators.by_day import lie_by_day, rows_per_day, unseen_by_day
+from tillhouse.operators.by_day import lie_by_day, lie_spread, rows_per_day, unseen_by_day
 from tillhouse.operators.increment import first_per_key, missing_from, unmatched_keys
 from tillhouse.session import scoped_settings
 from tillhouse.storage.manifest import Manifest
@@ -44,7 +44,8 @@ def append_unseen(
         key: For rows that have their order day, the expression that gives their key. Unless the table is
             partitioned by something else, the whole load then takes one shuffle; see :func:`unseen_by_day`.
         few_repeats: Most keys are expected to be new and to come once. If many such rows lie together by day
-            already, they go from file to file and only the others are shuffled. The stored rows are the same.
+            already, or the table has no partitions, they go from file to file and only the others are shuffled.
+            The stored rows are the same. The key must cover those of the :data:`LINE_KEY` that the rows have.
     """
     if key is not None and set(table.manifest().partition_by) <= set(BY_DAY):
         with scoped_settings(keyed.sparkSession, WRITE_SETTINGS):
@@ -89,17 +90,24 @@ def _append_by_day(
         )
         if finished:
             return finished
-    if few_repeats and is_large and lie_by_day(keyed, day_rows):
+    is_partitioned = bool(table.manifest().partition_by)
+    if few_repeats and is_large and (lie_by_day(keyed, day_rows) if is_partitioned else lie_spread(keyed)):
         with scratch_tables(table.spark, "load", WRITE_SETTINGS) as store:
-            key_hash = F.xxhash64(ROW_KEY)
+            key_hash = _hash_of_copies(keyed, held)
             screen = KeyScreen.of_contested(keyed, held, key_hash, store)
             contested, fresh = screen.split(keyed, key_hash)
             rivals = None if held is None else screen.split(held, key_hash)[0]
-            rows = unseen_by_day(contested, key, day_rows, rivals).unionByName(fresh)
+            rows = unseen_by_day(contested, key, rows_per_day(contested), rivals).unionByName(fresh)
             return table.append(rows, batch_no, source_version, derive, arranged=True)
     return table.append(unseen_by_day(keyed, key, day_rows, stored), batch_no, source_version, derive, arranged=True)
 
 
+def _hash_of_copies(keyed: DataFrame, held: DataFrame | None) -> Column:
+    """A hash that all rows of one key share. Where it can, it spares reading and digesting every field for that."""
+    shared = set(keyed.dtypes) if held is None else set(keyed.dtypes) & set(held.dtypes)
+    return F.xxhash64(*LINE_KEY) if all((name, "string") in shared for name in LINE_KEY) else F.xxhash64(ROW_KEY)
+
+
 def catch_up(table: Table, source: Table, load: Callable[[DataFrame, int, int], Manifest], batch_no: int) -> Manifest:
     """Hand ``load`` the rows that ``source`` stored since ``table`` was last derived from it, if any.
 
