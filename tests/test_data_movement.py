@@ -533,3 +533,25 @@ def test_lines_that_one_task_reads_are_still_dealt_to_many_writers(spark, root,
     silver.store(keyed_records(_records(spark).coalesce(1)), batch_no=1)
     assert _numbers(silver.table) == list(range(LINES))
     assert max(pq.read_metadata(path).num_rows for path in data_files(root)) <= 500
+
+
+@pytest.mark.parametrize("as_of", [None, date(2018, 3, 1)])
+def test_only_the_newest_details_of_regular_customers_are_shuffled(spark, root, watch, monkeypatch, as_of):
+    monkeypatch.setattr(order_counts, "ROWS_PER_TASK", 500)
+    day = "date_format(date_add(DATE'2017-01-01', int(n div 4 * 37 % 700)), 'dd/MM/yyyy')"
+    values = {
+        "customer_id": "CASE WHEN n < 2000 THEN concat('C-', n div 40) WHEN n >= 2004 THEN 'market' END",
+        "order_id": "if(n % 97 = 0, NULL, concat('O-', n div 6))",
+        "order_date": f"if(n < 60, NULL, {day})",
+        "customer_name": "if(n % 7 = 0, NULL, concat('Ana ', n div 2))",
+        "country": "string(n)",
+    }
+    numbered = _records(spark).withColumn("n", F.col("product_id").cast("int"))
+    records = numbered.withColumns({name: F.expr(value) for name, value in values.items()}).drop("n")
+    warehouse = Warehouse(spark, str(root), {"silver": ()}, as_of=as_of)
+    warehouse.silver.store(keyed_records(records), batch_no=1)
+    shuffles = watch()
+    warehouse.run_gold(["customer"])
+    expected = order_counts.customer_summary(typed_lines(records), as_of)
+    assert rows_of(warehouse.gold.customer.read().drop("nk")) == rows_of(expected)
+    assert 0 < shuffles.rows_with("customer_name") < 60

@@ -8,7 +8,7 @@ which spreads even the largest account over all tasks; only partial counts are t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import not_null
 from tillhouse.functions.packing import with_packed_text
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.features import name_parts
 from tillhouse.operators.skew import MAX_HOT_KEYS, ROWS_PER_TASK
+from tillhouse.storage.scratch import Store
 
 WINDOW_MONTHS = {"qty_orders_last_1m": 1, "qty_orders_last_6m": 6, "qty_orders_last_12m": 12}
 ORDER_COUNTS = (*WINDOW_MONTHS, "qty_orders_all_time")
@@ -32,6 +34,10 @@ REPORTING_DAY = date(2018, 12, 30)
 _SAMPLED_PER_TASK = 500
 _SAMPLED_OF_LARGE_ACCOUNT = 50
 
+# From so many order days per customer on, looking up the profiles afterwards moves less than carrying them along.
+_VISITS_OF_REGULARS = 4
+_VISIT = ("customer_id", "order_date")
+
 
 def order_counts(
     lines: DataFrame, as_of: date | None = None, grain: Sequence[str] = ("customer_id",), oldest_days: bool = False
@@ -67,12 +73,16 @@ def customer_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     return _summary(known, as_of, F.lit(as_of) if as_of else latest_order_date(known))
 
 
-def gathered_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
+def gathered_summary(lines: DataFrame, as_of: date | None = None, store: Store | None = None) -> DataFrame:
     """The :func:`customer_summary` of stored lines, which are cheap to count and to read again.
 
     Among many tasks a customer's few orders hardly ever meet, so partial counts are nearly as many as the orders.
     Here all lines of an ordinary account go to one task at once. The sample that finds the large accounts affects
     only the balance, never the result.
+
+    Args:
+        store: Keeps the counts until the result is used. Where customers order on many days, their orders are then
+            counted without name, segment and country, which are fetched from the lines of each one's newest day.
     """
     tasks = math.ceil(lines.count() / ROWS_PER_TASK)
     if tasks <= 1:
@@ -83,9 +93,17 @@ def gathered_summary(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     sampled = known.select("customer_id").sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
     sizes = sampled.groupBy(account).count().where(F.col("count") >= _SAMPLED_OF_LARGE_ACCOUNT)
     is_large = account.isin([row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
-    ordinary = known.where(~is_large)
-    gathered = with_packed_text(ordinary, lambda packed: packed.repartition(tasks, "customer_id"), ["customer_id"])
-    return _summary(gathered, as_of, window_end).union(_summary(known.where(is_large), as_of, window_end))
+
+    def per_account(rows: DataFrame, summarise: Callable[[DataFrame, date | None, Column], DataFrame]) -> DataFrame:
+        ordinary = rows.where(~is_large)
+        gathered = with_packed_text(ordinary, lambda packed: packed.repartition(tasks, "customer_id"), ["customer_id"])
+        return summarise(gathered, as_of, window_end).union(summarise(rows.where(is_large), as_of, window_end))
+
+    if store is None or not _are_regulars(known):
+        return per_account(known, _summary)
+    counts = store(per_account(known.select(*_VISIT, "order_id"), _counts_and_newest_day))
+    maybe_newest, _ = split_by_keys(known, counts, _VISIT)
+    return customer_profiles(maybe_newest).join(counts.drop("order_date"), "customer_id")
 
 
 def latest_order_date(lines: DataFrame) -> Column:
@@ -93,13 +111,29 @@ def latest_order_date(lines: DataFrame) -> Column:
     return F.lit(lines.agg(F.max("order_date").cast("string")).first()[0]).cast("date")
 
 
+def _are_regulars(known: DataFrame) -> bool:
+    """Whether customers order on many days each. The estimate picks the cheaper of two ways to the same result."""
+    estimates = known.agg(F.approx_count_distinct("customer_id"), F.approx_count_distinct(F.xxhash64(*_VISIT)))
+    customers, visits = estimates.first()
+    return visits >= _VISITS_OF_REGULARS * customers
+
+
 def _summary(known: DataFrame, as_of: date | None, window_end: Column) -> DataFrame:
+    customers = _per_customer(known, as_of, window_end, _newest_line())
+    return _with_profile(customers).select("customer_id", *PROFILE, *ORDER_COUNTS)
+
+
+def _counts_and_newest_day(known: DataFrame, as_of: date | None, window_end: Column) -> DataFrame:
+    customers = _per_customer(known, as_of, window_end, F.max("order_date").alias("newest"))
+    return customers.withColumnRenamed("newest", "order_date")
+
+
+def _per_customer(known: DataFrame, as_of: date | None, window_end: Column, newest: Column) -> DataFrame:
     day = F.col("order_date")
     counted_day = F.when(day <= as_of, day) if as_of else day
-    orders = known.groupBy("customer_id", "order_id").agg(F.max(counted_day).alias("last_day"), _newest_line())
+    orders = known.groupBy("customer_id", "order_id").agg(F.max(counted_day).alias("last_day"), newest)
     counts = _counts(F.col("last_day"), window_end)
-    customers = orders.groupBy("customer_id").agg(F.max("newest").alias("newest"), *counts)
-    return _with_profile(customers).select("customer_id", *PROFILE, *ORDER_COUNTS)
+    return orders.groupBy("customer_id").agg(F.max("newest").alias("newest"), *counts)
 
 
 def _counts(last_day: Column, window_end: Column) -> list[Column]:

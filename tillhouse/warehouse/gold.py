@@ -13,7 +13,8 @@ from tillhouse.operators.increment import with_row_key
 from tillhouse.operators.lines import from_silver_form
 from tillhouse.operators.order_counts import gathered_summary
 from tillhouse.storage.manifest import Manifest
-from tillhouse.storage.table import Table
+from tillhouse.storage.scratch import scratch_tables
+from tillhouse.storage.table import WRITE_SETTINGS, Table
 from tillhouse.warehouse.loading import append_unseen, catch_up
 
 GOLD_DATASETS = ("sales", "customer")
@@ -49,7 +50,9 @@ class Gold:
     ) -> Manifest:
         """Rebuild the customer table. Its windows move with every run, so no row can be taken over."""
         lines = from_silver_form(with_absent_as_null(silver_rows, SILVER_FIELDS))
-        return self.customer.replace(with_row_key(gathered_summary(lines, self._as_of)), batch_no, source_version, note)
+        with scratch_tables(lines.sparkSession, "customers", WRITE_SETTINGS) as store:
+            customers = with_row_key(gathered_summary(lines, self._as_of, store))
+            return self.customer.replace(customers, batch_no, source_version, note)
 
 
 def keyed_orders(silver_rows: DataFrame, *carried: str, repeats: bool = False) -> DataFrame:
